@@ -1,6 +1,5 @@
 """How likely a ticket is to go unused, from what is known when it is bought."""
 
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -56,7 +55,8 @@ def examples(tickets: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> NoShowModel:
     """Learn from examples. The iterations run over counted combinations, not over tickets."""
     with cached(training.groupBy("no_show", *_FEATURES).count()) as counted:
-        tickets, no_shows = counted.agg(total("count"), total("count", F.col("no_show") == 1)).first()
+        unused = F.col("no_show") == 1
+        tickets, no_shows = counted.agg(total("count"), total("count", unused)).first()
         if no_shows in (0, tickets):
             return NoShowModel((no_shows + 1) / (tickets + 2), None)
         learner = LogisticRegression(

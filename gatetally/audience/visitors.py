@@ -58,7 +58,7 @@ def monthly_buyers(fact: DataFrame) -> DataFrame:
 
 
 def rolling_visitors(fact: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
-    """Estimated distinct visitors over spans of days. Tickets are read once, into daily sketches."""
+    """Estimated distinct visitors over spans of days, merged from one sketch per day."""
     days = (
         fact.where(identifies_buyer() & F.isnotnull("checkin_date"))
         .groupBy("checkin_date")

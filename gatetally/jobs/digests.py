@@ -35,7 +35,7 @@ def write_email_payload(warehouse: Warehouse, model: Model, as_of: date) -> Payl
 
 
 def write_chat_payload(warehouse: Warehouse, model: Model, as_of: date) -> Payload:
-    """Yesterday's `metrics`, orders and comps, with its `events` and `channels` by gross revenue."""
+    """Yesterday's `metrics`, orders and comps, with `events` and `channels` by gross revenue."""
     summary, breakdowns = _figures(model, as_of)
     content = summary.select(
         "report_date",

@@ -31,7 +31,8 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
 
     orders = ids_linked_to(raw.ORDERS, customers)
     tickets = ids_linked_to(raw.TICKETS, customers, orders)
-    erased = {raw.SCANS: ids_linked_to(raw.SCANS, tickets), raw.TICKETS: tickets, raw.ORDERS: orders}
+    scans = ids_linked_to(raw.SCANS, tickets)
+    erased = {raw.SCANS: scans, raw.TICKETS: tickets, raw.ORDERS: orders}
 
     if (fact := warehouse.table(analytics.FACT)).version:
         of_customers = matching(fact.read(), customers).select("ticket_id")

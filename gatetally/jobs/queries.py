@@ -45,7 +45,9 @@ def warehouse_setup(
     return setup.inventory(warehouse, setup.register_views(warehouse, as_of))
 
 
-def raw_layer_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_layer_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the three raw feeds by day. Returns the size and the last load of each partition."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     setup.publish_raw_layer(warehouse, landing)
@@ -60,7 +62,7 @@ def nightly_run(
 
 
 def api_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unwrap the fetched pages into one row per document, setting aside those that are unreadable."""
+    """Unwrap the fetched pages into one row per document, setting aside the unreadable ones."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     items = staged(pages.page_items(landing.read(landed.PAGES)))
     catchup.set_aside(warehouse, items)
@@ -102,7 +104,7 @@ def history_backfill(
     months: int = 11,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Bulk-load the fetched history. Returns where each loaded row came from, and its main values."""
+    """Bulk-load the fetched history. Returns the origin and the main values of each row."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir, seeded=False)
     backfill.backfill_history(warehouse, landing.read(landed.PAGES), until, months, dry_run)
     stored = (
@@ -209,14 +211,18 @@ def partner_list_reload(
     return warehouse.read(PARTNERS)
 
 
-def ticket_type_seed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ticket_type_seed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the first ticket types from the event listing, and return them with their usage."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir, seeded=False)
     events = listing.listed_events(landing.read(landed.FILE_LINES))
     return reference.seed_ticket_types(warehouse, events).drop("updated_at")
 
 
-def event_dates_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_dates_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Update the performance dates from the event listing. Returns all, each with its action."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     events = listing.listed_events(landing.read(landed.FILE_LINES))
@@ -285,7 +291,9 @@ def chat_summary(
     return payload.content.select(F.inline("metrics"))
 
 
-def analytics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analytics_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the ticket fact as CSV. Returns the control totals of the files as read back."""
     _, warehouse = open_workspace(spark, data_dir, output_dir)
     folder = warehouse.export_folder("ticket_fact")
@@ -301,7 +309,9 @@ def event_dates_export(
     return exports.export_event_dates(events, warehouse.export_folder("event_dates"))
 
 
-def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Erase the customers who asked for it in a change message. Returns the records removed."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     customers = messages.deletion_requests(landing.read(landed.MESSAGES))

@@ -54,7 +54,7 @@ def _replace_and_check(table: Table, rows: DataFrame) -> None:
 
 
 def seed_ticket_types(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Write the listed ticket types as JSON lines, add those not yet stored, and return them all."""
+    """Write the listed ticket types as JSON lines, add those not yet stored, and return all."""
     folder = warehouse.export_folder("ticket_types")
     types = listing.first_ticket_types(events).withColumn("updated_at", F.current_timestamp())
     write_ndjson(types, folder)

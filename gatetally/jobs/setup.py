@@ -34,10 +34,10 @@ def raw_partitions(warehouse: Warehouse) -> DataFrame:
     """The rows, the distinct ids and the last load of each partition of the raw tables."""
 
     def partitions(spec: TableSpec) -> DataFrame:
-        partition = F.lit(spec.name).alias("table_name"), spec.partition_value().alias("partition_date")
+        day = spec.partition_value().alias("partition_date")
         return (
             warehouse.read(spec)
-            .groupBy(*partition)
+            .groupBy(F.lit(spec.name).alias("table_name"), day)
             .agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct(*spec.key).alias("distinct_ids"),
@@ -49,7 +49,7 @@ def raw_partitions(warehouse: Warehouse) -> DataFrame:
 
 
 def register_views(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """Name all tables, as they are now, and the views over them in the session. Returns the views."""
+    """Name all tables, as they are now, and their views in the session. Returns the views."""
     model = StoredModel(warehouse)
     combined = model.combined
     named = {
@@ -62,7 +62,8 @@ def register_views(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
         "page_performance": web_views.page_performance(model.web(web.PAGES)),
         "user_acquisition": web_views.user_acquisition(model.web(web.ACQUISITION)),
     }
-    for name, rows in ({spec.name: warehouse.read(spec) for spec in WAREHOUSE_TABLES} | named).items():
+    tables = {spec.name: warehouse.read(spec) for spec in WAREHOUSE_TABLES}
+    for name, rows in (tables | named).items():
         rows.createOrReplaceTempView(name)
     return named
 

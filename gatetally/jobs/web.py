@@ -74,7 +74,7 @@ def _load(table: Table, rows: DataFrame, days: Days, pulled: DataFrame | None) -
         table.append_new(rows, days=days)
     else:
         cleared = pulled.select("report_date").union(rows.select("report_date"))
-        table.update(cleared.where(days.hold("report_date")), lambda _: rows, days)
+        table.swap(cleared.where(days.hold("report_date")), rows, days)
 
 
 def _given_range(start: date | None, end: date | None) -> Days | None:

@@ -15,7 +15,8 @@ def bursts(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> D
     has, it cannot have more slots than the clock.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    slot = F.expr(f"unix_micros(`{time}`) div {max(gap_micros, 1)}").alias("slot")
+    micros = F.unix_micros(time)
+    slot = (micros - F.pmod(micros, F.lit(max(gap_micros, 1)))).alias("slot")
     slots = rows.groupBy(*keys, slot).agg(
         F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("size")
     )

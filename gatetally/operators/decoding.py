@@ -1,4 +1,4 @@
-"""Strict JSON parsing of a text column."""
+"""Adding columns that are costly to decode, so that each is decoded only once per row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +6,23 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def with_decoded(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but the value is computed in a generator.
+
+    A filter is pushed through a projection with its own copy of each expression that it tests. It
+    stops at a generator, while filters on the other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
     """Add column `name`: the text parsed as the type `schema`, null unless it is well-formed.
 
     A field of the wrong type is null and leaves the other fields standing. Spark reports that the
     same way as text that was cut off, and overlooks anything after the closing bracket, so the
     text is parsed inside a wrapper whose last field is only reached if all before it was sound.
-
-    The parse runs in a generator. In a projection, every later filter would get its own copy.
     """
     wrapped = F.concat(F.lit('{"_value":'), text, F.lit(',"_sound":true}'))
     parsed = F.from_json(wrapped, f"_value {schema}, _sound boolean", _STANDARD_JSON)
-    return rows.select("*", F.inline_outer(F.array(parsed))).select(
-        *rows.columns, F.when(F.col("_sound"), F.col("_value")).alias(name)
-    )
+    unwrapped = F.expr(f"if({name}._sound, {name}._value, NULL)")
+    return with_decoded(rows, name, parsed).withColumn(name, unwrapped)

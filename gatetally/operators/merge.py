@@ -5,33 +5,35 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.dedup import earliest_by, latest_by
 from gatetally.operators.joins import matching, not_matching
 
 # When and in which position a row reached us. Null for rows that were there from the start.
 ARRIVAL = "arrival"
 
-# Decides which rows stand for the keys of a source: (stored rows of those keys, source, key).
+# Turns (stored rows of the source's keys, source, key) into the rows to write, at most one per key.
 Resolver = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
-def replace_matching(
-    target: DataFrame, keys: DataFrame, replacement: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The target with the rows that match `keys` swapped for `replacement(those rows)`."""
-    return not_matching(target, keys).unionByName(replacement(matching(target, keys)))
+def replace_matching(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The target without the rows that match `keys`, and with `rows` instead."""
+    return not_matching(target, keys).unionByName(rows)
 
 
 def last_arrival_wins(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the row that arrived last. Replayed or reordered sources give the same table."""
-    return latest_by(stored.unionByName(source), key, ARRIVAL)
+    """The source rows that arrived after what is stored. Replays and stragglers change nothing."""
+    return _arrived(stored, source, key, f"_stored IS NULL OR {ARRIVAL} > _stored")
 
 
 def first_arrival_wins(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the row that arrived first. Rows that were there from the start all stay."""
-    original = F.col(ARRIVAL).isNull()
-    first = earliest_by(stored.unionByName(source), key, ARRIVAL)
-    return stored.where(original).unionByName(first.where(~original))
+    """The source rows that are new or arrived before what is stored. Original rows always stay."""
+    return _arrived(stored, source, key, f"_versions IS NULL OR {ARRIVAL} < _stored")
+
+
+def _arrived(stored: DataFrame, source: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
+    known = stored.groupBy(*key).agg(
+        F.max(ARRIVAL).alias("_stored"), F.count("*").alias("_versions")
+    )
+    return source.join(known, list(key), "left").where(condition).select(source.columns)
 
 
 def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -49,17 +51,10 @@ def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
 
 def merge_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """What a merge does to each key of the source: `action` 'inserted' or 'updated'."""
-    sides = source.select(*key, F.lit(True).alias("incoming")).unionByName(
-        target.select(*key, F.lit(False).alias("incoming"))
-    )
-    return (
-        sides.groupBy(*key)
-        .agg(F.max("incoming").alias("in_source"), F.min("incoming").alias("only_in_source"))
-        .where("in_source")
-        .select(
-            *key, F.when(F.col("only_in_source"), "inserted").otherwise("updated").alias("action")
-        )
-    )
+    incoming = source.select(*key)
+    known = matching(target.select(*key), incoming).distinct()
+    updated = known.withColumn("action", F.lit("updated"))
+    return incoming.join(updated, list(key), "left").fillna({"action": "inserted"})
 
 
 def with_actions(merged: DataFrame, actions: DataFrame) -> DataFrame:

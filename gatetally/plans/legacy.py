@@ -76,6 +76,7 @@ def ticket_history(actions: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFram
 def as_fact_rows(history: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
     """The history with `row_id` and the fact's columns; those that it cannot fill are null."""
     seller = F.col("by_identity")
+    own_name = F.coalesce(seller, F.lit("Unknown"))
     renamed = history.select(
         *HISTORY_COLUMNS,
         _prefixed(F.col("scan_code")).alias("ticket_id"),
@@ -89,7 +90,7 @@ def as_fact_rows(history: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
         F.col("payment_gateway").alias("payment_method"),
         local_clock("session_time", venue.time_zone).alias("slot_start_time"),
         F.lit(LEGACY_ORIGIN).alias("origin"),
-        translate(seller, PARTNER_NAMES, F.coalesce(seller, F.lit("Unknown"))).alias("partner_name"),
+        translate(seller, PARTNER_NAMES, own_name).alias("partner_name"),
         translate(seller, PARTNER_TYPES, "direct").alias("partner_type"),
         translate(seller, CHANNEL_GROUPS, "Other").alias("channel_group"),
     )

@@ -8,7 +8,8 @@ SELECT purchase_date AS report_date, sales_channel_id, partner_name, partner_typ
        coalesce(sum(inner_charge_per_ticket), 0) AS total_inner_charges,
        coalesce(sum(outer_charge_per_ticket), 0) AS total_outer_charges,
        count(*) FILTER (paid AND was_redeemed) AS tickets_redeemed,
-       count(DISTINCT transaction_id) FILTER (paid AND was_redeemed) AS unique_transactions_redeemed,
+       count(DISTINCT transaction_id) FILTER (paid AND was_redeemed)
+           AS unique_transactions_redeemed,
        count(*) FILTER (NOT paid) AS comp_tickets_sold,
        count(*) FILTER (NOT paid AND was_redeemed) AS comp_tickets_redeemed,
        avg(was_redeemed::INTEGER) FILTER (paid) AS redemption_rate

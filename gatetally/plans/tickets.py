@@ -129,6 +129,8 @@ def with_payment(
     priced: DataFrame, raw_orders: DataFrame, venue: Venue = DEFAULT_VENUE
 ) -> DataFrame:
     """Add what a priced ticket takes from its order: buyer hash, fee shares, cash flow, refund."""
+    if venue.blank_is_missing:
+        raw_orders = raw_orders.replace("", None, ["customer_email", "payment_status"])
     versions = raw_orders.selectExpr(
         "transaction_id",
         "updated_at AS order_updated_at",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.dates import day_name
 from gatetally.operators.joins import stack
 from gatetally.plans.marts import event_date_cohorts
+from gatetally.tables.analytics import COMBINED_VIEW, ISO_WEEK_VIEW
 
 
 def daily_figures(sales: DataFrame, capacity: DataFrame, *others: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def daily_combined(
     """
     days = daily_figures(sales, capacity, budgets.withColumnRenamed("budget_date", "report_date"))
     cohorts = event_date_cohorts(fact).withColumnRenamed("event_date", "report_date")
-    return days.join(cohorts, "report_date", "left")
+    return days.join(cohorts, "report_date", "left").to(COMBINED_VIEW.schema)
 
 
 def by_iso_week(combined: DataFrame) -> DataFrame:
@@ -55,12 +56,11 @@ def by_iso_week(combined: DataFrame) -> DataFrame:
     Weekdays count from Sunday, which therefore sorts first although it ends the ISO week.
     """
     week, weekday = F.weekofyear("report_date"), F.dayofweek("report_date")
-    return combined.select(
-        "report_date",
-        F.extract(F.lit("YEAROFWEEK"), "report_date").alias("iso_year"),
-        week.alias("iso_week"),
-        weekday.alias("day_of_week"),
-        day_name("report_date").alias("day_name"),
-        (week * 10 + weekday).alias("sort_key"),
-        *combined.drop("report_date", "paid_checkins", "comp_checkins").columns,
-    )
+    keys = {
+        "iso_year": F.extract(F.lit("YEAROFWEEK"), "report_date"),
+        "iso_week": week,
+        "day_of_week": weekday,
+        "day_name": day_name("report_date"),
+        "sort_key": week * 10 + weekday,
+    }
+    return combined.withColumns(keys).to(ISO_WEEK_VIEW.schema)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import total
+from gatetally.operators.decoding import with_json
 from gatetally.operators.joins import join_many_to_one, stack
-from gatetally.operators.json_text import with_json
-from gatetally.sources.records import ORDERS, SCANS, TICKETS, Feed, of_feeds
+from gatetally.sources.records import ORDERS, SCANS, TICKETS, Feed, of_feeds, record_ids
 
 # A daily feed gets two hours' grace.
 STALE_AFTER_HOURS = 26
@@ -70,10 +70,8 @@ def missed_by_change_feed(
             F.count_distinct("fetched_at").alias("runs"),
         )
     )
-    known = stack(
-        deliveries.where("outcome = 'processed'").selectExpr("target AS feed", "record_id"),
-        *(rows.select(F.lit(feed.name), feed.id_column).toDF(*record) for feed, rows in stored.items()),
-    )
+    delivered = deliveries.where("outcome = 'processed'").selectExpr("target AS feed", "record_id")
+    known = delivered.unionByName(record_ids(stored))
     return fetched.where("record_id IS NOT NULL").join(known.distinct(), record, "left_anti")
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import percent_of
 from gatetally.functions.rules import first_match
+from gatetally.operators.decoding import with_json
 from gatetally.operators.dedup import latest_by
 from gatetally.operators.joins import stack
-from gatetally.operators.json_text import with_json
 
 _LINE_ITEMS_SCHEMA = (
     "array<struct<ticketTypeId: string, name: string, amount: bigint, price: double,"
@@ -80,7 +80,7 @@ def pricing_verdict(tickets: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def price_variance(tickets: DataFrame) -> DataFrame:
-    """The prices in each shop, for the types that have more than one price and more than one shop."""
+    """The prices in each shop, for the types that have several prices and several shops."""
     offered = tickets.groupBy("ticket_type_id", _shop()).agg(
         F.count("*").alias("tickets"),
         _price_list("real_price").alias("real_prices"),

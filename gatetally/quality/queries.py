@@ -1,4 +1,4 @@
-"""The audits, each over a folder of inputs. Those that read no landed input also take a warehouse."""
+"""The audits, each over a folder of inputs. Those of stored tables also take a warehouse."""
 
 from datetime import datetime
 

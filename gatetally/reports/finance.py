@@ -55,9 +55,8 @@ def revenue_history(all_time_fact: DataFrame) -> DataFrame:
     )
     month_number = F.year("purchase_month") * 12 + F.month("purchase_month")
     year_before = Window.partitionBy("channel_group").orderBy(month_number).rangeBetween(-12, -12)
-    return months.withColumns(
-        {f"prev_year_{name}": F.max(name).over(year_before) for name in ("tickets_sold", "net_revenue")}
-    )
+    compared = ("tickets_sold", "net_revenue")
+    return months.withColumns({f"prev_year_{n}": F.max(n).over(year_before) for n in compared})
 
 
 def budget_pacing(combined: DataFrame, days: Days) -> DataFrame:

@@ -4,7 +4,8 @@ WITH sold AS (
     WHERE purchase_date = DATE '2026-08-31'
 ), listed AS (
     SELECT breakdown, label, count(*) AS tickets_sold,
-           coalesce(sum(gross_price), 0) AS gross_revenue, coalesce(sum(net_price), 0) AS net_revenue
+           coalesce(sum(gross_price), 0) AS gross_revenue,
+           coalesce(sum(net_price), 0) AS net_revenue
     FROM (SELECT 'event' AS breakdown, coalesce(event_name, 'Other') AS label, *
           FROM sold WHERE NOT is_complimentary
           UNION ALL SELECT 'channel', channel_bucket, * FROM sold)

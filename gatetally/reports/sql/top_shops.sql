@@ -1,7 +1,8 @@
 -- Uses: ticket_fact, current_tickets
 WITH shops AS (
     SELECT date_trunc('month', purchase_date)::DATE AS purchase_month, undershop_id,
-           count(*) AS tickets_sold, sum(gross_price) AS gross_revenue, sum(net_price) AS net_revenue
+           count(*) AS tickets_sold, sum(gross_price) AS gross_revenue,
+           sum(net_price) AS net_revenue
     FROM ticket_fact JOIN current_tickets USING (ticket_id)
     WHERE NOT is_complimentary AND purchase_date IS NOT NULL AND undershop_id <> ''
     GROUP BY ALL

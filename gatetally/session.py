@@ -14,34 +14,50 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # None of these changes a result.
 _TUNING = {
-    # Split a hot join key even where the next step then needs a shuffle of its own.
+    # Split a hot join key early, and even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small write that spans hundreds of days is bound by opening files, not by bytes.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A small write that spans hundreds of days is bound by opening files, so it should use all cores.
+_SINGLE_MACHINE_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every expression takes longer than planning the fact does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code, so it pays to keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session for the jobs. Without `master`, that of spark-submit applies."""
-    builder = SparkSession.builder.appName("gatetally").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("gatetally").config(map=_AT_START | (settings or {}))
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the performance settings that the jobs are written for, except those already set."""
     listing_tasks = str(max(spark.sparkContext.defaultParallelism, 8))
-    wanted = {**_TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    wanted = _TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    if _on_single_machine(spark):
+        wanted |= _SINGLE_MACHINE_TUNING
     for setting, value in wanted.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
 
 
+def _on_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -51,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gatetally-"))
         folder = context.getCheckpointDir()

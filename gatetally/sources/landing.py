@@ -24,7 +24,8 @@ class Landing:
     def read(self, spec: TableSpec) -> DataFrame:
         if spec is landed.FILE_LINES and not self.has(spec):
             return self._text_files()
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder.path}/{spec.name}.parquet")
+        reader = self.spark.read.schema(spec.schema)
+        return reader.parquet(f"{self.folder.path}/{spec.name}.parquet")
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes in each of its files once."""

@@ -7,26 +7,22 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.parsing import decimal_number, sheet_instant
 from gatetally.functions.text import clean_cell, email_hash, null_if_empty
+from gatetally.operators.decoding import with_decoded
 from gatetally.tables.landed import LEGACY_MONEY_CELLS
 from gatetally.tables.raw import LEGACY_ACTIONS
 
 _COPIED = ("row_id", "source_sheet")
-_READERS = {
-    "session_time": sheet_instant,
-    "occurred_on": sheet_instant,
-    **dict.fromkeys(LEGACY_MONEY_CELLS, decimal_number),
-}
 
 
 def typed_actions(audit: DataFrame) -> DataFrame:
     """Every row with its cells trimmed and typed, the e-mail hashed and the name left out."""
-    cells = [name for name in audit.columns if name not in _COPIED]
+    trimmed = {name: clean_cell(name) for name in audit.columns if name not in _COPIED}
     hashed = {"identity_email_hash": email_hash(null_if_empty("identity_email"))}
-    return (
-        audit.withColumns(hashed | {name: clean_cell(name) for name in cells})
-        .withColumns({name: read(F.col(name)) for name, read in _READERS.items()})
-        .select(LEGACY_ACTIONS.columns)
-    )
+    money = {name: decimal_number(F.col(name)) for name in LEGACY_MONEY_CELLS}
+    rows = audit.withColumns(trimmed | hashed)
+    rows = with_decoded(rows, "occurred_on", sheet_instant(F.col("occurred_on")))
+    rows = rows.withColumns(money | {"session_time": sheet_instant(F.col("session_time"))})
+    return rows.select(LEGACY_ACTIONS.columns)
 
 
 def before_cutover(cutover: datetime) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.json_text import with_json
+from gatetally.operators.decoding import with_json
 
 _PAGE_COLUMNS = ("feed", "batch_id", "fetched_at")
 

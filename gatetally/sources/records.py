@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatetally.functions.text import null_if_empty
-from gatetally.operators.json_text import with_json
+from gatetally.operators.decoding import with_json
+from gatetally.operators.joins import stack
 from gatetally.operators.merge import ARRIVAL
 from gatetally.storage.spec import TableSpec
 from gatetally.tables import raw
@@ -77,7 +78,11 @@ TICKETS = Feed(
 ORDERS = Feed(
     "transactions",
     raw.ORDERS,
-    renamed={"customer_firstname": "prename", "undershop_id": "underShop", "tickets_json": "tickets"},
+    renamed={
+        "customer_firstname": "prename",
+        "undershop_id": "underShop",
+        "tickets_json": "tickets",
+    },
     optional=(
         "customer_phone",
         "customer_street",
@@ -105,6 +110,12 @@ def of_feeds(rows: DataFrame, *feeds: Feed) -> DataFrame:
     return rows.where(F.col("feed").isin([feed.name for feed in feeds or FEEDS]))
 
 
+def record_ids(stored: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The `feed` and `record_id` of every row of some raw tables."""
+    ids = (rows.select(F.lit(feed.name), feed.id_column) for feed, rows in stored.items())
+    return stack(*(rows.toDF("feed", "record_id") for rows in ids))
+
+
 def arrival(at: str, sequence: str, item: Column) -> Column:
     """A row's place in the order in which rows reached us."""
     parts = F.col(at).alias("at"), F.col(sequence).alias("sequence"), item.alias("item")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.parsing import iso_date
 from gatetally.operators.days import not_superseded
-from gatetally.operators.json_text import with_json
+from gatetally.operators.decoding import with_json
 from gatetally.sources.pages import page_items
 from gatetally.tables.web import SEARCH
 

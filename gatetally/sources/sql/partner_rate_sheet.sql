@@ -2,7 +2,8 @@
 -- Uses: sheet_cells
 WITH named AS (
     SELECT line_no, cells,
-           list_transform(cells, lambda c: TRY_CAST(regexp_replace(c, '[^0-9.]', '', 'g') AS DOUBLE))
+           list_transform(cells,
+                          lambda c: TRY_CAST(regexp_replace(c, '[^0-9.]', '', 'g') AS DOUBLE))
                AS numbers
     FROM sheet_cells
     WHERE file_name = 'partner_rates.csv' AND line_no >= 2 AND cells[3] IS NOT NULL

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.parsing import csv_cell_count, csv_cells
 from gatetally.functions.text import clean_cell
-from gatetally.operators.json_text import with_json
+from gatetally.operators.decoding import with_json
 
 
 def csv_rows(file_lines: DataFrame, file_name: str, header_lines: int, width: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from gatetally.functions.parsing import compact_date, decimal_number, whole_number
 from gatetally.operators.days import not_superseded
+from gatetally.operators.decoding import with_decoded
 from gatetally.operators.dedup import latest_by
 from gatetally.operators.joins import join_many_to_one
 from gatetally.tables import web
@@ -15,7 +16,7 @@ NOT_SET = "(not set)"
 
 def with_report_date(report_rows: DataFrame) -> DataFrame:
     """Add `report_date`, from the first dimension; null if that is not a date."""
-    return report_rows.withColumn("report_date", compact_date(_value("dimension_values", 0)))
+    return with_decoded(report_rows, "report_date", compact_date(_value("dimension_values", 0)))
 
 
 def dated_rows(report_rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ class Folder:
         """The sorted names in this folder or in one inside it, without hidden ones."""
         if not self.has(inside):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(inside)))
+        entries = self._files.listStatus(self._locate(inside))
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

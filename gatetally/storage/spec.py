@@ -28,6 +28,7 @@ def field(
 text = partial(field, T.StringType())
 number = partial(field, T.DoubleType())
 count = partial(field, T.LongType())
+ordinal = partial(field, T.IntegerType())
 flag = partial(field, T.BooleanType())
 instant = partial(field, T.TimestampType())
 day = partial(field, T.DateType())
@@ -102,7 +103,8 @@ class TableSpec:
         given = set(rows.columns)
         values = []
         for column in self.fields + self.bookkeeping:
-            value = f"`{column.name}`" if column.name in given else column.metadata.get("fill", "NULL")
+            default = column.metadata.get("fill", "NULL")
+            value = f"`{column.name}`" if column.name in given else default
             value = f"CAST({value} AS {column.dataType.simpleString()})"
             if not column.nullable:
                 value = f"coalesce({value}, raise_error('{self.name}.{column.name} is required'))"

@@ -13,7 +13,8 @@ A table has one writer at a time. Nothing is deleted; `superseded` lists what re
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -107,40 +108,35 @@ class Table:
     def merge(
         self, rows: DataFrame, resolve: Resolver | None = None, step: Step | None = None
     ) -> None:
-        """Upsert one row per key. It replaces all stored rows of the key, or `resolve` decides."""
-        key = self.spec.key
-        with cached(self.spec.conform(rows)) as source:
-            most = source.groupBy(*key).count().agg(F.max("count")).first()[0]
-            if most is None:
-                self.create()
-            elif most > 1:
-                raise ValueError(f"the source for {self.spec.name} has several rows for one key")
-            else:
-                self.update(
-                    source.select(*key),
-                    lambda stored: resolve(stored, source, key) if resolve else source,
-                    step=step,
-                )
-
-    def delete(self, keys: DataFrame) -> None:
-        self.update(keys, lambda stored: stored.limit(0))
+        """Upsert one row per key, each replacing all stored rows of its key.
 
-    def update(
-        self,
-        keys: DataFrame,
-        replacement: Callable[[DataFrame], DataFrame],
-        days: SomeDays = ALL_DAYS,
-        step: Step | None = None,
-    ) -> None:
-        """Swap the rows that match `keys`, all within `days`, for `replacement(those rows)`."""
-        version = self._current()
+        `resolve` may first drop or alter the rows in view of the stored ones. Where that leaves
+        nothing to do, nothing is written.
+        """
+        version, key = self._current(), self.spec.key
         if version.includes(step):
             return
-        touched = self._holding(keys, self._folders_of(version, days))
-        rows = replace_matching(
-            self._rows(version, touched), keys, lambda old: self.spec.conform(replacement(old))
-        )
-        self._publish(version, rows, dropping=touched, step=step)
+        with ExitStack() as in_use:
+            source = in_use.enter_context(cached(self.spec.conform(rows)))
+            most_per_key = source.groupBy(*key).count().agg(F.max("count")).first()[0]
+            if most_per_key is None:
+                return self.create()
+            if most_per_key > 1:
+                raise ValueError(f"the source for {self.spec.name} has several rows for one key")
+            folders = version.folders
+            if resolve:
+                folders = self._holding(source.select(*key), folders)
+                stored = matching(self._rows(version, folders), source.select(*key))
+                source = in_use.enter_context(cached(resolve(stored, source, key)))
+            self._swap(version, folders, source.select(*key), source, step)
+
+    def swap(self, keys: DataFrame, rows: DataFrame, days: SomeDays = ALL_DAYS) -> None:
+        """Remove the rows that match `keys`, all within `days`, and add `rows`, in one step."""
+        version = self._current()
+        self._swap(version, self._folders_of(version, days), keys, rows)
+
+    def delete(self, keys: DataFrame) -> None:
+        self.swap(keys, self._no_rows())
 
     def compact(self, most_folders: int = 8) -> None:
         """Write those partitions again in one piece that many small loads have split up."""
@@ -195,8 +191,10 @@ class Table:
         """The rows in some folders of a version; before the first write, the whole seed."""
         if version.number == 0 and self._seed is not None:
             return self._seed.to(self.spec.stored_schema)
-        rows = self._scan(folders) if folders else self.spark.range(1).limit(0)
-        return rows.to(self.spec.stored_schema)
+        return self._scan(folders).to(self.spec.stored_schema) if folders else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(1).limit(0).drop("id").to(self.spec.stored_schema)
 
     def _holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         """Those of the folders that hold one of the keys. Only key columns are read."""
@@ -209,6 +207,18 @@ class Table:
         found = matching(self._scan(folders), keys).select(_LOAD, *filter(None, [partition]))
         return [row[0] for row in found.distinct().select(name).collect()]
 
+    def _swap(
+        self,
+        version: _Version,
+        folders: Sequence[str],
+        keys: DataFrame,
+        rows: DataFrame,
+        step: Step | None = None,
+    ) -> None:
+        touched = self._holding(keys, folders)
+        rewritten = replace_matching(self._rows(version, touched), keys, self.spec.conform(rows))
+        self._publish(version, rewritten, dropping=touched, step=step)
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new load. Rebalancing spreads a large day over tasks and packs small ones."""
         load, rows, by = f"{_LOAD}={unique_name()}", self.spec.conform(rows), []

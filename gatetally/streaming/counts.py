@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.dates import local_date
 from gatetally.operators.days import days_in
-from gatetally.operators.json_text import with_json
+from gatetally.operators.decoding import with_json
 from gatetally.session import cached
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import live

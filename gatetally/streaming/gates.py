@@ -65,9 +65,7 @@ def update_bursts(
         nearby = matching(memory.read(Days(since.date())), places)
         runs = bursts(nearby, _TICKET_AT_GATE, "scan_time", gap).withColumnRenamed("size", "scans")
         found = runs.where(affected & (F.col("scans") > limit))
-        alerts.update(
-            places, lambda known: known.where(~affected).unionByName(found), Days(reach.date())
-        )
+        alerts.swap(stored.select(*alerts.spec.key), found, Days(reach.date()))
 
 
 def _earliest(rows: DataFrame, column: str) -> datetime | None:

@@ -105,7 +105,7 @@ def stream_scan_bursts(
     gap: timedelta = gates.BURST_GAP,
     limit: int = gates.BURST_LIMIT,
 ) -> DataFrame:
-    """Keep a list of rapid repeated scans of one ticket at one gate, the sign of a stuck scanner."""
+    """List rapid repeated scans of one ticket at one gate, which are the sign of a stuck scanner."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
 
     def apply(batch: DataFrame, _: object) -> None:

@@ -4,7 +4,17 @@ Dates are in the venue's time zone unless a description says otherwise. A ticket
 `is_complimentary` is false; one without any price is neither paid nor complimentary.
 """
 
-from gatetally.storage.spec import Partitioning, TableSpec, count, day, flag, instant, number, text
+from gatetally.storage.spec import (
+    Partitioning,
+    TableSpec,
+    count,
+    day,
+    flag,
+    instant,
+    number,
+    ordinal,
+    text,
+)
 
 _BUILD_TIME = instant("updated_at", "When the table was built.", default="current_timestamp()")
 _CHANNEL = text("sales_channel_id", "The channel that made the sale.")
@@ -145,4 +155,43 @@ CAMPAIGNS = TableSpec(
     cluster_by=("purchase_date",),
 )
 
+COMBINED_VIEW = TableSpec(
+    "analytics",
+    "daily_combined_summary",
+    "Sales, attendance and budget on one date axis. Null means that a source lacks the day.",
+    (
+        day("report_date", "The day."),
+        count("tickets_sold", "Tickets bought that day, for whichever day."),
+        count("orders", "Orders placed that day, once for each channel group that they span."),
+        number("gross_revenue", "Retail value of the paid tickets bought that day."),
+        number("net_revenue", "What the venue keeps of gross_revenue."),
+        count("comp_tickets", "Complimentary tickets issued that day."),
+        count("redemptions", "People admitted that day, whenever they bought."),
+        count("paid_checkins", "People admitted on a paid ticket."),
+        count("comp_checkins", "People admitted on a complimentary ticket."),
+        count("budgeted_tickets_sold", "The plan for tickets_sold."),
+        count("budgeted_redemptions", "The plan for redemptions."),
+        number("budgeted_net_revenue", "The plan for net_revenue."),
+        count("tickets_for_event_date", "Tickets that are for that day, whenever bought."),
+        count("paid_tickets_for_event_date", "The paid ones among them."),
+        count("redeemed_for_event_date", "The paid ones that have been used."),
+        number("redemption_rate", "The used share of the paid tickets that are for that day."),
+    ),
+)
+
+ISO_WEEK_VIEW = TableSpec(
+    "analytics",
+    "yoy_weekly_comparison",
+    "The combined daily figures, keyed so that the same day of different years lines up.",
+    (
+        COMBINED_VIEW.fields[0],
+        ordinal("iso_year", "The year that the ISO week belongs to."),
+        ordinal("iso_week", "The ISO week, which runs from Monday to Sunday."),
+        ordinal("day_of_week", "1 for Sunday to 7 for Saturday."),
+        text("day_name", "The English name of the weekday."),
+        ordinal("sort_key", "iso_week and day_of_week as one number; Sunday sorts first."),
+        *(column for column in COMBINED_VIEW.fields[1:] if not column.name.endswith("_checkins")),
+    ),
+)
+
 TABLES = (FACT, REVENUE, CAPACITY, CAMPAIGNS)

@@ -11,12 +11,13 @@ from gatetally.storage.spec import (
     flag,
     instant,
     number,
+    ordinal,
     text,
 )
 from gatetally.tables.landed import LEGACY_MONEY_CELLS
 
 ARRIVAL_FIELD = field(
-    T.StructType([instant("at"), count("sequence"), field(T.IntegerType(), "item")]),
+    T.StructType([instant("at"), count("sequence"), ordinal("item")]),
     ARRIVAL,
     "When the row reached us, on which page or delivery, and at which place in it.",
 )

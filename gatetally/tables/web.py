@@ -4,7 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from gatetally.storage.spec import Partitioning, TableSpec, count, day, field, instant, number, text
+from gatetally.storage.spec import (
+    Partitioning,
+    TableSpec,
+    count,
+    day,
+    instant,
+    number,
+    ordinal,
+    text,
+)
 
 # Metrics with a fraction; all others are counts.
 _DECIMAL_METRICS = frozenset(
@@ -118,7 +127,7 @@ SEARCH = TableSpec(
     "Appearances in search results per day, query, page, device and country.",
     (
         count("page_id", "The landed page that this was decoded from.", required=True),
-        field(T.IntegerType(), "item_no", "The row's place on that page.", required=True),
+        ordinal("item_no", "The row's place on that page.", required=True),
         day("report_date", required=True),
         *map(text, ("query", "page", "device", "country")),
         *map(count, ("clicks", "impressions")),

@@ -9,6 +9,9 @@ class Venue:
 
     The channel lists overlap on purpose. `house_channels` are those on which a private shop can
     hide a reseller; `retail_channels` are those on which a visitor buys in person.
+
+    The change feed stores '' for an order's missing e-mail or payment status. The fact takes that
+    as a value, unless `blank_is_missing`.
     """
 
     time_zone: str = "America/New_York"
@@ -17,6 +20,7 @@ class Venue:
     house_channels: tuple[str, ...] = ("sch-web", "sch-pos", "sch-kiosk", "sch-internal-booking")
     retail_channels: tuple[str, ...] = ("sch-pos", "sch-kiosk", "sch_lobby1", "sch_lobby2")
     price_tolerance: float = 0.01
+    blank_is_missing: bool = False
 
 
 DEFAULT_VENUE = Venue()
