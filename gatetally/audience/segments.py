@@ -2,19 +2,20 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import total
 from gatetally.functions.text import identifies_buyer
-from gatetally.session import staged
+from gatetally.session import cached, staged
 
 _MEASURES = ("recency_days", "orders", "net_spend")
-_SEED = 1
+_SEARCH = {"maxIter": 50, "tol": 5e-3, "seed": 1}
+
+# A standard deviation below this is the floating-point error of a constant.
+_NO_SPREAD = 1e-12
 
 
 def buyer_profiles(fact: DataFrame, as_of: date) -> DataFrame:
@@ -34,15 +35,21 @@ def with_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Add each buyer's `segment`, by k-means.
 
     The measures are taken on a log scale and standardised, so that neither a reseller's huge
-    spend nor the unit of a measure decides the grouping.
+    spend nor the unit of a measure decides the grouping. Most buyers share their profile with many
+    others, so the iterations run over the distinct profiles, weighted by their buyers.
     """
     profiles = staged(profiles)
-    if profiles.isEmpty():
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
+    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)
+    buyers, *scales = profiles.agg(F.count("*"), *moments).first()
+    if not buyers:
         return profiles.withColumn("segment", F.lit(0))
-    logs = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
-    points = profiles.withColumn("logs", array_to_vector(logs))
-    steps = [
-        StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=_SEED),
-    ]
-    return Pipeline(stages=steps).fit(points).transform(points).select(*profiles.columns, "segment")
+    scaled = (
+        (value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        for value, (mean, spread) in zip(logs, scales, strict=True)
+    )
+    point = array_to_vector(F.array(*scaled))
+    learner = KMeans(k=segments, predictionCol="segment", weightCol="count", **_SEARCH)
+    with cached(profiles.groupBy(*_MEASURES).count().withColumn("features", point)) as points:
+        model = learner.fit(points)
+    return model.transform(profiles.withColumn("features", point)).drop("features")

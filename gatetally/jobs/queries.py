@@ -28,11 +28,12 @@ from gatetally.operators.days import ALL_DAYS, Days
 from gatetally.operators.joins import stack
 from gatetally.operators.merge import with_actions
 from gatetally.plans.model import Model, open_model
+from gatetally.quality.channels import unresolved_channels
 from gatetally.session import run_together, staged
 from gatetally.sources import listing, messages, pages, records
 from gatetally.sources.legacy import legacy_actions
 from gatetally.tables import analytics, landed, raw
-from gatetally.tables.reference import BUDGETS, EVENT_DATES, PARTNERS
+from gatetally.tables.reference import BUDGETS, EVENT_DATES, PARTNERS, UNKNOWN_CHANNELS
 from gatetally.tables.web import REPORT_TABLES, SEARCH
 
 
@@ -239,6 +240,15 @@ def root_event_registration(
     return reference.register_shows(warehouse, warehouse.read(raw.TICKETS), events)
 
 
+def unknown_channel_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = LOAD_AT
+) -> DataFrame:
+    """Register the channels that sell without partner terms. Returns all unresolved ones."""
+    _, warehouse = open_workspace(spark, data_dir, output_dir)
+    reference.record_unknown_channels(warehouse, warehouse.read(raw.TICKETS), at)
+    return unresolved_channels(warehouse.read(UNKNOWN_CHANNELS))
+
+
 def ticket_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge one anonymised, priced row per ticket into the fact table, and return that table."""
     _, warehouse = open_workspace(spark, data_dir, output_dir)

@@ -5,10 +5,7 @@ import logging
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from gatetally.quality.monitor import COMPLETION_MARK, LOG_FIELDS
+from gatetally.quality.monitor import COMPLETION_MARK, LOG_FOLDER
 from gatetally.session import unique_name
 from gatetally.storage.warehouse import Warehouse
 
@@ -25,7 +22,7 @@ class RunLog:
     """
 
     def __init__(self, warehouse: Warehouse, as_of: date):
-        self._folder, self._place = warehouse.folder, f"logs/{as_of}"
+        self._folder, self._place = warehouse.folder, f"{LOG_FOLDER}/{as_of}"
         self._completed: set[str] = set()
         for name in self._folder.names(self._place):
             entry = json.loads(self._folder.read_text(f"{self._place}/{name}"))
@@ -54,10 +51,3 @@ class RunLog:
         entry = {"job": job, "time": time, "severity": severity, "state": state, "text": text}
         self._folder.create_text(f"{self._place}/{unique_name()}.json", json.dumps(entry) + "\n")
         log.log(logging.getLevelNamesMapping()[severity], "%s: %s", job, text)
-
-
-def logged_entries(warehouse: Warehouse) -> DataFrame:
-    """The entries of all runs, for `monitor.job_statuses`."""
-    reader = warehouse.spark.read.schema(LOG_FIELDS.replace(":", ""))
-    entries = reader.json(warehouse.path("logs"), recursiveFileLookup=True)
-    return entries.withColumn("line_no", F.lit(1))

@@ -36,6 +36,18 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_many_to_one(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that lie between the least and the greatest value of each column of `keys`.
+
+    No match is outside. The bounds reach the Parquet reader, so where ids grow with time, a search
+    for recent ones skips the row groups of all the years before.
+    """
+    for name in keys.columns:
+        least, greatest = (keys.select(end(name)).scalar() for end in (F.min, F.max))
+        rows = rows.where(F.col(name).between(least, greatest))
+    return rows
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

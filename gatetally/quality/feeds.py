@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatetally.functions.dates import SECONDS_PER_DAY
 from gatetally.functions.numbers import total
 from gatetally.operators.decoding import with_json
 from gatetally.operators.joins import join_many_to_one, stack
@@ -57,6 +58,20 @@ def _table_health(feed: Feed, stored: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def lateness(stored: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, a histogram of the whole days from a record's creation to its first load."""
+
+    def delays(feed: Feed) -> DataFrame:
+        seconds = F.unix_seconds(F.min("ingested_at")) - F.unix_seconds(F.min("created_at"))
+        days = F.floor(seconds / SECONDS_PER_DAY).alias("days_late")
+        return stored[feed].groupBy(feed.id_column).agg(F.lit(feed.name).alias("feed"), days)
+
+    counted = stack(*map(delays, stored)).groupBy("feed", "days_late").count().dropna()
+    of_feed = Window.partitionBy("feed")
+    so_far = F.sum("count").over(of_feed.orderBy("days_late")) / F.sum("count").over(of_feed)
+    return counted.withColumn("cumulative_share", so_far).withColumnRenamed("count", "records")
+
+
 def missed_by_change_feed(
     documents: DataFrame, deliveries: DataFrame, stored: Mapping[Feed, DataFrame]
 ) -> DataFrame:
@@ -68,11 +83,14 @@ def missed_by_change_feed(
         .agg(
             F.min("fetched_at").alias("first_fetched_at"),
             F.count_distinct("fetched_at").alias("runs"),
+            F.count("record_id").alias("with_id"),
         )
+        .where("with_id > 0")
+        .drop("with_id")
     )
     delivered = deliveries.where("outcome = 'processed'").selectExpr("target AS feed", "record_id")
     known = delivered.unionByName(record_ids(stored))
-    return fetched.where("record_id IS NOT NULL").join(known.distinct(), record, "left_anti")
+    return fetched.join(known.distinct(), record, "left_anti")
 
 
 def field_usage(documents: DataFrame, token: str = "dist") -> DataFrame:

@@ -10,6 +10,7 @@ from gatetally.functions.dates import utc_date
 from gatetally.functions.rules import first_match
 from gatetally.operators.joins import stack
 from gatetally.sources.text_lines import json_objects
+from gatetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +19,8 @@ FUNCTIONS = ("catchup", "web_ingest")
 TRANSFORMS = ("fact", "revenue", "capacity", "campaign")
 ERROR_SEVERITIES = ("ERROR", "CRITICAL", "ALERT", "EMERGENCY")
 COMPLETION_MARK = "Complete:"
-LOG_FIELDS = "job: string, time: timestamp, severity: string, state: string, text: string"
+LOG_FOLDER = "logs"
+_LOG_FIELDS = "job string, time timestamp, severity string, state string, text string"
 
 # The check runs this long after midnight UTC, and looks this far back for the functions.
 CHECK_TIME = timedelta(hours=11, minutes=30)
@@ -28,7 +30,13 @@ ERROR_EXCERPT_LENGTH = 200
 
 def log_entries(file_lines: DataFrame) -> DataFrame:
     """The readable entries of a landed run log."""
-    return json_objects(file_lines, "job_log.ndjson", LOG_FIELDS).where("time IS NOT NULL")
+    return json_objects(file_lines, "job_log.ndjson", _LOG_FIELDS).where("time IS NOT NULL")
+
+
+def warehouse_log_entries(warehouse: Warehouse) -> DataFrame:
+    """The entries that the morning runs have left in a warehouse, one file each."""
+    reader = warehouse.spark.read.schema(_LOG_FIELDS).option("recursiveFileLookup", "true")
+    return reader.json(warehouse.path(LOG_FOLDER)).withColumn("line_no", F.lit(1))
 
 
 def job_statuses(entries: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gatetally.defaults import FRESHNESS_CHECK_AT
 from gatetally.plans.model import Model, open_model
-from gatetally.quality import channels, feeds, monitor, prices
+from gatetally.quality import channels, feeds, monitor, prices, reconciliation
 from gatetally.sources import listing, messages, pages, sheets
 from gatetally.sources.records import FEEDS, Feed
-from gatetally.tables import landed
+from gatetally.storage.warehouse import Warehouse
+from gatetally.tables import landed, web
 
 
 def pricing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,23 @@ def feed_health(spark: SparkSession, data_dir: str, at: datetime = FRESHNESS_CHE
     return feeds.health(_raw_tables(open_model(spark, data_dir)), at)
 
 
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days records take to reach the raw tables, and so how far a catch-up must look."""
+    return feeds.lateness(_raw_tables(open_model(spark, data_dir)))
+
+
+def web_order_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many web purchases match an order. The campaign results lack the others."""
+    model = open_model(spark, data_dir)
+    return reconciliation.web_order_coverage(model.web(web.PURCHASES), model.orders)
+
+
+def fee_allocation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the fees charged on orders against those that the fact spreads over tickets."""
+    model = open_model(spark, data_dir)
+    return reconciliation.fee_allocation(model.orders, model.tickets)
+
+
 def webhook_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that only the catch-up found, which is what the change feed loses."""
     model = open_model(spark, data_dir)
@@ -97,7 +115,11 @@ def document_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every morning's health check. That of the latest is also logged."""
-    entries = monitor.log_entries(open_model(spark, data_dir).read(landed.FILE_LINES))
+    source = open_model(spark, data_dir).source
+    if isinstance(source, Warehouse):
+        entries = monitor.warehouse_log_entries(source)
+    else:
+        entries = monitor.log_entries(source.read(landed.FILE_LINES))
     statuses = monitor.job_statuses(entries)
     monitor.report_latest(statuses)
     return statuses

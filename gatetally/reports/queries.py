@@ -64,8 +64,7 @@ def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_pacing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Month-to-date sales, attendance and revenue against budget, for each day of the year."""
-    combined = open_model(spark, data_dir).for_several_rollups().combined
-    return finance.budget_pacing(combined, Days.year_before(as_of))
+    return finance.budget_pacing(open_model(spark, data_dir).combined, Days.year_before(as_of))
 
 
 def daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,7 @@ def redemption_vs_sales(
     spark: SparkSession, data_dir: str, days: Days = YEAR_TO_NEXT_WEEK
 ) -> DataFrame:
     """Tickets sold against people who came, day by day."""
-    needed = days.hold("purchase_date") | days.hold("checkin_date")
-    model = open_model(spark, data_dir).for_several_rollups(needed)
+    model = open_model(spark, data_dir)
     return attendance.redemption_vs_sales(model.sales, model.capacity, days)
 
 

@@ -19,12 +19,14 @@ _TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keep a sketch for each day of several years in memory, instead of sorting the rows by day.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Unlike the default encoding, this one has statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # A small write that spans hundreds of days is bound by opening files, so it should use all cores.
-_SINGLE_MACHINE_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_SINGLE_MACHINE_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -98,12 +100,16 @@ def staged(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several steps use them. Lost blocks are recomputed."""
+    """Keep rows on the executors while several steps use them. Lost blocks are recomputed.
+
+    They are computed at once. Steps that started side by side would otherwise each compute them.
+    """
     if rows.storageLevel.useDisk or rows.storageLevel.useMemory:
         yield rows
         return
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.operators.days import ALL_DAYS, Days, SomeDays
-from gatetally.operators.joins import matching, not_matching
+from gatetally.operators.joins import matching, not_matching, within_range_of
 from gatetally.operators.merge import Resolver, replace_matching
 from gatetally.session import cached, unique_name
 from gatetally.storage.files import Folder
@@ -133,7 +133,8 @@ class Table:
     def swap(self, keys: DataFrame, rows: DataFrame, days: SomeDays = ALL_DAYS) -> None:
         """Remove the rows that match `keys`, all within `days`, and add `rows`, in one step."""
         version = self._current()
-        self._swap(version, self._folders_of(version, days), keys, rows)
+        with cached(keys.distinct()) as removed:
+            self._swap(version, self._folders_of(version, days), removed, rows)
 
     def delete(self, keys: DataFrame) -> None:
         self.swap(keys, self._no_rows())
@@ -197,15 +198,14 @@ class Table:
         return self.spark.range(1).limit(0).drop("id").to(self.spec.stored_schema)
 
     def _holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
-        """Those of the folders that hold one of the keys. Only key columns are read."""
+        """Those of the folders that hold one of the keys. Only their names leave the executors."""
         if not folders:
             return []
-        name = F.format_string(f"{_LOAD}=%s", _LOAD)
+        found = matching(within_range_of(self._scan(folders), keys), keys)
         if partition := self.spec.partition_column:
-            value = F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION))
-            name = F.format_string(f"{_LOAD}=%s/{partition}=%s", _LOAD, value)
-        found = matching(self._scan(folders), keys).select(_LOAD, *filter(None, [partition]))
-        return [row[0] for row in found.distinct().select(name).collect()]
+            places = found.select(_LOAD, F.col(partition).cast("string")).distinct().collect()
+            return [f"{_LOAD}={load}/{partition}={day or _NULL_PARTITION}" for load, day in places]
+        return [f"{_LOAD}={load}" for (load,) in found.select(_LOAD).distinct().collect()]
 
     def _swap(
         self,

@@ -8,6 +8,7 @@ from gatetally.session import tune, unique_name
 from gatetally.storage.files import Folder
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.table import Table
+from gatetally.tables.analytics import FACT
 
 
 class Warehouse:
@@ -26,10 +27,12 @@ class Warehouse:
 
     @staticmethod
     def is_at(spark: SparkSession, root: str) -> bool:
-        """Whether jobs have written raw tables under a folder."""
-        return Folder(spark, root).has("raw")
+        """Whether a folder is a warehouse in which the ticket fact has been created."""
+        return Folder(spark, root).has(f"{FACT.layer}/{FACT.name}/versions")
 
     def table(self, spec: TableSpec) -> Table:
+        if spec.layer == "landed":
+            raise ValueError(f"{spec.name} is an input, which a warehouse does not keep")
         if spec not in self._tables:
             path = self.path(spec.layer, spec.name)
             self._tables[spec] = Table(self.spark, path, spec, self._seed(spec))

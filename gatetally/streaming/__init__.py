@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep tables current as messages, pages and scans land.
 
-Rows can be weeks late here and none may be dropped, so there is no watermark that could bound a
-state store. The jobs keep their memory in date-partitioned tables instead. Every batch is either
-safe to apply twice or recorded with the write that applies it, so a restart loses and doubles
-nothing.
+Sales and scans can be weeks late and none may be dropped, so no watermark could bound a state store
+of them. The jobs keep that memory in date-partitioned tables instead. Every batch is either safe to
+apply twice or recorded with the write that applies it, so a restart loses and doubles nothing.
 """

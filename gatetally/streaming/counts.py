@@ -1,4 +1,4 @@
-"""Live daily counts of sales and gate entries, straight from the change feed."""
+"""Live counts straight from the change feed: sales and entries per day, deliveries per hour."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,30 @@ from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import live
 from gatetally.venue import DEFAULT_VENUE, Venue
 
+# How long after the newest delivery the file with an earlier one may still land.
+LANDING_DELAY = "90 days"
+
 _PAYLOAD_SCHEMA = (
     "struct<createdAt: timestamp, time: timestamp, type: string, scanResult: string,"
     " ticketId: string>"
 )
 
 
+def hourly_outcomes(deliveries: DataFrame, landing_delay: str = LANDING_DELAY) -> DataFrame:
+    """The deliveries of each hour by outcome.
+
+    These count by when they were received, which unlike the time of a sale or a scan moves on with
+    the stream. A watermark can therefore bound the state, to one row per hour of the delay.
+    """
+    outcomes = ("processed", "ignored", "rejected", "failed")
+    return (
+        deliveries.withWatermark("received_at", landing_delay)
+        .groupBy(F.window("received_at", "1 hour"))
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
+        .select(F.col("window.start").alias("hour_start"), *outcomes)
+    )
+
+
 def counted_ids(deliveries: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
     """The distinct ids that deliveries add to each `figure` of each `report_date`."""
     relevant = deliveries.where(

@@ -29,7 +29,8 @@ def webhook_ingest(
     """Apply all change messages to the warehouse. Returns what became of each delivery."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir, current=_TICKETS_AND_ORDERS)
     apply = partial(change_feed.apply_messages, warehouse)
-    run_stream(landing, landed.MESSAGES, warehouse, "change_feed", apply, pace)
+    stream = landing.stream(landed.MESSAGES, pace.files_per_batch)
+    run_stream(stream, warehouse, "change_feed", apply, pace)
     return warehouse.read(live.DELIVERIES)
 
 
@@ -73,6 +74,17 @@ def stream_daily_counts(
     return warehouse.read(live.DAILY_COUNTS)
 
 
+def stream_delivery_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Keep hourly counts of deliveries by outcome, which show when the change feed breaks."""
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    rates = warehouse.table(live.DELIVERY_RATES)
+    stream = counts.hourly_outcomes(route(landing.stream(landed.MESSAGES, pace.files_per_batch)))
+    run_stream(stream, warehouse, "delivery_rates", lambda hours, _: rates.merge(hours), pace)
+    return rates.read()
+
+
 def stream_scan_catchup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
@@ -83,7 +95,8 @@ def stream_scan_catchup(
         with cached(pages.page_items(records.of_feeds(batch, records.SCANS))) as items:
             apply_pages(warehouse, items, (records.SCANS,))
 
-    run_stream(landing, landed.PAGES, warehouse, "scan_catchup", apply, pace)
+    stream = landing.stream(landed.PAGES, pace.files_per_batch)
+    run_stream(stream, warehouse, "scan_catchup", apply, pace)
     return warehouse.read(raw.SCANS)
 
 
@@ -93,7 +106,8 @@ def stream_first_checkin(
     """Keep each ticket's first check-in current while scans land in any order."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     apply = partial(gates.update_first_checkins, warehouse)
-    run_stream(landing, raw.SCANS, warehouse, "first_checkins", apply, pace)
+    stream = landing.stream(raw.SCANS, pace.files_per_batch)
+    run_stream(stream, warehouse, "first_checkins", apply, pace)
     return warehouse.read(live.FIRST_CHECKINS)
 
 
@@ -105,13 +119,14 @@ def stream_scan_bursts(
     gap: timedelta = gates.BURST_GAP,
     limit: int = gates.BURST_LIMIT,
 ) -> DataFrame:
-    """List rapid repeated scans of one ticket at one gate, which are the sign of a stuck scanner."""
+    """List rapid repeated scans of one ticket at one gate, the sign of a stuck scanner."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
 
     def apply(batch: DataFrame, _: object) -> None:
         gates.update_bursts(warehouse, batch, gap, limit)
 
-    run_stream(landing, raw.SCANS, warehouse, "scan_bursts", apply, pace)
+    stream = landing.stream(raw.SCANS, pace.files_per_batch)
+    run_stream(stream, warehouse, "scan_bursts", apply, pace)
     return warehouse.read(live.SCAN_BURSTS)
 
 
@@ -128,5 +143,6 @@ def _follow(
     def apply(batch: DataFrame, _: object) -> None:
         handle(warehouse, route(batch))
 
-    run_stream(landing, landed.MESSAGES, warehouse, handle.__name__, apply, pace)
+    stream = landing.stream(landed.MESSAGES, pace.files_per_batch)
+    run_stream(stream, warehouse, handle.__name__, apply, pace)
     return warehouse

@@ -5,8 +5,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gatetally.sources.landing import Landing
-from gatetally.storage.spec import TableSpec
 from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
 
@@ -25,18 +23,17 @@ DRAIN = Pace()
 
 
 def run_stream(
-    landing: Landing,
-    source: TableSpec,
+    stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply: Callable[[DataFrame, Step], None],
     pace: Pace = DRAIN,
 ) -> None:
-    """Apply the files that have landed since the job called `name` last ran on a warehouse."""
+    """Apply what is new in a stream since the job called `name` last ran on a warehouse."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        landing.stream(source, pace.files_per_batch)
-        .writeStream.foreachBatch(lambda batch, number: apply(batch, Step(name, number)))
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, number: apply(batch, Step(name, number)))
         .trigger(**trigger)
         .start(checkpointLocation=warehouse.path("checkpoints", name))
     )

@@ -1,5 +1,6 @@
 """Comparing a Spark result with a SQL statement that DuckDB runs over the same tables."""
 
+import json
 import math
 from collections.abc import Sequence
 from pathlib import Path
@@ -8,6 +9,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# These hold JSON text, which the two engines may lay out and escape differently.
+JSON_COLUMNS = {"document", "tickets_json"}
+
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run a statement with each table of a folder as a view."""
@@ -54,7 +58,18 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
         numbers = [(row[name] is None, round(row[name] or 0, 6)) for name in inexact]
         return [(row[name] is None, str(row[name])) for name in exact], numbers
 
-    return sorted(table.to_pylist(), key=order)
+    rows = table.to_pylist()
+    for name in JSON_COLUMNS.intersection(table.column_names):
+        for row in rows:
+            row[name] = _in_one_layout(row[name])
+    return sorted(rows, key=order)
+
+
+def _in_one_layout(text: str | None) -> str | None:
+    try:
+        return json.dumps(json.loads(text))
+    except (TypeError, ValueError):
+        return text
 
 
 def _same(got: object, wanted: object) -> bool:

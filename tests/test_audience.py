@@ -27,7 +27,8 @@ def test_estimates_are_close_to_exact_counts(
     def keyed(rows) -> dict:
         return {row[:exact_columns]: row[exact_columns:] for row in map(tuple, rows)}
 
-    exact = keyed(row.values() for row in run_sql(medium_dir, statement(exact_statement)).to_pylist())
+    counted = run_sql(medium_dir, statement(exact_statement))
+    exact = keyed(row.values() for row in counted.to_pylist())
     estimated = keyed(tuples(query(spark, medium_dir)))
     assert estimated.keys() == exact.keys()
     for key, counts in exact.items():
@@ -62,12 +63,14 @@ def test_the_no_show_model_beats_the_training_share_on_later_performances(spark,
               FROM ({statement("ticket_fact")}) JOIN event_dates USING (event_id)
               WHERE event_dates.event_date IS NOT NULL"""
     tickets = [tuple(row.values()) for row in run_sql(medium_dir, sql).to_pylist()]
-    scores = dict(tuples(queries.no_show_model(spark, medium_dir), "ticket_id", "no_show_probability"))
+    scores = dict(tuples(queries.no_show_model(spark, medium_dir).drop("performance_date")))
     assert scores.keys() == {name for name, day, _ in tickets if day >= NO_SHOW_SCORED_FROM}
     assert all(0 < probability < 1 for probability in scores.values())
 
     share = np.mean([unused for _, day, unused in tickets if day < NO_SHOW_SCORED_FROM])
-    held_out = [(scores[n], unused) for n, day, unused in tickets if NO_SHOW_SCORED_FROM <= day < AS_OF]
+    held_out = [
+        (scores[name], unused) for name, day, unused in tickets if name in scores and day < AS_OF
+    ]
     model = np.mean([-math.log(p if unused else 1 - p) for p, unused in held_out])
     baseline = np.mean([-math.log(share if unused else 1 - share) for _, unused in held_out])
     assert len(held_out) >= 5000
@@ -76,7 +79,8 @@ def test_the_no_show_model_beats_the_training_share_on_later_performances(spark,
 
 def test_the_scans_of_scored_tickets_do_not_reach_the_model(spark, tiny_dir, tmp_path):
     scored = f"""SELECT ticket_id FROM ({statement("current_tickets")})
-                 JOIN event_dates USING (event_id) WHERE event_date >= DATE '{NO_SHOW_SCORED_FROM}'"""
+                 JOIN event_dates USING (event_id)
+                 WHERE event_date >= DATE '{NO_SHOW_SCORED_FROM}'"""
     for spec in INPUT_TABLES:
         unscanned = f"ANTI JOIN ({scored}) USING (ticket_id)" if spec is raw.SCANS else ""
         land(tmp_path, spec, run_sql(tiny_dir, f"FROM {spec.name} {unscanned}"))
@@ -132,6 +136,5 @@ def test_segments_are_tight_groups_of_exact_profiles(spark, small_dir):
 @pytest.mark.parametrize("buyers", [0, 3])
 def test_too_few_different_buyers_share_one_segment(spark, buyers):
     alike = dict.fromkeys(("recency_days", "orders", "net_spend"), F.lit(1))
-    assert tuples(segments.with_segments(spark.range(buyers).withColumns(alike)), "segment") == [
-        (0,)
-    ] * buyers
+    grouped = segments.with_segments(spark.range(buyers).withColumns(alike))
+    assert tuples(grouped, "segment") == [(0,)] * buyers

@@ -37,7 +37,8 @@ def test_options_are_typed():
     assert (load["days"].first, load["clear"]) == (on("2026-09-06"), False)
     bursts = arguments("stream_scan_bursts", "in", "--gap", "2.5", "--every", "1 minute")
     assert (bursts["gap"], bursts["pace"]) == (timedelta(seconds=2.5), Pace(every="1 minute"))
-    assert arguments("feed_health", "in", "--at", "2026-09-02T11:00") == {"at": at("2026-09-02 11:00")}
+    health = arguments("feed_health", "in", "--at", "2026-09-02T11:00")
+    assert health == {"at": at("2026-09-02 11:00")}
 
 
 def test_a_result_can_be_saved(spark, tiny_dir, tmp_path, monkeypatch):

@@ -20,7 +20,8 @@ def ticket_type(name: str, price: float | None, category: str, active: bool = Tr
 
 
 def partner(channel: str, name: str | None, kind: str, adult, other, active: bool = True) -> dict:
-    return dict(zip(reference.PARTNERS.columns, (channel, name, kind, "", 0.3, adult, other, active)))
+    values = (channel, name, kind, "portal", 0.3, adult, other, active)
+    return dict(zip(reference.PARTNERS.columns, values))
 
 
 def sale(name: str, channel: str | None, kind: str, price: float | None, **values) -> dict:
@@ -51,7 +52,9 @@ TABLES = {
         sale("web", "old", "youth", 1.0, ingested_at=at("2026-08-01"), updated_at=at("2026-08-30")),
         sale("resold adult", "reseller", "adult", 25.0, transaction_id="refunded"),
         sale("resold youth", "reseller", "youth", 30.0, transaction_id="refunded"),
-        sale("no rates", "no-rates", "adult", 50.0, transaction_id="blank", customer_email="t@x.test"),
+        sale(
+            "no rates", "no-rates", "adult", 50.0, transaction_id="blank", customer_email="t@x.test"
+        ),
         sale("nameless", "nameless", "adult", 50.0, root_event_id="show"),
         sale("hidden", "sch-kiosk", "adult", 35.0, undershop_id=""),
         sale("hidden on web", "sch-web", "adult", 49.98, undershop_id="shop"),
@@ -63,7 +66,9 @@ TABLES = {
     ],
     raw.ORDERS: [
         order("paid", customer_email=" O@x.test", ticket_count=2, inner_charge=3.0),
-        order("refunded", payment_status="REFUND", updated_at=at("2026-08-05 02:00"), ticket_count=0),
+        order(
+            "refunded", payment_status="REFUND", updated_at=at("2026-08-05 02:00"), ticket_count=0
+        ),
         order("refunded", updated_at=at("2026-08-01"), ingested_at=at("2026-08-20")),
         order("blank", customer_email="", payment_status=""),
     ],
@@ -137,7 +142,8 @@ def test_a_blank_order_email_can_give_way_to_the_tickets(spark, data_dir):
 
 
 def test_check_ins(fact):
-    found = by_ticket(fact, "was_redeemed", "first_checkin_at", "checkin_device", "total_scan_count")
+    columns = ("was_redeemed", "first_checkin_at", "checkin_device", "total_scan_count")
+    found = by_ticket(fact, *columns)
     assert found["web"] == (True, at("2026-08-09 15:00"), "first", 3)
     assert found["pass"] == (True, at("2026-08-10 01:00"), "gate", 2)
     assert found["free"] == (False, None, "gate", 1)
@@ -228,8 +234,8 @@ def test_each_former_purchase_gets_what_later_happened_to_its_ticket(spark):
         action(7, "redeemed", None, "2025-01-05"),
     )
     rows = legacy.as_fact_rows(legacy.ticket_history(actions))
-    columns = ("ticket_id", "sales_channel_id", "partner_name", "total_scan_count", "cashflow_status")
-    assert tuples(rows, "row_id", *columns) == [
+    columns = ("ticket_id", "sales_channel_id", "partner_name", "total_scan_count")
+    assert tuples(rows, "row_id", *columns, "cashflow_status") == [
         (1, "TKT-A", "TKT-KioskUser", "Box Office (Kiosk)", 2, "refunded"),
         (2, "TKT-A", "TKT-Caf7", "Café 7", 2, "refunded"),
         (3, None, None, "Unknown", 0, "complimentary"),

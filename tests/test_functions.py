@@ -44,7 +44,8 @@ def test_email_hash_ignores_case_and_padding(spark):
 
 
 def test_sheet_counts_keep_only_digits(spark):
-    expected = {" 1,603 ": 1603, "-5": 5, "1,603.5": 16035, "-": None, "closed": None, "9" * 30: None}
+    expected = {" 1,603 ": 1603, "-5": 5, "1,603.5": 16035}
+    expected |= dict.fromkeys(["-", "closed", "9" * 30])
     assert applied(spark, parsing.sheet_count(F.col("x")), expected) == expected
 
 

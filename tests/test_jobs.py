@@ -136,11 +136,10 @@ def test_the_scan_backfill_changes_no_stored_scan_and_adds_none_twice(spark, war
 
 def test_a_web_load_replaces_pulled_days_in_its_range_and_no_others(spark, warehouse):
     def pull(pulled: str, first: int, last: int, *days: int):
-        asked = f"2026-01-0{first}", f"2026-01-0{last}"
+        when = f"2026-01-{pulled}", (f"2026-01-0{first}", f"2026-01-0{last}")
         rows = (
             report_row(int(pulled + str(day)), "pages", [f"2026010{day}"], [pulled], *when)
             for day in days
-            for when in [(f"2026-01-{pulled}", asked)]
         )
         return table(spark, landed.REPORT_ROWS, *rows)
 
@@ -196,7 +195,9 @@ def test_a_show_is_registered_once_and_an_unlisted_one_stays_reported(spark, war
     tables = {
         raw.TICKETS: [ticket(show, root_event_id=show) for show in ("known", "listed", "unlisted")],
         SHOWS: [{"event_id": "known", "is_active": False}],
-        landed.FILE_LINES: lines("events.ndjson", {"_id": "listed"}, {"_id": "listed", "name": "B"}),
+        landed.FILE_LINES: lines(
+            "events.ndjson", {"_id": "listed"}, {"_id": "listed", "name": "B"}
+        ),
     }
     data_dir = inputs(tmp_path / "inputs", tables)
     runs = [queries.root_event_registration(spark, data_dir, warehouse.path()) for _ in range(2)]
@@ -208,7 +209,8 @@ def test_a_show_is_registered_once_and_an_unlisted_one_stays_reported(spark, war
 
 def test_a_channel_is_registered_once_and_resolved_by_new_terms(spark, warehouse):
     warehouse.table(PARTNERS).replace(table(spark, PARTNERS, {"sales_channel_id": "inactive"}))
-    sold = [ticket(str(n), sales_channel_id=c) for n, c in enumerate(["a", "inactive", None, "a", ""])]
+    channels = ["a", "inactive", None, "a", ""]
+    sold = [ticket(str(n), sales_channel_id=channel) for n, channel in enumerate(channels)]
     tickets = table(spark, raw.TICKETS, *sold)
     assert "'a'" in reference.record_unknown_channels(warehouse, tickets.limit(3), at("2026-08-01"))
     assert "''" in reference.record_unknown_channels(warehouse, tickets, at("2026-08-02"))
@@ -228,10 +230,11 @@ def test_a_channel_is_registered_once_and_resolved_by_new_terms(spark, warehouse
 def test_erasure_follows_any_version_and_finishes_after_a_stop(
     spark, warehouse, tmp_path, monkeypatch
 ):
-    requests = [("customer.deleted", "gone"), ("customer.deleted", ""), ("customer.updated", "stays")]
+    requests = [("deleted", "gone"), ("deleted", ""), ("updated", "stays")]
     tables = {
         landed.MESSAGES: [
-            message(n, kind, {"customer": {"_id": who}}) for n, (kind, who) in enumerate(requests)
+            message(n, f"customer.{kind}", {"customer": {"_id": who}})
+            for n, (kind, who) in enumerate(requests)
         ],
         raw.ORDERS: [order("o1", customer_id="gone"), order("o1"), order("o2", customer_id="")],
         raw.TICKETS: [
@@ -263,7 +266,8 @@ def test_erasure_follows_any_version_and_finishes_after_a_stop(
 def test_a_payload_lists_both_breakdowns_greatest_first(
     spark, warehouse, medium_dir, write, ordered_by
 ):
-    payload = json.loads(Path(write(warehouse, open_model(spark, medium_dir), AS_OF).path).read_text())
+    written = write(warehouse, open_model(spark, medium_dir), AS_OF)
+    payload = json.loads(Path(written.path).read_text())
     sql = f"FROM ({statement('digest_breakdowns')}) ORDER BY {ordered_by} DESC, label"
     expected = run_sql(medium_dir, sql).to_pylist()
     for kind in ("event", "channel"):
@@ -273,8 +277,9 @@ def test_a_payload_lists_both_breakdowns_greatest_first(
 
 
 def test_an_empty_day_gets_a_payload_and_a_warning(spark, warehouse, tiny_dir, caplog):
+    model = open_model(spark, tiny_dir)
     with caplog.at_level(logging.WARNING):
-        payload = digests.write_email_payload(warehouse, open_model(spark, tiny_dir), on("2020-01-01"))
+        payload = digests.write_email_payload(warehouse, model, on("2020-01-01"))
     figures = json.loads(Path(payload.path).read_text())
     assert (figures["net_revenue"], figures["prev_net_revenue"], figures["events"]) == (0, None, [])
     assert "neither sales nor check-ins" in caplog.text

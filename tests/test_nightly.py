@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 
 from gatetally.jobs import queries as jobs
-from gatetally.jobs.run_log import logged_entries
 from gatetally.plans import queries as plans
+from gatetally.quality import queries as quality
+from gatetally.quality.monitor import warehouse_log_entries
 from gatetally.reports import queries as reports
 from gatetally.statements import statement
 from gatetally.storage.warehouse import Warehouse
@@ -43,10 +44,11 @@ def test_the_raw_tables_are_caught_up_and_a_second_run_leaves_them_alone(built,
 
 
 def test_a_restart_repeats_no_completed_stage_and_every_outcome_is_logged(built):
-    outcomes = logged_entries(built).where("time IS NOT NULL").groupBy("job", "state").count()
+    outcomes = warehouse_log_entries(built).groupBy("job", "state").count()
     stages = "campaign capacity catchup digest fact nightly revenue upkeep web_ingest".split()
     failures = {("fact", "FAILED", 1), ("campaign", "FAILED", 1)}
     assert set(tuples(outcomes)) == {(stage, "SUCCEEDED", 2) for stage in stages} | failures
+    assert quality.job_monitor(built.spark, built.path()).select("job").distinct().count() == 6
 
 
 @pytest.mark.parametrize(

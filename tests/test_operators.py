@@ -12,7 +12,9 @@ from tests.builders import at, frame, on, tuples
 
 
 def test_a_version_is_chosen_whole_and_null_ranks_lowest(spark):
-    rows = frame(spark, key="aaabb", rank=[1, 2, None, None, None], value=["x", None, "z", "c", "c"])
+    rows = frame(
+        spark, key="aaabb", rank=[1, 2, None, None, None], value=["x", None, "z", "c", "c"]
+    )
     latest = [("a", 2, None), ("b", None, "c")]
     assert tuples(dedup.latest_by(rows, ["key"], "rank")) == latest
     assert tuples(dedup.lookup_table(rows, "key", "rank")) == latest
@@ -50,7 +52,8 @@ def test_arrival_decides_which_rows_are_written(spark):
 def test_only_well_formed_json_is_read(spark):
     # The broken texts are made up for the test.
     expected = {'{"a":1,"b":"x"}': {"a": 1, "b": "x"}, '{"a":"?","b":"x"}': {"a": None, "b": "x"}}
-    expected |= dict.fromkeys(['{"a":1,"b":', '{"a":1', '{"a":1} x', "{'a':1}", '[{"a":1}]', "7", ""])
+    expected |= dict.fromkeys(['{"a":1,"b":', '{"a":1', '{"a":1} x', "{'a':1}", ""])
+    expected |= dict.fromkeys(['[{"a":1}]', "7"])
     parsed = with_json(frame(spark, text=expected), "value", "text", "struct<a: int, b: string>")
     assert dict(tuples(parsed)) == expected
 
@@ -74,7 +77,10 @@ def test_only_a_later_pull_that_covers_a_day_supersedes_it(spark):
     rows = frame(spark, report_date=[first, second, second, third], pulled=[1, 1, 2, 1])
     # The last range ends before it starts, and so covers nothing.
     pulls = frame(
-        spark, pulled=[1, 2, 3], range_start=[first, second, third], range_end=[second, second, first]
+        spark,
+        pulled=[1, 2, 3],
+        range_start=[first, second, third],
+        range_end=[second, second, first],
     )
     live = days.not_superseded(rows, pulls, "pulled")
     assert tuples(live) == [(first, 1), (second, 2), (third, 1)]

@@ -65,12 +65,13 @@ def test_an_order_counts_its_line_items_and_keeps_them_whole(spark):
     found = [{"_id": "a", "tickets": items}, {"_id": "b"}, {"_id": "c", "tickets": "none"}]
     rows = records.fetched_records(documents(spark, "transactions", *found), records.ORDERS)
     stored = tuples(rows, "transaction_id", "ticket_count", "tickets_json")
-    assert [(count, json.loads(text)) for _, count, text in stored] == [(1, items), (0, []), (0, [])]
+    parsed = [(count, json.loads(text)) for _, count, text in stored]
+    assert parsed == [(1, items), (0, []), (0, [])]
 
 
 def test_each_way_in_fills_gaps_differently(spark):
     sparse = {"_id": "t", "underShopId": ""}
-    columns = ("undershop_id", "barcode", "status", "currency", "real_price", "claimed", "created_at")
+    columns = "undershop_id barcode status currency real_price claimed created_at".split()
     fetched = documents(spark, "tickets", sparse)
     sent = table(spark, landed.MESSAGES, message(1, "ticket.created", {"ticket": sparse}))
 
@@ -87,7 +88,10 @@ def test_every_delivery_gets_an_outcome(spark):
     cases = [
         (message(0, "ticket.updated", {"ticket": {"_id": "t"}}), ("processed", "tickets", "t")),
         (message(0, "ticket.created", {"ticket": {}}), ("processed", "tickets", "")),
-        (message(0, "scan.created", {"_id": "x", "scan": {"_id": "s"}}), ("processed", "scans", "s")),
+        (
+            message(0, "scan.created", {"_id": "x", "scan": {"_id": "s"}}),
+            ("processed", "scans", "s"),
+        ),
         (message(0, "scan.created", {"_id": "s", "scan": None}), ("processed", "scans", "s")),
         (message(0, "event.created", {}), ("processed", "events", "")),
         (message(0, "scan.created", {"_id": "s", "scan": 5}), ("failed", "scans", None)),
@@ -227,10 +231,11 @@ def test_even_an_unreadable_search_page_clears_its_days(spark):
 
 
 def test_the_audit_trail_ends_at_the_cutover_and_names_nobody(spark):
+    last_minute = " 7/8/2025 23:59\xa0"
     audit = table(
         spark,
         landed.LEGACY_AUDIT,
-        {"row_id": 1, "occurred_on": " 7/8/2025 23:59\xa0", "identity_email": " ", "revenue": "4e1"},
+        {"row_id": 1, "occurred_on": last_minute, "identity_email": " ", "revenue": "4e1"},
         {"row_id": 2, "occurred_on": "7/9/2025"},
         {"row_id": 3, "occurred_on": "#VALUE!", "identity_email": "", "revenue": "$48.00"},
     )

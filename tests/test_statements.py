@@ -34,6 +34,7 @@ WRITERS = {
     jobs.event_dates_sync: "synced_event_dates",
     jobs.event_dates_export: "exported_event_dates",
     jobs.root_event_registration: "unregistered_shows",
+    jobs.unknown_channel_check: "unconfigured_channels",
     jobs.ticket_fact: "ticket_fact",
     jobs.daily_revenue_summary: "daily_revenue_summary",
     jobs.daily_capacity_summary: "daily_capacity_summary",
@@ -64,7 +65,6 @@ def test_query_matches_its_statement(spark, small_dir, query):
     "other", ["1::BIGINT, 0.5001::DOUBLE", "1::BIGINT, NULL::DOUBLE", "1::INTEGER, 0.5::DOUBLE"]
 )
 def test_the_comparison_notices_a_difference(spark, tmp_path, other):
+    different = run_sql(tmp_path, f"FROM (SELECT {other}) t(a, b)")
     with pytest.raises(AssertionError):
-        assert_same_rows(
-            spark.sql("SELECT 1L AS a, 0.5D AS b"), run_sql(tmp_path, f"FROM (SELECT {other}) t(a, b)")
-        )
+        assert_same_rows(spark.sql("SELECT 1L AS a, 0.5D AS b"), different)

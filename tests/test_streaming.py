@@ -66,6 +66,7 @@ def test_the_change_feed_survives_disorder_and_a_stop_in_mid_batch(
     ("query", "streamed", "result"),
     [
         (queries.stream_daily_counts, landed.MESSAGES, "live_daily_counts"),
+        (queries.stream_delivery_rates, landed.MESSAGES, "hourly_outcomes"),
         (queries.stream_scan_catchup, landed.PAGES, "caught_up_scans"),
         (queries.stream_first_checkin, raw.SCANS, "first_checkin"),
         (queries.stream_scan_bursts, raw.SCANS, "scan_bursts"),
