@@ -37,14 +37,14 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that lie between the least and the greatest value of each column of `keys`.
+    """The rows between the least and the greatest value of each text column of `keys`.
 
-    No match is outside. The bounds reach the Parquet reader, so where ids grow with time, a search
-    for recent ones skips the row groups of all the years before.
+    No match is outside. The bounds are computed now, because only literals reach the Parquet
+    reader. Where ids grow with time, a search for recent ones then skips all older row groups.
     """
-    for name in keys.columns:
-        least, greatest = (keys.select(end(name)).scalar() for end in (F.min, F.max))
-        rows = rows.where(F.col(name).between(least, greatest))
+    for name in (name for name, kind in keys.dtypes if kind == "string"):
+        least, greatest = keys.agg(F.min(name), F.max(name)).first()
+        rows = rows.where(F.col(name).between(F.lit(least), F.lit(greatest)))
     return rows
 
 

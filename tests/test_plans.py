@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators.dedup import latest_by, lookup_table
-from gatetally.operators.joins import join_many_to_one
+from gatetally.operators.joins import join_many_to_one, within_range_of
 from gatetally.plans import queries as plans
 from gatetally.plans.model import open_model
 from gatetally.reports import queries as reports
 from gatetally.sources import queries as sources
 from gatetally.storage.spec import Partitioning, TableSpec, count, day
 from gatetally.storage.table import Table
+from gatetally.tables import raw
+from tests.builders import frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -89,5 +91,11 @@ def test_the_fact_reads_each_table_once_and_forces_no_broadcast(spark, settings,
     assert plan.count("hashpartitioning(ticket_id") == 2
 
 
+def test_the_range_of_sought_keys_reaches_the_scan(spark, tiny_dir, capsys):
+    tickets = open_model(spark, tiny_dir).read(raw.TICKETS)
+    plan = plan_of(within_range_of(tickets, frame(spark, ticket_id=["m", None, "c"])), capsys)
+    assert "GreaterThanOrEqual(ticket_id,c), LessThanOrEqual(ticket_id,m)" in plan
+
+
 def test_the_choice_of_report_reaches_the_scan(spark, tiny_dir, capsys):
     assert "EqualTo(report,sessions)" in plan_of(sources.web_sessions(spark, tiny_dir), capsys)
