@@ -26,11 +26,16 @@ def earliest_by(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return top_by(rows, keys, [F.asc_nulls_first(name) for name in order], 1)
 
 
-def lookup_table(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """One row per key, to be left-joined: the greatest by `order`, then by the other columns.
+def lookup_table(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, to be left-joined: of several, the greatest. See also `known_unique`."""
+    values = F.struct(*rows.drop(key).columns)
+    return rows.groupBy(key).agg(F.max(values).alias("row")).select(key, "row.*")
 
-    Because this is an aggregate, the optimiser knows that the key is unique and removes the whole
-    join from any query that uses none of these columns.
+
+def known_unique(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that are already one per key, in a form by which the optimiser can tell.
+
+    It then removes a left join with them from any query that uses none of their columns. Rows that
+    were just reduced by the key are not shuffled again for this.
     """
-    values = [*order, *(name for name in rows.columns if name != key and name not in order)]
-    return rows.groupBy(key).agg(F.max(F.struct(*values)).alias("row")).select(key, "row.*")
+    return rows.dropDuplicates([key])

@@ -59,7 +59,7 @@ class Model:
         rows = tickets.with_pricing(
             rows, read(reference.TICKET_TYPES), read(reference.PARTNERS), venue
         )
-        rows = tickets.with_payment(rows, read(raw.ORDERS), venue)
+        rows = tickets.with_payment(rows, self.orders, venue)
         return tickets.with_dates(rows, read(reference.SHOWS), read(reference.EVENT_DATES), venue)
 
     @cached_property

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.dates import local_date
 from gatetally.functions.rules import UNATTRIBUTED, cashflow_status, channel_group, first_match
 from gatetally.functions.text import email_hash
-from gatetally.operators.dedup import latest_by, lookup_table
+from gatetally.operators.dedup import known_unique, latest_by, lookup_table
 from gatetally.operators.joins import join_many_to_one
 from gatetally.venue import DEFAULT_VENUE, Venue
 
@@ -125,16 +125,13 @@ def with_pricing(
     )
 
 
-def with_payment(
-    priced: DataFrame, raw_orders: DataFrame, venue: Venue = DEFAULT_VENUE
-) -> DataFrame:
-    """Add what a priced ticket takes from its order: buyer hash, fee shares, cash flow, refund."""
+def with_payment(priced: DataFrame, orders: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
+    """Add what a priced ticket has from its current order: buyer hash, fees, cash flow, refund."""
     if venue.blank_is_missing:
-        raw_orders = raw_orders.replace("", None, ["customer_email", "payment_status"])
-    versions = raw_orders.selectExpr(
+        orders = orders.replace("", None, ["customer_email", "payment_status"])
+    payments = orders.selectExpr(
         "transaction_id",
         "updated_at AS order_updated_at",
-        "ingested_at AS order_ingested_at",
         "customer_email AS order_email",
         "payment_method",
         "payment_status",
@@ -142,10 +139,9 @@ def with_payment(
         "try_divide(inner_charge, ticket_count) AS inner_charge_per_ticket",
         "try_divide(outer_charge, ticket_count) AS outer_charge_per_ticket",
     )
-    orders = lookup_table(versions, "transaction_id", "order_updated_at", "order_ingested_at")
     status = cashflow_status(F.col("payment_status"), F.col("gross_price"))
     return (
-        join_many_to_one(priced, orders, ["transaction_id"])
+        join_many_to_one(priced, known_unique(payments, "transaction_id"), ["transaction_id"])
         .withColumns(
             {
                 "customer_email_hash": email_hash(F.coalesce("order_email", "customer_email")),
@@ -154,7 +150,7 @@ def with_payment(
             }
         )
         .withColumn("refund_date", local_date("refunded_at", venue.time_zone))
-        .drop("order_email", "order_updated_at", "order_ingested_at")
+        .drop("order_email", "order_updated_at")
     )
 
 

@@ -17,7 +17,7 @@ def test_a_version_is_chosen_whole_and_null_ranks_lowest(spark):
     )
     latest = [("a", 2, None), ("b", None, "c")]
     assert tuples(dedup.latest_by(rows, ["key"], "rank")) == latest
-    assert tuples(dedup.lookup_table(rows, "key", "rank")) == latest
+    assert tuples(dedup.lookup_table(rows, "key")) == latest
     assert tuples(dedup.earliest_by(rows, ["key"], "rank")) == [("a", None, "z"), ("b", None, "c")]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.dedup import latest_by, lookup_table
+from gatetally.operators.dedup import known_unique, latest_by
 from gatetally.operators.joins import join_many_to_one, within_range_of
 from gatetally.plans import queries as plans
 from gatetally.plans.model import open_model
@@ -45,7 +45,8 @@ def with_hot_key(spark, hot: int | None) -> DataFrame:
 def test_a_hot_join_key_is_spread_over_tasks(spark, settings, hot):
     settings(NO_BROADCAST | SMALL_PARTITIONS)
     versions = spark.range(100_000).selectExpr("id % 50000 AS key", "id AS version")
-    joined = join_many_to_one(with_hot_key(spark, hot), lookup_table(versions, "key"), ["key"])
+    current = known_unique(latest_by(versions, ["key"], "version"), "key")
+    joined = join_many_to_one(with_hot_key(spark, hot), current, ["key"])
     tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
     sizes = tasks.field("counts").to_pylist()
     assert sum(sizes) == 300_000
