@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.dates import utc_date
+from gatetally.jobs.erasure import without_erased
 from gatetally.operators.dedup import earliest_by
 from gatetally.operators.merge import ARRIVAL
 from gatetally.session import run_together
@@ -39,6 +40,7 @@ def backfill_history(
 
     def load(feed: Feed) -> int:
         rows = history_rows(documents, feed, _months_before(until, months), until)
+        rows = without_erased(warehouse, feed.table, rows)
         if dry_run:
             return rows.count()
         folder = warehouse.export_folder(f"backfill_{feed.name}")
@@ -68,7 +70,7 @@ def history_rows(documents: DataFrame, feed: Feed, since: datetime, until: datet
 def backfill_scans(warehouse: Warehouse, landed_pages: DataFrame) -> DataFrame:
     """Append each fetched scan that is not stored yet, as first fetched, and return these."""
     fetched = fetched_records(pages.documents(pages.page_items(landed_pages)), SCANS)
-    first = earliest_by(fetched, SCANS.table.key, ARRIVAL)
+    first = without_erased(warehouse, SCANS.table, earliest_by(fetched, SCANS.table.key, ARRIVAL))
     return warehouse.table(SCANS.table).append_new(_in_batch(first, F.col("ingestion_batch_id")))
 
 

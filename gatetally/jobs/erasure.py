@@ -1,12 +1,13 @@
-"""Removing the records of customers who asked to be deleted."""
+"""Removing the records of customers who asked to be deleted, and keeping them out."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.joins import matching, stack
-from gatetally.session import staged
+from gatetally.operators.joins import matching, not_matching, stack
+from gatetally.session import run_together, staged
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import analytics, raw
@@ -17,36 +18,55 @@ log = logging.getLogger(__name__)
 def erase_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Delete all versions of the customers' orders, tickets and scans, and list what went.
 
-    The tables are cleaned from the scans back to the orders. A job that stops half-way has then
-    not yet removed the links by which the next attempt finds the rest.
+    The ids are put on record before anything is deleted. An attempt that follows a stop can then
+    finish the job, although the links by which the records were found may be gone.
 
     The files of earlier versions still hold the records until `Table.superseded` is acted on.
     """
     customers = staged(customers.select("customer_id"))
-    before = {spec: warehouse.read(spec) for spec in raw.FEED_TABLES}
+    records = staged(_records_of(warehouse, customers))
+    warehouse.table(raw.ERASED_RECORDS).append_new(records)
+
+    doomed = {spec: _erased_ids(warehouse, spec) for spec in raw.FEED_TABLES}
+    if warehouse.table(analytics.FACT).version:
+        # The fact also keeps tickets whose raw rows were purged long ago.
+        bought = matching(warehouse.read(analytics.FACT), customers).select("ticket_id")
+        doomed[analytics.FACT] = doomed[raw.TICKETS].union(bought)
+    deletions = (partial(warehouse.table(spec).delete, ids) for spec, ids in doomed.items())
+    run_together(warehouse.spark, *deletions)
+
+    left = (warehouse.read(spec).select("customer_id") for spec in (raw.ORDERS, raw.TICKETS))
+    if not matching(stack(*left), customers).isEmpty():
+        raise RuntimeError("records of a customer who asked for deletion remain")
+    log.info("No record of a customer who asked for deletion remains")
+    return records
+
+
+def without_erased(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Rows bound for a raw table, less the records that were erased from it."""
+    if not warehouse.table(raw.ERASED_RECORDS).version:
+        return rows
+    return not_matching(rows, _erased_ids(warehouse, spec))
+
+
+def _records_of(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Follow customers to orders to tickets to scans. A link in any version is enough."""
+    stored = {spec: warehouse.read(spec) for spec in raw.FEED_TABLES}
 
     def ids_linked_to(spec: TableSpec, *links: DataFrame) -> DataFrame:
-        found = (matching(before[spec], link).select(*spec.key) for link in links)
+        found = (matching(stored[spec], link).select(*spec.key) for link in links)
         return staged(stack(*found).distinct())
 
+    def counted(spec: TableSpec, ids: DataFrame) -> DataFrame:
+        record = F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("record_id")
+        return matching(stored[spec], ids).groupBy(*record).agg(F.count("*").alias("rows_removed"))
+
     orders = ids_linked_to(raw.ORDERS, customers)
     tickets = ids_linked_to(raw.TICKETS, customers, orders)
     scans = ids_linked_to(raw.SCANS, tickets)
-    erased = {raw.SCANS: scans, raw.TICKETS: tickets, raw.ORDERS: orders}
-
-    if (fact := warehouse.table(analytics.FACT)).version:
-        of_customers = matching(fact.read(), customers).select("ticket_id")
-        fact.delete(staged(tickets.union(of_customers)))
-    for spec, ids in erased.items():
-        warehouse.table(spec).delete(ids)
-
-    left = (warehouse.read(spec).select("customer_id") for spec in (raw.ORDERS, raw.TICKETS))
-    if not matching(stack(*left), customers).isEmpty():
-        raise RuntimeError("records of a customer who asked for deletion remain")
-    log.info("No record of a customer who asked for deletion remains")
-    return stack(*(_rows_removed(spec, before[spec], ids) for spec, ids in erased.items()))
+    return stack(*map(counted, (raw.ORDERS, raw.TICKETS, raw.SCANS), (orders, tickets, scans)))
 
 
-def _rows_removed(spec: TableSpec, rows: DataFrame, ids: DataFrame) -> DataFrame:
-    record = F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("record_id")
-    return matching(rows, ids).groupBy(*record).agg(F.count("*").alias("rows_removed"))
+def _erased_ids(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    of_table = warehouse.read(raw.ERASED_RECORDS).where(F.col("table_name") == spec.name)
+    return of_table.select(F.col("record_id").alias(spec.key[0]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators.days import Days, pulled_days
-from gatetally.session import cached, run_together
+from gatetally.session import cached, run_together, staged
 from gatetally.sources import pages, search, web_reports
 from gatetally.storage.table import Table
 from gatetally.storage.warehouse import Warehouse
@@ -38,43 +38,49 @@ def load_web_reports(
 ) -> None:
     """Load some days of the six report tables. Without `clear`, all pulls are simply added."""
     rows = web_reports.live_rows(report_rows) if clear else web_reports.dated_rows(report_rows)
-    rejected = warehouse.table(raw.REJECTED_REPORT_ROWS)
-    with cached(pulled_days(report_rows, "pulled_at")) as pulled:
+    # One pass over the landed rows sorts them by report, so that each table reads only its own.
+    known = F.col("report").isin([report.name for report in web.REPORTS])
+    rows = staged(rows.where(known & days.hold("report_date")), "report")
+    cleared = _days_to_clear(rows, pulled_days(report_rows, "pulled_at"), days) if clear else None
 
-        def load(report: web.Report) -> None:
-            table = warehouse.table(web.REPORT_TABLES[report])
-            _load(table, web_reports.report_table(rows, report), days, pulled if clear else None)
+    def load(report: web.Report) -> None:
+        table = warehouse.table(web.REPORT_TABLES[report])
+        _load(table, web_reports.report_table(rows, report), days, cleared)
 
-        run_together(
-            warehouse.spark,
-            partial(rejected.append_new, web_reports.rejected(report_rows)),
-            *(partial(load, report) for report in web.REPORT_TABLES),
-        )
+    rejected = warehouse.table(raw.REJECTED_REPORT_ROWS)
+    run_together(
+        warehouse.spark,
+        partial(rejected.append_new, web_reports.rejected(report_rows)),
+        *(partial(load, report) for report in web.REPORT_TABLES),
+    )
 
 
 def load_search(
     warehouse: Warehouse, landed_pages: DataFrame, days: Days, clear: bool = True
 ) -> None:
     """Load some days of the search table. Without `clear`, all fetches are simply added."""
-    pulled = pulled_days(search.search_pages(landed_pages), "fetched_at") if clear else None
+    pulled = pulled_days(search.search_pages(landed_pages), "fetched_at")
     with cached(search.search_items(landed_pages)) as items:
         undated = pages.rejected(items, F.isnull("report_date"), "no valid date")
         warehouse.table(raw.REJECTED_PAGES).append_new(undated)
         rows = search.live_rows(items, landed_pages) if clear else search.dated_rows(items)
-        _load(warehouse.table(web.SEARCH), rows, days, pulled)
+        rows = rows.where(days.hold("report_date"))
+        cleared = _days_to_clear(rows, pulled, days) if clear else None
+        _load(warehouse.table(web.SEARCH), rows, days, cleared)
+
 
+def _days_to_clear(rows: DataFrame, pulled: DataFrame, days: Days) -> DataFrame:
+    """The days of the range that were pulled or have rows. Any other day keeps what it has."""
+    covered = pulled.select("report_date").union(rows.select("report_date"))
+    return staged(covered.where(days.hold("report_date")).distinct())
 
-def _load(table: Table, rows: DataFrame, days: Days, pulled: DataFrame | None) -> None:
-    """Clear and fill the days in one write, so that no stop can leave them empty.
 
-    A day that no landed pull covers keeps its rows: its pull may have left the landing folder.
-    """
-    rows = rows.where(days.hold("report_date"))
-    if pulled is None:
+def _load(table: Table, rows: DataFrame, days: Days, cleared: DataFrame | None) -> None:
+    """Clear and fill in one write, so that no stop can leave a day empty."""
+    if cleared is None:
         table.append_new(rows, days=days)
     else:
-        cleared = pulled.select("report_date").union(rows.select("report_date"))
-        table.swap(cleared.where(days.hold("report_date")), rows, days)
+        table.swap(cleared, rows, days)
 
 
 def _given_range(start: date | None, end: date | None) -> Days | None:

@@ -45,28 +45,29 @@ def unresolved_channels(register: DataFrame) -> DataFrame:
 
 
 def shop_matrix(tickets: DataFrame, examples: int = 5) -> DataFrame:
-    """Tickets per channel and shop, with the totals of both and the prices of a few tickets."""
+    """Tickets per channel and shop, with the totals of both and the prices of the cheapest few."""
     pair = ["channel", "shop"]
-    sold = tickets.select(
+    by_price = tickets.groupBy(
         _or_none("sales_channel_id").alias("channel"),
         _or_none("undershop_id").alias("shop"),
-        "ticket_id",
         "real_price",
-    )
-    counts = sold.groupBy(*pair).agg(F.count("*").alias("tickets"))
+    ).count()
+    counts = by_price.groupBy(*pair).agg(F.sum("count").alias("tickets"))
+    per_ticket = F.array_repeat("real_price", F.least("count", F.lit(examples)).cast("int"))
+    ascending = F.array_sort(F.array_compact(F.flatten(F.collect_list(per_ticket))))
     prices = (
-        top_by(sold.where("real_price IS NOT NULL"), pair, [F.asc("ticket_id")], examples)
+        top_by(by_price, pair, [F.asc_nulls_last("real_price")], examples)
         .groupBy(*pair)
-        .agg(F.sort_array(F.collect_list("real_price")).alias("sample_prices"))
+        .agg(F.slice(ascending, 1, examples).alias("sample_prices"))
     )
     return (
-        counts.join(prices, pair, "left")
+        counts.join(prices, pair)
         .select(
             *pair,
             "tickets",
             *(F.sum("tickets").over(Window.partitionBy(by)).alias(f"{by}_tickets") for by in pair),
             F.col("channel").isin(NONE, "").alias("channel_missing"),
-            F.coalesce("sample_prices", F.array()).alias("sample_prices"),
+            "sample_prices",
         )
         .orderBy(F.desc("channel_tickets"), F.desc("tickets"), *pair)
     )

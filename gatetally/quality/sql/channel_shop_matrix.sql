@@ -1,12 +1,10 @@
--- The sample prices are those of the five priced tickets with the least ids.
+-- The sample prices are those of the five cheapest tickets.
 -- Uses: current_tickets
 SELECT channel, shop, count(*) AS tickets,
        (sum(tickets) OVER (PARTITION BY channel))::BIGINT AS channel_tickets,
        (sum(tickets) OVER (PARTITION BY shop))::BIGINT AS shop_tickets,
        channel IN ('(none)', '') AS channel_missing,
-       list_sort(coalesce(
-           (list(real_price ORDER BY ticket_id) FILTER (real_price IS NOT NULL))[1:5], []
-       )) AS sample_prices
+       coalesce(min(real_price, 5), []) AS sample_prices
 FROM (SELECT coalesce(sales_channel_id, '(none)') AS channel,
              coalesce(undershop_id, '(none)') AS shop, ticket_id, real_price
       FROM current_tickets)

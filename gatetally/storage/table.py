@@ -89,8 +89,7 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         version = self._current()
         if not version.includes(step):
-            unwritten = self._rows(version, [])
-            self._publish(version, unwritten.unionByName(self.spec.conform(rows)), step=step)
+            self._append(version, rows, step)
 
     def append_new(
         self, rows: DataFrame, identity: Sequence[str] = (), days: SomeDays = ALL_DAYS
@@ -102,7 +101,7 @@ class Table:
         version = self._current()
         stored = self._rows(version, self._folders_of(version, days))
         new = not_matching(self.spec.conform(rows), stored.select(*(identity or self.spec.key)))
-        self.append(new)
+        self._append(version, new)
         return new.select(self.spec.columns)
 
     def merge(
@@ -207,6 +206,10 @@ class Table:
             return [f"{_LOAD}={load}/{partition}={day or _NULL_PARTITION}" for load, day in places]
         return [f"{_LOAD}={load}" for (load,) in found.select(_LOAD).distinct().collect()]
 
+    def _append(self, version: _Version, rows: DataFrame, step: Step | None = None) -> None:
+        unwritten_seed = self._rows(version, [])
+        self._publish(version, unwritten_seed.unionByName(self.spec.conform(rows)), step=step)
+
     def _swap(
         self,
         version: _Version,

@@ -145,6 +145,19 @@ CATCHUP_RUNS = TableSpec(
     key=("fetched_at", "feed"),
 )
 
+ERASED_RECORDS = TableSpec(
+    "raw",
+    "erased_records",
+    "The ids of the records that were erased on request. No load brings them back.",
+    (
+        text("table_name", "The raw table that had the record.", required=True),
+        text("record_id", required=True),
+        count("rows_removed", "How many versions and copies there were."),
+        instant("erased_at", default="current_timestamp()"),
+    ),
+    key=("table_name", "record_id"),
+)
+
 
 def _set_aside(name: str, what: str, *position: T.StructField) -> TableSpec:
     return TableSpec(
@@ -178,6 +191,7 @@ TABLES = (
     *FEED_TABLES,
     LEGACY_ACTIONS,
     CATCHUP_RUNS,
+    ERASED_RECORDS,
     REJECTED_PAGES,
     REJECTED_MESSAGES,
     REJECTED_REPORT_ROWS,

@@ -102,6 +102,7 @@ ACQUISITION = _report(
     "first_user_source first_user_medium first_user_campaign first_user_channel_group",
     "new_users total_users sessions engaged_sessions conversions user_engagement_duration",
 )
+REPORTS = (SESSIONS, PURCHASES, OVERVIEW, OVERVIEW_EXTRA, PAGES, TECHNOLOGY, ACQUISITION)
 
 # The service limits the metrics of a report, so the overview comes in two halves. This is both.
 _WHOLE_OVERVIEW = _report(

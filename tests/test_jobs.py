@@ -227,7 +227,7 @@ def test_a_channel_is_registered_once_and_resolved_by_new_terms(spark, warehouse
     assert tuples(warehouse.read(PARTNERS), "sales_channel_id") == [("a",)]
 
 
-def test_erasure_follows_any_version_and_finishes_after_a_stop(
+def test_erasure_follows_any_version_finishes_after_a_stop_and_lasts(
     spark, warehouse, tmp_path, monkeypatch
 ):
     requests = [("deleted", "gone"), ("deleted", ""), ("updated", "stays")]
@@ -243,6 +243,7 @@ def test_erasure_follows_any_version_and_finishes_after_a_stop(
             ticket("kept", customer_id="stays", transaction_id="o2"),
         ],
         raw.SCANS: [scan("s1", "by order", None), scan("s1", None, None), scan("s2", "kept", None)],
+        landed.PAGES: [page(1, "tickets", [{"_id": "by order"}, {"_id": "new"}], "2026-09-03")],
     }
     data_dir = inputs(tmp_path / "inputs", tables)
     expected = run_sql(data_dir, statement("erased_records"))
@@ -258,6 +259,9 @@ def test_erasure_follows_any_version_and_finishes_after_a_stop(
     assert left == [[("kept",)], [("o2",)], [("s2",)], [("kept",)]]
     assert queries.customer_erasure(spark, data_dir, warehouse.path()).isEmpty()
 
+    refetched = queries.ticket_merge(spark, data_dir, warehouse.path())
+    assert tuples(refetched, "ticket_id") == [("kept",), ("new",)]
+
 
 @pytest.mark.parametrize(
     ("write", "ordered_by"),

@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -120,6 +121,12 @@ def test_reading_some_days_opens_only_their_files(stored):
         assert {Path(file).parent.name for file in files} == {f"made_on={TUE}"}
 
 
+def test_each_file_is_sorted_by_the_cluster_columns(spark, stored):
+    stored.replace(things(spark, *((name, made, 1) for name in "dbca" for made in (TUE, MON))))
+    files = [file.removeprefix("file://") for file in stored.read().inputFiles()]
+    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files] == [list("abcd")] * 2
+
+
 def test_compaction_joins_folders_and_keeps_rows(spark, stored):
     for name in "xy":
         stored.append(things(spark, (name, MON, 1)))
