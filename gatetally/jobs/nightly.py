@@ -79,6 +79,6 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
 
 def _upkeep(warehouse: Warehouse) -> None:
     """Store the tables that no stage has written yet, and join up fragmented partitions."""
-    for table in map(warehouse.table, WAREHOUSE_TABLES):
-        table.create()
-        table.compact()
+    for spec in WAREHOUSE_TABLES:
+        warehouse.table(spec).create()
+    warehouse.compact()

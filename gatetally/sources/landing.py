@@ -10,6 +10,10 @@ from gatetally.tables import landed
 
 TEXT_FILES_FOLDER = "files"
 
+# Decoding a row of these costs far more than moving it. Where they come in fewer files than there
+# are cores, as a micro-batch does, they are spread over all cores by their id before it starts.
+_COSTLY_TO_DECODE = (landed.PAGES, landed.MESSAGES, landed.LEGACY_AUDIT)
+
 
 class Landing:
     """Reads input tables with their declared schemas, as a whole or as a stream."""
@@ -25,7 +29,10 @@ class Landing:
         if spec is landed.FILE_LINES and not self.has(spec):
             return self._text_files()
         reader = self.spark.read.schema(spec.schema)
-        return reader.parquet(f"{self.folder.path}/{spec.name}.parquet")
+        rows = reader.parquet(f"{self.folder.path}/{spec.name}.parquet")
+        if spec in _COSTLY_TO_DECODE and len(rows.inputFiles()) < self._cores:
+            return rows.repartition(self._cores, spec.columns[0])
+        return rows
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes in each of its files once."""
@@ -35,12 +42,17 @@ class Landing:
         # Files are never too old to be read. The braces make a pattern, which a file source
         # accepts for a single file as well as for a folder.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(f"{self.folder.path}/{{{spec.name}.parquet}}")
+        rows = reader.parquet(f"{self.folder.path}/{{{spec.name}.parquet}}")
+        return rows.repartition(self._cores, spec.columns[0]) if spec in _COSTLY_TO_DECODE else rows
 
     def existing_rows(self, spec: TableSpec) -> DataFrame | None:
         """The rows of a warehouse table that came with the inputs, for it to start from."""
         return self.read(spec) if self.has(spec) else None
 
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
     def _text_files(self) -> DataFrame:
         """The lines of the small text files, where they landed as files and not as a table."""
         files = self.spark.read.text(f"{self.folder.path}/{TEXT_FILES_FOLDER}", wholetext=True)

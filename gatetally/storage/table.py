@@ -226,8 +226,8 @@ class Table:
         """Write a new load. Rebalancing spreads a large day over tasks and packs small ones."""
         load, rows, by = f"{_LOAD}={unique_name()}", self.spec.conform(rows), []
         if partition := self.spec.partition_column:
-            rows, by = rows.withColumn(partition, self.spec.partition_value()), [partition]
-        rows = rows.hint("rebalance", *by)
+            by = [partition]
+            rows = rows.withColumn(partition, self.spec.partition_value()).hint("rebalance", *by)
         if self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*by, *self.spec.cluster_by)
         rows.write.partitionBy(*by).parquet(*self._paths([load]))

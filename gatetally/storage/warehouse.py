@@ -41,6 +41,11 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def compact(self) -> None:
+        """Join up the fragmented partitions of the tables that were used through this object."""
+        for table in list(self._tables.values()):
+            table.compact()
+
     def path(self, *parts: str) -> str:
         return "/".join((self.folder.path, *parts))
 

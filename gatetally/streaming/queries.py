@@ -92,10 +92,10 @@ def stream_scan_catchup(
     landing, warehouse = open_workspace(spark, data_dir, output_dir, current=(raw.SCANS,))
 
     def apply(batch: DataFrame, _: object) -> None:
-        with cached(pages.page_items(records.of_feeds(batch, records.SCANS))) as items:
+        with cached(pages.page_items(batch)) as items:
             apply_pages(warehouse, items, (records.SCANS,))
 
-    stream = landing.stream(landed.PAGES, pace.files_per_batch)
+    stream = records.of_feeds(landing.stream(landed.PAGES, pace.files_per_batch), records.SCANS)
     run_stream(stream, warehouse, "scan_catchup", apply, pace)
     return warehouse.read(raw.SCANS)
 

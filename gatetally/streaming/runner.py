@@ -21,6 +21,9 @@ class Pace(NamedTuple):
 
 DRAIN = Pace()
 
+# Each batch adds folders to the tables, so they are joined up every so many batches.
+BATCHES_PER_COMPACTION = 50
+
 
 def run_stream(
     stream: DataFrame,
@@ -30,10 +33,16 @@ def run_stream(
     pace: Pace = DRAIN,
 ) -> None:
     """Apply what is new in a stream since the job called `name` last ran on a warehouse."""
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        apply(batch, Step(name, number))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            warehouse.compact()
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(batch, Step(name, number)))
+        .foreachBatch(take_in)
         .trigger(**trigger)
         .start(checkpointLocation=warehouse.path("checkpoints", name))
     )

@@ -8,15 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gatetally.sources.landing import Landing
 from gatetally.statements import statement
 from gatetally.storage.spec import TableSpec
-from gatetally.streaming import gates, queries
-from gatetally.streaming.runner import Pace
+from gatetally.streaming import gates, queries, runner
 from gatetally.tables import landed, live, raw, reference
 from tests.builders import INPUT_TABLES, at, land, scan, stop_before_publishing, table, tuples
 from tests.comparison import assert_same_rows, run_sql
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = runner.Pace(files_per_batch=1)
 
 
 def shuffled_parts(data_dir: str, streamed: TableSpec, into: Path, count: int) -> list:
@@ -88,6 +88,16 @@ def test_a_stream_survives_disorder_and_a_replayed_batch(
     assert_same_rows(query(spark, str(folder), warehouse.path(), FILE_BY_FILE), expected)
 
 
+def test_a_long_running_stream_joins_up_its_small_files(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 9)
+    for number in range(9):
+        land(tmp_path / "inputs", raw.SCANS, [scan(str(number), "t", "2026-08-01")])
+    stream = Landing(spark, str(tmp_path / "inputs")).stream(raw.SCANS, files_per_batch=1)
+    runner.run_stream(stream, warehouse, "copy", warehouse.table(raw.SCANS).append)
+    stored = warehouse.read(raw.SCANS)
+    assert (stored.count(), len(stored.inputFiles())) == (9, 1)
+
+
 def test_late_scans_extend_and_join_bursts_across_midnight(spark, warehouse):
     midnight = at("2026-08-01")
 
