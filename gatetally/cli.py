@@ -92,12 +92,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    elif parameter.name == "output_dir":
+        command.add_argument(flag, required=True, help="the warehouse that the job changes")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         readers = {date: date.fromisoformat, datetime: _instant, timedelta: _seconds}
-        reader = str if kind == str | None else readers.get(kind, kind)
-        command.add_argument(flag, type=reader, default=parameter.default)
+        command.add_argument(flag, type=readers.get(kind, kind), default=parameter.default)
 
 
 def _instant(text: str) -> datetime:

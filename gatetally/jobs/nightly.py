@@ -52,7 +52,7 @@ def run_nightly(
             "campaign": lambda: transforms.rebuild_campaigns(warehouse, built, as_of),
         },
         {
-            "digest": lambda: digests.write_email_payload(warehouse, built, as_of),
+            "digest": lambda: digests.write_email_payload(warehouse, built, as_of).path,
             "upkeep": lambda: _upkeep(warehouse),
         },
     ]

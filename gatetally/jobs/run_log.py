@@ -32,16 +32,16 @@ class RunLog:
                 self._completed.add(entry["job"])
 
     def run(self, job: str, work: Callable[[], object]) -> None:
-        """Do a stage's work, unless it is done, and record how it ended."""
+        """Do a stage's work, unless it is done, and record what it returned or raised."""
         if job in self._completed:
             log.info("%s: completed by an earlier attempt", job)
             return
         try:
-            work()
+            result = work()
         except Exception as error:
             self._record(job, "ERROR", "FAILED", str(error))
             raise
-        self._record(job, "INFO", "SUCCEEDED", f"{COMPLETION_MARK} {job}")
+        self._record(job, "INFO", "SUCCEEDED", f"{COMPLETION_MARK} {result or 'done'}")
 
     def finish(self) -> None:
         self._record(_WHOLE_RUN, "INFO", "SUCCEEDED", f"{COMPLETION_MARK} all stages")

@@ -1,6 +1,8 @@
+import inspect
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from gatetally import cli
 from gatetally.streaming.runner import Pace
@@ -10,34 +12,37 @@ from tests.builders import at, on
 NOW = at("2026-09-10 02:00")
 
 
-def arguments(*words: str) -> dict:
+def arguments(name: str, *options: str) -> dict:
+    writes = "output_dir" in inspect.signature(cli.COMMANDS[name]).parameters
+    words = [name, "in", *options, *(["--output-dir", "out"] if writes else [])]
     return cli.arguments(cli.build_parser(NOW).parse_args(words))
 
 
-def test_every_command_can_run_without_options():
-    parser = cli.build_parser(NOW)
-    for name in cli.COMMANDS:
-        assert isinstance(cli.arguments(parser.parse_args([name, "inputs"])), dict)
-    assert "nightly_run" in parser.format_help()
+def test_every_command_needs_only_its_folders():
+    for name, function in cli.COMMANDS.items():
+        inspect.signature(function).bind("spark", "in", **arguments(name))
+    assert "nightly_run" in cli.build_parser(NOW).format_help()
+
+
+def test_a_job_must_be_told_its_warehouse():
+    with pytest.raises(SystemExit):
+        cli.build_parser(NOW).parse_args(["customer_erasure", "in"])
 
 
 def test_a_scheduled_run_is_for_the_venues_today():
-    assert arguments("nightly_run", "in", "--output-dir", "out") == {
-        "output_dir": "out",
-        "as_of": on("2026-09-09"),
-    }
-    assert arguments("web_analytics_ingest", "in")["days"] == (on("2026-09-08"), on("2026-09-08"))
-    assert arguments("search_ingest", "in")["days"] == (on("2026-09-05"), on("2026-09-05"))
+    assert arguments("nightly_run") == {"output_dir": "out", "as_of": on("2026-09-09")}
+    assert arguments("web_analytics_ingest")["days"] == (on("2026-09-08"), on("2026-09-08"))
+    assert arguments("search_ingest")["days"] == (on("2026-09-05"), on("2026-09-05"))
 
 
 def test_options_are_typed():
-    backfill = arguments("history_backfill", "in", "--months", "2", "--dry-run")
+    backfill = arguments("history_backfill", "--months", "2", "--dry-run")
     assert (backfill["months"], backfill["dry_run"], backfill["until"]) == (2, True, NOW)
-    load = arguments("web_analytics_ingest", "in", "--days", "3", "--no-clear")
+    load = arguments("web_analytics_ingest", "--days", "3", "--no-clear")
     assert (load["days"].first, load["clear"]) == (on("2026-09-06"), False)
-    bursts = arguments("stream_scan_bursts", "in", "--gap", "2.5", "--every", "1 minute")
+    bursts = arguments("stream_scan_bursts", "--gap", "2.5", "--every", "1 minute")
     assert (bursts["gap"], bursts["pace"]) == (timedelta(seconds=2.5), Pace(every="1 minute"))
-    health = arguments("feed_health", "in", "--at", "2026-09-02T11:00")
+    health = arguments("feed_health", "--at", "2026-09-02T11:00")
     assert health == {"at": at("2026-09-02 11:00")}
 
 
