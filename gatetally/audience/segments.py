@@ -40,9 +40,10 @@ def with_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """
     profiles = staged(profiles)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
-    moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)
-    buyers, *scales = profiles.agg(F.count("*"), *moments).first()
-    if not buyers:
+    moments = (F.struct(F.avg(value), F.zeroifnull(F.stddev_pop(value))) for value in logs)
+    scales = profiles.agg(*moments).first()
+    if all(spread <= _NO_SPREAD for _, spread in scales):
+        # There are not two different buyers, which is the least that k-means can work with.
         return profiles.withColumn("segment", F.lit(0))
     scaled = (
         (value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)

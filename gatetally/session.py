@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,10 +26,21 @@ _TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# A small write that spans hundreds of days is bound by opening files, so it should use all cores.
-_SINGLE_MACHINE_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# One machine has few cores and little data, and should still use all cores: on a hot key of a few
+# megabytes, and on a small write that is bound by opening a file for each of hundreds of days.
+_SINGLE_MACHINE_TUNING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+# Beyond this many shuffle partitions Spark keeps only the mean size of the blocks, which hides a
+# hot key, unless it was started with the setting that makes it keep the sizes of outliers too.
+_MOST_EXACTLY_MEASURED_PARTITIONS = 2000
+_OUTLIER_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
 
 _AT_START = {
+    _OUTLIER_SETTING: "3",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every expression takes longer than planning the fact does.
@@ -53,6 +65,9 @@ def tune(spark: SparkSession) -> SparkSession:
     for setting, value in wanted.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
+    many = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_EXACTLY_MEASURED_PARTITIONS
+    if many and spark.conf.get(_OUTLIER_SETTING, None) is None:
+        warnings.warn(f"hot keys may go unsplit: start Spark with {_OUTLIER_SETTING}=3")
     return spark
 
 

@@ -31,6 +31,9 @@ from gatetally.storage.spec import TableSpec
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many that most days have one to themselves. Splitting a slot then adds files to no other day.
+_SHUFFLE_SLOTS = 1024
+
 
 class Step(NamedTuple):
     """A numbered write that must not be applied twice, such as one batch of a stream."""
@@ -227,7 +230,8 @@ class Table:
         load, rows, by = f"{_LOAD}={unique_name()}", self.spec.conform(rows), []
         if partition := self.spec.partition_column:
             by = [partition]
-            rows = rows.withColumn(partition, self.spec.partition_value()).hint("rebalance", *by)
+            rows = rows.withColumn(partition, self.spec.partition_value())
+            rows = rows.hint("rebalance", _SHUFFLE_SLOTS, partition)
         if self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*by, *self.spec.cluster_by)
         rows.write.partitionBy(*by).parquet(*self._paths([load]))

@@ -41,9 +41,9 @@ def with_hot_key(spark, hot: int | None) -> DataFrame:
     return spark.range(300_000, numPartitions=16).withColumn("key", key)
 
 
-@pytest.mark.parametrize("hot", [7, None])
-def test_a_hot_join_key_is_spread_over_tasks(spark, settings, hot):
-    settings(NO_BROADCAST | SMALL_PARTITIONS)
+@pytest.mark.parametrize(("hot", "partitions"), [(7, "32"), (None, "32"), (7, "2500")])
+def test_a_hot_join_key_is_spread_over_tasks(spark, settings, hot, partitions):
+    settings(NO_BROADCAST | SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": partitions})
     versions = spark.range(100_000).selectExpr("id % 50000 AS key", "id AS version")
     current = known_unique(latest_by(versions, ["key"], "version"), "key")
     joined = join_many_to_one(with_hot_key(spark, hot), current, ["key"])
