@@ -35,6 +35,7 @@ def repeat_visits(fact: DataFrame) -> DataFrame:
             F.count("*").alias("tickets"),
         )
     )
+    # The window spans one row per number of visits.
     return visitors.groupBy("visits").agg(
         F.count("*").alias("visitors"),
         F.sum("tickets").alias("tickets_redeemed"),

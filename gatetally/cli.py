@@ -73,7 +73,7 @@ def arguments(options: argparse.Namespace) -> dict[str, object]:
             return getattr(options, parameter.name)
         if latest := _SCHEDULED_RANGES.get(options.function):
             return latest(options.today, options.start, options.end, options.days)
-        this_year = Days.year_before(options.today)
+        this_year = Days.year_to_date(options.today)
         return Days(options.start or this_year.first, options.end or this_year.last)
 
     return {parameter.name: value(parameter) for parameter in _own_parameters(options.function)}

@@ -18,6 +18,6 @@ CUTOVER = datetime(2025, 7, 9, tzinfo=UTC)
 # The budget sheets write dates without a year.
 BUDGET_YEAR = 2026
 
-# The models are judged on data from these days onwards, and learn only from what came before.
+# The models are scored on data from these days onwards, and learn only from what came before.
 NO_SHOW_SCORED_FROM = date(2026, 7, 1)
 FORECAST_FROM = date(2026, 8, 18)

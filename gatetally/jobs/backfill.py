@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.dates import utc_date
 from gatetally.jobs.erasure import without_erased
 from gatetally.operators.dedup import earliest_by
+from gatetally.operators.joins import stack
 from gatetally.operators.merge import ARRIVAL
 from gatetally.session import run_together
 from gatetally.sources import pages
@@ -67,6 +68,21 @@ def history_rows(documents: DataFrame, feed: Feed, since: datetime, until: datet
     return _in_batch(rows.where(in_range), utc_date(week_start).cast("string"))
 
 
+def loaded_history(warehouse: Warehouse) -> DataFrame:
+    """The backfilled rows of all feeds: the page that each came from, and its main values."""
+
+    def stored(feed: Feed) -> DataFrame:
+        rows = warehouse.table(feed.table).read_with_bookkeeping()
+        return rows.withColumns({"feed": F.lit(feed.name), "record_id": F.col(feed.id_column)})
+
+    loaded = stack(*map(stored, FEEDS)).where(F.col("ingestion_batch_id").startswith(BATCH_PREFIX))
+    return loaded.selectExpr(
+        "arrival.sequence AS page_id", "arrival.item AS item_no", "feed", "record_id",
+        "ingestion_batch_id", "created_at", "sales_channel_id", "customer_name", "seller_id",
+        "status", "currency", "real_price", "ticket_count",
+    )
+
+
 def backfill_scans(warehouse: Warehouse, landed_pages: DataFrame) -> DataFrame:
     """Append each fetched scan that is not stored yet, as first fetched, and return these."""
     fetched = fetched_records(pages.documents(pages.page_items(landed_pages)), SCANS)

@@ -25,7 +25,6 @@ from gatetally.jobs import (
 )
 from gatetally.jobs.workspace import open_workspace
 from gatetally.operators.days import ALL_DAYS, Days
-from gatetally.operators.joins import stack
 from gatetally.operators.merge import with_actions
 from gatetally.plans.model import Model, open_model
 from gatetally.quality.channels import unresolved_channels
@@ -34,7 +33,7 @@ from gatetally.sources import listing, messages, pages, records
 from gatetally.sources.legacy import legacy_actions
 from gatetally.tables import analytics, landed, raw
 from gatetally.tables.reference import BUDGETS, EVENT_DATES, PARTNERS, UNKNOWN_CHANNELS
-from gatetally.tables.web import REPORT_TABLES, SEARCH
+from gatetally.tables.web import SEARCH
 
 
 def warehouse_setup(
@@ -108,18 +107,7 @@ def history_backfill(
     """Bulk-load the fetched history. Returns the origin and the main values of each row."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir, seeded=False)
     backfill.backfill_history(warehouse, landing.read(landed.PAGES), until, months, dry_run)
-    stored = (
-        warehouse.table(feed.table)
-        .read_with_bookkeeping()
-        .withColumns({"feed": F.lit(feed.name), "record_id": F.col(feed.id_column)})
-        for feed in records.FEEDS
-    )
-    loaded = stack(*stored).where(F.col("ingestion_batch_id").startswith(backfill.BATCH_PREFIX))
-    return loaded.selectExpr(
-        *("arrival.sequence AS page_id", "arrival.item AS item_no", "feed", "record_id"),
-        *("ingestion_batch_id", "created_at", "sales_channel_id", "customer_name", "seller_id"),
-        *("status", "currency", "real_price", "ticket_count"),
-    )
+    return backfill.loaded_history(warehouse)
 
 
 def scan_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,24 +126,7 @@ def web_analytics_ingest(
     """Load the six web analytics tables. Returns what each then holds per day."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     web.load_web_reports(warehouse, landing.read(landed.REPORT_ROWS), days, clear)
-    stored = (
-        warehouse.read(spec).select(
-            F.lit(report.name).alias("report"),
-            F.col(report.metrics[0]).alias("first_metric"),
-            "report_date",
-            "pulled_at",
-        )
-        for report, spec in REPORT_TABLES.items()
-    )
-    return (
-        stack(*stored)
-        .groupBy("report", "report_date")
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.sum("first_metric").alias("first_metric_total"),
-            F.max("pulled_at").alias("last_pulled_at"),
-        )
-    )
+    return web.stored_days(warehouse)
 
 
 def search_ingest(

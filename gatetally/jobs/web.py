@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators.days import Days, pulled_days
+from gatetally.operators.joins import stack
 from gatetally.session import cached, run_together, staged
 from gatetally.sources import pages, search, web_reports
 from gatetally.storage.table import Table
@@ -55,6 +56,20 @@ def load_web_reports(
     )
 
 
+def stored_days(warehouse: Warehouse) -> DataFrame:
+    """What each report table holds per day, with the total of its first metric as a check sum."""
+
+    def days_of(report: web.Report) -> DataFrame:
+        rows = warehouse.read(web.REPORT_TABLES[report])
+        return rows.groupBy(F.lit(report.name).alias("report"), "report_date").agg(
+            F.count("*").alias("stored_rows"),
+            F.sum(report.metrics[0]).alias("first_metric_total"),
+            F.max("pulled_at").alias("last_pulled_at"),
+        )
+
+    return stack(*map(days_of, web.REPORT_TABLES))
+
+
 def load_search(
     warehouse: Warehouse, landed_pages: DataFrame, days: Days, clear: bool = True
 ) -> None:

@@ -19,8 +19,8 @@ class Days(NamedTuple):
         return cls(day - timedelta(count), day - timedelta(1))
 
     @classmethod
-    def year_before(cls, day: date) -> "Days":
-        """The year to date, as seen on the morning of a day."""
+    def year_to_date(cls, day: date) -> "Days":
+        """From New Year to yesterday, as seen on the morning of a day."""
         yesterday = day - timedelta(1)
         return cls(yesterday.replace(month=1, day=1), yesterday)
 

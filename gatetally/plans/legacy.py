@@ -25,11 +25,11 @@ CHANNEL_GROUPS = {
 }
 
 HISTORY_COLUMNS = (
-    *("row_id", "barcode", "purchased_at", "purchase_date"),
-    *("total_scan_count", "first_checkin_at", "checkin_date", "was_redeemed"),
-    *("refunded_at", "refund_date", "gross_price", "real_price", "net_price", "commission_rate"),
-    *("inner_charge_per_ticket", "outer_charge_per_ticket", "is_complimentary"),
-    *("status", "payment_status", "cashflow_status"),
+    "row_id", "barcode", "purchased_at", "purchase_date",
+    "total_scan_count", "first_checkin_at", "checkin_date", "was_redeemed",
+    "refunded_at", "refund_date", "gross_price", "real_price", "net_price", "commission_rate",
+    "inner_charge_per_ticket", "outer_charge_per_ticket", "is_complimentary",
+    "status", "payment_status", "cashflow_status",
 )
 
 

@@ -24,9 +24,9 @@ from gatetally.venue import DEFAULT_VENUE, Venue
 
 # What sales, attendance and the digests need of a ticket.
 _ROLLUP_COLUMNS = (
-    *("transaction_id", "purchase_date", "checkin_date", "event_date", "was_redeemed"),
-    *("sales_channel_id", "partner_name", "partner_type", "channel_group"),
-    *("gross_price", "net_price", "is_complimentary", "ticket_category", "event_name"),
+    "transaction_id", "purchase_date", "checkin_date", "event_date", "was_redeemed",
+    "sales_channel_id", "partner_name", "partner_type", "channel_group",
+    "gross_price", "net_price", "is_complimentary", "ticket_category", "event_name",
 )
 
 

@@ -30,8 +30,8 @@ def first_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retail price, the selling partner and the net price of every ticket."""
     return open_model(spark, data_dir).enriched.select(
-        *("ticket_id", "ticket_name", "ticket_category", "gross_price", "is_complimentary"),
-        *("is_repriced", "partner_name", "partner_type", "commission_rate", "net_price"),
+        "ticket_id", "ticket_name", "ticket_category", "gross_price", "is_complimentary",
+        "is_repriced", "partner_name", "partner_type", "commission_rate", "net_price",
     )
 
 
@@ -44,9 +44,9 @@ def ticket_channel_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer hash, fee shares, cash flow status and refund that a ticket has from its order."""
     return open_model(spark, data_dir).fact.select(
-        *("ticket_id", "customer_email_hash", "payment_method", "payment_status", "tax_rate"),
-        *("inner_charge_per_ticket", "outer_charge_per_ticket"),
-        *("cashflow_status", "refunded_at", "refund_date"),
+        "ticket_id", "customer_email_hash", "payment_method", "payment_status", "tax_rate",
+        "inner_charge_per_ticket", "outer_charge_per_ticket",
+        "cashflow_status", "refunded_at", "refund_date",
     )
 
 

@@ -9,11 +9,13 @@ from gatetally.plans.marts import event_date_cohorts
 from gatetally.tables.analytics import COMBINED_VIEW, ISO_WEEK_VIEW
 
 
-def daily_figures(sales: DataFrame, capacity: DataFrame, *others: DataFrame) -> DataFrame:
-    """Sales and attendance side by side, one row per `report_date` that either mart has.
+def daily_combined(
+    sales: DataFrame, capacity: DataFrame, budgets: DataFrame, fact: DataFrame
+) -> DataFrame:
+    """Sales, attendance and budget per day, with the redemption rate of the tickets for that day.
 
-    A mart without the date leaves its columns null. So does a null date, which matches nothing.
-    `others` are further tables of figures by `report_date`.
+    Unlike the rate in the revenue mart, this one does not lag behind for tickets bought early. A
+    source without the date leaves its columns null. So does a null date, which matches nothing.
     """
     figures = stack(
         sales.selectExpr(
@@ -30,22 +32,12 @@ def daily_figures(sales: DataFrame, capacity: DataFrame, *others: DataFrame) ->
             "paid_checkins",
             "comp_checkins",
         ),
-        *others,
+        budgets.withColumnRenamed("budget_date", "report_date"),
     )
     dated = F.isnotnull("report_date")
-    return figures.groupBy("report_date").agg(
+    days = figures.groupBy("report_date").agg(
         *(F.when(dated, F.sum(name)).alias(name) for name in figures.columns[1:])
     )
-
-
-def daily_combined(
-    sales: DataFrame, capacity: DataFrame, budgets: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """Sales, attendance and budget per day, with the redemption rate of the tickets for that day.
-
-    Unlike the rate in the revenue mart, this one does not lag behind for tickets bought early.
-    """
-    days = daily_figures(sales, capacity, budgets.withColumnRenamed("budget_date", "report_date"))
     cohorts = event_date_cohorts(fact).withColumnRenamed("event_date", "report_date")
     return days.join(cohorts, "report_date", "left").to(COMBINED_VIEW.schema)
 

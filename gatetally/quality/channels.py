@@ -37,8 +37,8 @@ def unresolved_channels(register: DataFrame) -> DataFrame:
     return (
         register.where("NOT resolved")
         .select(
-            *("sales_channel_id", "first_seen_at", "ticket_count"),
-            *("sample_ticket_id", "sample_price", "resolved"),
+            "sales_channel_id", "first_seen_at", "ticket_count",
+            "sample_ticket_id", "sample_price", "resolved",
         )
         .orderBy(F.desc("first_seen_at"), "sales_channel_id")
     )

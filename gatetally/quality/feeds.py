@@ -17,8 +17,8 @@ STALE_AFTER_HOURS = 26
 
 # Fields that ticket documents are known to have and that no column takes.
 UNSTORED_TICKET_FIELDS = (
-    *("checkoutItemId", "triggeredBy", "addOns", "entryPermissions", "capabilities", "history"),
-    *("street", "city", "state", "country", "postal", "posId", "company", "__v", "id"),
+    "checkoutItemId", "triggeredBy", "addOns", "entryPermissions", "capabilities", "history",
+    "street", "city", "state", "country", "postal", "posId", "company", "__v", "id",
 )
 
 # For each feed, the column that links its records to another feed, and that feed.

@@ -80,7 +80,7 @@ def capacity_utilisation(fact: DataFrame, shows: DataFrame) -> DataFrame:
     )
     limits = shows.selectExpr("event_id AS root_event_id", "event_name", "daily_capacity")
     return visits.join(lookup_table(limits, "root_event_id"), "root_event_id", "left").select(
-        *("checkin_date", "root_event_id", "event_name", "checkins", "daily_capacity"),
+        "checkin_date", "root_event_id", "event_name", "checkins", "daily_capacity",
         F.try_divide(100 * F.col("checkins"), "daily_capacity").alias("utilisation_pct"),
     )
 
@@ -91,8 +91,8 @@ def scanner_issues(fact: DataFrame, as_of: date, limit: int = 5, days: int = 7)
     return (
         fact.where(recent & (F.col("total_scan_count") > limit))
         .select(
-            *("ticket_id", "barcode", "partner_name", "total_scan_count"),
-            *("first_checkin_at", "checkin_date", "checkin_device", "status"),
+            "ticket_id", "barcode", "partner_name", "total_scan_count",
+            "first_checkin_at", "checkin_date", "checkin_device", "status",
         )
         .orderBy(F.desc("total_scan_count"))
     )

@@ -11,7 +11,7 @@ from gatetally.reports import attendance, digest, finance, sales
 from gatetally.sources.sheets import partner_list
 from gatetally.tables import landed, reference
 
-YEAR_TO_DATE = Days.year_before(AS_OF)
+YEAR_TO_DATE = Days.year_to_date(AS_OF)
 YEAR_TO_NEXT_WEEK = Days(YEAR_TO_DATE.first, YEAR_TO_DATE.last + timedelta(7))
 
 
@@ -64,7 +64,7 @@ def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_pacing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Month-to-date sales, attendance and revenue against budget, for each day of the year."""
-    return finance.budget_pacing(open_model(spark, data_dir).combined, Days.year_before(as_of))
+    return finance.budget_pacing(open_model(spark, data_dir).combined, Days.year_to_date(as_of))
 
 
 def daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def revenue_overview(sales: DataFrame, days: Days) -> DataFrame:
     """Gross and net revenue for every day of a range, with net split by kind of seller."""
     kind, net = F.col("partner_type"), F.col("net_revenue")
     figures = sales.select(
-        *("report_date", "tickets_sold", "gross_revenue", "net_revenue", "commission_amount"),
+        "report_date", "tickets_sold", "gross_revenue", "net_revenue", "commission_amount",
         *(F.when(kind == name, net).alias(f"net_{name}") for name in _CHARTED_SELLER_KINDS),
         F.when(kind.isin(*_CHARTED_SELLER_KINDS), None).otherwise(net).alias("net_other"),
     )

@@ -8,7 +8,7 @@ WITH opened AS (
                 WHEN message_type = 'scan.created' THEN 'scan'
                 WHEN message_type IN ('event.created', 'event.updated') THEN 'event' END AS kind
     FROM webhook_messages
-), judged AS (
+), sorted_out AS (
     SELECT *,
            CASE WHEN kind IN ('scan', 'event') AND (message ->> ('$.data.' || kind)) IS NULL
                 THEN message -> '$.data' ELSE message -> ('$.data.' || kind) END AS payload,
@@ -22,4 +22,4 @@ WITH opened AS (
 SELECT delivery_id, received_at, message_type, outcome, payload,
        CASE WHEN outcome <> 'rejected' THEN kind || 's' END AS target,
        CASE WHEN outcome = 'processed' THEN coalesce(payload ->> '$._id', '') END AS record_id
-FROM judged
+FROM sorted_out

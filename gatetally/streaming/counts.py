@@ -44,9 +44,9 @@ def counted_ids(deliveries: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFram
     is_entry = ~is_sale & F.expr("doc.type = 'checkin' AND doc.scanResult = 'approved'")
     happened_at = F.when(is_sale, F.col("doc.createdAt")).otherwise(F.col("doc.time"))
     ids = F.create_map(
-        *(F.lit("tickets_sold"), F.when(is_sale, F.col("record_id"))),
-        *(F.lit("checkin_scans"), F.when(is_entry, F.col("record_id"))),
-        *(F.lit("tickets_scanned"), F.when(is_entry, F.col("doc.ticketId"))),
+        F.lit("tickets_sold"), F.when(is_sale, F.col("record_id")),
+        F.lit("checkin_scans"), F.when(is_entry, F.col("record_id")),
+        F.lit("tickets_scanned"), F.when(is_entry, F.col("doc.ticketId")),
     )
     day = local_date(F.coalesce(happened_at, "received_at"), venue.time_zone)
     return (

@@ -16,8 +16,8 @@ from gatetally.tables import landed, raw, reference
 
 INPUT_TABLES = (
     *raw.FEED_TABLES,
-    *(reference.PARTNERS, reference.TICKET_TYPES, reference.SHOWS, reference.EVENT_DATES),
-    *(landed.MESSAGES, landed.PAGES, landed.REPORT_ROWS, landed.FILE_LINES, landed.LEGACY_AUDIT),
+    reference.PARTNERS, reference.TICKET_TYPES, reference.SHOWS, reference.EVENT_DATES,
+    landed.MESSAGES, landed.PAGES, landed.REPORT_ROWS, landed.FILE_LINES, landed.LEGACY_AUDIT,
 )
 
 
