@@ -14,9 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tasks here are tiny: large pages and the optimising compiler only slow them down.
+        # The tasks here are tiny, and would spend their time clearing pages of the usual size.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from both UTC and the venue's zone, so a result that depends on it shows up as wrong.

@@ -1,5 +1,7 @@
 """Each query that has an exact result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gatetally.audience import queries as audience
@@ -54,11 +56,21 @@ LOAD_TIMES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir):
+    """The future result of each selected query. One alone would leave most cores idle."""
+    tests = (item for item in request.session.items if "results" in item.fixturenames)
+    queries = [item.callspec.params["query"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda q: q(spark, small_dir).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", [*READERS, *WRITERS], ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, small_dir, query):
+def test_query_matches_its_statement(results, small_dir, query):
     expected = run_sql(small_dir, statement(WRITERS.get(query, query.__name__)))
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, small_dir), expected, ignoring=LOAD_TIMES.get(query, ()))
+    assert_same_rows(results[query].result(), expected, ignoring=LOAD_TIMES.get(query, ()))
 
 
 @pytest.mark.parametrize(
