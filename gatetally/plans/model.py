@@ -126,6 +126,12 @@ class Model:
 class StoredModel(Model):
     """Reads the tables that the jobs have built in a warehouse, and derives only the others."""
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        table = self.source.table(spec)
+        if not table.version:
+            raise LookupError(f"no job has written {spec.name} in {self.source.path()}")
+        return table.read()
+
     @cached_property
     def fact(self) -> DataFrame:
         return self.read(analytics.FACT)

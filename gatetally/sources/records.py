@@ -17,6 +17,9 @@ from gatetally.tables import raw
 
 DEFAULT_CURRENCY = "USD"
 
+# The `ingestion_batch_id` of rows that came as change messages.
+CHANGE_FEED_BATCH = "webhook"
+
 # Columns that no document field fills directly.
 _DERIVED = ("ticket_count", "ingested_at", "ingestion_batch_id")
 
@@ -138,7 +141,7 @@ def delivered_records(deliveries: DataFrame, feed: Feed) -> DataFrame:
     stamped = deliveries.where(f"outcome = 'processed' AND target = '{feed.name}'").select(
         F.col("payload").alias("document"),
         F.col("received_at").alias("ingested_at"),
-        F.lit("webhook").alias("ingestion_batch_id"),
+        F.lit(CHANGE_FEED_BATCH).alias("ingestion_batch_id"),
         arrival("received_at", "delivery_id", F.lit(1)),
     )
     return _as_rows(stamped, feed, Gaps.COERCE)

@@ -49,6 +49,8 @@ def update_bursts(
     A batch can only change the runs of its own tickets and gates that reach to within a gap of its
     earliest scan. Such a run is either a stored burst, whose start is known, or has at most `limit`
     scans so far. That tells how far back the remembered scans have to be read.
+
+    A change of `gap` or `limit` does not revise the bursts that are already stored.
     """
     memory, alerts = warehouse.table(live.GATE_READS), warehouse.table(live.SCAN_BURSTS)
     admitted = scans.where("scan_type = 'checkin' AND scan_result = 'approved'")

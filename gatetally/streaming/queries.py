@@ -54,8 +54,7 @@ def stream_scan_dedup(
     """Store each delivered scan once. Returns the scans that the change feed has added."""
     warehouse = _follow(spark, data_dir, output_dir, pace, change_feed.insert_scans)
     scans = warehouse.table(raw.SCANS).read_with_bookkeeping()
-    added = scans.where("arrival IS NOT NULL AND ingestion_batch_id = 'webhook'")
-    return added.select(raw.SCANS.columns)
+    return scans.where(change_feed.was_delivered()).select(raw.SCANS.columns)
 
 
 def stream_ticket_types(

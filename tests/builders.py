@@ -58,11 +58,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def land(folder: Path, spec: TableSpec, rows: Iterable[dict] | pa.Table) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It is hidden until it is complete."""
     files = folder / f"{spec.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow(spec, rows)
-    pq.write_table(content, files / f"{len(list(files.iterdir())):03d}.parquet")
+    name = f"{len(list(files.iterdir())):03d}.parquet"
+    pq.write_table(content, files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def inputs(folder: Path, tables: Mapping[TableSpec, Iterable[dict]]) -> str:

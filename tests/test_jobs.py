@@ -15,6 +15,7 @@ from gatetally.jobs.web import load_web_reports, search_days, web_days
 from gatetally.operators.days import ALL_DAYS, Days
 from gatetally.plans.model import open_model
 from gatetally.quality.channels import unresolved_channels
+from gatetally.reports.queries import revenue_overview
 from gatetally.statements import statement
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import analytics, landed, raw, web
@@ -177,6 +178,12 @@ def test_the_former_tickets_join_the_fact_once(spark, warehouse, tmp_path):
     assert stored == [("t", None), (None, "legacy"), (None, "legacy")]
 
 
+def test_a_report_on_a_mart_that_was_never_built_fails(spark, warehouse):
+    warehouse.table(analytics.FACT).create()
+    with pytest.raises(LookupError, match="daily_revenue_summary"):
+        revenue_overview(spark, warehouse.path())
+
+
 def test_a_fact_merge_moves_updates_and_keeps_and_a_rerun_writes_nothing(spark, warehouse):
     def fact(**days: int):
         rows = ({"ticket_id": t, "purchase_date": on(f"2026-08-0{d}")} for t, d in days.items())

@@ -1,6 +1,8 @@
 """However the input is cut up, reordered or interrupted, a stream ends like a batch over it all."""
 
+import queue
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,12 +10,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gatetally.jobs.catchup import merge_feed
+from gatetally.sources import messages, records
 from gatetally.sources.landing import Landing
 from gatetally.statements import statement
 from gatetally.storage.spec import TableSpec
-from gatetally.streaming import gates, queries, runner
+from gatetally.streaming import change_feed, gates, queries, runner
 from gatetally.tables import landed, live, raw, reference
-from tests.builders import INPUT_TABLES, at, land, scan, stop_before_publishing, table, tuples
+from tests.builders import (
+    INPUT_TABLES,
+    at,
+    land,
+    message,
+    page,
+    scan,
+    stop_before_publishing,
+    table,
+    tuples,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 FILE_BY_FILE = runner.Pace(files_per_batch=1)
@@ -88,6 +102,33 @@ def test_a_stream_survives_disorder_and_a_replayed_batch(
     assert_same_rows(query(spark, str(folder), warehouse.path(), FILE_BY_FILE), expected)
 
 
+def test_a_straggling_message_does_not_undo_what_the_catch_up_fetched(spark, warehouse):
+    corrected = page(1, "scans", [{"_id": "s", "scanResult": "declined"}], "2026-09-03")
+    merge_feed(warehouse, table(spark, landed.PAGES, corrected), records.SCANS)
+    original = message(1, "scan.created", {"_id": "s", "scanResult": "approved"}, "2026-09-02")
+    change_feed.insert_scans(warehouse, messages.route(table(spark, landed.MESSAGES, original)))
+    assert tuples(warehouse.read(raw.SCANS), "scan_result") == [("declined",)]
+
+
+def test_a_stream_with_an_interval_takes_in_files_that_land_later(spark, warehouse, tmp_path):
+    folder, seen = tmp_path / "inputs", queue.Queue()
+    land(folder, raw.SCANS, [scan("first", "t", None)])
+    stream, pace = Landing(spark, str(folder)).stream(raw.SCANS), runner.Pace(every="1 second")
+
+    def note(batch, _step) -> None:
+        seen.put(tuples(batch, "scan_id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(runner.run_stream, stream, warehouse, "watch", note, pace)
+        try:
+            assert seen.get(timeout=60) == [("first",)]
+            land(folder, raw.SCANS, [scan("second", "t", None)])
+            assert seen.get(timeout=60) == [("second",)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_long_running_stream_joins_up_its_small_files(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 9)
     for number in range(9):
