@@ -1,18 +1,21 @@
 """Groups of buyers who are alike in how recently, how often and how much they bought."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import total
 from gatetally.functions.text import identifies_buyer
-from gatetally.session import cached, staged
+from gatetally.session import cached, run_together, staged
 
 _MEASURES = ("recency_days", "orders", "net_spend")
-_SEARCH = {"maxIter": 50, "tol": 5e-3, "seed": 1}
+
+# A single start can spend a segment on a handful of outliers, so the best of several is taken.
+_STARTS = (("k-means||", 1), ("random", 2), ("random", 3))
 
 # A standard deviation below this is the floating-point error of a constant.
 _NO_SPREAD = 1e-12
@@ -43,14 +46,20 @@ def with_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     moments = (F.struct(F.avg(value), F.zeroifnull(F.stddev_pop(value))) for value in logs)
     scales = profiles.agg(*moments).first()
     if all(spread <= _NO_SPREAD for _, spread in scales):
-        # There are not two different buyers, which is the least that k-means can work with.
         return profiles.withColumn("segment", F.lit(0))
     scaled = (
         (value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
         for value, (mean, spread) in zip(logs, scales, strict=True)
     )
     point = array_to_vector(F.array(*scaled))
-    learner = KMeans(k=segments, predictionCol="segment", weightCol="count", **_SEARCH)
     with cached(profiles.groupBy(*_MEASURES).count().withColumn("features", point)) as points:
-        model = learner.fit(points)
-    return model.transform(profiles.withColumn("features", point)).drop("features")
+        attempts = (partial(_fit, points, segments, *start) for start in _STARTS)
+        models = run_together(profiles.sparkSession, *attempts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles.withColumn("features", point)).drop("features")
+
+
+def _fit(points: DataFrame, segments: int, start: str, seed: int) -> KMeansModel:
+    # The default solver fails where there are fewer distinct points than segments.
+    learner = KMeans(k=segments, initMode=start, seed=seed, maxIter=50, tol=5e-3, solver="row")
+    return learner.setWeightCol("count").setPredictionCol("segment").fit(points)

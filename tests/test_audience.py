@@ -138,3 +138,9 @@ def test_too_few_different_buyers_share_one_segment(spark, buyers):
     alike = dict.fromkeys(("recency_days", "orders", "net_spend"), F.lit(1))
     grouped = segments.with_segments(spark.range(buyers).withColumns(alike))
     assert tuples(grouped, "segment") == [(0,)] * buyers
+
+
+def test_two_kinds_of_buyer_make_two_segments(spark):
+    buyers = frame(spark, recency_days=[1, 9, 1, 9], orders=[1] * 4, net_spend=[-5.0] * 4)
+    kinds = tuples(segments.with_segments(buyers).distinct(), "segment")
+    assert len(kinds) == len(set(kinds)) == 2
