@@ -19,6 +19,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Estimate a file as it is in memory, or a well-compressed large table gets broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep a sketch for each day of several years in memory, instead of sorting the rows by day.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
