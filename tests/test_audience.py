@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gatetally.audience import forecast, no_shows, queries, segments, visitors
 from gatetally.defaults import AS_OF, FORECAST_FROM, NO_SHOW_SCORED_FROM
+from gatetally.functions.text import EMPTY_EMAIL_HASH
 from gatetally.plans.model import open_model
 from gatetally.statements import statement
-from gatetally.tables import raw
-from tests.builders import INPUT_TABLES, frame, land, order, table, tuples
+from gatetally.tables import analytics, raw
+from tests.builders import INPUT_TABLES, frame, land, on, order, table, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -35,6 +36,25 @@ def test_estimates_are_close_to_exact_counts(
         assert estimated[key] == pytest.approx(counts, rel=0.05, abs=2)
 
 
+def test_a_buyer_counts_once_and_blank_addresses_count_not_at_all(spark):
+    first, week_later = on("2026-08-01"), on("2026-08-08")
+    sold = [
+        ("a", first, "OTA"),
+        ("a", first, "Comp"),
+        ("b", week_later, "OTA"),
+        ("undated", None, "OTA"),
+        (EMPTY_EMAIL_HASH, first, "OTA"),
+        (None, first, "OTA"),
+    ]
+    columns = ("customer_email_hash", "purchase_date", "checkin_date", "channel_group")
+    rows = (dict(zip(columns, (who, day, day, group))) for who, day, group in sold)
+    fact = table(spark, analytics.FACT, *rows)
+    monthly = [(first, "All", 3, 2), (first, "Comp", 1, 1), (first, "OTA", 2, 2)]
+    assert tuples(visitors.monthly_buyers(fact)) == monthly
+    rolling = [(first, 2, 1, 1, 1), (week_later, 1, 1, 1, 2)]
+    assert tuples(visitors.rolling_visitors(fact)) == rolling
+
+
 def test_accounts_join_through_chains_of_addresses_but_not_through_blanks(spark):
     # The accounts and addresses are made up for the test.
     uses = [
@@ -88,6 +108,20 @@ def test_the_scans_of_scored_tickets_do_not_reach_the_model(spark, tiny_dir, tmp
     assert_same_rows(with_scans, without)
 
 
+def test_null_and_unseen_inputs_get_a_probability_between_the_learned_ones(spark):
+    def examples(*outcomes: tuple):
+        rows = ({"sales_channel_id": channel, "was_redeemed": used} for channel, used in outcomes)
+        # Bought after the performance, which leaves no lead time to take a logarithm of.
+        dates = {"performance_date": F.lit(AS_OF - timedelta(9)), "purchase_date": F.lit(AS_OF)}
+        return no_shows.examples(table(spark, analytics.FACT, *rows).withColumns(dates))
+
+    model = no_shows.fit(examples(*[("reliable", True), ("flaky", False)] * 20))
+    later = examples(*((channel, False) for channel in ("reliable", "flaky", "new", None)))
+    scores = dict(tuples(no_shows.score(model, later), "channel", "no_show_probability"))
+    for unknown in ("new", None):
+        assert 0 < scores["reliable"] < scores[unknown] < scores["flaky"] < 1
+
+
 def test_with_nothing_to_learn_every_ticket_gets_the_same_probability(spark, tiny_dir):
     examples = no_shows.examples(open_model(spark, tiny_dir).enriched)
     scored = no_shows.score(no_shows.fit(examples.limit(0)), examples)

@@ -82,6 +82,12 @@ def test_order_value_quantiles_are_within_their_rank_error(spark, medium_dir):
             assert min(abs(rank - share * len(exact)) for rank in ranks) <= 0.001 * len(exact) + 1
 
 
+def test_order_values_leave_out_unpaid_orders_and_keep_those_without_a_channel(spark):
+    values = [None, 0.0, -5.0, 10.0, 10.0, 90.0]
+    orders = table(spark, raw.ORDERS, *(order(str(n), real_price=v) for n, v in enumerate(values)))
+    assert tuples(prices.order_values(orders)) == [(None, 3, 10.0, 90.0, 10.0, 90.0, 90.0)]
+
+
 def test_an_empty_feed_is_stale_and_one_linked_version_is_enough(spark):
     tickets = [ticket("a", transaction_id="o"), ticket("a"), ticket("b", transaction_id="gone")]
     stored = {

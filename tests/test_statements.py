@@ -11,6 +11,7 @@ from gatetally.quality import queries as quality
 from gatetally.statements import statement
 from gatetally.streaming import queries as streaming
 from tests.comparison import assert_same_rows, run_sql
+from tests.dirt import dirtied
 
 # These only read, and each has a statement of its own name.
 READERS = [
@@ -57,20 +58,30 @@ LOAD_TIMES = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_dir):
-    """The future result of each selected query. One alone would leave most cores idle."""
+def folders(small_dir, tiny_dir, tmp_path_factory) -> dict[str, str]:
+    return {"given": small_dir, "dirty": dirtied(tiny_dir, tmp_path_factory.mktemp("dirty"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. One query alone would leave most cores idle."""
+
+    def run(query, data: str):
+        return query(spark, folders[data]).toArrow()
+
     tests = (item for item in request.session.items if "results" in item.fixturenames)
-    queries = [item.callspec.params["query"] for item in tests]
+    cases = [(item.callspec.params["query"], item.callspec.params["data"]) for item in tests]
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(lambda q: q(spark, small_dir).toArrow(), query) for query in queries}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["given", "dirty"])
 @pytest.mark.parametrize("query", [*READERS, *WRITERS], ids=lambda query: query.__name__)
-def test_query_matches_its_statement(results, small_dir, query):
-    expected = run_sql(small_dir, statement(WRITERS.get(query, query.__name__)))
-    assert expected.num_rows > 0
-    assert_same_rows(results[query].result(), expected, ignoring=LOAD_TIMES.get(query, ()))
+def test_query_matches_its_statement(results, folders, query, data):
+    expected = run_sql(folders[data], statement(WRITERS.get(query, query.__name__)))
+    assert expected.num_rows > 0 or data == "dirty"
+    assert_same_rows(results[query, data].result(), expected, ignoring=LOAD_TIMES.get(query, ()))
 
 
 @pytest.mark.parametrize(
