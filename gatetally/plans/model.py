@@ -37,6 +37,8 @@ class Model:
         self.source, self.venue = source, venue
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if isinstance(self.source, Warehouse):
+            return self.source.table(spec).read_with_bookkeeping()
         return self.source.read(spec)
 
     @cached_property
@@ -127,10 +129,9 @@ class StoredModel(Model):
     """Reads the tables that the jobs have built in a warehouse, and derives only the others."""
 
     def read(self, spec: TableSpec) -> DataFrame:
-        table = self.source.table(spec)
-        if not table.version:
+        if not self.source.table(spec).version:
             raise LookupError(f"no job has written {spec.name} in {self.source.path()}")
-        return table.read()
+        return super().read(spec)
 
     @cached_property
     def fact(self) -> DataFrame:

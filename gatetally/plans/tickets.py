@@ -15,22 +15,29 @@ from gatetally.functions.rules import UNATTRIBUTED, cashflow_status, channel_gro
 from gatetally.functions.text import email_hash
 from gatetally.operators.dedup import known_unique, latest_by, lookup_table
 from gatetally.operators.joins import join_many_to_one
+from gatetally.operators.merge import ARRIVAL
 from gatetally.venue import DEFAULT_VENUE, Venue
 
 
 def current_tickets(raw_tickets: DataFrame) -> DataFrame:
     """The version of each ticket that was loaded last."""
-    return latest_by(raw_tickets, ["ticket_id"], "ingested_at")
+    return _current(raw_tickets, "ticket_id", "ingested_at")
 
 
 def current_orders(raw_orders: DataFrame) -> DataFrame:
     """The version of each order that was updated last, even if an older one was loaded later."""
-    return latest_by(raw_orders, ["transaction_id"], "updated_at", "ingested_at")
+    return _current(raw_orders, "transaction_id", "updated_at", "ingested_at")
 
 
 def current_scans(raw_scans: DataFrame) -> DataFrame:
     """The version of each scan that was loaded last."""
-    return latest_by(raw_scans, ["scan_id"], "ingested_at")
+    return _current(raw_scans, "scan_id", "ingested_at")
+
+
+def _current(versions: DataFrame, key: str, *order: str) -> DataFrame:
+    """A backfill can store several versions under one load time; the last fetched then wins."""
+    tie_break = [ARRIVAL] if ARRIVAL in versions.columns else []
+    return latest_by(versions, [key], *order, *tie_break).drop(ARRIVAL)
 
 
 def checkin_tallies(raw_scans: DataFrame) -> DataFrame:

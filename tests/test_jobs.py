@@ -13,7 +13,7 @@ from gatetally.defaults import AS_OF, LOAD_AT
 from gatetally.jobs import backfill, catchup, digests, queries, reference, transforms
 from gatetally.jobs.web import load_web_reports, search_days, web_days
 from gatetally.operators.days import ALL_DAYS, Days
-from gatetally.plans.model import open_model
+from gatetally.plans.model import Model, open_model
 from gatetally.quality.channels import unresolved_channels
 from gatetally.reports.queries import revenue_overview
 from gatetally.statements import statement
@@ -125,6 +125,16 @@ def test_the_history_is_loaded_in_weekly_batches_once(spark, warehouse):
     assert set(raw.SCANS.columns) <= set(json.loads(batch_file.read_text()))
 
 
+def test_of_versions_backfilled_from_one_run_the_last_fetched_is_current(spark, warehouse):
+    statuses = ["m", "a", "z", "last"]
+    found = [{"_id": "x", "createdAt": "2026-09-01T00:00:00.000Z", "status": s} for s in statuses]
+    fetched = page(1, "tickets", found, "2026-09-15"), page(2, "transactions", found, "2026-09-15")
+    backfill.backfill_history(warehouse, table(spark, landed.PAGES, *fetched), LOAD_AT)
+    model = Model(warehouse)
+    assert tuples(model.tickets, "status") == tuples(model.orders, "status") == [("last",)]
+    assert model.tickets.columns == raw.TICKETS.columns
+
+
 def test_the_scan_backfill_changes_no_stored_scan_and_adds_none_twice(spark, warehouse):
     warehouse.table(raw.SCANS).replace(table(spark, raw.SCANS, scan("known", "stored", None)))
     found = [{"_id": "known"}, {"_id": "new", "ticketId": "first"}, {"_id": "new", "ticketId": "x"}]
