@@ -74,7 +74,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def _on_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -115,6 +115,11 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several steps use them. Lost blocks are recomputed.

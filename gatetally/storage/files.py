@@ -13,9 +13,18 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system, as Spark names the files inside it."""
+        return self._files.makeQualified(self._locate()).toString().rstrip("/")
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names in this folder or in one inside it, without hidden ones."""
         if not self.has(inside):
@@ -32,12 +41,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> str:
+        return self.create(name, content.encode())
+
+    def create(self, name: str, content: bytes) -> str:
         """Make a file appear complete or not at all, and return its path. Nothing is replaced."""
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f".draft-{unique_name()}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
