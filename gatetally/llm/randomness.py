@@ -30,7 +30,7 @@ _CLASS_RUN = "[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+"
 
 
 def battery(token: Column) -> Column:
-    """The token's `encoding`, and the `p_value` of its being random; null if no encoding fits.
+    """The token's `encoding`, and the `p_value` of its being random; both null if none fits.
 
     The least of the three p-values is tripled, which holds however the tests depend on each other.
     """
@@ -39,7 +39,7 @@ def battery(token: Column) -> Column:
         scores = (test(token, encoding) for test in (_uniformity, _runs, _serial_correlation))
         worst = F.least(F.greatest(*map(F.abs, scores)), F.lit(20.0))
         p_value = F.least(3 * let(worst, _both_normal_tails), F.lit(1.0))
-        return F.when(encoding.isNotNull(), record(encoding=encoding["name"], p_value=p_value))
+        return record(encoding=encoding["name"], p_value=F.when(encoding.isNotNull(), p_value))
 
     return let(_inferred_encoding(token), run)
 

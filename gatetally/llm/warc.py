@@ -37,6 +37,7 @@ _HEADER = (
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START, _PLAIN_START = b"\x1f\x8b\x08", b"WARC/1."
 _RECORD_START = re.compile(re.escape(_GZIP_START) + b"|" + re.escape(_PLAIN_START))
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = zlib.MAX_WBITS | 16
 
 _PIECE_BYTES = 1 << 14
@@ -210,7 +211,7 @@ class _WarcFile:
 
 def _header(content: bytes) -> tuple[int, int, dict[str, str]]:
     """Where a record's block starts, its length, and the header's fields by lower-case name."""
-    if not content.startswith(_PLAIN_START):
+    if not _VERSION_LINE.match(content):
         raise ValueError("no record starts here")
     end = content.index(_BLANK_LINE)
     lines = (line.partition(":") for line in content[:end].decode(errors="replace").split("\r\n"))
