@@ -115,6 +115,12 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Scanned rows over at least as many tasks as there are cores. A large scan stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of a file that one task reads."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark is configured for."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 from gatetally.session import unique_name
@@ -12,6 +14,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: list[str] = []
 
     @property
     def full_path(self) -> str:
@@ -52,9 +55,25 @@ class Folder:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.full_path.startswith("file:"):
+            # A local rename would replace the file of a writer that has just got there first.
+            try:
+                os.link(*(self._files.makeQualified(p).toUri().getPath() for p in (draft, target)))
+            finally:
+                self._files.delete(draft, False)
+        elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
         return f"{self.path}/{name}"
 
+    def new_folder(self, prefix: str) -> str:
+        """An unused name for a folder that the caller is about to write."""
+        self._made.append(name := prefix + unique_name())
+        return name
+
+    def remove_if_made_here(self, name: str) -> None:
+        """Remove a folder that `new_folder` named, or a part of one. Anything else stays."""
+        if ".." not in name and any(f"{name}/".startswith(f"{own}/") for own in self._made):
+            self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str = "."):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,22 +1,27 @@
 """Changing a Parquet table all at once: write new folders, then switch a pointer.
 
     <table>/data/load=<name>/<partition>=<day>/*.parquet    written once, never changed
-    <table>/versions/<number>.json                          the folders that make up the table
+    <table>/versions/<number>.json                          the folders and files of the table
     <table>/schema.json                                     the declaration, for other tools
 
 Plain Parquet has no MERGE, and overwriting it in place leaves half a table if the job stops. Here
 a reader sees the old version until the next pointer file exists, and a DataFrame keeps reading the
-version that it started from. Only folders that hold a changed key are written again.
+version that it started from. Only files that hold a changed key are written again.
 
-A table has one writer at a time. Nothing is deleted; `superseded` lists what retention may remove.
+Writers in one application take turns. One that another application overtakes starts again from the
+new version. No write deletes anything; `superseded` lists what retention may remove.
 """
 
 import json
+import logging
 from collections import Counter
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass, field
+from functools import wraps
+from threading import Lock, RLock
 from typing import NamedTuple
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +29,19 @@ from pyspark.sql import functions as F
 from gatetally.operators.days import ALL_DAYS, Days, SomeDays
 from gatetally.operators.joins import matching, not_matching, within_range_of
 from gatetally.operators.merge import Resolver, replace_matching
-from gatetally.session import cached, unique_name
+from gatetally.session import cached
+from gatetally.storage import live_views
 from gatetally.storage.files import Folder
 from gatetally.storage.spec import TableSpec
 
+log = logging.getLogger(__name__)
+
 _LOAD = "load"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE = "_file"
+
+_RETRIES = 20
+_turns: WeakValueDictionary = WeakValueDictionary()
+_finding_turn = Lock()
 
 # So many that most days have one to themselves. Splitting a slot then adds files to no other day.
 _SHUFFLE_SLOTS = 1024
@@ -52,6 +64,24 @@ class _Version:
         return step is not None and self.last_steps.get(step.writer, -1) >= step.number
 
 
+class Overtaken(FileExistsError):
+    """Another writer has published the version that this one was preparing."""
+
+
+def _in_turn(write: Callable) -> Callable:
+    @wraps(write)
+    def attempt(table: "Table", *arguments: object, **options: object):
+        with table._turn:
+            for _ in range(_RETRIES):
+                try:
+                    return write(table, *arguments, **options)
+                except Overtaken:
+                    log.info("%s was changed meanwhile; writing again", table.spec.name)
+            return write(table, *arguments, **options)
+
+    return attempt
+
+
 class Table:
     """A declared table in a folder.
 
@@ -65,35 +95,70 @@ class Table:
         self.spark, self.spec, self.folder = spark, spec, Folder(spark, path)
         self._seed = seed
         self._known: _Version | None = None
+        self._whole: tuple[_Version, DataFrame] | None = None
+        self.location = self.folder.full_path
+        with _finding_turn:
+            self._turn = _turns.setdefault(self.location, RLock())
 
     @property
     def version(self) -> int:
         """How many writes the table has taken."""
         return self._current().number
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self._current().folders)
+
+    def includes(self, step: Step | None) -> bool:
+        return self._current().includes(step)
+
     def read(self, days: SomeDays = ALL_DAYS) -> DataFrame:
         """The rows; with `days`, only the partitions of those days, and no other is opened."""
         return self.read_with_bookkeeping(days).select(self.spec.columns)
 
     def read_with_bookkeeping(self, days: SomeDays = ALL_DAYS) -> DataFrame:
-        version = self._current()
-        return self._rows(version, self._folders_of(version, days))
+        version, whole = self._current(), self._whole
+        if days != ALL_DAYS:
+            return self._rows(version, self._folders_of(version, days))
+        # Opening a version lists all its folders, so that is done once.
+        if whole is None or whole[0] is not version:
+            whole = self._whole = version, self._rows(version, version.folders)
+        return whole[1]
+
+    def read_all_files(self) -> DataFrame:
+        """The rows of every version, past ones too, each with the `path` of its file."""
+        folders = self._written_folders()
+        if not folders:
+            return self._no_rows().withColumn("path", F.lit(""))
+        return self._scan(folders).withColumn("path", F.col("_metadata.file_path"))
 
+    @_in_turn
     def create(self) -> None:
         """Write the table, with its seed rows, unless it exists."""
         version = self._current()
         if version.number == 0:
             self._publish(version, self._seed)
 
-    def replace(self, rows: DataFrame) -> None:
+    @_in_turn
+    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         version = self._current()
-        self._publish(version, rows, dropping=version.folders)
+        if not version.includes(step):
+            self._publish(version, rows, dropping=version.folders, step=step)
+
+    @_in_turn
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the written rows, bookkeeping included, by what `change` makes of them."""
+        version = self._current()
+        written = self._rows(version, version.folders) if version.number else self._no_rows()
+        self._publish(version, change(written), dropping=version.folders)
 
+    @_in_turn
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         version = self._current()
         if not version.includes(step):
             self._append(version, rows, step)
 
+    @_in_turn
     def append_new(
         self, rows: DataFrame, identity: Sequence[str] = (), days: SomeDays = ALL_DAYS
     ) -> DataFrame:
@@ -107,6 +172,7 @@ class Table:
         self._append(version, new)
         return new.select(self.spec.columns)
 
+    @_in_turn
     def merge(
         self, rows: DataFrame, resolve: Resolver | None = None, step: Step | None = None
     ) -> None:
@@ -125,34 +191,55 @@ class Table:
                 return self.create()
             if most_per_key > 1:
                 raise ValueError(f"the source for {self.spec.name} has several rows for one key")
-            folders = version.folders
+            found = in_use.enter_context(cached(self._find(source.select(*key), version.folders)))
             if resolve:
-                folders = self._holding(source.select(*key), folders)
-                stored = matching(self._rows(version, folders), source.select(*key))
+                stored = matching(self._rows(version, _files_in(found)), source.select(*key))
                 source = in_use.enter_context(cached(resolve(stored, source, key)))
-            self._swap(version, folders, source.select(*key), source, step)
+                found = matching(found, source.select(*key))
+            self._swap(version, _files_in(found), source.select(*key), source, step)
 
+    @_in_turn
     def swap(self, keys: DataFrame, rows: DataFrame, days: SomeDays = ALL_DAYS) -> None:
         """Remove the rows that match `keys`, all within `days`, and add `rows`, in one step."""
         version = self._current()
         with cached(keys.distinct()) as removed:
-            self._swap(version, self._folders_of(version, days), removed, rows)
+            found = self._find(removed, self._folders_of(version, days))
+            self._swap(version, _files_in(found), removed, rows)
 
     def delete(self, keys: DataFrame) -> None:
         self.swap(keys, self._no_rows())
 
+    @_in_turn
     def compact(self, most_folders: int = 8) -> None:
         """Write those partitions again in one piece that many small loads have split up."""
         version = self._current()
-        pieces = Counter(map(_partition_of, version.folders))
+        pieces = Counter(map(_partition_of, set(map(_folder_of, version.folders))))
         split = [name for name in version.folders if pieces[_partition_of(name)] > most_folders]
         if split:
             self._publish(version, self._rows(version, split), dropping=split)
 
     def superseded(self) -> list[str]:
-        """The paths of data folders that the current version does not use."""
-        written = [name for load in self.folder.names("data") for name in self._folders_in(load)]
-        return self._paths(sorted(set(written) - set(self._current().folders)))
+        """The paths of data folders and files that the current version does not use."""
+        return self._paths(self._unused())
+
+    @_in_turn
+    def remove_own_superseded(self) -> None:
+        """Remove those of them that this very object wrote. Reading a past version then fails."""
+        for name in self._unused():
+            self.folder.remove_if_made_here(f"data/{name}")
+
+    def _written_folders(self) -> list[str]:
+        return [name for load in self.folder.names("data") for name in self._folders_in(load)]
+
+    def _unused(self) -> list[str]:
+        return self._without(self._written_folders(), self._current().folders)
+
+    def _without(self, parts: Sequence[str], others: Sequence[str]) -> list[str]:
+        """Folders and files less some others. A folder that loses a file falls into its files."""
+        opened = set(map(_folder_of, set(others) - set(parts)))
+        paths = self._scan(sorted(opened)).inputFiles() if opened else []
+        files = {path.rpartition("/data/")[2] for path in paths}
+        return sorted((set(parts) - opened | files) - set(others))
 
     def _current(self) -> _Version:
         if self._known is None:
@@ -199,15 +286,13 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.range(1).limit(0).drop("id").to(self.spec.stored_schema)
 
-    def _holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
-        """Those of the folders that hold one of the keys. Only their names leave the executors."""
+    def _find(self, keys: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The keys that the folders hold, each with its file. Only key columns are read."""
         if not folders:
-            return []
-        found = matching(within_range_of(self._scan(folders), keys), keys)
-        if partition := self.spec.partition_column:
-            places = found.select(_LOAD, F.col(partition).cast("string")).distinct().collect()
-            return [f"{_LOAD}={load}/{partition}={day or _NULL_PARTITION}" for load, day in places]
-        return [f"{_LOAD}={load}" for (load,) in found.select(_LOAD).distinct().collect()]
+            return self._no_rows().select(*keys.columns, F.lit("").alias(_FILE))
+        file = F.substring_index("_metadata.file_path", "/data/", -1).alias(_FILE)
+        stored = self._scan(folders).select(*keys.columns, file)
+        return matching(within_range_of(stored, keys), keys)
 
     def _append(self, version: _Version, rows: DataFrame, step: Step | None = None) -> None:
         unwritten_seed = self._rows(version, [])
@@ -216,18 +301,18 @@ class Table:
     def _swap(
         self,
         version: _Version,
-        folders: Sequence[str],
+        touched: Sequence[str],
         keys: DataFrame,
         rows: DataFrame,
         step: Step | None = None,
     ) -> None:
-        touched = self._holding(keys, folders)
         rewritten = replace_matching(self._rows(version, touched), keys, self.spec.conform(rows))
         self._publish(version, rewritten, dropping=touched, step=step)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new load. Rebalancing spreads a large day over tasks and packs small ones."""
-        load, rows, by = f"{_LOAD}={unique_name()}", self.spec.conform(rows), []
+        load = self.folder.new_folder(f"data/{_LOAD}=").removeprefix("data/")
+        rows, by = self.spec.conform(rows), []
         if partition := self.spec.partition_column:
             by = [partition]
             rows = rows.withColumn(partition, self.spec.partition_value())
@@ -248,16 +333,31 @@ class Table:
         if base.number and not (added or dropping):
             return
         if not self.folder.has("schema.json"):
-            self.folder.create_text("schema.json", self.spec.as_json())
-        folders = sorted(set(base.folders) - set(dropping)) + added
+            with suppress(FileExistsError):
+                self.folder.create_text("schema.json", self.spec.as_json())
+        folders = self._without(base.folders, dropping) + added
         version = _Version(base.number + 1, folders, base.last_steps | dict([step] if step else []))
-        self.folder.create_text(f"versions/{_pointer(version.number)}", json.dumps(vars(version)))
+        pointer = f"versions/{_pointer(version.number)}"
+        try:
+            self.folder.create_text(pointer, json.dumps(vars(version)))
+        except FileExistsError as error:
+            raise Overtaken(f"{self.folder.path}/{pointer}") from error
         self._known = version
+        live_views.table_changed(self.location)
+
+
+def _files_in(found: DataFrame) -> list[str]:
+    """Only the names of the files leave the executors."""
+    return [file for (file,) in found.select(_FILE).distinct().collect()]
 
 
 def _pointer(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2].partition("=")[2]
+def _folder_of(part: str) -> str:
+    return part.rpartition("/")[0] if part.endswith(".parquet") else part
+
+
+def _partition_of(part: str) -> str:
+    return _folder_of(part).partition("/")[2].partition("=")[2]

@@ -35,7 +35,7 @@ class Warehouse:
             raise ValueError(f"{spec.name} is an input, which a warehouse does not keep")
         if spec not in self._tables:
             path = self.path(spec.layer, spec.name)
-            self._tables[spec] = Table(self.spark, path, spec, self._seed(spec))
+            self._tables.setdefault(spec, Table(self.spark, path, spec, self._seed(spec)))
         return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,7 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -105,14 +108,49 @@ def test_a_stop_before_the_pointer_leaves_the_old_table(spark, stored, monkeypat
     assert tuples(reopened.read()) == [("a", TUE, 5), *before[1:]]
 
 
-def test_the_slower_of_two_writers_fails(spark, stored):
+def test_an_overtaken_writer_starts_again_and_no_write_is_lost(spark, stored):
     def overtaken(_stored, source, _key):
-        Table(spark, stored.folder.path, THINGS).append(things(spark, ("fast", MON, 1)))
+        rival = Table(spark, stored.folder.path, THINGS)
+        rival.append(things(spark, ("fast", MON, 1), ("slow", TUE, 1)), Step("rival"))
         return source
 
-    with pytest.raises(FileExistsError):
-        stored.merge(things(spark, ("slow", MON, 1)), overtaken)
-    assert tuples(stored.read().where("length(id) > 1"), "id") == [("fast",)]
+    stored.merge(things(spark, ("slow", MON, 2)), overtaken)
+    assert tuples(stored.read().where("length(id) > 1")) == [("fast", MON, 1), ("slow", MON, 2)]
+
+
+def test_of_writers_that_race_for_a_file_exactly_one_wins(stored):
+    def create(name: str, writer: int) -> list[int]:
+        with suppress(FileExistsError):
+            stored.folder.create_text(name, str(writer))
+            return [writer]
+        return []
+
+    with ThreadPoolExecutor(8) as pool:
+        for name in map(str, range(20)):
+            (winner,) = sum(pool.map(partial(create, name), range(8)), [])
+            assert stored.folder.read_text(name) == str(winner)
+
+
+def test_a_change_of_one_row_leaves_the_other_files_of_its_day_alone(spark, stored, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    stored.replace(things(spark, *((name, MON, 1) for name in "abcdefghijkl")))
+    before, superseded = set(stored.read().inputFiles()), stored.superseded()
+    stored.merge(things(spark, ("b", MON, 2)))
+    stored.delete(frame(spark, id=["c"]))
+    stored.compact()
+    replaced = {file.removeprefix("file://") for file in before - set(stored.read().inputFiles())}
+    assert len(replaced) == 2 and set(stored.superseded()) == {*superseded, *replaced}
+    assert tuples(stored.read({MON}), "id", "size") == [(n, 1 + (n == "b")) for n in "abdefghijkl"]
+
+
+def test_only_superseded_files_that_the_same_object_wrote_are_removed(spark, stored):
+    later = Table(spark, stored.folder.path, THINGS)
+    later.merge(things(spark, ("a", MON, 2)))
+    from_before = later.superseded()
+    later.merge(things(spark, ("a", MON, 3)))
+    later.remove_own_superseded()
+    assert later.superseded() == from_before != []
+    assert tuples(later.read_all_files().where("id = 'a'"), "size") == [(1,), (3,)]
 
 
 def test_reading_some_days_opens_only_their_files(stored):
