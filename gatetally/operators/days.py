@@ -1,11 +1,15 @@
 """Operators along the calendar: ranges of days, filling gaps, looking back, replacing ranges."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatetally.operators.joins import broadcast_if_few
+
 
 class Days(NamedTuple):
     """A range of calendar days, both ends included. By default, all of them."""
@@ -48,6 +52,16 @@ def days_in(rows: DataFrame, day: Column | str) -> set[date]:
     return {row[0] for row in rows.select(day).distinct().dropna().collect()}
 
 
+def during(instant: str, ranges: Sequence[Days], zone: str) -> Column:
+    """Whether an instant is on one of some local days, in a form that reaches the scan."""
+    at, local, in_any = F.col(instant), ZoneInfo(zone), F.lit(False)
+    for first, last in ranges:
+        begun = first == date.min or at >= datetime.combine(first, time.min, local)
+        not_over = last == date.max or at < datetime.combine(last + timedelta(1), time.min, local)
+        in_any |= F.lit(begun) & F.lit(not_over)
+    return in_any
+
+
 def daily_totals(figures: DataFrame, day: str, days: Days) -> DataFrame:
     """Sum all other columns per day, with a row for each day of the range and 0 for no data."""
     names = [name for name in figures.columns if name != day]
@@ -103,9 +117,13 @@ def pulled_days(pulls: DataFrame, pulled_at: str) -> DataFrame:
 def not_superseded(rows: DataFrame, pulls: DataFrame, pulled_at: str) -> DataFrame:
     """The rows whose `report_date` no later pull has asked for again.
 
-    The ranges are unrolled into one row per day, which turns a range join into an equi-join. That
-    side is broadcast: the calendar bounds it at 3.7 million rows of a date and a time.
+    The ranges are unrolled into one row per day, which turns a range join into an equi-join.
     """
-    latest = F.broadcast(pulled_days(pulls, pulled_at))
-    superseded = F.coalesce(F.col("last_pulled_at") > F.col(pulled_at), F.lit(False))
-    return rows.join(latest, "report_date", "left").where(~superseded).select(rows.columns)
+    latest = broadcast_if_few(pulled_days(pulls, pulled_at))
+    dated = rows.join(latest, "report_date", "left")
+    return dated.where(~is_superseded(pulled_at)).select(rows.columns)
+
+
+def is_superseded(pulled_at: str) -> Column:
+    """Of a row that is joined to `pulled_days`, whether its day was pulled again later."""
+    return F.coalesce(F.col("last_pulled_at") > F.col(pulled_at), F.lit(False))

@@ -1,9 +1,12 @@
 """Adding columns that are costly to decode, so that each is decoded only once per row."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def with_decoded(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -19,10 +22,24 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> Da
     """Add column `name`: the text parsed as the type `schema`, null unless it is well-formed.
 
     A field of the wrong type is null and leaves the other fields standing. Spark reports that the
-    same way as text that was cut off, and overlooks anything after the closing bracket, so the
-    text is parsed inside a wrapper whose last field is only reached if all before it was sound.
+    same way as text that was cut off, and overlooks anything after the closing bracket. So the text
+    is parsed in a list, before a mark that it cannot know. The mark comes second only if the text
+    is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"_value":'), text, F.lit(',"_sound":true}'))
-    parsed = F.from_json(wrapped, f"_value {schema}, _sound boolean", _STANDARD_JSON)
-    unwrapped = F.expr(f"if({name}._sound, {name}._value, NULL)")
-    return with_decoded(rows, name, parsed).withColumn(name, unwrapped)
+    marked_schema, mark, is_marked = _marking(schema, F.get(name, 1))
+    listed = F.concat(F.lit("["), text, F.lit(f",{mark}]"))
+    parsed = F.from_json(listed, f"array<{marked_schema}>", _STANDARD_JSON)
+    value = F.get(name, 0).dropFields(_MARK) if schema.startswith("struct") else F.get(name, 0)
+    return with_decoded(rows, name, parsed).withColumn(name, F.when(is_marked, value))
+
+
+def _marking(schema: str, value: Column) -> tuple[str, str, Column]:
+    """A type with room for the mark, a marked value of it as JSON, and whether `value` is that."""
+    kind, _, inner = schema.removesuffix(">").partition("<")
+    if kind == "array":
+        inner, mark, is_marked = _marking(inner, F.get(value, 0))
+        return f"array<{inner}>", f"[{mark}]", is_marked
+    if kind == "string":
+        return schema, f'"{_MARK}"', value == _MARK
+    marked_schema = f"struct<{inner}, {_MARK}: string>" if kind == "struct" else schema
+    return marked_schema, f'{{"{_MARK}":""}}', value[_MARK].isNotNull()

@@ -36,6 +36,12 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_many_to_one(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 100_000) -> DataFrame:
+    """Narrow rows, computed now and marked for broadcast if they are few; else as they are."""
+    head = rows.limit(most + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head)) if len(head) <= most else rows
+
+
 def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows between the least and the greatest value of each text column of `keys`.
 

@@ -24,6 +24,18 @@ def last_arrival_wins(stored: DataFrame, source: DataFrame, key: Sequence[str])
     return _arrived(stored, source, key, f"_stored IS NULL OR {ARRIVAL} > _stored")
 
 
+def last_arrival_settles(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `last_arrival_wins`, but a row also replaces a stored one of its own arrival.
+
+    It does so where that one is marked `provisional`, or has other versions beside it.
+    """
+    settled = stored.groupBy(*key).agg(
+        F.max(ARRIVAL).alias("_stored"), ((F.count("*") > 1) | F.max("provisional")).alias("_open")
+    )
+    wins = f"_stored IS NULL OR {ARRIVAL} > _stored OR {ARRIVAL} = _stored AND _open"
+    return source.join(settled, list(key), "left").where(wins).select(source.columns)
+
+
 def first_arrival_wins(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The source rows that are new or arrived before what is stored. Original rows always stay."""
     return _arrived(stored, source, key, f"_versions IS NULL OR {ARRIVAL} < _stored")

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally.session import tune
+from gatetally.session import spread, tune
 from gatetally.storage.files import Folder
 from gatetally.storage.spec import TableSpec
 from gatetally.tables import landed
 
 TEXT_FILES_FOLDER = "files"
 
-# Decoding a row of these costs far more than moving it. Where they come in fewer files than there
-# are cores, as a micro-batch does, they are spread over all cores by their id before it starts.
+# A stream takes a larger backlog in several batches, so that a stop costs no more than one of them.
+BYTES_PER_BATCH = 64 << 30
+
+# Decoding a row of these costs far more than moving it, so even a few are spread over all cores.
 _COSTLY_TO_DECODE = (landed.PAGES, landed.MESSAGES, landed.LEGACY_AUDIT)
 
 
@@ -30,29 +32,24 @@ class Landing:
             return self._text_files()
         reader = self.spark.read.schema(spec.schema)
         rows = reader.parquet(f"{self.folder.path}/{spec.name}.parquet")
-        if spec in _COSTLY_TO_DECODE and len(rows.inputFiles()) < self._cores:
-            return rows.repartition(self._cores, spec.columns[0])
-        return rows
+        return spread(rows) if spec in _COSTLY_TO_DECODE else rows
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes in each of its files once."""
         reader = self.spark.readStream.schema(spec.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # Files are never too old to be read. The braces make a pattern, which a file source
         # accepts for a single file as well as for a folder.
         reader = reader.option("maxFileAge", "36500d")
-        rows = reader.parquet(f"{self.folder.path}/{{{spec.name}.parquet}}")
-        return rows.repartition(self._cores, spec.columns[0]) if spec in _COSTLY_TO_DECODE else rows
+        return reader.parquet(f"{self.folder.path}/{{{spec.name}.parquet}}")
 
     def existing_rows(self, spec: TableSpec) -> DataFrame | None:
         """The rows of a warehouse table that came with the inputs, for it to start from."""
         return self.read(spec) if self.has(spec) else None
 
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
     def _text_files(self) -> DataFrame:
         """The lines of the small text files, where they landed as files and not as a table."""
         files = self.spark.read.text(f"{self.folder.path}/{TEXT_FILES_FOLDER}", wholetext=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.decoding import with_json
+from gatetally.operators.decoding import with_decoded, with_json
 
 _PAGE_COLUMNS = ("feed", "batch_id", "fetched_at")
 
@@ -15,13 +15,17 @@ def page_items(pages: DataFrame) -> DataFrame:
     item 0, with the body as its `document`. A page with an empty list has no item.
     """
     parsed = with_json(pages, "page", "body", "struct<rows: array<string>, docs: array<string>>")
-    listed = F.coalesce("page.rows", "page.docs")
-    items = parsed.select(
+    # `page.rows` is also null where the member is there but is no list.
+    has_no_rows = F.get_json_object("body", "$.rows").isNull()
+    either = F.coalesce("page.rows", F.when(has_no_rows, F.col("page.docs")))
+    listed = F.col("listed")
+    items = with_decoded(parsed, "listed", either).select(
         "page_id",
         *_PAGE_COLUMNS,
         listed.isNotNull().cast("int").alias("first_item"),
         F.coalesce(listed, F.array("body")).alias("items"),
-    ).select("*", F.posexplode("items").alias("index", "document"))
+    )
+    items = items.select("*", F.posexplode("items").alias("index", "document"))
     item_no = F.col("first_item") + F.col("index")
     return items.select(
         "page_id",

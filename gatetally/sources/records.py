@@ -17,8 +17,9 @@ from gatetally.tables import raw
 
 DEFAULT_CURRENCY = "USD"
 
-# The `ingestion_batch_id` of rows that came as change messages.
+# The `ingestion_batch_id` of rows that came as change messages, and how that of backfills begins.
 CHANGE_FEED_BATCH = "webhook"
+BACKFILL_PREFIX = "backfill-"
 
 # Columns that no document field fills directly.
 _DERIVED = ("ticket_count", "ingested_at", "ingestion_batch_id")
@@ -119,10 +120,21 @@ def record_ids(stored: Mapping[Feed, DataFrame]) -> DataFrame:
     return stack(*(rows.toDF("feed", "record_id") for rows in ids))
 
 
-def arrival(at: str, sequence: str, item: Column) -> Column:
-    """A row's place in the order in which rows reached us."""
-    parts = F.col(at).alias("at"), F.col(sequence).alias("sequence"), item.alias("item")
-    return F.struct(*parts).alias(ARRIVAL)
+def arrival(at: str, sequence: str, item: Column, fetched: bool = False) -> Column:
+    """A row's place in the order of arrival. At equal times, fetched rows come last."""
+    parts = {"at": F.col(at), "fetched": F.lit(fetched), "sequence": F.col(sequence), "item": item}
+    return F.struct(*(value.alias(name) for name, value in parts.items())).alias(ARRIVAL)
+
+
+def was_delivered() -> Column:
+    """Whether a stored raw row was put there by the change feed."""
+    is_fetched = F.col(f"{ARRIVAL}.fetched").eqNullSafe(True)
+    return F.isnotnull(ARRIVAL) & ~is_fetched & (F.col("ingestion_batch_id") == CHANGE_FEED_BATCH)
+
+
+def was_backfilled() -> Column:
+    """Whether a stored raw row was added by a backfill, and so replaced nothing."""
+    return F.isnotnull(ARRIVAL) & F.col("ingestion_batch_id").startswith(BACKFILL_PREFIX)
 
 
 def fetched_records(documents: DataFrame, feed: Feed, gaps: Gaps = Gaps.KEEP) -> DataFrame:
@@ -131,7 +143,7 @@ def fetched_records(documents: DataFrame, feed: Feed, gaps: Gaps = Gaps.KEEP) ->
         "document",
         F.col("fetched_at").alias("ingested_at"),
         F.col("batch_id").alias("ingestion_batch_id"),
-        arrival("fetched_at", "page_id", F.col("item_no")),
+        arrival("fetched_at", "page_id", F.col("item_no"), fetched=True),
     )
     return _as_rows(stamped, feed, gaps).where(F.col(feed.id_column).isNotNull())
 
@@ -154,8 +166,10 @@ def _as_rows(stamped: DataFrame, feed: Feed, gaps: Gaps) -> DataFrame:
         {col.name: _filled(F.col(f"doc.{name}"), col, feed, gaps) for name, col in fields.items()}
     )
     if "tickets" in fields:
-        # The line items stay JSON text, so fields that no schema knows yet are kept.
-        count = F.json_array_length("tickets_json")
+        # The line items stay JSON text, so fields that no schema knows yet are kept. A string
+        # that spells a list reads the same, but has no first element.
+        is_list = F.get_json_object("document", "$.tickets[0]").isNotNull()
+        count = F.when(is_list, F.json_array_length("tickets_json"))
         rows = rows.withColumn("ticket_count", F.coalesce(count, F.lit(0)).cast("bigint"))
         rows = rows.withColumn("tickets_json", F.expr("if(ticket_count > 0, tickets_json, '[]')"))
     return rows.select(*feed.table.columns, ARRIVAL)

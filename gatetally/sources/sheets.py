@@ -7,6 +7,8 @@ from gatetally.functions.parsing import month_day, sheet_amount, sheet_count
 from gatetally.operators.dedup import latest_by
 from gatetally.sources.text_lines import csv_rows, json_array
 
+PARTNER_LIST = "partner_list.json"
+SHOW_LIST = "show_list.json"
 CHANNEL_ID_PREFIX = "sch_"
 
 _PARTNER_FIELDS = (
@@ -65,13 +67,13 @@ def partner_rates(file_lines: DataFrame) -> DataFrame:
 
 def partner_list(file_lines: DataFrame) -> DataFrame:
     """The configured partners. Of entries that share a channel, the last counts."""
-    listed = json_array(file_lines, "partner_list.json", _PARTNER_FIELDS)
+    listed = json_array(file_lines, PARTNER_LIST, _PARTNER_FIELDS)
     return _last_entries(listed, "sales_channel_id").withColumn("is_active", F.lit(True))
 
 
 def show_list(file_lines: DataFrame) -> DataFrame:
     """The configured shows, active unless they say otherwise."""
-    listed = _last_entries(json_array(file_lines, "show_list.json", _SHOW_FIELDS), "event_id")
+    listed = _last_entries(json_array(file_lines, SHOW_LIST, _SHOW_FIELDS), "event_id")
     return listed.fillna({"is_active": True})
 
 

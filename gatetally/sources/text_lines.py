@@ -30,14 +30,22 @@ def json_array(file_lines: DataFrame, file_name: str, fields: str) -> DataFrame:
 
     Such a file can only be parsed in one piece, so this is for hand-kept lists alone.
     """
+    elements = _as_list(file_lines, file_name).select(
+        F.posexplode("list").alias("position", "text")
+    )
+    parsed = with_json(elements, "object", "text", f"struct<{fields}>")
+    return parsed.where("object IS NOT NULL").select("position", "object.*")
+
+
+def is_json_array(file_lines: DataFrame, file_name: str) -> bool:
+    return not _as_list(file_lines, file_name).where("list IS NOT NULL").isEmpty()
+
+
+def _as_list(file_lines: DataFrame, file_name: str) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     whole = _lines_of(file_lines, file_name).groupBy("file_name")
     text = whole.agg(F.array_join(in_order["line"], "\n").alias("text"))
-    elements = with_json(text, "list", "text", "array<string>").select(
-        F.posexplode("list").alias("position", "element")
-    )
-    parsed = with_json(elements, "object", "element", f"struct<{fields}>")
-    return parsed.where("object IS NOT NULL").select("position", "object.*")
+    return with_json(text, "list", "text", "array<string>")
 
 
 def _lines_of(file_lines: DataFrame, file_name: str) -> DataFrame:

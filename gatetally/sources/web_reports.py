@@ -1,5 +1,7 @@
 """Web analytics reports, whose rows name nothing: every value is known by its position."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,35 +47,42 @@ def rejected(report_rows: DataFrame) -> DataFrame:
 
 def report_table(rows: DataFrame, report: web.Report) -> DataFrame:
     """One report's typed table, from dated rows of all reports."""
-    decoded = _decode(rows, report)
-    if report is web.PURCHASES:
-        decoded = decoded.where(~F.col("transaction_id").isin("", NOT_SET))
+    decoded = decode(rows, report)
     if report is web.OVERVIEW:
-        decoded = _with_second_half(decoded, _decode(rows, web.OVERVIEW_EXTRA))
+        decoded = _with_second_half(decoded, decode(rows, web.OVERVIEW_EXTRA))
     return decoded.select(web.REPORT_TABLES[report].columns)
 
 
+def decode(rows: DataFrame, *reports: web.Report) -> DataFrame:
+    """The typed rows of some reports, in one pass. A column that a row's `report` lacks is null."""
+    choices = defaultdict(list)
+    for report in reports:
+        applies = F.col("report") == report.name if len(reports) > 1 else F.lit(True)
+        for name, value in _typed_values(report).items():
+            choices[name].append(F.when(applies, value))
+    decoded = rows.where(F.col("report").isin([report.name for report in reports])).select(
+        "report", "row_id", "property_id", "report_date", "pulled_at", "batch_id",
+        *(F.coalesce(*values).alias(name) for name, values in choices.items()),
+    )
+    if web.PURCHASES not in reports:
+        return decoded
+    names_no_order = F.col("transaction_id").isin("", NOT_SET)
+    return decoded.where((F.col("report") != web.PURCHASES.name) | ~names_no_order)
+
+
 def _value(values: str, index: int) -> Column:
     return F.expr(f"get({values}, {index}).value")
 
 
-def _decode(rows: DataFrame, report: web.Report) -> DataFrame:
-    def metric(index: int, column: T.StructField) -> Column:
+def _typed_values(report: web.Report) -> dict[str, Column]:
+    values = {
+        name: F.coalesce(_value("dimension_values", index), F.lit(NOT_SET))
+        for index, name in enumerate(report.dimensions, start=1)
+    }
+    for index, column in enumerate(report.metric_fields):
         read = decimal_number if isinstance(column.dataType, T.DoubleType) else whole_number
-        return F.coalesce(read(_value("metric_values", index)), F.lit(0)).alias(column.name)
-
-    return rows.where(F.col("report") == report.name).select(
-        "row_id",
-        "property_id",
-        "report_date",
-        "pulled_at",
-        "batch_id",
-        *(
-            F.coalesce(_value("dimension_values", index), F.lit(NOT_SET)).alias(name)
-            for index, name in enumerate(report.dimensions, start=1)
-        ),
-        *(metric(index, column) for index, column in enumerate(report.metric_fields)),
-    )
+        values[column.name] = F.coalesce(read(_value("metric_values", index)), F.lit(0))
+    return values
 
 
 def _with_second_half(overview: DataFrame, extra: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ FACT = TableSpec(
         text("event_name", "The name of the show."),
         day("event_date", "The UTC date of the performance; for undated tickets, the visit."),
     ),
+    bookkeeping=(text("seller_id"), text("undershop_id"), day("performance_date")),
     key=("ticket_id",),
     partitioning=Partitioning("purchase_date"),
     cluster_by=("sales_channel_id", "was_redeemed"),

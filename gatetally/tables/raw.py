@@ -17,7 +17,7 @@ from gatetally.storage.spec import (
 from gatetally.tables.landed import LEGACY_MONEY_CELLS
 
 ARRIVAL_FIELD = field(
-    T.StructType([instant("at"), count("sequence"), ordinal("item")]),
+    T.StructType([instant("at"), flag("fetched"), count("sequence"), ordinal("item")]),
     ARRIVAL,
     "When the row reached us, on which page or delivery, and at which place in it.",
 )
@@ -130,10 +130,33 @@ LEGACY_ACTIONS = TableSpec(
     cluster_by=("audit_action",),
 )
 
+LEGACY_SHEETS = TableSpec(
+    "raw",
+    "legacy_sheets",
+    "What became of the rows of each sheet of the audit trail.",
+    (text("source_sheet"), count("loaded"), count("skipped", "Rows from after the cutover.")),
+)
+
+FETCHED_IDS = TableSpec(
+    "raw",
+    "fetched_ids",
+    "The ids on each applied page, from which a run is counted again when a page of it lands late.",
+    (
+        instant("fetched_at", required=True),
+        text("feed", required=True),
+        count("page_id", required=True),
+        text("record_id"),
+        count("copies", "How many documents on the page have this id."),
+        flag("was_stored", "Whether the raw table had the id when the page was applied."),
+    ),
+    partitioning=Partitioning("fetched_at", monthly=True),
+    cluster_by=("record_id",),
+)
+
 CATCHUP_RUNS = TableSpec(
     "raw",
     "catchup_runs",
-    "What each fetch run did to each raw table when it was first applied.",
+    "What each fetch run did to each raw table, with the runs taken oldest first.",
     (
         instant("fetched_at", "Identifies the run.", required=True),
         text("feed", "tickets, transactions or scans.", required=True),
@@ -145,6 +168,21 @@ CATCHUP_RUNS = TableSpec(
     key=("fetched_at", "feed"),
 )
 
+ERASED_CUSTOMERS = TableSpec(
+    "raw",
+    "erased_customers",
+    "The customers who asked to be deleted. Every load refuses their records.",
+    (text("customer_id", required=True), instant("listed_at", default="current_timestamp()")),
+    key=("customer_id",),
+)
+
+UNPURGED_FILES = TableSpec(
+    "raw",
+    "unpurged_files",
+    "The files of earlier runs in which the last purge found erased records, for retention.",
+    (text("path", required=True),),
+)
+
 ERASED_RECORDS = TableSpec(
     "raw",
     "erased_records",
@@ -168,7 +206,7 @@ def _set_aside(name: str, what: str, *position: T.StructField) -> TableSpec:
             *position,
             instant("landed_at"),
             text("reason", "Why it could not be used."),
-            text("content", "The text as it landed."),
+            text("content", "The text as it landed; null if it named somebody who was erased."),
         ),
         key=tuple(column.name for column in position),
         partitioning=Partitioning("landed_at", monthly=True),
@@ -187,12 +225,14 @@ REJECTED_REPORT_ROWS = _set_aside(
 )
 
 FEED_TABLES = (TICKETS, ORDERS, SCANS)
+SET_ASIDE_BODIES = (REJECTED_PAGES, REJECTED_MESSAGES)
 TABLES = (
     *FEED_TABLES,
     LEGACY_ACTIONS,
+    LEGACY_SHEETS,
     CATCHUP_RUNS,
+    ERASED_CUSTOMERS,
     ERASED_RECORDS,
-    REJECTED_PAGES,
-    REJECTED_MESSAGES,
+    *SET_ASIDE_BODIES,
     REJECTED_REPORT_ROWS,
 )

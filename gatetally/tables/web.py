@@ -136,7 +136,18 @@ SEARCH = TableSpec(
         text("ingestion_batch_id"),
     ),
     key=("page_id", "item_no"),
+    bookkeeping=(instant("pulled_at", "When the page was fetched."),),
     **_BY_MONTH,
 )
 
+
+def _pulls(name: str) -> TableSpec:
+    fields = (instant("pulled_at"), day("range_start"), day("range_end"))
+    description = "The days that each applied pull asked for, so that no late one overrides it."
+    return TableSpec("raw", name, description, fields, tuple(column.name for column in fields))
+
+
+REPORT_PULLS = _pulls("web_pulls")
+SEARCH_PULLS = _pulls("search_pulls")
+
 TABLES = (*REPORT_TABLES.values(), SEARCH)

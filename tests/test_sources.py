@@ -34,6 +34,27 @@ def test_pages_are_unwrapped_or_set_aside(spark):
     assert tuples(rejected, "page_id", "item_no") == [(1, 2), (4, 0), (5, 0), (6, 0)]
 
 
+def test_a_body_must_be_exactly_one_object_and_its_lists_must_be_lists(spark):
+    sound = '{"type":"scan.created","data":{"_id":"s"},"rows":[{"_id":"s"}]}'
+    endings = [" \n", ',"x":1', ",{}", ",null", "]", "}", " x", ',"_sound":true}', "],[{}"]
+    bodies = [
+        *(sound + ending for ending in endings), f"[{sound}]", sound.replace('"s"', "s", 1), ""
+    ]
+    routed = messages.route(
+        table(spark, landed.MESSAGES, *(delivery(*one) for one in enumerate(bodies)))
+    )
+    assert tuples(routed.where("outcome != 'rejected'"), "delivery_id") == [(0,)]
+
+    bodies.append('{"rows":"err","docs":[{"_id":"s"}]}')
+    fetched = (page(number, "scans", body, "2026-09-02") for number, body in enumerate(bodies))
+    found = pages.documents(pages.page_items(table(spark, landed.PAGES, *fetched)))
+    assert tuples(found, "page_id") == [(0,)]
+
+    spelled = documents(spark, "transactions", {"_id": "o", "tickets": "[1,2]"})
+    orders = records.fetched_records(spelled, records.ORDERS)
+    assert tuples(orders, "ticket_count", "tickets_json") == [(0, "[]")]
+
+
 def test_ticket_fields_map_to_columns(spark):
     document = {
         "_id": "t1",
