@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatetally.operators.days import Days, daily_totals
+from gatetally.session import staged
 
-HISTORY_DAYS = 728
 BASELINE_DAYS = 28
 
 # A past day's weight halves with this many days of age. The shape of a week changes slowly.
@@ -26,15 +26,18 @@ class Errors(NamedTuple):
 def forecast_attendance(capacity: DataFrame, first_day: date, horizon: int = 14) -> DataFrame:
     """A forecast for `horizon` days, beside what happened and a plain mean of the last weeks.
 
-    Nothing from `first_day` onwards informs it. The windows span one row per day of history.
+    Every day since the first attendance informs it, and none from `first_day` onwards. The windows
+    span one row per day of history.
     """
-    days = Days(first_day - timedelta(HISTORY_DAYS), first_day + timedelta(horizon - 1))
-    attendance = capacity.selectExpr("checkin_date AS day", "total_checkins AS visitors")
+    attendance = staged(capacity.selectExpr("checkin_date AS day", "total_checkins AS visitors"))
+    opened = attendance.agg(F.min("day")).first()[0] or first_day
+    since = min(opened, first_day - timedelta(BASELINE_DAYS))
+    days = Days(since, first_day + timedelta(horizon - 1))
     age, visitors = F.datediff(F.lit(first_day), "day"), F.col("visitors")
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("day"))
 
     def fading(half_life: int) -> Column:
-        return F.when(age > 0, F.pow(0.5, age / half_life))
+        return F.when((age > 0) & (F.col("day") >= opened), F.pow(0.5, age / half_life))
 
     def ratio(numerator: Column, denominator: Column, window: WindowSpec) -> Column:
         return F.try_divide(F.sum(numerator).over(window), F.sum(denominator).over(window))

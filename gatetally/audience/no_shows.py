@@ -43,7 +43,7 @@ class Losses(NamedTuple):
 
 
 def examples(tickets: DataFrame) -> DataFrame:
-    """The inputs and the outcome of each enriched ticket that is for a dated performance."""
+    """The inputs and the outcome of each ticket for a dated performance, from the wide fact."""
     return tickets.where("performance_date IS NOT NULL").selectExpr(
         "ticket_id",
         "performance_date",

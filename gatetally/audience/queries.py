@@ -43,7 +43,7 @@ def no_show_model(
     spark: SparkSession, data_dir: str, scored_from: date = NO_SHOW_SCORED_FROM, as_of: date = AS_OF
 ) -> DataFrame:
     """The no-show probability of tickets for later performances, learned from the earlier ones."""
-    tickets = staged(no_shows.examples(open_model(spark, data_dir).enriched))
+    tickets = staged(no_shows.examples(open_model(spark, data_dir).wide_fact))
     performed = F.col("performance_date")
     model = no_shows.fit(tickets.where(performed < scored_from))
     scored = no_shows.score(model, tickets.where(performed >= scored_from))

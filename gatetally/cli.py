@@ -97,7 +97,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
-        readers = {date: date.fromisoformat, datetime: _instant, timedelta: _seconds}
+        readers = {
+            date: date.fromisoformat, datetime: _instant, timedelta: _seconds, str | None: str
+        }
         command.add_argument(flag, type=readers.get(kind, kind), default=parameter.default)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import total
+from gatetally.functions.numbers import sums, total
 from gatetally.tables.analytics import REVENUE
 
 SELLER_KINDS = ("direct", "hotel", "ota", "group")
@@ -14,33 +14,36 @@ def is_paid() -> Column:
     return ~F.col("is_complimentary")
 
 
-def daily_sales(fact: DataFrame, *further_measures: Column) -> DataFrame:
-    """The revenue mart without the fee totals, the only measures that need the orders."""
+def daily_sales(fact: DataFrame, **further_totals: str) -> DataFrame:
+    """The revenue mart without the fee totals, the only measures that need the orders.
+
+    Tickets are summed per order first. Two distinct counts would instead treble every row.
+    """
     paid, comp, redeemed = is_paid(), F.col("is_complimentary"), F.col("was_redeemed")
-    gross, paid_tickets = total("gross_price", paid), F.count_if(paid)
-    # With a filter, both distinct counts are over one column and share one pass.
-    redeemed_orders = F.expr(
-        "count(DISTINCT transaction_id) FILTER (WHERE was_redeemed AND NOT is_complimentary)"
-    )
-    return fact.groupBy(
-        F.col("purchase_date").alias("report_date"),
-        "sales_channel_id",
-        "partner_name",
-        "partner_type",
-        "channel_group",
-    ).agg(
+    group = ["report_date", "sales_channel_id", "partner_name", "partner_type", "channel_group"]
+    tickets = fact.withColumnRenamed("purchase_date", "report_date")
+    per_order = tickets.groupBy(*group, "transaction_id").agg(
         F.count("*").alias("tickets_sold"),
-        F.count_distinct("transaction_id").alias("orders"),
-        gross.alias("gross_revenue"),
+        F.count_if(paid).alias("paid_tickets"),
+        total("gross_price", paid).alias("gross_revenue"),
         total("net_price", paid).alias("net_revenue"),
         total(F.col("gross_price") - F.col("net_price"), paid).alias("commission_amount"),
-        F.try_divide(gross, paid_tickets).alias("avg_ticket_price"),
         F.count_if(paid & redeemed).alias("tickets_redeemed"),
-        redeemed_orders.alias("unique_transactions_redeemed"),
         F.count_if(comp).alias("comp_tickets_sold"),
         F.count_if(comp & redeemed).alias("comp_tickets_redeemed"),
-        F.try_divide(F.count_if(paid & redeemed), paid_tickets).alias("redemption_rate"),
-        *further_measures,
+        *(total(column).alias(name) for name, column in further_totals.items()),
+    )
+    was_used = F.isnotnull("transaction_id") & (F.col("tickets_redeemed") > 0)
+    return per_order.groupBy(*group).agg(
+        *sums("tickets_sold"),
+        F.count("transaction_id").alias("orders"),
+        *sums("gross_revenue", "net_revenue", "commission_amount"),
+        F.try_divide(F.sum("gross_revenue"), F.sum("paid_tickets")).alias("avg_ticket_price"),
+        *sums("tickets_redeemed"),
+        F.count_if(was_used).alias("unique_transactions_redeemed"),
+        *sums("comp_tickets_sold", "comp_tickets_redeemed"),
+        F.try_divide(F.sum("tickets_redeemed"), F.sum("paid_tickets")).alias("redemption_rate"),
+        *sums(*further_totals),
     )
 
 
@@ -48,8 +51,8 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
     """Sales, commission, fees and eventual redemptions per purchase day and channel."""
     sales = daily_sales(
         fact,
-        total("inner_charge_per_ticket").alias("total_inner_charges"),
-        total("outer_charge_per_ticket").alias("total_outer_charges"),
+        total_inner_charges="inner_charge_per_ticket",
+        total_outer_charges="outer_charge_per_ticket",
     )
     return sales.select([name for name in REVENUE.columns if name in sales.columns])
 

@@ -5,23 +5,32 @@ rest, joins included: a report on prices that starts from the whole fact reads n
 """
 
 import copy
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally import defaults
+from gatetally.operators.days import Days
+from gatetally.operators.joins import broadcast_if_few, stack
 from gatetally.plans import legacy, marts, tickets, views
 from gatetally.plans import web as web_views
 from gatetally.session import staged
 from gatetally.sources import search, sheets, web_reports
 from gatetally.sources.landing import Landing
 from gatetally.sources.legacy import legacy_actions
+from gatetally.storage import live_views
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import analytics, landed, raw, reference, web
 from gatetally.venue import DEFAULT_VENUE, Venue
 
+FACT_SOURCES = (
+    *raw.FEED_TABLES,
+    reference.TICKET_TYPES, reference.PARTNERS, reference.SHOWS, reference.EVENT_DATES,
+)
+
 # What sales, attendance and the digests need of a ticket.
 _ROLLUP_COLUMNS = (
     "transaction_id", "purchase_date", "checkin_date", "event_date", "was_redeemed",
@@ -68,6 +77,11 @@ class Model:
     def fact(self) -> DataFrame:
         return self.enriched.to(analytics.FACT.schema)
 
+    @property
+    def wide_fact(self) -> DataFrame:
+        """The fact with each ticket's venue, shop and performance date."""
+        return self.enriched.to(analytics.FACT.stored_schema)
+
     @cached_property
     def legacy_history(self) -> DataFrame:
         actions = legacy_actions(self.read(landed.LEGACY_AUDIT), defaults.CUTOVER)
@@ -88,6 +102,10 @@ class Model:
     def capacity(self) -> DataFrame:
         return marts.daily_capacity(self.fact)
 
+    @property
+    def sold_and_admitted(self) -> DataFrame:
+        return views.figures_from_fact(self.fact)
+
     @property
     def budgets(self) -> DataFrame:
         return sheets.daily_budgets(self.read(landed.FILE_LINES), defaults.BUDGET_YEAR)
@@ -99,6 +117,10 @@ class Model:
     def web(self, report: web.Report) -> DataFrame:
         return web_reports.report_table(self._live_report_rows, report)
 
+    def web_together(self, *reports: "web.Report") -> DataFrame:
+        """The rows of several reports, told apart by `report`."""
+        return web_reports.decode(self._live_report_rows, *reports)
+
     @property
     def search(self) -> DataFrame:
         pages = self.read(landed.PAGES)
@@ -106,20 +128,37 @@ class Model:
 
     @property
     def traffic(self) -> DataFrame:
-        return web_views.traffic_split(self.web(web.SESSIONS), self.web(web.TECHNOLOGY))
+        return web_views.traffic_split(self.web_together(web.SESSIONS, web.TECHNOLOGY))
 
     @property
     def daily_web(self) -> DataFrame:
-        overview, purchases = self.web(web.OVERVIEW), self.web(web.PURCHASES)
-        return web_views.daily_web(overview, self.traffic, purchases, self.sales)
+        details = self.web_together(web.SESSIONS, web.TECHNOLOGY, web.PURCHASES)
+        return web_views.daily_web(self.web(web.OVERVIEW), details, self.sales)
+
+    def around(self, bought: Sequence[Days] = (), scanned: Sequence[Days] = ()) -> "Model":
+        """This model with at least the tickets that were bought or first admitted on some days.
+
+        Only their versions and scans are then sorted and joined. The caller still has to filter,
+        since another version or an earlier scan may move a ticket to another day.
+        """
+        versions, scans = self.read(raw.TICKETS), self.read(raw.SCANS)
+        ids = broadcast_if_few(tickets.ids_around(versions, bought, scans, scanned, self.venue))
+        versions, scans = (rows.join(ids, "ticket_id", "left_semi") for rows in (versions, scans))
+        model = Model(self.source, self.venue)
+        model.tickets = tickets.current_tickets(versions)
+        model.checkins = tickets.first_checkins(scans, self.venue)
+        return model
 
-    def for_several_rollups(self, needed: Column | None = None) -> "Model":
-        """This model with the fact, or its `needed` rows, computed once instead of per roll-up."""
-        rows = self.fact if needed is None else self.fact.where(needed)
+    def for_several_rollups(self) -> "Model":
+        """This model with the fact computed once instead of per roll-up."""
         model = copy.copy(self)
-        model.fact = staged(rows.select(*_ROLLUP_COLUMNS))
+        model.fact = staged(self.fact.select(*_ROLLUP_COLUMNS))
         return model
 
+    def view(self, name: str, define: Callable[["Model"], DataFrame]) -> DataFrame:
+        """Offer what `define` makes of the model to Spark SQL, and return it."""
+        return live_views.register(name, lambda: define(self))
+
     @cached_property
     def _live_report_rows(self) -> DataFrame:
         return web_reports.live_rows(self.read(landed.REPORT_ROWS))
@@ -128,13 +167,23 @@ class Model:
 class StoredModel(Model):
     """Reads the tables that the jobs have built in a warehouse, and derives only the others."""
 
+    def __init__(self, source: Warehouse, venue: Venue = DEFAULT_VENUE):
+        super().__init__(source, venue)
+        self._tables_read: set[str] = set()
+
     def read(self, spec: TableSpec) -> DataFrame:
-        if not self.source.table(spec).version:
+        table = self.source.table(spec)
+        if not table.version:
             raise LookupError(f"no job has written {spec.name} in {self.source.path()}")
-        return super().read(spec)
+        self._tables_read.add(table.location)
+        return table.read_with_bookkeeping()
 
     @cached_property
     def fact(self) -> DataFrame:
+        return self.wide_fact.select(analytics.FACT.columns)
+
+    @property
+    def wide_fact(self) -> DataFrame:
         return self.read(analytics.FACT)
 
     @cached_property
@@ -153,6 +202,10 @@ class StoredModel(Model):
     def capacity(self) -> DataFrame:
         return self.read(analytics.CAPACITY)
 
+    @property
+    def sold_and_admitted(self) -> DataFrame:
+        return views.figures_from_marts(self.sales, self.capacity)
+
     @property
     def budgets(self) -> DataFrame:
         return self.read(reference.BUDGETS)
@@ -160,13 +213,52 @@ class StoredModel(Model):
     def web(self, report: web.Report) -> DataFrame:
         return self.read(web.REPORT_TABLES[report])
 
+    def web_together(self, *reports: "web.Report") -> DataFrame:
+        return stack(*(self.web(one).withColumn("report", F.lit(one.name)) for one in reports))
+
     @property
     def search(self) -> DataFrame:
         return self.read(web.SEARCH)
 
-    def for_several_rollups(self, needed: Column | None = None) -> Model:
+    def around(self, bought: Sequence[Days] = (), scanned: Sequence[Days] = ()) -> Model:
+        return self
+
+    def for_several_rollups(self) -> Model:
         return self
 
+    def view(self, name: str, define: Callable[[Model], DataFrame]) -> DataFrame:
+        """The name follows the tables that `define` reads."""
+        beneath: set[str] = set()
+
+        def as_of_now() -> DataFrame:
+            model = StoredModel(self.source, self.venue)
+            rows = define(model)
+            beneath.update(model._tables_read)
+            return rows
+
+        return live_views.register(name, as_of_now, beneath)
+
+
+class WorkingModel(Model):
+    """What a job builds on: the warehouse's fact and web tables where it has them."""
+
+    def __init__(self, landing: Landing, warehouse: Warehouse, venue: Venue = DEFAULT_VENUE):
+        super().__init__(warehouse, venue)
+        self._landed, self._stored = Model(landing, venue), StoredModel(warehouse, venue)
+        self._has_fact = bool(warehouse.table(analytics.FACT).version)
+        if self._has_fact:
+            self.fact = self._stored.fact
+
+    def web(self, report: web.Report) -> DataFrame:
+        is_loaded = self.source.table(web.REPORT_TABLES[report]).version
+        return (self._stored if is_loaded else self._landed).web(report)
+
+    def around(self, bought: Sequence[Days] = (), scanned: Sequence[Days] = ()) -> Model:
+        return self if self._has_fact else super().around(bought, scanned)
+
+    def for_several_rollups(self) -> Model:
+        return self if self._has_fact else super().for_several_rollups()
+
 
 def open_model(spark: SparkSession, data_dir: str, venue: Venue = DEFAULT_VENUE) -> Model:
     """The model over a folder, which may hold input tables or a built warehouse."""

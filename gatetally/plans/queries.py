@@ -62,9 +62,9 @@ def event_date_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_combined_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, attendance and budget per day. It is also registered as a view of this name."""
-    combined = open_model(spark, data_dir).for_several_rollups().combined
-    combined.createOrReplaceTempView("daily_combined_summary")
-    return combined
+    model = open_model(spark, data_dir)
+    model.view("daily_combined_summary", lambda current: current.combined)
+    return model.for_several_rollups().combined
 
 
 def yoy_weekly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,7 @@ def web_traffic_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_web_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel from site users to revenue. It is also registered as a view of this name."""
-    funnel = open_model(spark, data_dir).daily_web
-    funnel.createOrReplaceTempView("daily_web_summary")
-    return funnel
+    return open_model(spark, data_dir).view("daily_web_summary", lambda model: model.daily_web)
 
 
 def page_performance(spark: SparkSession, data_dir: str) -> DataFrame:

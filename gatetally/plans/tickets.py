@@ -7,12 +7,15 @@ No side of any join is forced into a broadcast. Spark broadcasts the reference t
 finds their files small, and would shuffle them if they were not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.dates import local_date
 from gatetally.functions.rules import UNATTRIBUTED, cashflow_status, channel_group, first_match
 from gatetally.functions.text import email_hash
+from gatetally.operators.days import Days, during
 from gatetally.operators.dedup import known_unique, latest_by, lookup_table
 from gatetally.operators.joins import join_many_to_one
 from gatetally.operators.merge import ARRIVAL
@@ -40,6 +43,19 @@ def _current(versions: DataFrame, key: str, *order: str) -> DataFrame:
     return latest_by(versions, [key], *order, *tie_break).drop(ARRIVAL)
 
 
+def ids_around(
+    raw_tickets: DataFrame,
+    bought: Sequence[Days],
+    raw_scans: DataFrame,
+    scanned: Sequence[Days],
+    venue: Venue = DEFAULT_VENUE,
+) -> DataFrame:
+    """The ids of the tickets with a version bought, or a scan made, on some days."""
+    versions = raw_tickets.where(during("created_at", bought, venue.time_zone))
+    scans = raw_scans.where(during("scan_time", scanned, venue.time_zone))
+    return versions.select("ticket_id").union(scans.select("ticket_id")).distinct()
+
+
 def checkin_tallies(raw_scans: DataFrame) -> DataFrame:
     """Per ticket with an approved scan: its first check-in, first device and number of check-ins.
 

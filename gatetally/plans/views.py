@@ -4,11 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.dates import day_name
+from gatetally.operators.days import on_each_date
 from gatetally.operators.joins import stack
-from gatetally.plans.marts import event_date_cohorts
+from gatetally.plans.marts import event_date_cohorts, is_paid
 from gatetally.tables.analytics import COMBINED_VIEW, ISO_WEEK_VIEW
 
 
+def figures_from_marts(sales: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Rows that add up to the tickets sold and the people admitted per day, with their revenue."""
+    return stack(
+        sales.select("report_date", "tickets_sold", "gross_revenue", "net_revenue"),
+        capacity.selectExpr(
+            "checkin_date AS report_date",
+            "total_checkins AS redemptions",
+            "gross_revenue_redeemed",
+            "net_revenue_redeemed",
+        ),
+    )
+
+
+def figures_from_fact(fact: DataFrame) -> DataFrame:
+    """Rows that add up to the same, from one pass over the fact."""
+    bought = F.col("dated_by") == "purchase_date"
+    gross, net, one = F.col("gross_price"), F.col("net_price"), F.lit(1).cast("bigint")
+    return on_each_date(fact, "purchase_date", "checkin_date").select(
+        "report_date",
+        F.when(bought, one).alias("tickets_sold"),
+        F.when(bought & is_paid(), gross).alias("gross_revenue"),
+        F.when(bought & is_paid(), net).alias("net_revenue"),
+        F.when(~bought, one).alias("redemptions"),
+        F.when(~bought, gross).alias("gross_revenue_redeemed"),
+        F.when(~bought, net).alias("net_revenue_redeemed"),
+    )
+
+
 def daily_combined(
     sales: DataFrame, capacity: DataFrame, budgets: DataFrame, fact: DataFrame
 ) -> DataFrame:

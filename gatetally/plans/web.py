@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import sums, total, weighted_mean
+from gatetally.functions.numbers import sums, weighted_mean
 from gatetally.functions.text import null_if_empty
-from gatetally.tables.web import ACQUISITION
+from gatetally.tables.web import ACQUISITION, SESSIONS, TECHNOLOGY, Report
 
 # The traffic channels and the devices that get a column of their own.
 CHANNEL_COLUMNS = {
@@ -25,27 +25,34 @@ DEVICE_COLUMNS = {device: f"sessions_{device}" for device in ("mobile", "desktop
 _URL_PATH = r"\A(?:https?://[^/?#]*)?([^?#]*)"
 
 
-def traffic_split(sessions: DataFrame, technology: DataFrame) -> DataFrame:
-    """Sessions per day, spread over columns by traffic channel and by device."""
-    channels = _spread(sessions, "default_channel_group", CHANNEL_COLUMNS, "total_sessions")
-    devices = _spread(technology, "device_category", DEVICE_COLUMNS, "device_total")
-    both = channels.join(devices, "report_date", "full")
-    return both.withColumn("mobile_share", F.try_divide("sessions_mobile", "device_total"))
+def traffic_split(details: DataFrame, *further_measures: Column) -> DataFrame:
+    """Sessions per day by traffic channel and by device, from the rows of both reports.
+
+    The columns of a report that lacks the day are null.
+    """
+    days = details.groupBy("report_date").agg(
+        *_spread(SESSIONS, "default_channel_group", CHANNEL_COLUMNS, "total_sessions"),
+        *_spread(TECHNOLOGY, "device_category", DEVICE_COLUMNS, "device_total"),
+        *further_measures,
+    )
+    return days.withColumn("mobile_share", F.try_divide("sessions_mobile", "device_total"))
 
 
-def _spread(rows: DataFrame, by: str, columns: Mapping[str, str], whole: str) -> DataFrame:
-    parts = (total("sessions", F.col(by) == value).alias(name) for value, name in columns.items())
-    return rows.groupBy("report_date").agg(F.sum("sessions").alias(whole), *parts)
+def _spread(report: Report, by: str, columns: Mapping[str, str], whole: str) -> list[Column]:
+    sessions = F.when(F.col("report") == report.name, F.col("sessions"))
+    parts = {name: sessions * (F.col(by) == value).cast("int") for value, name in columns.items()}
+    return [F.sum(part).alias(name) for name, part in ({whole: sessions} | parts).items()]
 
 
 def _ratio_of_sums(name: str, numerator: str, denominator: str) -> Column:
     return F.try_divide(F.sum(numerator), F.sum(denominator)).alias(name)
 
 
-def daily_web(
-    overview: DataFrame, traffic: DataFrame, purchases: DataFrame, sales: DataFrame
-) -> DataFrame:
-    """The funnel from site users to ticket revenue, for each day that the overview has."""
+def daily_web(overview: DataFrame, details: DataFrame, sales: DataFrame) -> DataFrame:
+    """The funnel from site users to ticket revenue, for each day that the overview has.
+
+    `details` has the rows of the session, technology and purchase reports.
+    """
     site = overview.groupBy("report_date").agg(
         *sums(
             "active_users",
@@ -62,16 +69,20 @@ def daily_web(
         _ratio_of_sums("pages_per_session", "page_views", "sessions"),
         *sums("conversions", "event_count"),
     )
-    bought = purchases.groupBy("report_date").agg(
-        F.count_distinct("transaction_id").alias("web_orders"),
+    traffic = traffic_split(
+        details,
+        F.nullifzero(F.count_distinct("transaction_id")).alias("web_orders"),
         *sums(web_items_purchased="items_purchased", web_purchase_revenue="purchase_revenue"),
     )
     sold = sales.groupBy("report_date").agg(
         *sums(ticket_net_revenue="net_revenue", tickets_sold="tickets_sold")
     )
+    shown = traffic.select(
+        "report_date", *CHANNEL_COLUMNS.values(), *DEVICE_COLUMNS.values(), "mobile_share",
+        "web_orders", "web_items_purchased", "web_purchase_revenue",
+    )
     return (
-        site.join(traffic.drop("total_sessions", "device_total"), "report_date", "left")
-        .join(bought, "report_date", "left")
+        site.join(shown, "report_date", "left")
         .withColumn("web_conversion_rate", F.try_divide("web_orders", "sessions"))
         .join(sold, "report_date", "left")
     )

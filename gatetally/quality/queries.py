@@ -10,6 +10,7 @@ from gatetally.plans.model import Model, open_model
 from gatetally.quality import channels, feeds, monitor, prices, reconciliation
 from gatetally.sources import listing, messages, pages, sheets
 from gatetally.sources.records import FEEDS, Feed
+from gatetally.sources.landing import Landing
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import landed, web
 
@@ -67,11 +68,12 @@ def channel_and_shop_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.orderBy("used_as", F.desc("tickets"), "id")
 
 
-def channel_id_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the price sheet's channel ids occur on tickets, as channel or as shop."""
-    model = open_model(spark, data_dir)
-    rates = sheets.partner_rates(model.read(landed.FILE_LINES))
-    return channels.sheet_id_usage(rates, model.tickets)
+def channel_id_crosscheck(
+    spark: SparkSession, data_dir: str, input_dir: str | None = None
+) -> DataFrame:
+    """Which tickets have the ids of the price sheet, which for a warehouse is in `input_dir`."""
+    rates = sheets.partner_rates(Landing(spark, input_dir or data_dir).read(landed.FILE_LINES))
+    return channels.sheet_id_usage(rates, open_model(spark, data_dir).tickets)
 
 
 def sample_ticket_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,30 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatetally.functions.dates import local_clock
 from gatetally.functions.numbers import total
 from gatetally.operators.days import Days, daily_totals, on_each_date
 from gatetally.operators.dedup import lookup_table
-from gatetally.operators.joins import stack
 from gatetally.plans.campaigns import is_mature
 from gatetally.plans.marts import is_paid
+from gatetally.venue import DEFAULT_VENUE, Venue
 
+_CLOCK = r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
-def redemption_vs_sales(sales: DataFrame, capacity: DataFrame, days: Days) -> DataFrame:
+
+def redemption_vs_sales(sold_and_admitted: DataFrame, days: Days) -> DataFrame:
     """Tickets sold against people who came, for every day of a range."""
-    figures = stack(
-        sales.selectExpr(
-            "report_date AS calendar_date",
-            "tickets_sold",
-            "gross_revenue AS gross_sold",
-            "net_revenue AS net_sold",
-        ),
-        capacity.selectExpr(
-            "checkin_date AS calendar_date",
-            "total_checkins AS people_showed_up",
-            "gross_revenue_redeemed AS gross_redeemed",
-            "net_revenue_redeemed AS net_redeemed",
-        ),
+    figures = sold_and_admitted.selectExpr(
+        "report_date AS calendar_date",
+        "tickets_sold",
+        "gross_revenue AS gross_sold",
+        "net_revenue AS net_sold",
+        "redemptions AS people_showed_up",
+        "gross_revenue_redeemed AS gross_redeemed",
+        "net_revenue_redeemed AS net_redeemed",
     )
     return (
         daily_totals(figures, "calendar_date", days)
@@ -99,7 +97,7 @@ def scanner_issues(fact: DataFrame, as_of: date, limit: int = 5, days: int = 7)
 
 
 def venue_days(tickets: DataFrame) -> DataFrame:
-    """Sales and attendance per venue and day, from enriched tickets."""
+    """Sales and attendance per venue and day, from the wide fact."""
     bought = F.col("dated_by") == "purchase_date"
     return (
         on_each_date(tickets, "purchase_date", "checkin_date")
@@ -113,3 +111,27 @@ def venue_days(tickets: DataFrame) -> DataFrame:
             F.count_if(~bought).alias("total_checkins"),
         )
     )
+
+
+def slot_attendance(fact: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
+    """Per day, show and time slot: tickets booked for it, people who came, and their mean delay."""
+
+    def minutes(clock: Column) -> Column:
+        hour, minute = (clock.substr(start, 2).cast("int") for start in (1, 4))
+        return F.when(clock.rlike(_CLOCK), hour * 60 + minute)
+
+    booked, came = (F.col("dated_by") == name for name in ("event_date", "checkin_date"))
+    arrived = minutes(local_clock("first_checkin_at", venue.time_zone))
+    delay = F.when(came, arrived - minutes(F.col("slot_start_time")))
+    return (
+        on_each_date(fact, "event_date", "checkin_date")
+        .groupBy(F.col("report_date").alias("visit_date"), "root_event_id", "slot_start_time")
+        .agg(
+            F.count_if(booked).alias("tickets_booked"),
+            F.count_if(booked & ~F.col("was_redeemed")).alias("tickets_unused"),
+            F.count_if(came).alias("total_checkins"),
+            F.count_if(came & is_paid()).alias("paid_checkins"),
+            F.count_if(came & F.col("is_complimentary")).alias("comp_checkins"),
+            F.avg(delay).alias("avg_delay_minutes"),
+        )
+    )

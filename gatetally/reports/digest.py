@@ -19,12 +19,6 @@ def compared_days(as_of: date) -> tuple[date, date]:
     return as_of - timedelta(1), as_of - timedelta(8)
 
 
-def is_needed(as_of: date) -> Column:
-    """Whether a ticket counts towards any figure of a day's messages."""
-    days = compared_days(as_of)
-    return F.col("purchase_date").isin(*days) | F.col("checkin_date").isin(*days)
-
-
 def day_summary(sales: DataFrame, capacity: DataFrame, fact: DataFrame, as_of: date) -> DataFrame:
     """Exactly one row. Yesterday's figures are 0 without data; those compared with are null.
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.defaults import AS_OF
 from gatetally.operators.days import Days
+from gatetally.operators.joins import stack
 from gatetally.plans.model import open_model
 from gatetally.reports import attendance, digest, finance, sales
+from gatetally.sources.landing import Landing
 from gatetally.sources.sheets import partner_list
 from gatetally.tables import landed, reference
 
@@ -27,7 +29,7 @@ def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_shops(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The private shops with the most net revenue in each month."""
-    return sales.top_shops(open_model(spark, data_dir).enriched, count)
+    return sales.top_shops(open_model(spark, data_dir).wide_fact, count)
 
 
 def revenue_overview(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -40,14 +42,16 @@ def channel_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return sales.channel_trend(open_model(spark, data_dir).fact, Days.before(as_of, 90))
 
 
-def partner_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How past net revenue would change if the landed partner list replaced the stored one."""
+def partner_rate_restatement(
+    spark: SparkSession, data_dir: str, input_dir: str | None = None
+) -> DataFrame:
+    """Past net revenue under the landed partner list, which for a warehouse is in `input_dir`."""
     model = open_model(spark, data_dir)
     return sales.rate_restatement(
         model.tickets,
         model.read(reference.TICKET_TYPES),
         model.read(reference.PARTNERS),
-        partner_list(model.read(landed.FILE_LINES)),
+        partner_list(Landing(spark, input_dir or data_dir).read(landed.FILE_LINES)),
         model.venue,
     )
 
@@ -64,7 +68,9 @@ def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_pacing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Month-to-date sales, attendance and revenue against budget, for each day of the year."""
-    return finance.budget_pacing(open_model(spark, data_dir).combined, Days.year_to_date(as_of))
+    model = open_model(spark, data_dir)
+    budgets = model.budgets.withColumnRenamed("budget_date", "report_date")
+    return finance.budget_pacing(stack(model.sold_and_admitted, budgets), Days.year_to_date(as_of))
 
 
 def daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +82,7 @@ def redemption_vs_sales(
     spark: SparkSession, data_dir: str, days: Days = YEAR_TO_NEXT_WEEK
 ) -> DataFrame:
     """Tickets sold against people who came, day by day."""
-    model = open_model(spark, data_dir)
-    return attendance.redemption_vs_sales(model.sales, model.capacity, days)
+    return attendance.redemption_vs_sales(open_model(spark, data_dir).sold_and_admitted, days)
 
 
 def redemption_by_channel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -100,14 +105,21 @@ def scanner_issues(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, limit: int = 5, days: int = 7
 ) -> DataFrame:
     """Recently admitted tickets with so many scans that the gate is probably faulty."""
-    return attendance.scanner_issues(open_model(spark, data_dir).fact, as_of, limit, days)
+    recent = open_model(spark, data_dir).around(scanned=[Days(as_of - timedelta(days))])
+    return attendance.scanner_issues(recent.fact, as_of, limit, days)
+
+
+def timeslot_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For staffing: tickets booked per time slot, people who came, and how early or late."""
+    return attendance.slot_attendance(open_model(spark, data_dir).fact)
 
 
 def venue_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and attendance per venue and day."""
-    return attendance.venue_days(open_model(spark, data_dir).enriched)
+    return attendance.venue_days(open_model(spark, data_dir).wide_fact)
 
 
 def digest_breakdowns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Yesterday's sales by show and by channel bucket, as the morning messages list them."""
-    return digest.breakdowns(open_model(spark, data_dir).fact, as_of)
+    yesterday = open_model(spark, data_dir).around(bought=[Days.before(as_of, 1)])
+    return digest.breakdowns(yesterday.fact, as_of)

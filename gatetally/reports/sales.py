@@ -72,7 +72,7 @@ def partner_scorecard(fact: DataFrame) -> DataFrame:
 
 
 def top_shops(tickets: DataFrame, count: int = 10) -> DataFrame:
-    """The private shops with the most net revenue in each month, from enriched tickets."""
+    """The private shops with the most net revenue in each month, from the wide fact."""
     shops = (
         tickets.where(is_paid() & F.isnotnull("purchase_date") & (F.col("undershop_id") != ""))
         .groupBy(month_start("purchase_date").alias("purchase_month"), "undershop_id")

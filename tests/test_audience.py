@@ -152,6 +152,18 @@ def test_a_steady_week_is_forecast_exactly_whatever_happens_later(spark):
     assert tuples(nobody, "forecast_checkins") == [(0.0,)] * 14
 
 
+def test_the_forecast_learns_from_the_first_attendance_on_and_not_from_before(spark):
+    def first_day(came_by_age: dict[int, int]) -> float:
+        days = [FORECAST_FROM - timedelta(age) for age in came_by_age]
+        capacity = frame(spark, checkin_date=days, total_checkins=came_by_age.values())
+        expected = forecast.forecast_attendance(capacity, FORECAST_FROM, horizon=1)
+        return expected.first().forecast_checkins
+
+    last_week = {age: 100 for age in range(1, 8)}
+    assert first_day(last_week) == pytest.approx(100)
+    assert first_day(last_week | {805: 9000}) > 1.2 * first_day(last_week | {805: 1})
+
+
 def test_segments_are_tight_groups_of_exact_profiles(spark, small_dir):
     buyers = queries.visitor_segments(spark, small_dir).toArrow()
     assert_same_rows(buyers, run_sql(small_dir, statement("buyer_profiles")), ignoring=["segment"])

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.operators.days import Days
 from gatetally.operators.dedup import known_unique, latest_by
-from gatetally.operators.joins import join_many_to_one, within_range_of
+from gatetally.operators.joins import broadcast_if_few, join_many_to_one, within_range_of
 from gatetally.plans import queries as plans
 from gatetally.plans.model import open_model
+from gatetally.plans.tickets import ids_around
 from gatetally.reports import queries as reports
 from gatetally.sources import queries as sources
 from gatetally.storage.spec import Partitioning, TableSpec, count, day
 from gatetally.storage.table import Table
 from gatetally.tables import raw
-from tests.builders import frame
+from tests.builders import frame, on
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -75,6 +77,8 @@ def test_versions_are_reduced_before_the_shuffle(spark, capsys):
         (plans.ticket_payment, ["raw_tickets", "raw_transactions", "ticket_types"]),
         (reports.revenue_overview, ["partners", "raw_tickets", "ticket_types"]),
         (reports.redemption_lag, ["raw_scans", "raw_tickets"]),
+        (reports.redemption_vs_sales, ["partners", "raw_scans", "raw_tickets", "ticket_types"]),
+        (reports.timeslot_attendance, ["event_dates", "raw_scans", "raw_tickets", "ticket_types"]),
     ],
 )
 def test_a_query_over_the_fact_reads_only_what_it_needs(spark, tiny_dir, capsys, query, needed):
@@ -100,3 +104,32 @@ def test_the_range_of_sought_keys_reaches_the_scan(spark, tiny_dir, capsys):
 
 def test_the_choice_of_report_reaches_the_scan(spark, tiny_dir, capsys):
     assert "EqualTo(report,sessions)" in plan_of(sources.web_sessions(spark, tiny_dir), capsys)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [(reports.budget_pacing, "raw_tickets", 1), (plans.daily_web_summary, "web_report_rows", 3)],
+)
+def test_a_large_table_is_not_read_once_per_figure(spark, tiny_dir, capsys, query, table, scans):
+    assert tables_read(plan_of(query(spark, tiny_dir), capsys)).count(table) == scans
+
+
+def test_a_report_on_a_few_days_picks_its_tickets_before_any_shuffle(spark, small_dir, capsys):
+    model, days = open_model(spark, small_dir), [Days(on("2026-08-24"), on("2026-08-31"))]
+    ids = ids_around(model.read(raw.TICKETS), days, model.read(raw.SCANS), days)
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(ids, capsys)))
+    assert "GreaterThanOrEqual(created_at," in pushed and "LessThan(scan_time," in pushed
+    for query in (reports.digest_breakdowns, reports.scanner_issues):
+        tree = plan_of(query(spark, small_dir), capsys)
+        assert re.search(r"WindowGroupLimit.*\n.*Sort.*\n(.*Project.*\n)?.*HashJoin LeftSemi", tree)
+
+
+def test_rows_are_broadcast_only_up_to_their_bound(spark, settings, capsys):
+    settings(NO_BROADCAST)
+    for rows, is_broadcast in ((5, True), (6, False)):
+        joined = spark.range(100).join(broadcast_if_few(spark.range(rows), most=5), "id")
+        assert ("Broadcast" in plan_of(joined, capsys), joined.count()) == (is_broadcast, rows)
+
+
+def test_the_revenue_mart_does_not_multiply_its_rows(spark, tiny_dir, capsys):
+    assert "Expand" not in plan_of(open_model(spark, tiny_dir).sales, capsys)
