@@ -9,19 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.dates import utc_date
-from gatetally.jobs.erasure import without_erased
+from gatetally.jobs.erasure import admitted
 from gatetally.operators.dedup import earliest_by
 from gatetally.operators.joins import stack
-from gatetally.operators.merge import ARRIVAL
+from gatetally.operators.merge import ARRIVAL, last_arrival_wins
 from gatetally.session import run_together
-from gatetally.sources import pages
+from gatetally.sources import pages, records
 from gatetally.sources.records import FEEDS, SCANS, Feed, Gaps, fetched_records
 from gatetally.storage.text_files import read_ndjson, write_ndjson
 from gatetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BATCH_PREFIX = "backfill-"
 _WEEK_MICROS = timedelta(weeks=1) // timedelta(microseconds=1)
 
 
@@ -35,20 +34,25 @@ def backfill_history(
     """Append the last months of tickets and orders, and all scans. Returns the rows per feed.
 
     The rows go through JSON files, one folder per weekly batch, which stay as a record of the
-    load. A document that an earlier attempt appended is not appended again.
+    load. A document is not appended if an earlier attempt has done so, or if the catch-up or the
+    change feed has stored the record as of that time or later.
     """
     documents = pages.documents(pages.page_items(landed_pages))
+    since = _months_before(until, months)
+    history = {feed.table: history_rows(documents, feed, since, until) for feed in FEEDS}
+    allowed = history if dry_run else admitted(warehouse, history)
 
     def load(feed: Feed) -> int:
-        rows = history_rows(documents, feed, _months_before(until, months), until)
-        rows = without_erased(warehouse, feed.table, rows)
+        rows, table = allowed[feed.table], warehouse.table(feed.table)
         if dry_run:
             return rows.count()
         folder = warehouse.export_folder(f"backfill_{feed.name}")
         batches = rows.withColumn("batch", F.col("ingestion_batch_id")).hint("rebalance", "batch")
         write_ndjson(batches, folder, ["batch"])
         written = read_ndjson(warehouse.spark, folder, feed.table.stored_schema)
-        warehouse.table(feed.table).append_new(written, [feed.id_column, ARRIVAL])
+        arrived = table.read_with_bookkeeping().where(F.isnotnull(ARRIVAL))
+        newer = last_arrival_wins(arrived.where(~records.was_backfilled()), written, table.spec.key)
+        table.append_new(newer, [feed.id_column, ARRIVAL])
         return written.count()
 
     counts = run_together(warehouse.spark, *(partial(load, feed) for feed in FEEDS))
@@ -75,7 +79,7 @@ def loaded_history(warehouse: Warehouse) -> DataFrame:
         rows = warehouse.table(feed.table).read_with_bookkeeping()
         return rows.withColumns({"feed": F.lit(feed.name), "record_id": F.col(feed.id_column)})
 
-    loaded = stack(*map(stored, FEEDS)).where(F.col("ingestion_batch_id").startswith(BATCH_PREFIX))
+    loaded = stack(*map(stored, FEEDS)).where(records.was_backfilled())
     return loaded.selectExpr(
         "arrival.sequence AS page_id", "arrival.item AS item_no", "feed", "record_id",
         "ingestion_batch_id", "created_at", "sales_channel_id", "customer_name", "seller_id",
@@ -86,12 +90,13 @@ def loaded_history(warehouse: Warehouse) -> DataFrame:
 def backfill_scans(warehouse: Warehouse, landed_pages: DataFrame) -> DataFrame:
     """Append each fetched scan that is not stored yet, as first fetched, and return these."""
     fetched = fetched_records(pages.documents(pages.page_items(landed_pages)), SCANS)
-    first = without_erased(warehouse, SCANS.table, earliest_by(fetched, SCANS.table.key, ARRIVAL))
+    (allowed,) = admitted(warehouse, {SCANS.table: fetched}).values()
+    first = earliest_by(allowed, SCANS.table.key, ARRIVAL)
     return warehouse.table(SCANS.table).append_new(_in_batch(first, F.col("ingestion_batch_id")))
 
 
 def _in_batch(rows: DataFrame, name: Column) -> DataFrame:
-    return rows.withColumn("ingestion_batch_id", F.concat(F.lit(BATCH_PREFIX), name))
+    return rows.withColumn("ingestion_batch_id", F.concat(F.lit(records.BACKFILL_PREFIX), name))
 
 
 def _months_before(moment: datetime, months: int) -> datetime:

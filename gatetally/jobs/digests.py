@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.operators.days import Days
 from gatetally.plans.model import Model
 from gatetally.reports import digest
 from gatetally.session import unique_name
@@ -49,7 +50,8 @@ def write_chat_payload(warehouse: Warehouse, model: Model, as_of: date) -> Paylo
 
 
 def _figures(model: Model, as_of: date) -> tuple[DataFrame, DataFrame]:
-    model = model.for_several_rollups(digest.is_needed(as_of))
+    days = [Days(day, day) for day in digest.compared_days(as_of)]
+    model = model.around(bought=days, scanned=days).for_several_rollups()
     summary = digest.day_summary(model.sales, model.capacity, model.fact, as_of)
     return summary, digest.breakdowns(model.fact, as_of)
 

@@ -1,6 +1,14 @@
-"""Removing the records of customers who asked to be deleted, and keeping them out."""
+"""Removing the records of customers who asked to be deleted, and keeping them out.
+
+An order is barred if it names such a customer, a ticket if it does or names a barred order, and a
+scan if it names a barred ticket. A link in any version is enough. Barred ids are put on record
+before anything is deleted, so an attempt that follows a stop can finish the job although the links
+by which they were found may be gone.
+"""
 
 import logging
+from collections.abc import Mapping
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,59 +22,121 @@ from gatetally.tables import analytics, raw
 
 log = logging.getLogger(__name__)
 
+# Rows, or only their ids, for some of the three raw tables.
+ByTable = Mapping[TableSpec, DataFrame]
 
-def erase_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
-    """Delete all versions of the customers' orders, tickets and scans, and list what went.
+_PARENTS = {raw.ORDERS: None, raw.TICKETS: raw.ORDERS, raw.SCANS: raw.TICKETS}
 
-    The ids are put on record before anything is deleted. An attempt that follows a stop can then
-    finish the job, although the links by which the records were found may be gone.
 
-    The files of earlier versions still hold the records until `Table.superseded` is acted on.
-    """
-    customers = staged(customers.select("customer_id"))
-    records = staged(_records_of(warehouse, customers))
-    warehouse.table(raw.ERASED_RECORDS).append_new(records)
+def erase_customers(
+    warehouse: Warehouse, customers: DataFrame, elsewhere: ByTable | None = None
+) -> DataFrame:
+    """Delete all versions of the customers' orders, tickets and scans, and list what went.
 
-    doomed = {spec: _erased_ids(warehouse, spec) for spec in raw.FEED_TABLES}
-    if warehouse.table(analytics.FACT).version:
-        # The fact also keeps tickets whose raw rows were purged long ago.
-        bought = matching(warehouse.read(analytics.FACT), customers).select("ticket_id")
-        doomed[analytics.FACT] = doomed[raw.TICKETS].union(bought)
-    deletions = (partial(warehouse.table(spec).delete, ids) for spec, ids in doomed.items())
-    run_together(warehouse.spark, *deletions)
+    `elsewhere` has further versions whose links count. Files of past versions are left to `purge`.
+    """
+    requests = warehouse.table(raw.ERASED_CUSTOMERS)
+    requests.append_new(customers.where("customer_id != ''").select("customer_id").distinct())
+    records = _bar(warehouse, elsewhere or {})
+    _delete_barred(warehouse)
 
     left = (warehouse.read(spec).select("customer_id") for spec in (raw.ORDERS, raw.TICKETS))
-    if not matching(stack(*left), customers).isEmpty():
+    if not matching(stack(*left), _customers(warehouse)).isEmpty():
         raise RuntimeError("records of a customer who asked for deletion remain")
-    log.info("No record of a customer who asked for deletion remains")
-    return records
+    log.info("The erased records are in no table any more. Older files hold them until a purge.")
+    return records.where("rows_removed > 0")
+
+
+def admitted(warehouse: Warehouse, arriving: ByTable) -> ByTable:
+    """Versions bound for the raw tables, less those of barred records. Every load passes here.
+
+    If one of them bars a record, what is stored of it and under it is deleted first.
+    """
+    if not warehouse.table(raw.ERASED_CUSTOMERS).has_files:
+        return arriving
+    listed = {spec: barred_ids(warehouse, spec) for spec in _PARENTS}
+    unlisted = {spec: not_matching(rows, listed[spec]) for spec, rows in arriving.items()}
+    news = (_linked(warehouse, spec, rows, listed) for spec, rows in unlisted.items())
+    if not stack(*news).isEmpty():
+        _bar(warehouse, arriving)
+    register = warehouse.table(raw.ERASED_RECORDS)
+    if not register.folder.has(f"deleted/{register.version}"):
+        _delete_barred(warehouse)
+    return {
+        spec: not_matching(rows, barred_ids(warehouse, spec)) for spec, rows in arriving.items()
+    }
+
+
+def censored(warehouse: Warehouse, spec: TableSpec, unusable: DataFrame) -> DataFrame:
+    """Rows to set aside, without the `content` of those that name an erased customer or record."""
+    if not warehouse.table(raw.ERASED_CUSTOMERS).has_files:
+        return unusable
+    telling = mentioning(unusable, erased_names(warehouse), *spec.key)
+    return stack(not_matching(unusable, telling), matching(unusable, telling).drop("content"))
+
+
+def mentioning(texts: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the rows whose `content`, even as broken JSON, has a `name` for a value."""
+    values = texts.select(*columns, F.explode(F.split("content", '[",]')).alias("name"))
+    return matching(values, names.where("name != ''")).select(*columns)
+
+
+def erased_names(warehouse: Warehouse) -> DataFrame:
+    """The ids of all erased customers and records, as `name`."""
+    records = warehouse.read(raw.ERASED_RECORDS).select("record_id")
+    return _customers(warehouse).union(records).toDF("name")
+
+
+def barred_ids(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    of_table = warehouse.read(raw.ERASED_RECORDS).where(F.col("table_name") == spec.name)
+    return of_table.select(F.col("record_id").alias(spec.key[0]))
 
 
-def without_erased(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Rows bound for a raw table, less the records that were erased from it."""
-    if not warehouse.table(raw.ERASED_RECORDS).version:
-        return rows
-    return not_matching(rows, _erased_ids(warehouse, spec))
+def barred_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The fact also keeps tickets whose raw rows are long gone, so its own links count too."""
+    links = barred_ids(warehouse, raw.TICKETS), _customers(warehouse)
+    return stack(*(matching(facts, link) for link in links))
 
 
-def _records_of(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
-    """Follow customers to orders to tickets to scans. A link in any version is enough."""
-    stored = {spec: warehouse.read(spec) for spec in raw.FEED_TABLES}
+def _customers(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(raw.ERASED_CUSTOMERS).select("customer_id")
 
-    def ids_linked_to(spec: TableSpec, *links: DataFrame) -> DataFrame:
-        found = (matching(stored[spec], link).select(*spec.key) for link in links)
-        return staged(stack(*found).distinct())
 
-    def counted(spec: TableSpec, ids: DataFrame) -> DataFrame:
-        record = F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("record_id")
-        return matching(stored[spec], ids).groupBy(*record).agg(F.count("*").alias("rows_removed"))
+def _linked(
+    warehouse: Warehouse, spec: TableSpec, versions: DataFrame, barred: ByTable
+) -> DataFrame:
+    """The ids of the versions that name an erased customer or a barred parent."""
+    links = [_customers(warehouse)] if "customer_id" in spec.columns else []
+    if parent := _PARENTS[spec]:
+        links.append(barred[parent].where(F.col(parent.key[0]) != ""))
+    return stack(*(matching(versions, link).select(*spec.key) for link in links))
 
-    orders = ids_linked_to(raw.ORDERS, customers)
-    tickets = ids_linked_to(raw.TICKETS, customers, orders)
-    scans = ids_linked_to(raw.SCANS, tickets)
-    return stack(*map(counted, (raw.ORDERS, raw.TICKETS, raw.SCANS), (orders, tickets, scans)))
 
+def _bar(warehouse: Warehouse, elsewhere: ByTable) -> DataFrame:
+    """Put every barred record on the list, and return them all with their stored rows."""
+    barred, counts = {}, []
+    for spec in _PARENTS:
+        stored = warehouse.read(spec)
+        versions = stack(stored, elsewhere[spec]) if spec in elsewhere else stored
+        found = _linked(warehouse, spec, versions, barred)
+        barred[spec] = staged(found.union(barred_ids(warehouse, spec)).distinct())
+        rows = stack(barred[spec], matching(stored, barred[spec]).withColumn("stored", F.lit(True)))
+        record = F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("record_id")
+        counts.append(rows.groupBy(*record).agg(F.count("stored").alias("rows_removed")))
+    records = staged(stack(*counts))
+    warehouse.table(raw.ERASED_RECORDS).append_new(records)
+    return records
 
-def _erased_ids(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    of_table = warehouse.read(raw.ERASED_RECORDS).where(F.col("table_name") == spec.name)
-    return of_table.select(F.col("record_id").alias(spec.key[0]))
+
+def _delete_barred(warehouse: Warehouse) -> None:
+    """Delete what is on the list, and note up to which version of the list that is done."""
+    register = warehouse.table(raw.ERASED_RECORDS)
+    version = register.version
+    doomed = {spec: barred_ids(warehouse, spec) for spec in _PARENTS}
+    if warehouse.table(analytics.FACT).version:
+        facts = barred_facts(warehouse, warehouse.read(analytics.FACT))
+        doomed[analytics.FACT] = facts.select("ticket_id")
+    deletions = (partial(warehouse.table(spec).delete, ids) for spec, ids in doomed.items())
+    run_together(warehouse.spark, *deletions)
+    with suppress(FileExistsError):
+        register.folder.create_text(f"deleted/{version}", "")

@@ -6,39 +6,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.plans.legacy import as_fact_rows, ticket_history
+from gatetally.functions.numbers import total
+from gatetally.plans.legacy import LEGACY_ORIGIN, as_fact_rows, ticket_history
 from gatetally.session import cached, staged
 from gatetally.sources.legacy import before_cutover, typed_actions
-from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import analytics, raw
 from gatetally.venue import DEFAULT_VENUE, Venue
 
 log = logging.getLogger(__name__)
 
-# These tickets have no unique id, so the fact table itself remembers that it has them.
-_MIGRATION = Step("legacy_migration")
-_SHEETS_LOGGED = 100
-
 
 def load_audit(warehouse: Warehouse, audit: DataFrame, cutover: datetime) -> DataFrame:
     """Replace the staged audit trail. Returns the rows loaded and skipped per sheet."""
-    kept = before_cutover(cutover)
+    kept, report = before_cutover(cutover), warehouse.table(raw.LEGACY_SHEETS)
     with cached(typed_actions(audit)) as actions:
         warehouse.table(raw.LEGACY_ACTIONS).replace(actions.where(kept))
         sheets = actions.groupBy("source_sheet").agg(
             F.count_if(kept).alias("loaded"), F.count_if(~kept).alias("skipped")
         )
-        for sheet in sheets.orderBy("source_sheet").take(_SHEETS_LOGGED):
-            log.info("Sheet %s: %d rows loaded, %d skipped as after the cutover", *sheet)
-    return sheets
+        report.replace(sheets)
+    totals = report.read().agg(F.count("*"), total("loaded"), total("skipped")).first()
+    log.info("%d sheets: %d rows loaded, %d skipped; see %s", *totals, report.folder.path)
+    return report.read()
 
 
 def migrate_tickets(
     warehouse: Warehouse, actions: DataFrame, venue: Venue = DEFAULT_VENUE
 ) -> DataFrame:
-    """Add the former system's tickets to the fact, once, and return them with their `row_id`."""
+    """Put the former system's tickets into the fact, and return them with their `row_id`.
+
+    They have no unique id, so they replace those of any earlier migration as a whole.
+    """
     rows = as_fact_rows(ticket_history(actions, venue), venue)
     tickets = staged(rows.withColumn("ingested_at", F.current_timestamp()))
-    warehouse.table(analytics.FACT).append(tickets, _MIGRATION)
+    migrated = warehouse.spark.range(1).select(F.lit(LEGACY_ORIGIN).alias("origin"))
+    warehouse.table(analytics.FACT).swap(migrated, tickets)
     return tickets

@@ -10,12 +10,14 @@ from gatetally.functions.numbers import total
 from gatetally.jobs import catchup, digests, transforms, web
 from gatetally.jobs.run_log import RunLog
 from gatetally.jobs.workspace import open_workspace
-from gatetally.operators.days import Days
 from gatetally.operators.joins import stack
-from gatetally.plans.model import Model, StoredModel
+from gatetally.plans.model import FACT_SOURCES, StoredModel
 from gatetally.session import run_together
+from gatetally.sources.landing import Landing
+from gatetally.sources.records import FEEDS
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import WAREHOUSE_TABLES, analytics, landed
+from gatetally.tables.web import REPORT_TABLES, SEARCH
 from gatetally.venue import DEFAULT_VENUE, Venue
 
 
@@ -26,26 +28,24 @@ def run_nightly(
     as_of: date,
     venue: Venue = DEFAULT_VENUE,
 ) -> Warehouse:
-    """Take in what has landed, refresh the fact and the marts, and prepare the morning e-mail.
+    """Take in what is new, refresh the fact and the marts, and prepare the morning e-mail.
 
     Every table changes in one step or not at all, so after a stop the job is simply started again.
     """
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
-    derived, built = Model(warehouse, venue), StoredModel(warehouse, venue)
+    built = StoredModel(warehouse, venue)
     # The stages of a wave need only those of earlier waves, and run side by side.
     waves = [
         {
             "catchup": lambda: catchup.catch_up(
                 warehouse,
-                landing.read(landed.PAGES),
+                landing.stream(landed.PAGES),
                 landing.read(landed.FILE_LINES),
                 datetime.now(UTC),
             ),
-            "web_ingest": lambda: web.load_web_reports(
-                warehouse, landing.read(landed.REPORT_ROWS), Days(last=as_of)
-            ),
+            "web_ingest": lambda: web.load_new_web_reports(landing, warehouse),
         },
-        {"fact": lambda: transforms.merge_fact(warehouse, derived.fact)},
+        {"fact": lambda: _refresh_fact(warehouse, venue)},
         {
             "revenue": lambda: transforms.rebuild_revenue(warehouse, built),
             "capacity": lambda: transforms.rebuild_capacity(warehouse, built),
@@ -63,6 +63,29 @@ def run_nightly(
     return warehouse
 
 
+def load_new_input(landing: Landing, warehouse: Warehouse) -> None:
+    """Load the pages and report rows that have landed since the last load, however old they are."""
+    run_together(
+        warehouse.spark,
+        partial(catchup.merge_new_pages, warehouse, landing.stream(landed.PAGES)),
+        partial(web.load_new_search, landing, warehouse),
+        partial(web.load_new_web_reports, landing, warehouse),
+    )
+
+
+def stored_loads(warehouse: Warehouse) -> DataFrame:
+    """The rows of each feed and report by when they were fetched; null for the given ones."""
+    feeds = {feed.name: (feed.table, "arrival.at") for feed in FEEDS}
+    reports = {report.name: (spec, "pulled_at") for report, spec in REPORT_TABLES.items()}
+    rows = (
+        warehouse.table(spec)
+        .read_with_bookkeeping()
+        .select(F.lit(name).alias("dataset"), F.col(time).alias("fetched_at"))
+        for name, (spec, time) in (feeds | {"search": (SEARCH, "pulled_at")} | reports).items()
+    )
+    return stack(*rows).groupBy("dataset", "fetched_at").agg(F.count("*").alias("stored_rows"))
+
+
 def mart_totals(warehouse: Warehouse) -> DataFrame:
     """Sales and attendance per day according to the stored marts; 0 where one has nothing."""
     figures = stack(
@@ -77,6 +100,12 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
     return days.agg(*(total(name).alias(name) for name in figures.columns[1:]))
 
 
+def _refresh_fact(warehouse: Warehouse, venue: Venue) -> None:
+    """Only stored sources have versions, by which the next night can tell that none changed."""
+    run_together(warehouse.spark, *(warehouse.table(spec).create for spec in FACT_SOURCES))
+    transforms.refresh_fact(warehouse, venue)
+
+
 def _upkeep(warehouse: Warehouse) -> None:
     """Store the tables that no stage has written yet, and join up fragmented partitions."""
     for spec in WAREHOUSE_TABLES:

@@ -18,7 +18,10 @@ from gatetally.jobs import (
     exports,
     legacy,
     nightly,
+    purge,
     reference,
+    resolution,
+    rollout,
     setup,
     transforms,
     web,
@@ -26,9 +29,9 @@ from gatetally.jobs import (
 from gatetally.jobs.workspace import open_workspace
 from gatetally.operators.days import ALL_DAYS, Days
 from gatetally.operators.merge import with_actions
-from gatetally.plans.model import Model, open_model
+from gatetally.plans.model import Model, WorkingModel
 from gatetally.quality.channels import unresolved_channels
-from gatetally.session import run_together, staged
+from gatetally.session import run_together
 from gatetally.sources import listing, messages, pages, records
 from gatetally.sources.legacy import legacy_actions
 from gatetally.tables import analytics, landed, raw
@@ -45,6 +48,13 @@ def warehouse_setup(
     return setup.inventory(warehouse, setup.register_views(warehouse, as_of))
 
 
+def warehouse_rollout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Bring a warehouse into service in four stages. Returns each view's totals after each."""
+    return rollout.roll_out(*open_workspace(spark, data_dir, output_dir), as_of)
+
+
 def raw_layer_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,10 +71,17 @@ def nightly_run(
     return nightly.mart_totals(nightly.run_nightly(spark, data_dir, output_dir, as_of))
 
 
+def daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the new pages and report rows. Returns the stored rows per dataset and fetch."""
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    nightly.load_new_input(landing, warehouse)
+    return nightly.stored_loads(warehouse)
+
+
 def api_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unwrap the fetched pages into one row per document, setting aside the unreadable ones."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
-    items = staged(pages.page_items(landing.read(landed.PAGES)))
+    items = pages.page_items(landing.read(landed.PAGES))
     catchup.set_aside(warehouse, items)
     return pages.documents(items)
 
@@ -72,9 +89,9 @@ def api_documents(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def catchup_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = LOAD_AT
 ) -> DataFrame:
-    """Merge the fetched feeds and sync the event tables. Returns what each run changed."""
+    """Merge the newly landed pages and sync the event tables. Returns what each run changed."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
-    catchup.catch_up(warehouse, landing.read(landed.PAGES), landing.read(landed.FILE_LINES), at)
+    catchup.catch_up(warehouse, landing.stream(landed.PAGES), landing.read(landed.FILE_LINES), at)
     return warehouse.read(raw.CATCHUP_RUNS)
 
 
@@ -91,9 +108,10 @@ def order_merge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def _merge_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None, feed: records.Feed
 ) -> DataFrame:
-    landing, warehouse = open_workspace(spark, data_dir, output_dir, current=(feed.table,))
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
     actions = catchup.merge_feed(warehouse, landing.read(landed.PAGES), feed)
-    return with_actions(warehouse.read(feed.table), actions)
+    model = Model(warehouse)
+    return with_actions(model.tickets if feed is records.TICKETS else model.orders, actions)
 
 
 def history_backfill(
@@ -105,7 +123,7 @@ def history_backfill(
     dry_run: bool = False,
 ) -> DataFrame:
     """Bulk-load the fetched history. Returns the origin and the main values of each row."""
-    landing, warehouse = open_workspace(spark, data_dir, output_dir, seeded=False)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
     backfill.backfill_history(warehouse, landing.read(landed.PAGES), until, months, dry_run)
     return backfill.loaded_history(warehouse)
 
@@ -123,9 +141,12 @@ def web_analytics_ingest(
     days: Days = ALL_DAYS,
     clear: bool = True,
 ) -> DataFrame:
-    """Load the six web analytics tables. Returns what each then holds per day."""
+    """Load new report rows, or some days again. Returns what each web table holds per day."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
-    web.load_web_reports(warehouse, landing.read(landed.REPORT_ROWS), days, clear)
+    if days == ALL_DAYS and clear:
+        web.load_new_web_reports(landing, warehouse)
+    else:
+        web.load_web_reports(warehouse, landing.read(landed.REPORT_ROWS), days, clear)
     return web.stored_days(warehouse)
 
 
@@ -136,9 +157,12 @@ def search_ingest(
     days: Days = ALL_DAYS,
     clear: bool = True,
 ) -> DataFrame:
-    """Load the search performance table, and return it."""
+    """Load new search pages, or some days again, and return the search performance table."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
-    web.load_search(warehouse, landing.read(landed.PAGES), days, clear)
+    if days == ALL_DAYS and clear:
+        web.load_new_search(landing, warehouse)
+    else:
+        web.load_search(warehouse, landing.read(landed.PAGES), days, clear)
     return warehouse.read(SEARCH)
 
 
@@ -172,22 +196,22 @@ def budget_load(
 def partner_list_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the partners and the shows with their configured lists. Returns the partners."""
+    """Replace the partners and the shows with their lists. Returns the partners that it loaded."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     lines = landing.read(landed.FILE_LINES)
-    run_together(
+    reloaded, _ = run_together(
         spark,
         lambda: reference.reload_partners(warehouse, lines),
         lambda: reference.reload_shows(warehouse, lines),
     )
-    return warehouse.read(PARTNERS)
+    return warehouse.read(PARTNERS).where(F.lit(reloaded))
 
 
 def ticket_type_seed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the first ticket types from the event listing, and return them with their usage."""
-    landing, warehouse = open_workspace(spark, data_dir, output_dir, seeded=False)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
     events = listing.listed_events(landing.read(landed.FILE_LINES))
     return reference.seed_ticket_types(warehouse, events).drop("updated_at")
 
@@ -220,10 +244,18 @@ def unknown_channel_check(
     return unresolved_channels(warehouse.read(UNKNOWN_CHANNELS))
 
 
+def unknown_channel_resolution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = LOAD_AT
+) -> DataFrame:
+    """Give registered channels their listed terms and reprice them. Returns the effect on each."""
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    return resolution.resolve_channels(warehouse, landing.read(landed.FILE_LINES), at)
+
+
 def ticket_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge one anonymised, priced row per ticket into the fact table, and return that table."""
     _, warehouse = open_workspace(spark, data_dir, output_dir)
-    transforms.merge_fact(warehouse, Model(warehouse).fact)
+    transforms.refresh_fact(warehouse)
     return warehouse.read(analytics.FACT)
 
 
@@ -231,8 +263,8 @@ def daily_revenue_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the revenue mart, and return it: sales per purchase day and channel."""
-    _, warehouse = open_workspace(spark, data_dir, output_dir)
-    transforms.rebuild_revenue(warehouse, open_model(spark, data_dir))
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    transforms.rebuild_revenue(warehouse, WorkingModel(landing, warehouse))
     return warehouse.read(analytics.REVENUE).drop("updated_at")
 
 
@@ -240,8 +272,8 @@ def daily_capacity_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the attendance mart, and return it: people admitted per day."""
-    _, warehouse = open_workspace(spark, data_dir, output_dir)
-    transforms.rebuild_capacity(warehouse, open_model(spark, data_dir))
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    transforms.rebuild_capacity(warehouse, WorkingModel(landing, warehouse))
     return warehouse.read(analytics.CAPACITY).drop("updated_at")
 
 
@@ -249,8 +281,8 @@ def campaign_attribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild the marketing mart, and return it: results per day and campaign."""
-    _, warehouse = open_workspace(spark, data_dir, output_dir)
-    transforms.rebuild_campaigns(warehouse, open_model(spark, data_dir), as_of)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    transforms.rebuild_campaigns(warehouse, WorkingModel(landing, warehouse), as_of)
     return warehouse.read(analytics.CAMPAIGNS).drop("updated_at")
 
 
@@ -258,8 +290,8 @@ def email_digest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Write the payload of the morning e-mail. Returns its figures, without the breakdowns."""
-    _, warehouse = open_workspace(spark, data_dir, output_dir)
-    payload = digests.write_email_payload(warehouse, open_model(spark, data_dir), as_of)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    payload = digests.write_email_payload(warehouse, WorkingModel(landing, warehouse), as_of)
     return payload.content.drop("events", "channels")
 
 
@@ -267,8 +299,8 @@ def chat_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Write the payload of the daily chat post. Returns its four headline figures."""
-    _, warehouse = open_workspace(spark, data_dir, output_dir)
-    payload = digests.write_chat_payload(warehouse, open_model(spark, data_dir), as_of)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    payload = digests.write_chat_payload(warehouse, WorkingModel(landing, warehouse), as_of)
     return payload.content.select(F.inline("metrics"))
 
 
@@ -276,9 +308,10 @@ def analytics_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the ticket fact as CSV. Returns the control totals of the files as read back."""
-    _, warehouse = open_workspace(spark, data_dir, output_dir)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
     folder = warehouse.export_folder("ticket_fact")
-    return exports.control_totals(exports.export_fact(open_model(spark, data_dir).fact, folder))
+    fact = WorkingModel(landing, warehouse).fact
+    return exports.control_totals(exports.export_fact(fact, folder))
 
 
 def event_dates_export(
@@ -297,3 +330,10 @@ def customer_erasure(
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
     customers = messages.deletion_requests(landing.read(landed.MESSAGES))
     return erasure.erase_customers(warehouse, customers)
+
+
+def personal_data_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Erase, load all feeds without the erased, and check the files. Returns the barred records."""
+    return purge.erase_load_and_purge(*open_workspace(spark, data_dir, output_dir))

@@ -1,16 +1,17 @@
 """Keeping the reference layer up to date: partners, ticket types, events, channels and budgets."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.jobs.reporting import report_merge, warn_about
-from gatetally.operators.merge import merge_actions
+from gatetally.operators.merge import changed_rows, merge_actions
 from gatetally.quality.channels import unconfigured_channels
 from gatetally.session import cached, staged
 from gatetally.sources import listing, sheets
+from gatetally.sources.text_lines import is_json_array
 from gatetally.storage.table import Table
 from gatetally.storage.text_files import read_csv, read_ndjson, write_csv, write_ndjson
 from gatetally.storage.warehouse import Warehouse
@@ -27,20 +28,38 @@ def load_budgets(warehouse: Warehouse, file_lines: DataFrame, year: int) -> None
     warehouse.table(reference.BUDGETS).replace(clean)
 
 
-def reload_partners(warehouse: Warehouse, file_lines: DataFrame) -> None:
-    """Replace the partners with the configured list, and tick off the channels that it covers."""
+def reload_partners(warehouse: Warehouse, file_lines: DataFrame) -> bool:
+    """Replace the partners with the configured list, and tick off the channels that it covers.
+
+    Returns whether the list could be read. If not, nothing is changed.
+    """
+    if not _is_readable(file_lines, sheets.PARTNER_LIST):
+        return False
     _replace_and_check(warehouse.table(reference.PARTNERS), sheets.partner_list(file_lines))
+    mark_resolved(warehouse)
+    return True
+
+
+def reload_shows(warehouse: Warehouse, file_lines: DataFrame) -> None:
+    """Replace the shows with the configured list, if that can be read."""
+    if _is_readable(file_lines, sheets.SHOW_LIST):
+        _replace_and_check(warehouse.table(reference.SHOWS), sheets.show_list(file_lines))
+
+
+def mark_resolved(warehouse: Warehouse) -> None:
+    """Tick off the registered channels that have partner terms by now."""
     register = warehouse.table(reference.UNKNOWN_CHANNELS)
     if register.version:
         unresolved = register.read().where("NOT resolved")
         covered = unresolved.join(warehouse.read(reference.PARTNERS), "sales_channel_id", "semi")
-        resolution = {"resolved": F.lit(True), "resolved_at": F.current_timestamp()}
+        resolution = {"resolved": F.lit(True), "resolved_at": F.lit(datetime.now(UTC))}
         register.merge(covered.withColumns(resolution))
 
 
-def reload_shows(warehouse: Warehouse, file_lines: DataFrame) -> None:
-    """Replace the shows with the configured list."""
-    _replace_and_check(warehouse.table(reference.SHOWS), sheets.show_list(file_lines))
+def _is_readable(file_lines: DataFrame, file_name: str) -> bool:
+    if not (readable := is_json_array(file_lines, file_name)):
+        log.error("The reload failed: %s is missing or is not one JSON array", file_name)
+    return readable
 
 
 def _replace_and_check(table: Table, rows: DataFrame) -> None:
@@ -68,7 +87,8 @@ def sync_event_dates(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     table = warehouse.table(reference.EVENT_DATES)
     stored = table.read()
     listed = staged(listing.current_events(events).drop("parent_id", "tickets"))
-    table.merge(listed.join(stored.select("event_id", "parent_id"), "event_id", "left"))
+    synced = listed.join(stored.select("event_id", "parent_id"), "event_id", "left")
+    table.merge(changed_rows(stored, synced.select(stored.columns), table.spec.key))
     actions = merge_actions(stored, listed, table.spec.key)
     report_merge(table.spec.name, actions)
     return actions
@@ -95,7 +115,8 @@ def register_shows(warehouse: Warehouse, raw_tickets: DataFrame, events: DataFra
         )
     )
     table.merge(missing.where("found"))
-    warn_about(missing.where("NOT found"), "event_id", "shows sell tickets but are not listed")
+    unlisted = missing.where("NOT found")
+    warn_about(warehouse, unlisted, "event_id", "shows sell tickets but are not listed")
     return missing
 
 
@@ -107,4 +128,4 @@ def record_unknown_channels(
     unknown = unconfigured_channels(raw_tickets, warehouse.read(reference.PARTNERS))
     with cached(unknown.join(register.read(), "sales_channel_id", "left_anti")) as new:
         register.merge(new.withColumn("first_seen_at", F.lit(at)))
-        return warn_about(new, "sales_channel_id", "new sales channels have no partner terms")
+        return warn_about(warehouse, new, "sales_channel_id", "new channels have no partner terms")

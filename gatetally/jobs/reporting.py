@@ -6,9 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.storage.text_files import write_csv
+from gatetally.storage.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
-_IDS_NAMED = 20
+_MOST_IDS_IN_A_LINE = 100
 
 
 class MergeCounts(NamedTuple):
@@ -24,12 +27,17 @@ def report_merge(table_name: str, actions: DataFrame) -> MergeCounts:
     return counts
 
 
-def warn_about(rows: DataFrame, id_column: str, what: str) -> str | None:
-    """Log and return a warning that counts rows and names the first few; None without rows."""
-    named = [row[0] for row in rows.select(id_column).orderBy(id_column).take(_IDS_NAMED)]
+def warn_about(warehouse: Warehouse, rows: DataFrame, id_column: str, what: str) -> str | None:
+    """Log and return a warning that names all ids, or a file of them all; None without rows."""
+    ids = rows.select(id_column).orderBy(id_column)
+    named = [row[0] for row in ids.take(_MOST_IDS_IN_A_LINE + 1)]
     if not named:
         return None
-    count = len(named) if len(named) < _IDS_NAMED else rows.count()
-    warning = f"{count} {what}: {', '.join(map(repr, named))}"
+    if len(named) <= _MOST_IDS_IN_A_LINE:
+        warning = f"{len(named)} {what}: {', '.join(map(repr, named))}"
+    else:
+        folder = warehouse.export_folder("warnings")
+        write_csv(ids, folder)
+        warning = f"{ids.count()} {what}; they are listed in {folder}"
     log.warning(warning)
     return warning

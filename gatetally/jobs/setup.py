@@ -6,12 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.joins import stack
+from gatetally.jobs.erasure import admitted
+from gatetally.operators.joins import not_matching, stack
+from gatetally.operators.merge import ARRIVAL
 from gatetally.plans import campaigns, views
 from gatetally.plans import web as web_views
 from gatetally.plans.model import StoredModel
 from gatetally.session import run_together
 from gatetally.sources.landing import Landing
+from gatetally.sources.records import was_backfilled
+from gatetally.storage import live_views
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import WAREHOUSE_TABLES, raw, web
@@ -23,11 +27,21 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def publish_raw_layer(warehouse: Warehouse, landing: Landing) -> None:
-    """Replace the three raw tables with the given rows, partitioned by day and clustered."""
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse.table(spec).replace, landing.read(spec)) for spec in raw.FEED_TABLES),
-    )
+    """Store the given rows in the three raw tables, partitioned by day and clustered.
+
+    They take the place of those given before. What was fetched or delivered since stays on top.
+    """
+
+    def publish(spec: TableSpec, given: DataFrame) -> None:
+        def under_later_arrivals(stored: DataFrame) -> DataFrame:
+            arrived = stored.where(F.isnotnull(ARRIVAL))
+            replaced = arrived.where(~was_backfilled()).select(*spec.key)
+            return stack(not_matching(given, replaced), arrived)
+
+        warehouse.table(spec).rewrite(under_later_arrivals)
+
+    allowed = admitted(warehouse, {spec: landing.read(spec) for spec in raw.FEED_TABLES})
+    run_together(warehouse.spark, *(partial(publish, *table) for table in allowed.items()))
 
 
 def raw_partitions(warehouse: Warehouse) -> DataFrame:
@@ -49,23 +63,20 @@ def raw_partitions(warehouse: Warehouse) -> DataFrame:
 
 
 def register_views(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """Name all tables, as they are now, and their views in the session. Returns the views."""
-    model = StoredModel(warehouse)
-    combined = model.combined
-    named = {
-        "daily_combined_summary": combined,
-        "yoy_weekly_comparison": views.by_iso_week(combined),
-        "daily_web_summary": model.daily_web,
-        "campaign_summary": campaigns.campaign_results(
+    """Name all tables and views in the session, for good. Returns the views as they are now."""
+    definitions = {
+        "daily_combined_summary": lambda model: model.combined,
+        "yoy_weekly_comparison": lambda model: views.by_iso_week(model.combined),
+        "daily_web_summary": lambda model: model.daily_web,
+        "campaign_summary": lambda model: campaigns.campaign_results(
             model.web(web.PURCHASES), model.orders, model.fact, as_of, campaigns.BY_CAMPAIGN
         ),
-        "page_performance": web_views.page_performance(model.web(web.PAGES)),
-        "user_acquisition": web_views.user_acquisition(model.web(web.ACQUISITION)),
+        "page_performance": lambda model: web_views.page_performance(model.web(web.PAGES)),
+        "user_acquisition": lambda model: web_views.user_acquisition(model.web(web.ACQUISITION)),
     }
-    tables = {spec.name: warehouse.read(spec) for spec in WAREHOUSE_TABLES}
-    for name, rows in (tables | named).items():
-        rows.createOrReplaceTempView(name)
-    return named
+    for table in map(warehouse.table, WAREHOUSE_TABLES):
+        live_views.register(table.spec.name, table.read, [table.location])
+    return {name: StoredModel(warehouse).view(name, define) for name, define in definitions.items()}
 
 
 def inventory(warehouse: Warehouse, named_views: dict[str, DataFrame]) -> DataFrame:

@@ -1,36 +1,64 @@
 """Building the analytics layer: the fact is merged, the marts are replaced."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gatetally.operators.merge import changed_rows
 from gatetally.plans import campaigns, marts
-from gatetally.plans.model import Model
+from gatetally.plans.model import FACT_SOURCES, Model, StoredModel
+from gatetally.session import run_together
+from gatetally.storage.spec import TableSpec
+from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import analytics, web
+from gatetally.venue import DEFAULT_VENUE, Venue
 
 
-def merge_fact(warehouse: Warehouse, fact: DataFrame) -> None:
+def refresh_fact(warehouse: Warehouse, venue: Venue = DEFAULT_VENUE) -> None:
+    """Bring the fact up to date with the warehouse's tables, unless none of them has changed."""
+    step = _state_of(warehouse, *FACT_SOURCES)
+    if not warehouse.table(analytics.FACT).includes(step):
+        merge_fact(warehouse, Model(warehouse, venue).enriched, step)
+
+
+def merge_fact(warehouse: Warehouse, fact: DataFrame, step: Step | None = None) -> None:
     """Update known tickets and add new ones. A ticket whose raw rows were purged stays.
 
-    Only the purchase days on which some ticket really changed are written again.
+    Only the files in which some ticket really changed are written again.
     """
     table = warehouse.table(analytics.FACT)
-    if table.version:
-        table.merge(changed_rows(table.read(), fact, table.spec.key))
+    if table.has_files:
+        stored, new = table.read_with_bookkeeping(), fact.to(table.spec.stored_schema)
+        table.merge(changed_rows(stored, new, table.spec.key), step=step)
     else:
-        table.append(fact)
+        table.append(fact, step)
+
+
+def refresh_daily_marts(warehouse: Warehouse) -> None:
+    """Bring the fact up to date, and then the revenue and attendance marts."""
+    refresh_fact(warehouse)
+    built, rebuilds = StoredModel(warehouse), (rebuild_revenue, rebuild_capacity)
+    run_together(warehouse.spark, *(partial(rebuild, warehouse, built) for rebuild in rebuilds))
 
 
 def rebuild_revenue(warehouse: Warehouse, model: Model) -> None:
-    warehouse.table(analytics.REVENUE).replace(marts.daily_revenue(model.fact))
+    step = _state_of(warehouse, analytics.FACT)
+    warehouse.table(analytics.REVENUE).replace(marts.daily_revenue(model.fact), step)
 
 
 def rebuild_capacity(warehouse: Warehouse, model: Model) -> None:
-    warehouse.table(analytics.CAPACITY).replace(marts.daily_capacity(model.fact))
+    step = _state_of(warehouse, analytics.FACT)
+    warehouse.table(analytics.CAPACITY).replace(marts.daily_capacity(model.fact), step)
 
 
 def rebuild_campaigns(warehouse: Warehouse, model: Model, as_of: date) -> None:
     results = campaigns.campaign_results(model.web(web.PURCHASES), model.orders, model.fact, as_of)
     warehouse.table(analytics.CAMPAIGNS).replace(results)
+
+
+def _state_of(warehouse: Warehouse, *sources: TableSpec) -> Step | None:
+    """A number that grows with every change of the sources; None while one is not written yet."""
+    versions = [warehouse.table(spec).version for spec in sources]
+    return Step("sources", sum(versions)) if all(versions) else None

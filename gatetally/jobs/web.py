@@ -1,18 +1,27 @@
-"""Loading web analytics and search figures. Both get revised, so a pull replaces its days."""
+"""Loading web analytics and search figures. Both get revised, so a pull replaces its days.
 
+The warehouse remembers what each pull asked for. Pulls may therefore be loaded in any order, in any
+number of pieces and more than once, and a daily load needs only the files that are new.
+"""
+
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.days import Days, pulled_days
-from gatetally.operators.joins import stack
+from gatetally.functions.dates import month_start
+from gatetally.operators.days import ALL_DAYS, Days, days_in, is_superseded, pulled_days
+from gatetally.operators.joins import broadcast_if_few, not_matching, stack
 from gatetally.session import cached, run_together, staged
 from gatetally.sources import pages, search, web_reports
+from gatetally.sources.landing import Landing
+from gatetally.storage.spec import TableSpec
 from gatetally.storage.table import Table
 from gatetally.storage.warehouse import Warehouse
-from gatetally.tables import raw, web
+from gatetally.streaming.runner import apply_new
+from gatetally.tables import landed, raw, web
 
 # Search figures are final only after this many days.
 SEARCH_LAG = timedelta(days=3)
@@ -34,26 +43,34 @@ def search_days(
     return _given_range(start, end) or by_default
 
 
+def load_new_web_reports(landing: Landing, warehouse: Warehouse) -> None:
+    """Load the report rows that have landed since this was last done, whatever their days."""
+    rows = landing.stream(landed.REPORT_ROWS)
+    apply_new(rows, warehouse, "web_reports", partial(load_web_reports, warehouse))
+
+
+def load_new_search(landing: Landing, warehouse: Warehouse) -> None:
+    """Load the search pages that have landed since this was last done, whatever their days."""
+    new_pages = search.search_pages(landing.stream(landed.PAGES))
+    apply_new(new_pages, warehouse, "search", partial(load_search, warehouse))
+
+
 def load_web_reports(
-    warehouse: Warehouse, report_rows: DataFrame, days: Days, clear: bool = True
+    warehouse: Warehouse, report_rows: DataFrame, days: Days = ALL_DAYS, clear: bool = True
 ) -> None:
     """Load some days of the six report tables. Without `clear`, all pulls are simply added."""
-    rows = web_reports.live_rows(report_rows) if clear else web_reports.dated_rows(report_rows)
     # One pass over the landed rows sorts them by report, so that each table reads only its own.
     known = F.col("report").isin([report.name for report in web.REPORTS])
-    rows = staged(rows.where(known & days.hold("report_date")), "report")
-    cleared = _days_to_clear(rows, pulled_days(report_rows, "pulled_at"), days) if clear else None
-
-    def load(report: web.Report) -> None:
-        table = warehouse.table(web.REPORT_TABLES[report])
-        _load(table, web_reports.report_table(rows, report), days, cleared)
-
-    rejected = warehouse.table(raw.REJECTED_REPORT_ROWS)
-    run_together(
+    dated = web_reports.dated_rows(report_rows).where(known & days.hold("report_date"))
+    memory, rejected = map(warehouse.table, (web.REPORT_PULLS, raw.REJECTED_REPORT_ROWS))
+    rows, latest, _ = run_together(
         warehouse.spark,
+        partial(staged, dated, "report"),
+        lambda: _last_pulls(memory, report_rows, days) if clear else None,
         partial(rejected.append_new, web_reports.rejected(report_rows)),
-        *(partial(load, report) for report in web.REPORT_TABLES),
     )
+    tables = {spec: web_reports.report_table(rows, r) for r, spec in web.REPORT_TABLES.items()}
+    _load(warehouse, tables, _months(rows, report_rows, days), days, latest)
 
 
 def stored_days(warehouse: Warehouse) -> DataFrame:
@@ -71,31 +88,58 @@ def stored_days(warehouse: Warehouse) -> DataFrame:
 
 
 def load_search(
-    warehouse: Warehouse, landed_pages: DataFrame, days: Days, clear: bool = True
+    warehouse: Warehouse, landed_pages: DataFrame, days: Days = ALL_DAYS, clear: bool = True
 ) -> None:
     """Load some days of the search table. Without `clear`, all fetches are simply added."""
-    pulled = pulled_days(search.search_pages(landed_pages), "fetched_at")
+    pulls = search.search_pages(landed_pages).withColumnRenamed("fetched_at", "pulled_at")
+    latest = _last_pulls(warehouse.table(web.SEARCH_PULLS), pulls, days) if clear else None
     with cached(search.search_items(landed_pages)) as items:
         undated = pages.rejected(items, F.isnull("report_date"), "no valid date")
         warehouse.table(raw.REJECTED_PAGES).append_new(undated)
-        rows = search.live_rows(items, landed_pages) if clear else search.dated_rows(items)
-        rows = rows.where(days.hold("report_date"))
-        cleared = _days_to_clear(rows, pulled, days) if clear else None
-        _load(warehouse.table(web.SEARCH), rows, days, cleared)
+        rows = items.where(days.hold("report_date")).withColumnRenamed("fetched_at", "pulled_at")
+        _load(warehouse, {web.SEARCH: rows}, _months(rows, pulls, days), days, latest)
+
 
+def _last_pulls(memory: Table, pulls: DataFrame, days: Days) -> DataFrame:
+    """Remember the pulls as far as they are within `days`. Returns each day's last pull so far."""
+    first, last = days.bounds()
+    asked = pulls.select(
+        "pulled_at",
+        F.greatest("range_start", first).alias("range_start"),
+        F.least("range_end", last).alias("range_end"),
+    )
+    memory.append_new(asked.where("range_start <= range_end").distinct())
+    return broadcast_if_few(pulled_days(memory.read(), "pulled_at"))
 
-def _days_to_clear(rows: DataFrame, pulled: DataFrame, days: Days) -> DataFrame:
-    """The days of the range that were pulled or have rows. Any other day keeps what it has."""
-    covered = pulled.select("report_date").union(rows.select("report_date"))
-    return staged(covered.where(days.hold("report_date")).distinct())
 
+def _months(rows: DataFrame, pulls: DataFrame, days: Days) -> set[date]:
+    """The partitions that a load can change: those that were pulled or have rows."""
+    covered = stack(pulled_days(pulls, "pulled_at"), rows).where(days.hold("report_date"))
+    return days_in(covered, month_start("report_date"))
 
-def _load(table: Table, rows: DataFrame, days: Days, cleared: DataFrame | None) -> None:
-    """Clear and fill in one write, so that no stop can leave a day empty."""
-    if cleared is None:
-        table.append_new(rows, days=days)
-    else:
-        table.swap(cleared, rows, days)
+
+def _load(
+    warehouse: Warehouse,
+    tables: Mapping[TableSpec, DataFrame],
+    months: set[date],
+    days: Days,
+    latest: DataFrame | None,
+) -> None:
+    """Clear and fill each table in one write, so that no stop can leave a day empty."""
+
+    def load(table: Table, rows: DataFrame) -> None:
+        if latest is not None:
+            rows = rows.join(latest, "report_date", "left").where(~is_superseded("pulled_at"))
+        if latest is None or not table.has_files:
+            table.append_new(rows, days=months)
+            return
+        stored, key = table.read_with_bookkeeping(months), table.spec.key
+        stale = stored.join(latest, "report_date").where(is_superseded("pulled_at"))
+        cleared = stale.where(days.hold("report_date")).select(*key)
+        table.swap(cleared, not_matching(rows, stored.select(*key)), months)
+
+    loads = (partial(load, warehouse.table(spec), rows) for spec, rows in tables.items())
+    run_together(warehouse.spark, *loads)
 
 
 def _given_range(start: date | None, end: date | None) -> Days | None:

@@ -1,40 +1,19 @@
 """The two folders of a job: where its inputs have landed, and the warehouse that it changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from gatetally.plans.tickets import current_orders, current_scans, current_tickets
 from gatetally.session import scratch_folder
 from gatetally.sources.landing import Landing
-from gatetally.storage.spec import TableSpec
 from gatetally.storage.warehouse import Warehouse
-from gatetally.tables import raw
-
-_CURRENT_VERSIONS = {
-    raw.TICKETS: current_tickets,
-    raw.ORDERS: current_orders,
-    raw.SCANS: current_scans,
-}
 
 
 def open_workspace(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    seeded: bool = True,
-    current: tuple[TableSpec, ...] = (),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> tuple[Landing, Warehouse]:
     """The inputs, and the warehouse in `output_dir` or else a new one in the shared folder.
 
-    If `seeded`, a table that is not written yet starts from the rows that came with the inputs;
-    the raw tables named in `current` start from only the current version of each record.
+    Whichever job writes a table first, the table starts from the rows that came with the inputs.
     """
     landing = Landing(spark, data_dir)
-
-    def seed(spec: TableSpec) -> DataFrame | None:
-        rows = landing.existing_rows(spec) if seeded else None
-        if rows is not None and spec in current:
-            return _CURRENT_VERSIONS[spec](rows)
-        return rows
-
-    return landing, Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"), seed)
+    root = output_dir or scratch_folder(spark, "warehouse")
+    return landing, Warehouse(spark, root, landing.existing_rows)

@@ -1,38 +1,37 @@
 """Live counts straight from the change feed: sales and entries per day, deliveries per hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.dates import local_date
+from gatetally.functions.numbers import sums
 from gatetally.operators.days import days_in
 from gatetally.operators.decoding import with_json
 from gatetally.session import cached
+from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import live
 from gatetally.venue import DEFAULT_VENUE, Venue
 
-# How long after the newest delivery the file with an earlier one may still land.
-LANDING_DELAY = "90 days"
-
+_OUTCOMES = ("processed", "ignored", "rejected", "failed")
 _PAYLOAD_SCHEMA = (
     "struct<createdAt: timestamp, time: timestamp, type: string, scanResult: string,"
     " ticketId: string>"
 )
 
 
-def hourly_outcomes(deliveries: DataFrame, landing_delay: str = LANDING_DELAY) -> DataFrame:
-    """The deliveries of each hour by outcome.
+def update_delivery_rates(warehouse: Warehouse, deliveries: DataFrame, step: Step) -> None:
+    """Add a batch to the counts of its hours, however old. `step` keeps it from counting twice."""
 
-    These count by when they were received, which unlike the time of a sale or a scan moves on with
-    the stream. A watermark can therefore bound the state, to one row per hour of the delay.
-    """
-    outcomes = ("processed", "ignored", "rejected", "failed")
-    return (
-        deliveries.withWatermark("received_at", landing_delay)
-        .groupBy(F.window("received_at", "1 hour"))
-        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
-        .select(F.col("window.start").alias("hour_start"), *outcomes)
+    def added(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+        return stored.unionByName(new).groupBy(*key).agg(*sums(*_OUTCOMES))
+
+    hours = deliveries.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start")).agg(
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
     )
+    warehouse.table(live.DELIVERY_RATES).merge(hours, added, step)
 
 
 def counted_ids(deliveries: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:

@@ -5,47 +5,65 @@ gets a new warehouse in the shared folder.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.jobs.catchup import apply_pages
+from gatetally.defaults import LOAD_AT
+from gatetally.jobs import catchup
 from gatetally.jobs.workspace import open_workspace
-from gatetally.session import cached
+from gatetally.plans.model import Model
+from gatetally.plans.tickets import current_scans
+from gatetally.session import cached, run_together
 from gatetally.sources import pages, records
 from gatetally.sources.messages import route
+from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
 from gatetally.streaming import change_feed, counts, gates
 from gatetally.streaming.runner import DRAIN, Pace, run_stream
 from gatetally.tables import landed, live, raw, reference
 
-_TICKETS_AND_ORDERS = (raw.TICKETS, raw.ORDERS)
-
 
 def webhook_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Apply all change messages to the warehouse. Returns what became of each delivery."""
-    landing, warehouse = open_workspace(spark, data_dir, output_dir, current=_TICKETS_AND_ORDERS)
-    apply = partial(change_feed.apply_messages, warehouse)
-    stream = landing.stream(landed.MESSAGES, pace.files_per_batch)
-    run_stream(stream, warehouse, "change_feed", apply, pace)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    change_feed.follow_messages(landing, warehouse, pace)
     return warehouse.read(live.DELIVERIES)
 
 
+def concurrent_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = DRAIN,
+    at: datetime = LOAD_AT,
+) -> DataFrame:
+    """Run the change feed and the catch-up side by side. Returns who last wrote each record."""
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
+    new_pages, lines = landing.stream(landed.PAGES), landing.read(landed.FILE_LINES)
+    run_together(
+        spark,
+        partial(change_feed.follow_messages, landing, warehouse, pace),
+        partial(catchup.catch_up, warehouse, new_pages, lines, at),
+    )
+    return catchup.record_origins(warehouse)
+
+
 def stream_ticket_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep the tickets current from change messages. The last arrival wins."""
-    return _follow(spark, data_dir, output_dir, pace, change_feed.upsert_tickets).read(raw.TICKETS)
+    return Model(_follow(spark, data_dir, output_dir, pace, change_feed.upsert_tickets)).tickets
 
 
 def stream_order_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep the orders current from completions and cancellations. The last arrival wins."""
-    return _follow(spark, data_dir, output_dir, pace, change_feed.upsert_orders).read(raw.ORDERS)
+    return Model(_follow(spark, data_dir, output_dir, pace, change_feed.upsert_orders)).orders
 
 
 def stream_scan_dedup(
@@ -54,7 +72,7 @@ def stream_scan_dedup(
     """Store each delivered scan once. Returns the scans that the change feed has added."""
     warehouse = _follow(spark, data_dir, output_dir, pace, change_feed.insert_scans)
     scans = warehouse.table(raw.SCANS).read_with_bookkeeping()
-    return scans.where(change_feed.was_delivered()).select(raw.SCANS.columns)
+    return scans.where(records.was_delivered()).select(raw.SCANS.columns)
 
 
 def stream_ticket_types(
@@ -78,25 +96,28 @@ def stream_delivery_rates(
 ) -> DataFrame:
     """Keep hourly counts of deliveries by outcome, which show when the change feed breaks."""
     landing, warehouse = open_workspace(spark, data_dir, output_dir)
-    rates = warehouse.table(live.DELIVERY_RATES)
-    stream = counts.hourly_outcomes(route(landing.stream(landed.MESSAGES, pace.files_per_batch)))
-    run_stream(stream, warehouse, "delivery_rates", lambda hours, _: rates.merge(hours), pace)
-    return rates.read()
+
+    def apply(batch: DataFrame, step: Step) -> None:
+        counts.update_delivery_rates(warehouse, route(batch), step)
+
+    stream = landing.stream(landed.MESSAGES, pace.files_per_batch)
+    run_stream(stream, warehouse, "delivery_rates", apply, pace)
+    return warehouse.read(live.DELIVERY_RATES)
 
 
 def stream_scan_catchup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Upsert the scans of the pages that have landed since the last start. Returns all scans."""
-    landing, warehouse = open_workspace(spark, data_dir, output_dir, current=(raw.SCANS,))
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
 
     def apply(batch: DataFrame, _: object) -> None:
         with cached(pages.page_items(batch)) as items:
-            apply_pages(warehouse, items, (records.SCANS,))
+            catchup.apply_pages(warehouse, items, (records.SCANS,))
 
     stream = records.of_feeds(landing.stream(landed.PAGES, pace.files_per_batch), records.SCANS)
     run_stream(stream, warehouse, "scan_catchup", apply, pace)
-    return warehouse.read(raw.SCANS)
+    return current_scans(Model(warehouse).read(raw.SCANS))
 
 
 def stream_first_checkin(
@@ -137,7 +158,7 @@ def _follow(
     handle: Callable[[Warehouse, DataFrame], None],
 ) -> Warehouse:
     """Run one handler of routed messages as a stream of its own, named after the handler."""
-    landing, warehouse = open_workspace(spark, data_dir, output_dir, current=_TICKETS_AND_ORDERS)
+    landing, warehouse = open_workspace(spark, data_dir, output_dir)
 
     def apply(batch: DataFrame, _: object) -> None:
         handle(warehouse, route(batch))

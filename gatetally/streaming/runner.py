@@ -5,12 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from gatetally.session import spread
 from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
 
 
 class Pace(NamedTuple):
-    """How a stream runs. By default it takes in all that has landed, in one batch, and stops.
+    """How a stream runs. By default it takes in all that has landed, and stops.
 
     With `every`, such as "5 minutes", it keeps running and looks for new files at that interval.
     """
@@ -35,7 +36,7 @@ def run_stream(
     """Apply what is new in a stream since the job called `name` last ran on a warehouse."""
 
     def take_in(batch: DataFrame, number: int) -> None:
-        apply(batch, Step(name, number))
+        apply(spread(batch), Step(name, number))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             warehouse.compact()
 
@@ -47,3 +48,13 @@ def run_stream(
         .start(checkpointLocation=warehouse.path("checkpoints", name))
     )
     query.awaitTermination()
+
+
+def apply_new(
+    rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None]
+) -> None:
+    """Apply given rows, or the files of a stream that the job called `name` has not had yet."""
+    if rows.isStreaming:
+        run_stream(rows, warehouse, name, lambda batch, _: apply(batch))
+    else:
+        apply(rows)

@@ -45,6 +45,8 @@ WRITERS = {
     jobs.email_digest: "email_digest",
     jobs.chat_summary: "chat_summary",
     jobs.analytics_export: "control_totals",
+    jobs.personal_data_purge: "barred_records",
+    streaming.concurrent_ingest: "record_origins",
     streaming.stream_ticket_upsert: "upserted_tickets",
     streaming.stream_order_upsert: "upserted_orders",
     streaming.stream_scan_dedup: "delivered_scans",

@@ -11,10 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatetally.jobs.catchup import merge_feed
+from gatetally.plans.model import Model
 from gatetally.sources import messages, records
 from gatetally.sources.landing import Landing
 from gatetally.statements import statement
 from gatetally.storage.spec import TableSpec
+from gatetally.storage.table import Step
 from gatetally.streaming import change_feed, gates, queries, runner
 from gatetally.tables import landed, live, raw, reference
 from tests.builders import (
@@ -64,9 +66,9 @@ def test_the_change_feed_survives_disorder_and_a_stop_in_mid_batch(
     outcomes = queries.webhook_ingest(spark, str(folder), warehouse.path())
 
     assert_same_rows(outcomes, run_sql(tiny_dir, statement("delivery_outcomes")))
+    assert_same_rows(Model(warehouse).tickets, run_sql(tiny_dir, statement("upserted_tickets")))
+    assert_same_rows(Model(warehouse).orders, run_sql(tiny_dir, statement("upserted_orders")))
     expected = {
-        raw.TICKETS: statement("upserted_tickets"),
-        raw.ORDERS: statement("upserted_orders"),
         raw.SCANS: f"FROM raw_scans UNION ALL FROM ({statement('delivered_scans')})",
         reference.TICKET_TYPES: statement("upserted_ticket_types"),
     }
@@ -110,6 +112,31 @@ def test_a_straggling_message_does_not_undo_what_the_catch_up_fetched(spark, war
     assert tuples(warehouse.read(raw.SCANS), "scan_result") == [("declined",)]
 
 
+def test_a_fetched_document_wins_a_tie_and_replaces_a_scan_delivered_later(spark, warehouse):
+    sent = (
+        message(8, "scan.created", {"_id": "s"}, "2026-09-04"),
+        message(9, "ticket.updated", {"ticket": {"_id": "t"}}, "2026-09-03"),
+    )
+    change_feed.apply_messages(warehouse, table(spark, landed.MESSAGES, *sent), Step("feed"))
+    for feed, record_id in ((records.SCANS, "s"), (records.TICKETS, "t")):
+        fetched = page(1, feed.name, [{"_id": record_id}], "2026-09-03")
+        merge_feed(warehouse, table(spark, landed.PAGES, fetched), feed)
+        assert tuples(warehouse.read(feed.table), "ingestion_batch_id") == [("run-2026-09-03",)]
+
+
+def test_the_tasks_of_a_batch_grow_with_its_files(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    for files in (1, 3 * cores):
+        for number in range(files):
+            land(tmp_path / "inputs", landed.MESSAGES, [message(number, "other", {})])
+        stream = Landing(spark, str(tmp_path / "inputs")).stream(landed.MESSAGES)
+        runner.apply_new(
+            stream, warehouse, "count", lambda b: tasks.append(b.rdd.getNumPartitions())
+        )
+    assert tasks == [cores, 3 * cores]
+
+
 def test_a_stream_with_an_interval_takes_in_files_that_land_later(spark, warehouse, tmp_path):
     folder, seen = tmp_path / "inputs", queue.Queue()
     land(folder, raw.SCANS, [scan("first", "t", None)])
