@@ -127,7 +127,9 @@ def calibrated_scheme(
     target = min(recall + math.sqrt(recall * (1 - recall) / _TRIALS), 1)
     while not scheme.walks or found.mean(axis=1).min() < target:
         if len(scheme.walks) == _MOST_WALKS:
-            raise ValueError(f"a recall of {recall} is out of reach at an edit share of {edit_share}")
+            raise ValueError(
+                f"a recall of {recall} is out of reach at an edit share of {edit_share}"
+            )
         one_more = Scheme(shortest, (Walk.draw(random, scheme.window, samples),))
         for hits, (items, texts) in zip(found, trials):
             for (wanted, _, _), (keys, _, text) in zip(

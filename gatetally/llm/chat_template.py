@@ -3,8 +3,8 @@ r"""A chat template that can be read back exactly, with a mask of the text to le
     <turn>user<text>Hello</turn>
     <turn>assistant<text>Write <\/turn> to end a turn.</turn>
 
-A marker inside a role or text gets a backslash after its `<`. So does one that has backslashes there
-already, which makes the escape reversible. Nothing else is touched.
+A marker inside a role or text gets a backslash after its `<`. So does one that has backslashes
+there already, which makes the escape reversible. Nothing else is touched.
 """
 
 from collections.abc import Sequence

@@ -40,8 +40,8 @@ _PARTS = """struct<n_tokens: long, n_known: long, log_counts: double, log_classe
 class Shape:
     """The size of a model. These numbers bound all that is collected or broadcast.
 
-    A word or ending is clustered on its own from `least_count` tokens on. `backoff` is the weight of
-    a class's plain frequency in each transition. `head_words` changes speed, but no score.
+    A word or ending is clustered on its own from `least_count` tokens on. `backoff` is the weight
+    of a class's plain frequency in each transition. `head_words` changes speed, but no score.
     """
 
     classes: int = 48
@@ -66,7 +66,8 @@ class Units:
     def of(self, words: pa.Array) -> np.ndarray:
         endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS)
         by_ending = pc.index_in(endings, self.endings).fill_null(len(self.endings))
-        return pc.coalesce(pc.index_in(words, self.words), pc.add(by_ending, len(self.words))).to_numpy()
+        by_word = pc.index_in(words, self.words)
+        return pc.coalesce(by_word, pc.add(by_ending, len(self.words))).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -92,13 +93,15 @@ class Scorer:
         in_head = (counts > 0)[token]
         log_counts = np.where(counts > 0, np.log10(counts + ADDED_COUNT), 0)[token]
         pairs, times = np.unique(text[~in_head] << 32 | token[~in_head], return_counts=True)
-        rare = pa.StructArray.from_arrays([distinct.take(pairs & 0xFFFFFFFF), times], ["word", "times"])
+        rare = pa.record_batch({"word": distinct.take(pairs & 0xFFFFFFFF), "times": times})
+        rare_starts = np.searchsorted(pairs >> 32, range(len(texts) + 1))
+        log_steps = self.log_steps[np.roll(classes, 1), classes]
         parts = {
             "n_tokens": np.bincount(text, minlength=len(texts)),
             "n_known": np.bincount(text[in_head], minlength=len(texts)),
             "log_counts": np.bincount(text, log_counts, len(texts)),
-            "log_classes": np.bincount(text, self.log_steps[np.roll(classes, 1), classes], len(texts)),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, range(len(texts) + 1)), rare),
+            "log_classes": np.bincount(text, log_steps, len(texts)),
+            "rare": pa.ListArray.from_arrays(rare_starts, rare.to_struct_array()),
         }
         return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
@@ -137,10 +140,10 @@ def fit(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
-    The scores are log10 probabilities: `score` under the model, `base_score` under the smoothed word
-    counts alone. A null or empty text is just its end. A model of no texts knows no token, and still
-    gives finite scores. Repeated rows are scored each, a null id is passed on, and other columns
-    are not read.
+    The scores are log10 probabilities: `score` under the model, `base_score` under the smoothed
+    word counts alone. A null or empty text is just its end. A model of no texts knows no token, and
+    still gives finite scores. Repeated rows are scored each, a null id is passed on, and other
+    columns are not read.
     """
     spark = docs.sparkSession
     scorer = spark.sparkContext.broadcast(model.scorer)
@@ -171,7 +174,8 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 def _token_lists(texts: pa.Array) -> pa.Array:
     """A trailing space splits off the empty string, which is no word and so can be the end."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    ended = pc.binary_join_element_wise(trimmed, pa.scalar(END, texts.type), pa.scalar(" ", texts.type))
+    end, space = pa.array([END, " "], texts.type)
+    ended = pc.binary_join_element_wise(trimmed, end, space)
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 

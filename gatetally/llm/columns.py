@@ -92,7 +92,8 @@ def excerpts(text: Column, spans: Column) -> Column:
         piece = F.substr(encoded, at["start"] * 4 + 1, (at["end"] - at["start"]) * 4)
         return F.decode(F.concat(F.lit(_UTF_32_MARK), piece), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda fixed: F.transform(spans, lambda at: cut(fixed, at)))
+    fixed_width = F.encode(text, "UTF-32")
+    return let(fixed_width, lambda encoded: F.transform(spans, lambda at: cut(encoded, at)))
 
 
 def packed(rows: DataFrame, **beside: Column) -> DataFrame:

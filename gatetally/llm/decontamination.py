@@ -57,7 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     return docs.select("doc_id", _leaks(benchmark, search).alias("leaks"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows without leaks, with all their columns as they are."""
     return docs.where(F.size(_leaks(benchmark, search)) == 0)
 

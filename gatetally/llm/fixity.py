@@ -1,11 +1,11 @@
 """Auditing replicas of a web archive with Merkle trees.
 
-A file's leaves are the hashes of its records. Each node above hashes, in order, the nodes that start
-in a range of offsets. Because nodes are placed by offset and not by rank, a record that is destroyed
-changes one branch only. Replicas are compared at the roots, and each level below is compared only
-under the nodes that differ.
+A file's leaves are the hashes of its records. Each node above hashes, in order, the nodes that
+start in a range of offsets. Because nodes are placed by offset and not by rank, a record that is
+destroyed changes one branch only. Replicas are compared at the roots, and each level below is
+compared only under the nodes that differ.
 
-The trees are tables of hashes, so they can be made where each replica lies and kept for later audits.
+The trees are tables of hashes, so they can be made where each replica lies, and be kept.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,7 +33,8 @@ def audit(
         read_warc(spark, folder, with_blocks=False).withColumn("replica", F.lit(name))
         for name, folder in replicas.items()
     ]
-    return locate_damage(merkle_trees(reduce(DataFrame.union, records), range_bytes), list(replicas))
+    trees = merkle_trees(reduce(DataFrame.union, records), range_bytes)
+    return locate_damage(trees, list(replicas))
 
 
 def merkle_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) -> list[DataFrame]:
@@ -67,11 +68,11 @@ def locate_damage(levels: Sequence[DataFrame], replicas: Sequence[str]) -> DataF
 
     What most replicas hold at an offset is taken as right, unless it is unreadable. A tie goes to a
     record over its absence, and then to the replica named first. The `problem` is `unreadable`,
-    `altered`, `missing` or `extra`. `length`, `record_id` and `url` are those of the right record if
-    there is one, and `repair_from` is a replica that has it.
+    `altered`, `missing` or `extra`. `length`, `record_id` and `url` are those of the right record
+    if there is one, and `repair_from` is a replica that has it.
 
-    Equal replicas, also empty ones, give no row. Bytes put in or taken out move all later records of
-    their file, which are then reported too.
+    Equal replicas, also empty ones, give no row. Bytes put in or taken out move all later records
+    of their file, which are then reported too.
     """
     copy = F.struct("replica", "sha256", "readable", "length", "record_id", "url")
     places = suspect_records(levels, len(replicas)).groupBy("file", "offset")
@@ -86,7 +87,9 @@ def locate_damage(levels: Sequence[DataFrame], replicas: Sequence[str]) -> DataF
         .when(found.isNotNull() & right.isNull(), "extra")
         .when(found["sha256"] != right["sha256"], "altered")
     )
-    described = [F.coalesce(right, found)[name].alias(name) for name in ("length", "record_id", "url")]
+    described = [
+        F.coalesce(right, found)[name].alias(name) for name in ("length", "record_id", "url")
+    ]
     return each.select(
         "replica",
         "file",

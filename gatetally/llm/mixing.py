@@ -4,8 +4,8 @@ A source's weight is its share of the tokens raised to an exponent: 1 leaves the
 makes all sources equal. Each source is cut into blocks by a hash. For every pass over the source,
 its blocks are put in a new order, and they are drawn until its part of the budget is spent.
 
-The plan is made on block totals, so a source of any size is spread over all tasks. The same rows and
-seed give the same mix, however they are partitioned.
+The plan is made on block totals, so a source of any size is spread over all tasks. The same rows
+and seed give the same mix, however they are partitioned.
 """
 
 from collections.abc import Callable
@@ -66,7 +66,7 @@ class Shares:
         """The greatest exponent with enough entropy, or the least that repeats little enough."""
         limit = recipe.max_epochs * (1 + 1e-12)
         if self.most_epochs(1, budget) > limit:
-            raise ValueError(f"the budget takes more than {recipe.max_epochs} passes over the corpus")
+            raise ValueError(f"the budget takes over {recipe.max_epochs} passes of the corpus")
         target = recipe.target_entropy
         if target is None:
             target = self.entropy(1) + recipe.gap_closed * (self.entropy(0) - self.entropy(1))
@@ -77,12 +77,12 @@ class Shares:
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
-    """One row for each time a document is drawn: its columns, and `DRAW_COLUMNS` in place of any so named.
+    """One row per draw of a document: its columns, with `DRAW_COLUMNS` in place of any so named.
 
     `tokens` is a document's size, by default in words. `weight` is its source's, `epoch` counts the
     passes from 0, and `progress` is the part of the source's quota spent before the block. Ordering
-    by it interleaves the sources at their weights. A source never exceeds its quota, and falls short
-    by less than the next document. Rows with equal id and text count as one document for that.
+    by it interleaves the sources at their weights. A source never exceeds its quota, and falls
+    short by less than the next document. Rows with equal id and text are drawn together.
 
     A null source is a source of its own. A null text or size counts as no tokens, and a source
     without tokens is not drawn. An empty table gives an empty mix.
@@ -113,7 +113,8 @@ def _bisect(holds: Callable[[float], bool]) -> float:
 
 def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """For each source with tokens: its total, weight, quota and number of blocks."""
-    totals = staged(sizes.groupBy("origin").agg(F.sum("n_tokens").alias("total")).where("total > 0"))
+    totals = sizes.groupBy("origin").agg(F.sum("n_tokens").alias("total"))
+    totals = staged(totals.where("total > 0"))
     histogram = totals.groupBy("total").count().toArrow().sort_by("total")
     shares = Shares(*(column.to_numpy().astype(float) for column in histogram.columns))
     budget = shares.normaliser(1) if recipe.budget_tokens is None else recipe.budget_tokens
@@ -157,7 +158,8 @@ def _with_tokens_before(passes: DataFrame) -> DataFrame:
     earlier = F.sum(F.sum("size")).over(over_ranges) - F.sum("size")
     offsets = passes.groupBy(*keys).agg(earlier.alias("earlier"))
     in_range = F.sum("size").over(Window.partitionBy(*keys).orderBy("place", "block"))
-    return passes.join(offsets, keys).withColumn("before", F.col("earlier") + in_range - F.col("size"))
+    before = F.col("earlier") + in_range - F.col("size")
+    return passes.join(offsets, keys).withColumn("before", before)
 
 
 def _cut_short(last_blocks: DataFrame, sizes: DataFrame) -> DataFrame:

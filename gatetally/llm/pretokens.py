@@ -1,8 +1,8 @@
 """The pieces into which a byte-level BPE tokenizer cuts a text before it merges bytes.
 
-Merges never cross these pre-tokens, so a text's tokens are the sum of theirs. The cuts are found for
-a whole chunk of texts at once. What is a letter, a number or white space is asked of the tokenizer
-itself, so that the two cannot disagree over versions of Unicode.
+Merges never cross these pre-tokens, so a text's tokens are the sum of theirs. The cuts are found
+for a whole chunk of texts at once. What is a letter, a number or white space is asked of the
+tokenizer itself, so that the two cannot disagree over versions of Unicode.
 """
 
 import json
@@ -10,7 +10,6 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gatetally.llm.batches import code_points
@@ -38,7 +37,8 @@ class ByteLevelBpe:
 
     def length(self, pretoken: bytes) -> int:
         """The number of tokens of one pre-token."""
-        return len(self._tokenizer.model.tokenize(pretoken.decode("latin-1").translate(_BYTE_CHARACTERS)))
+        spelled = pretoken.decode("latin-1").translate(_BYTE_CHARACTERS)
+        return len(self._tokenizer.model.tokenize(spelled))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """All pre-tokens as bytes, the text that each is from, and each text's special tokens."""
@@ -99,5 +99,5 @@ def _checked_added_tokens(settings: dict) -> list[str]:
         or not cutter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
-        raise ValueError("only byte-level BPE with the standard split and no normalizer is supported")
+        raise ValueError("this needs a byte-level BPE with the standard split and no normalizer")
     return [token["content"] for token in added]

@@ -1,7 +1,7 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions.
 
-The signals follow Rae et al., "Scaling Language Models" (2021), appendix A. Nothing is shuffled, and
-a text of n words costs O(n log n).
+The signals follow Rae et al., "Scaling Language Models" (2021), appendix A. Nothing is shuffled,
+and a text of n words costs O(n log n).
 """
 
 from collections.abc import Callable, Sequence
@@ -119,7 +119,7 @@ def _counts(text: Column, tokens: Column, lines: Column, stop_words: Sequence[st
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
         "n_lines": F.size(lines),
         "n_bullet_lines": how_many(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s")),
-        "n_ellipsis_lines": how_many(lines, lambda line: F.right(line, F.lit(4)).rlike(r"(\.{3}|…)$")),
+        "n_ellipsis_lines": how_many(lines, lambda line: line.endswith("...") | line.endswith("…")),
     }
     return record(**{name: count.cast("long") for name, count in counts.items()})
 

@@ -89,7 +89,7 @@ def document_tokens(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns' own."""
+    """Each document's secrets as `kind:start:end`, with the patterns' counts and digest."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

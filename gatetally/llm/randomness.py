@@ -93,7 +93,9 @@ def _serial_correlation(token: Column, encoding: Column) -> Column:
         terms = F.transform(centred, lambda x, i: x * F.coalesce(F.get(centred, i + 1), F.lit(0.0)))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    places = F.transform(F.split(token, ""), lambda c: F.instr(encoding["alphabet"], c) - (k + 1) / 2)
+    places = F.transform(
+        F.split(token, ""), lambda c: F.instr(encoding["alphabet"], c) - (k + 1) / 2
+    )
     return let(places, products) / ((k * k - 1) / 12 * F.sqrt(F.length(token) - 1))
 
 

@@ -1,8 +1,8 @@
 """From trees of replies to conversations, with joins and built-in functions only.
 
 Paths are followed from all leaves at once by pointer doubling, so a depth of d takes log2(d)
-self-joins. Those move ids only; texts are fetched for the chosen paths at the end. No step gathers a
-tree, so one may have any number of branches. A chosen path must fit in a row.
+self-joins. Those move ids only; texts are fetched for the chosen paths at the end. No step gathers
+a tree, so one may have any number of branches. A chosen path must fit in a row.
 """
 
 from functools import reduce
@@ -62,7 +62,9 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     paths = scored.groupBy("leaf").agg(F.avg("score").alias("score"), F.count("*").alias("length"))
     paths = paths.withColumn("tree_id", F.col("leaf.tree"))
     order = F.desc_nulls_last("score"), F.desc("length"), "leaf"
-    ranked = paths.withColumn("rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
+    ranked = paths.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    )
     chosen = ranked if per_tree is None else ranked.where(F.col("rank") <= per_tree)
 
     members = join_many_to_one(steps, chosen, ["leaf"], "inner")
@@ -80,9 +82,9 @@ def _node(id_column: str) -> Column:
 def _path_steps(nodes: DataFrame) -> DataFrame:
     """Every `node` on the way from each `leaf` to its root, with its `height` above the leaf.
 
-    After k passes, the steps reach 2 ** k - 1 up from each leaf, and a jump leads 2 ** k up from each
-    node that deep. Adding a jump to both doubles them. In a forest each pass leaves fewer jumps, so
-    those that are left when their number stands still lead into a circle.
+    After k passes, the steps reach 2 ** k - 1 up from each leaf, and a jump leads 2 ** k up from
+    each node that deep. Adding a jump to both doubles them. In a forest each pass leaves fewer
+    jumps, so those that are left when their number stands still lead into a circle.
     """
     links = nodes.select(F.col("node").alias("origin"), F.col("parent").alias("node"))
     jumps = staged(join_many_to_one(links, nodes.select("node"), ["node"], "left_semi"))

@@ -3,9 +3,9 @@
 Three patterns find what looks like a credential. Beyond them, every long token takes a battery of
 randomness tests, and one that cannot be told from a random key is reported as well.
 
-Where to draw that line is decided over the whole corpus, by the Benjamini-Hochberg procedure: of the
-tokens that are cleared as too regular, no more than `false_discovery_rate` are expected to be random
-keys. The tests gain power with length, so each encoding and doubling of length gets its own line.
+Where to draw that line is decided over the whole corpus, by the Benjamini-Hochberg procedure: of
+the tokens that are cleared as too regular, no more than `false_discovery_rate` are expected to be
+random keys. The tests gain power with length, so each encoding and doubling of length has its own.
 
 The texts are read twice and never shuffled; only a histogram of p-values is.
 """
@@ -26,7 +26,9 @@ from gatetally.llm.columns import (
 from gatetally.llm.randomness import battery
 
 # A value given to a telling name, a cloud access key, and a run of hexadecimal digits.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "(?<![0-9a-f])[0-9a-f]{16,}"
 SHORTEST_ASSIGNED_VALUE = 12
@@ -52,7 +54,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     return docs.select("doc_id", _spans(or_empty("text"), cutoffs).alias("spans"))
 
 
-def redact(docs: DataFrame, false_discovery_rate: float = 0.05, mark: str = "[SECRET]") -> DataFrame:
+def redact(
+    docs: DataFrame, false_discovery_rate: float = 0.05, mark: str = "[SECRET]"
+) -> DataFrame:
     """All rows and columns, with `mark` in the text for each stretch that `find_secrets` covers.
 
     Every other text, null too, stays as it is.
@@ -66,7 +70,8 @@ def redact(docs: DataFrame, false_discovery_rate: float = 0.05, mark: str = "[SE
             F.zip_with(starts, ends, span),
             lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size(spans)),
         )
-        return F.when(F.size(spans) > 0, F.array_join(excerpts(text, between), mark)).otherwise(text)
+        marked = F.array_join(excerpts(text, between), mark)
+        return F.when(F.size(spans) > 0, marked).otherwise(text)
 
     spans = _spans(or_empty(text), clearing_cutoffs(docs, false_discovery_rate))
     return docs.withColumn("text", let(spans, without))

@@ -5,8 +5,8 @@ bits, then from some segment on, every chain of l consecutive segments differs i
 (Qin and Xiao, "Pigeonring", 2018). So only pairs with such a chain need the full comparison.
 
 A chain's budgets leave room for few differing segments, and all others go into the join key. At the
-defaults that is 48 bits, which keeps buckets small among billions of fingerprints and inside a large
-family of near copies. Equal fingerprints are joined once, however many documents have them.
+defaults that is 48 bits, which keeps buckets small among billions of fingerprints and inside a
+large family of near copies. Equal fingerprints are joined once, however many documents have them.
 """
 
 import operator
@@ -59,7 +59,8 @@ def drop_near_duplicates(
     first = members.groupBy("family").agg(F.min("identity").alias("identity")).drop("family")
     rows = packed(docs, identity=_identity())
     kept = rows.join(first, "identity", "left_semi")
-    return top_by(kept, ["identity"], [F.to_json(F.col("row").dropFields("text"))], 1).select("row.*")
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    return top_by(kept, ["identity"], [other_columns], 1).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -96,7 +97,7 @@ def chain_candidates(fingerprints: DataFrame, max_distance: int, segments: int =
         .select("*", F.posexplode(_key_masks(budgets, width)).alias("shape", "mask"))
     )
     ring = _rotated(F.col("fingerprint"), F.col("turn"))
-    probes = probes.select(ring.bitwiseAND(F.col("mask")).alias("key"), "turn", "shape", "fingerprint")
+    probes = probes.withColumn("key", ring.bitwiseAND(F.col("mask"))).drop("mask")
     low, high = (probes.withColumnRenamed("fingerprint", side) for side in ("low", "high"))
     differing = _rotated(F.col("low").bitwiseXOR(F.col("high")), F.col("turn"))
     within_budget = (

@@ -53,7 +53,8 @@ class LengthTable:
         last = len(self.keys) - 1
         slots, going = (keys & np.uint64(last)).astype(np.int64), np.arange(len(keys))
         while len(going):
-            going = going[(self.lengths[slots[going]] > 0) & (self.keys[slots[going]] != keys[going])]
+            tried = slots[going]
+            going = going[(self.lengths[tried] > 0) & (self.keys[tried] != keys[going])]
             slots[going] = slots[going] + 1 & last
         return slots
 
@@ -146,7 +147,8 @@ def _commonest(counts: Iterable[pa.RecordBatch], entries: int) -> list[pa.Record
 
     def pruned(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         totals = add_counts(held)
-        return totals.take(np.argsort(-totals["n"].to_numpy(), kind="stable")[:entries]).to_batches()
+        order = np.argsort(-totals["n"].to_numpy(), kind="stable")
+        return totals.take(order[:entries]).to_batches()
 
     held: list[pa.RecordBatch] = []
     for batch in counts:

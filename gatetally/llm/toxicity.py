@@ -107,7 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         random.normal(size=(training.dimensions, 2)),
         np.zeros(2),
     )
-    _train(model, examples["bag"].combine_chunks(), examples["toxic"].to_numpy(), evidence, training)
+    bags, toxic = examples["bag"].combine_chunks(), examples["toxic"].to_numpy()
+    _train(model, bags, toxic, evidence, training)
     return model
 
 
@@ -143,7 +144,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     pieces = let(words("text"), lambda tokens: shingles(tokens, 3))
     least = F.array_min(F.transform(pieces, lambda piece: F.xxhash64(piece)))
-    texts = texts.withColumns({"family": F.coalesce(least, order), "draw": F.xxhash64(order, "text")})
+    texts = texts.withColumns(
+        {"family": F.coalesce(least, order), "draw": F.xxhash64(order, "text")}
+    )
     distinct = earliest_by(texts, ["family", "toxic"], "draw").select("draw", "toxic", "text")
     return distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
@@ -170,7 +173,7 @@ def _telling_subwords(sample: DataFrame, count: int) -> tuple[np.ndarray, np.nda
         seen * F.log(F.greatest(seen, F.lit(1)) / (n * expected))
         for seen, expected in ((toxic, share), (n - toxic, 1 - share))
     )
-    ranked = counts.select("bucket", evidence.alias("evidence")).orderBy(F.desc("evidence"), "bucket")
+    ranked = counts.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "bucket")
     best = ranked.limit(count).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
@@ -195,8 +198,8 @@ def _train(
 ) -> None:
     """Lower the cross-entropy by Adam, in embeddings, weights and bias at once.
 
-    An embedding moves at a pace in proportion to its evidence. A few words in a long text decide its
-    label, and at an even pace the model would learn the other words by heart first.
+    An embedding moves at a pace in proportion to its evidence. A few words in a long text decide
+    its label, and at an even pace the model would learn the other words by heart first.
     """
     text = bags.value_parent_indices().to_numpy()
     row, share = (field.to_numpy() for field in bags.flatten().flatten())
@@ -209,7 +212,9 @@ def _train(
         margin = np.bincount(text, share * model.margins()[row], len(toxic))
         error = (model.probability(margin) - toxic) * importance
         by_row = np.outer(np.bincount(row, share * error[text], len(model.buckets)), [-1, 1])
-        gradients = (by_row @ model.weights.T, model.embeddings.T @ by_row, error.sum() * np.r_[-1, 1])
+        gradients = (
+            by_row @ model.weights.T, model.embeddings.T @ by_row, error.sum() * np.r_[-1, 1]
+        )
         for values, rate, (mean, square), gradient in zip(parameters, rates, moments, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -32,14 +32,20 @@ def flip(file: Path, offset: int) -> None:
 def archive(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("archives") / "sound"
     pages = frame(spark, page_id=range(400), html=map(prose, range(400)))
-    write_warc(pages.withColumn("url", F.col("page_id").cast("string")).repartition(2), folder, CAPTURED)
+    write_warc(
+        pages.withColumn("url", F.col("page_id").cast("string")).repartition(2), folder, CAPTURED
+    )
     return folder
 
 
 def test_odd_pages_read_back_as_written(spark, tmp_path):
     texts = [*ODD_TEXTS, "one", plain_record(b"inner").decode()]
-    urls = [None, "http://example.com/a b\r\nWARC-Type: x", *["http://example.com/é"] * (len(texts) - 2)]
-    pages = with_clashes(frame(spark, page_id=[None, *[1] * len(urls[1:])], url=urls, html=texts), "record")
+    urls = [
+        None, "http://example.com/a b\r\nWARC-Type: x", *["http://example.com/é"] * (len(texts) - 2)
+    ]
+    pages = with_clashes(
+        frame(spark, page_id=[None, *[1] * len(urls[1:])], url=urls, html=texts), "record"
+    )
     folder = tmp_path / "with space"
     assert write_warc(pages.repartition(2), folder, CAPTURED) == len(texts)
 
@@ -56,7 +62,12 @@ def test_odd_pages_read_back_as_written(spark, tmp_path):
 
 
 def test_reading_goes_on_after_bytes_that_are_no_record(spark, tmp_path):
-    parts = [plain_record(b"\xff"), b"WARC/1.0 \x1f\x8b\x08 junk", plain_record(b"b"), plain_record(b"c")[:-1]]
+    parts = [
+        plain_record(b"\xff"),
+        b"WARC/1.0 \x1f\x8b\x08 junk",
+        plain_record(b"b"),
+        plain_record(b"c")[:-1],
+    ]
     (tmp_path / "foreign.warc").write_bytes(b"".join(parts))
     rows = sorted(tuples(read_warc(spark, tmp_path), "offset", "length", "block"))
     assert [row[1:] for row in rows] == list(zip(map(len, parts), [b"\xff", None, b"b", None]))
@@ -69,7 +80,9 @@ def test_a_flipped_bit_is_located_by_descending_one_branch(spark, archive, tmp_p
     )
     flip(mirror / file, offset + length // 2)
     sound, rotten = (
-        read_warc(spark, folder).withColumn("replica", F.lit(folder.name)) for folder in (archive, mirror)
+        read_warc(spark, folder).withColumn(
+            "replica", F.lit(folder.name)
+        ) for folder in (archive, mirror)
     )
     levels = fixity.merkle_trees(sound.union(rotten), RANGES)
     assert levels[-1].count() == 4 and levels[-1].select("sha256").distinct().count() == 3

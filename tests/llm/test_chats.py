@@ -49,7 +49,12 @@ def test_the_best_paths_are_those_of_walking_every_branch(spark):
 
 def test_orphans_circles_repeats_and_nulls(spark):
     rows = [
-        *[("circle", 1, 3, 1.0), ("circle", 2, 1, 1.0), ("circle", 3, 2, 1.0), ("circle", 4, 3, 1.0)],
+        *[
+            ("circle", 1, 3, 1.0),
+            ("circle", 2, 1, 1.0),
+            ("circle", 3, 2, 1.0),
+            ("circle", 4, 3, 1.0),
+        ],
         *[("circle", 5, 5, 1.0), ("circle", 6, None, None)],
         *[("orphan", 2, 99, None), ("orphan", 3, 2, None), ("orphan", 4, 2, -1.0)],
         *[(None, 1, None, 0.0), (None, 2, 1, 5.0), (None, 2, 1, 5.0), (None, 2, None, 1.0)],

@@ -62,7 +62,9 @@ def test_exchange_finds_the_parts_of_speech_and_word_order_then_matters(spark):
     assert sorted(tuple(set(model.classes_of(part))) for part in GRAMMAR) == [(1,), (2,), (3,)]
     backwards = " ".join(reversed(sentences(100).split()))
     scores = class_model.score(documents(spark, enumerate([sentences(100), backwards])), model)
-    (_, base, perplexity), (_, same_base, worse) = tuples(scores, "doc_id", "base_score", "perplexity")
+    (_, base, perplexity), (_, same_base, worse) = tuples(
+        scores, "doc_id", "base_score", "perplexity"
+    )
     assert base == pytest.approx(same_base)
     assert perplexity < 5 < 50 < worse
 
@@ -89,7 +91,7 @@ def test_empty_tables(spark):
     assert class_model.score(nothing, model).isEmpty()
 
 
-def test_the_given_documents_match_the_statement_and_classes_help_on_held_out_ones(spark, small_dir):
+def test_the_given_documents_match_the_statement_and_classes_help_on_held_out(spark, small_dir):
     scores = queries.language_model_scores(spark, small_dir)
     expected = run_sql(small_dir, statement("unigram_scores"))
     assert_same_rows(scores, expected, ignoring=("score", "perplexity"))

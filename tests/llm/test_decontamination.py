@@ -44,7 +44,8 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall(lengths):
     ]
     block = Block([Row(item_id=n, text=item) for n, item in enumerate(items)], Search())
     found = block.leaks(pa.array(texts)).to_pylist()
-    assert sum(n in [leak["item_id"] for leak in leaks] for n, leaks in enumerate(found)) >= 0.94 * 400
+    hits = [n in [leak["item_id"] for leak in leaks] for n, leaks in enumerate(found)]
+    assert sum(hits) >= 0.94 * len(hits)
     for text, leaks in zip(texts[:40], found):
         assert all(leak["edits"] == fewest_edits(items[leak["item_id"]], text) for leak in leaks)
 
@@ -62,7 +63,9 @@ def test_an_unchanged_copy_is_found_at_every_offset_and_one_edit_too_many_never(
 @pytest.mark.parametrize("block_chars", [200, 1 << 20])
 def test_odd_rows_and_any_number_of_blocks_give_the_same_leaks(spark, block_chars):
     short, long = prose(1, 16), prose(2, 90)
-    items = [(1, short), (1, short), (2, long), (3, None), (4, ""), (5, "one"), (None, prose(3, 20))]
+    items = [
+        (1, short), (1, short), (2, long), (3, None), (4, ""), (5, "one"), (None, prose(3, 20))
+    ]
     shouted = "“" + short.upper().replace(" ", ",\n") + "!”"
     planted = [shouted, f"{LONG} {long} {LONG} {short} {short}", prose(3, 20)]
     rows = with_odd_rows(planted)

@@ -34,7 +34,12 @@ def test_each_source_gets_its_quota_in_whole_passes_and_one_part_pass(spark):
     times = Counter(draw[:2] for draw in draws)
     repeats = Counter((source, count) for (source, _), count in times.items())
     assert repeats == {
-        ("hot", 1): 450, ("mild", 1): 30, ("mild", 2): 60, (None, 1): 30, (None, 2): 60, ("rare", 5): 10
+        ("hot", 1): 450,
+        ("mild", 1): 30,
+        ("mild", 2): 60,
+        (None, 1): 30,
+        (None, 2): 60,
+        ("rare", 5): 10,
     }
     assert {draw[0]: draw[5] for draw in draws}["hot"] == pytest.approx(9 / 16)
 

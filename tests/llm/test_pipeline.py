@@ -15,8 +15,12 @@ QUESTION = prose(100, 30)
 def folder(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     frame(spark, item_id=[1], text=[QUESTION]).write.parquet(f"{folder}/benchmark.parquet")
-    planted = ["too short", prose(0), f"{prose(101)} {QUESTION}", f"{prose(102)} password=Hunter2Hunter2"]
-    rows = [(n, text, "ab"[n % 8 == 0]) for n, text in enumerate([*map(prose, range(40)), *planted])]
+    planted = [
+        "too short", prose(0), f"{prose(101)} {QUESTION}", f"{prose(102)} password=Hunter2Hunter2"
+    ]
+    rows = [
+        (n, text, "ab"[n % 8 == 0]) for n, text in enumerate([*map(prose, range(40)), *planted])
+    ]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
     return str(folder)
@@ -38,7 +42,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     assert draws["a"] < 36 and draws["b"] > 5 and 39 <= sum(draws.values()) <= 41
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize(
+    ("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES)
+)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     rows = with_odd_rows([prose(1)])
     docs = with_clashes(documents(spark, rows), "n_chars", "kept", "fingerprint", "spans", "weight")

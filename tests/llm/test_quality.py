@@ -21,7 +21,9 @@ def counted_by_hand(text: str | None) -> tuple:
 
 
 def test_the_counts_equal_those_made_by_hand(spark):
-    rows = with_odd_rows(["a b c d e f a b c d e", "a a a a a", "a a a a a a", "<#>", f"{LONG} {LONG}"])
+    rows = with_odd_rows(
+        ["a b c d e f a b c d e", "a a a a a", "a a a a a a", "<#>", f"{LONG} {LONG}"]
+    )
     verdicts = quality.assess(with_clashes(documents(spark, rows), "verdict", "n_words", "kept"))
     names = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert tuples(verdicts, *names) == in_order((i, *counted_by_hand(text)) for i, text in rows)

@@ -36,7 +36,11 @@ def components_by_hand(rows: list[tuple]) -> list[tuple]:
             family |= dict.fromkeys(joined, joined)
     named = [(doc_id, one) for (doc_id, _), one in zip(rows, prints)]
     return in_order(
-        (doc_id, one, min((i for i, f in named if f in family[one] and i is not None), default=None))
+        (
+            doc_id,
+            one,
+            min((i for i, f in named if f in family[one] and i is not None), default=None),
+        )
         for doc_id, one in named
     )
 
@@ -44,7 +48,9 @@ def components_by_hand(rows: list[tuple]) -> list[tuple]:
 def crowded_fingerprints() -> list[int]:
     dice = random.Random(1)
     centres = [0, 2**64 - 1, dice.getrandbits(64)]
-    flips = (sum(1 << bit for bit in dice.sample(range(64), dice.randint(0, 3))) for _ in range(900))
+    flips = (
+        sum(1 << bit for bit in dice.sample(range(64), dice.randint(0, 3))) for _ in range(900)
+    )
     return [signed(dice.choice(centres) ^ flip) for flip in flips]
 
 
@@ -82,7 +88,9 @@ def test_components_equal_those_of_comparing_all_pairs(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other = prose(1), prose(2)
-    rows = [(5, one, "b"), (5, one, "a"), (7, one), (None, one), (None, other), (None, other), (9, None)]
+    rows = [
+        (5, one, "b"), (5, one, "a"), (7, one), (None, one), (None, other), (None, other), (9, None)
+    ]
     docs = with_clashes(documents(spark, [*rows, (8, ""), (5, prose(3))]), "identity")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

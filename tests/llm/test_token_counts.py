@@ -49,7 +49,8 @@ def test_odd_rows_count_as_in_the_library(spark, tokenizer_file, library_count,
     rows = with_odd_rows([*map(prose, range(20)), "it's <|endoftext|> over  "])
     docs = with_clashes(documents(spark, rows), "n_tokens", "value")
     counter = fit_counter(docs, tokenizer_file, table_entries=4, cache_entries=100)
-    assert counter.table.get([b" the", b" of", b" and", b" to", b" over"]).tolist() == [1, 1, 1, 1, 0]
+    lengths = counter.table.get([b" the", b" of", b" and", b" to", b" over"])
+    assert lengths.tolist() == [1, 1, 1, 1, 0]
     expected = ((i, len((text or "").encode()), library_count(text)) for i, text in rows)
     assert tuples(count_tokens(docs, counter)) == in_order(expected)
 

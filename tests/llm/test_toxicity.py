@@ -24,7 +24,9 @@ def text_with(seed: int, insults: list[str]) -> str:
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(n, text_with(n, INSULTS if n % 5 == 0 else [])) for n in range(300)]
-    labels = frame(spark, doc_id=[*range(301), 0, 1, None], toxic=[*[1, 0, 0, 0, 0] * 60, 0, 0, None, 1])
+    labels = frame(
+        spark, doc_id=[*range(301), 0, 1, None], toxic=[*[1, 0, 0, 0, 0] * 60, 0, 0, None, 1]
+    )
     return with_clashes(documents(spark, [*rows, rows[0], (300, None)]), "toxic", "draw"), labels
 
 

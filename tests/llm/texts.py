@@ -53,7 +53,9 @@ def with_odd_rows(texts: Iterable[str | None]) -> list[tuple]:
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Further columns that are named like those which an operator makes."""
-    return rows.withColumns({name: F.lit("mine") for name in ("row", "_place", "_key_hash", *names)})
+    return rows.withColumns(
+        {name: F.lit("mine") for name in ("row", "_place", "_key_hash", *names)}
+    )
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
