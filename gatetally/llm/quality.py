@@ -40,19 +40,21 @@ SIGNALS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """The range allowed for a signal or a count, in texts of at least `from_words` words."""
+    """The range allowed for a signal or a count, in texts with enough words and lines to tell."""
 
     signal: str
     least: float = float("-inf")
     most: float = float("inf")
     from_words: int = 0
+    from_lines: int = 0
 
     def broken(self, counts: Column) -> Column:
         if self.signal in SIGNALS:
             value = F.try_divide(*(counts[name] for name in SIGNALS[self.signal]))
         else:
             value = counts[self.signal]
-        return (counts["n_words"] >= self.from_words) & ~value.between(self.least, self.most)
+        applies = (counts["n_words"] >= self.from_words) & (counts["n_lines"] >= self.from_lines)
+        return applies & ~value.between(self.least, self.most)
 
 
 RULES = (
@@ -61,9 +63,9 @@ RULES = (
     Rule("stop_word_share", least=0.02, from_words=50),
     Rule("capital_share", most=0.5),
     Rule("non_letter_share", most=0.5),
-    Rule("duplicate_line_share", most=0.3),
-    Rule("bullet_line_share", most=0.9, from_words=50),
-    Rule("ellipsis_line_share", most=0.3, from_words=50),
+    Rule("duplicate_line_share", most=0.3, from_lines=10),
+    Rule("bullet_line_share", most=0.9, from_lines=10),
+    Rule("ellipsis_line_share", most=0.3, from_lines=10),
 )
 
 

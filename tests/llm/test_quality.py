@@ -48,6 +48,10 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     assert tuples(verdicts, "doc_id", "kept", "failed_rules") == expected
 
 
+def test_one_repeated_line_of_three_is_no_reason_to_reject(spark):
+    assert quality.keep_good(documents(spark, [(1, f"Title\n{prose(1)}\nTitle")])).count() == 1
+
+
 def test_the_base_rules_hold_under_any_table_and_end_at_their_limits(spark):
     twice = "a b c d e {} a b c d e".format
     texts = [prose(1, 9), prose(1, 10), twice(prose(2, 39)), twice(prose(2, 40)), None]
