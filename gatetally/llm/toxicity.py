@@ -26,6 +26,9 @@ from gatetally.session import staged
 LONGEST_SUBWORD = 6
 BUCKET_BITS = 22
 
+# A subword that one text has more often than this is no better evidence of that text's label.
+_SATURATION = 3
+
 # The multipliers of FNV hashing and of Fibonacci hashing.
 _ROLL, _SCATTER = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
@@ -53,9 +56,11 @@ class SubwordModel:
     bias: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        text, bucket = subwords(texts)
-        totals = np.bincount(text, self._margin_by_bucket.take(bucket), len(texts))
-        return self.probability(totals / np.maximum(np.bincount(text, minlength=len(texts)), 1))
+        totals, sizes = np.zeros((2, len(texts)))
+        for text, bucket in _subwords_by_length(texts):
+            totals += np.bincount(text, self._margin_by_bucket.take(bucket), len(texts))
+            sizes += np.diff(np.searchsorted(text, np.arange(len(texts) + 1)))
+        return self.probability(totals / np.maximum(sizes, 1))
 
     def margins(self) -> np.ndarray:
         """How far each vector tips the softmax. The mean of these is the margin of the mean."""
@@ -114,18 +119,19 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every subword of every text, the text's position and the subword's bucket."""
+    return tuple(map(np.concatenate, zip(*_subwords_by_length(texts))))
+
+
+def _subwords_by_length(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     characters, starts = folded(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(starts, append=len(characters)))
     hashes = characters[:-1] * _ROLL + characters[1:]
     in_one_word = np.ones(len(hashes), bool)
-    owners, buckets = [], []
     for length in range(3, LONGEST_SUBWORD + 1):
         hashes = hashes[:-1] * _ROLL + characters[length - 1 :]
         in_one_word = in_one_word[:-1] & (characters[length - 2 : -1] > 0)
         places = np.flatnonzero(in_one_word)
-        owners.append(owner.take(places))
-        buckets.append(hashes.take(places) * _SCATTER >> 32 - BUCKET_BITS)
-    return np.concatenate(owners), np.concatenate(buckets)
+        yield owner.take(places), (hashes.take(places) * _SCATTER) >> (32 - BUCKET_BITS)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -152,16 +158,16 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _telling_subwords(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the label, in order, with their G statistic."""
+    """The buckets that most clearly lean to the toxic texts, in order, with their G statistic."""
 
-    def presences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         for batch in batches:
             for label in (0, 1):
                 for texts in chunks(batch["text"].filter(batch["toxic"].to_numpy() == label)):
-                    _, bucket, _ = _counted(*subwords(texts))
-                    yield pa.array(2 * bucket + label)
+                    _, bucket, times = _counted(*subwords(texts))
+                    yield pa.array(np.repeat(2 * bucket + label, np.minimum(times, _SATURATION)))
 
-    partial = map_batches(sample, lambda batches: tally(presences(batches)), "value long, n long")
+    partial = map_batches(sample, lambda batches: tally(sightings(batches)), "value long, n long")
     counts = staged(
         partial.groupBy(F.shiftright("value", 1).alias("bucket")).agg(
             F.sum("n").alias("n"), F.sum(F.col("value") % 2 * F.col("n")).alias("toxic")
@@ -173,8 +179,8 @@ def _telling_subwords(sample: DataFrame, count: int) -> tuple[np.ndarray, np.nda
         seen * F.log(F.greatest(seen, F.lit(1)) / (n * expected))
         for seen, expected in ((toxic, share), (n - toxic, 1 - share))
     )
-    ranked = counts.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "bucket")
-    best = ranked.limit(count).toArrow().sort_by("bucket")
+    leaning = counts.where(toxic > n * share).withColumn("evidence", evidence)
+    best = leaning.orderBy(F.desc("evidence"), "bucket").limit(count).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
 
@@ -199,7 +205,8 @@ def _train(
     """Lower the cross-entropy by Adam, in embeddings, weights and bias at once.
 
     An embedding moves at a pace in proportion to its evidence. A few words in a long text decide
-    its label, and at an even pace the model would learn the other words by heart first.
+    its label, and at an even pace the model would learn the other words by heart first. Both
+    moments fade fast, so that the steps do not die down once the easy texts are learned.
     """
     text = bags.value_parent_indices().to_numpy()
     row, share = (field.to_numpy() for field in bags.flatten().flatten())
@@ -217,5 +224,5 @@ def _train(
         )
         for values, rate, (mean, square), gradient in zip(parameters, rates, moments, gradients):
             mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
+            square += 0.1 * (gradient**2 - square)
+            values -= rate * mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-12)
