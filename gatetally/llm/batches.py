@@ -93,6 +93,11 @@ def add_counts(counts: list[pa.RecordBatch]) -> pa.Table:
     return groups.aggregate([("n", "sum")]).rename_columns(["value", "n"])
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Spark lets a string hold any bytes. Those that are no UTF-8 become U+FFFD."""
+    return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
@@ -102,7 +107,7 @@ def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Also where each text starts. Each starts with a zero of its own, and a zero ends the array.
     """
-    strings = [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    strings = decoded(texts)
     starts = np.cumsum([0, *(len(text) + 1 for text in strings)])[:-1]
     return _folding().take(code_points(" ".join(["", *strings, ""]))), starts
 

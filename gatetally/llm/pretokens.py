@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gatetally.llm.batches import code_points
+from gatetally.llm.batches import code_points, decoded
 
 # What forms a piece of its own together with an apostrophe before it.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -42,7 +42,7 @@ class ByteLevelBpe:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """All pre-tokens as bytes, the text that each is from, and each text's special tokens."""
-        strings = texts.to_pylist()
+        strings = decoded(texts)
         passages = [re.split(self._added, text) if self._added else [text] for text in strings]
         counts = np.array([len(parts) for parts in passages], np.int64)
         flat = [part for parts in passages for part in parts]

@@ -28,6 +28,9 @@ ENCODINGS = {
 _CLASSES = {"[0-9]": digits, "[a-z]": ascii_lowercase, "[A-Z]": ascii_uppercase}
 _CLASS_RUN = "[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+"
 
+# A token may be megabytes long, so it is taken apart in pieces that share one character.
+_OVERLAPPING_PIECE = "(?=(.{2,129})).{1,128}"
+
 
 def battery(token: Column) -> Column:
     """The token's `encoding`, and the `p_value` of its being random; both null if none fits.
@@ -87,16 +90,19 @@ def _runs(token: Column, encoding: Column) -> Column:
 
 def _serial_correlation(token: Column, encoding: Column) -> Column:
     """The correlation of each character's place in the alphabet with that of the next."""
-    k = F.length(encoding["alphabet"])
+    alphabet, k = encoding["alphabet"], F.length(encoding["alphabet"])
 
     def products(centred: Column) -> Column:
         terms = F.transform(centred, lambda x, i: x * F.coalesce(F.get(centred, i + 1), F.lit(0.0)))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    places = F.transform(
-        F.split(token, ""), lambda c: F.instr(encoding["alphabet"], c) - (k + 1) / 2
-    )
-    return let(places, products) / ((k * k - 1) / 12 * F.sqrt(F.length(token) - 1))
+    def add_piece(total: Column, piece: Column) -> Column:
+        places = F.transform(F.split(piece, ""), lambda c: F.instr(alphabet, c) - (k + 1) / 2)
+        return total + let(places, products)
+
+    pieces = F.regexp_extract_all(token, F.lit(_OVERLAPPING_PIECE), 1)
+    spread = (k * k - 1) / 12 * F.sqrt(F.length(token) - 1)
+    return F.aggregate(pieces, F.lit(0.0), add_piece) / spread
 
 
 def _both_normal_tails(score: Column) -> Column:
