@@ -107,11 +107,13 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows now, into the shared folder, and continue from the written copy.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimiser
-    the true size of the rows.
+    the true size of the rows. The copy is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(folder)
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
