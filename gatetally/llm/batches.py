@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,25 @@ from gatetally.storage.files import Folder
 CHUNK_BYTES = 1 << 19
 
 _ARCHIVE_NAME = "gatetally.zip"
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on present and future executors, once per application."""
     context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
-        return
+    with _shipping:
+        if not any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.create(_ARCHIVE_NAME, _zipped_package())
+            context.addPyFile(f"{folder.full_path}/{_ARCHIVE_NAME}")
+
+
+def _zipped_package() -> bytes:
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create(_ARCHIVE_NAME, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE_NAME}")
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def text_function(
