@@ -24,9 +24,14 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def window_starts(items: Column, length: int) -> Column:
+    """The items at which a run of `length` starts."""
+    return F.slice(items, 1, F.greatest(F.size(items) - (length - 1), F.lit(0)))
+
+
 def shingles(items: Column, length: int) -> Column:
     """Each run of `length` neighbouring words, joined by spaces. Bind `items` with `let`."""
-    starts = F.slice(items, 1, F.greatest(F.size(items) - (length - 1), F.lit(0)))
+    starts = window_starts(items, length)
     return F.transform(starts, lambda _, i: F.concat_ws(" ", F.slice(items, i + 1, length)))
 
 

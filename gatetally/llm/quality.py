@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.llm.columns import WORD, let, or_empty, record, shingles, words
+from gatetally.llm.columns import WORD, let, or_empty, record, window_starts, words
 
 # Every table of rules stands on these two: a text has enough words, and does not repeat itself.
 LEAST_WORDS = 10
@@ -102,23 +102,26 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) ->
 
     text = or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = record(words=words(text), lines=lines)
-    return let(let(parts, lambda p: _counts(text, p["words"], p["lines"], stop_words)), judge)
+    parts = record(words=words(text), lines=lines, rest=F.regexp_replace(text, "[a-z ]+", ""))
+    return let(let(parts, lambda bound: _counts(bound, stop_words)), judge)
 
 
-def _counts(text: Column, tokens: Column, lines: Column, stop_words: Sequence[str]) -> Column:
+def _counts(parts: Column, stop_words: Sequence[str]) -> Column:
+    """Characters are counted in the little that is left of a text without small letters."""
+    tokens, lines, rest = parts["words"], parts["lines"], parts["rest"]
+
     def how_many(items: Column, test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(items, test))
 
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.concat_ws("", tokens)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count(rest, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(shingles(tokens, REPEAT_WINDOW), _words_in_repeated_windows),
+        "n_repeat_words": _words_in_repeated_windows(tokens),
         "n_stop_words": how_many(tokens, lambda word: word.isin(list(stop_words))),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count(rest, F.lit(r"[^\p{L}\s\p{M}]")),
         "n_lines": F.size(lines),
         "n_bullet_lines": how_many(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s")),
         "n_ellipsis_lines": how_many(lines, lambda line: line.endswith("...") | line.endswith("…")),
@@ -126,15 +129,20 @@ def _counts(text: Column, tokens: Column, lines: Column, stop_words: Sequence[st
     return record(**{name: count.cast("long") for name, count in counts.items()})
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts those side by side."""
+def _words_in_repeated_windows(tokens: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    Spelling out every window would cost more than all other counts together. So only those are
+    spelled out and compared that share a hash of their first, middle and last word with another.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def hash_and_start(first: Column, start: Column) -> Column:
+        middle, last = (F.get(tokens, start + n) for n in (REPEAT_WINDOW // 2, REPEAT_WINDOW - 1))
+        return F.shiftleft(F.xxhash64(first, middle, last), 32) + start
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
+        return record(text=F.concat_ws(" ", F.slice(tokens, start + 1, REPEAT_WINDOW)), start=start)
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, i: Column) -> Column:
@@ -142,6 +150,20 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    ordered = F.sort_array(F.transform(windows, lambda window, i: record(window=window, start=i)))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    hashed = F.transform(window_starts(tokens, REPEAT_WINDOW), hash_and_start)
+    alike = _with_a_twin(hashed, lambda entry: F.shiftright(entry, 32))
+    repeated = _with_a_twin(F.transform(alike, spelled), lambda window: window["text"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Sorting them must put those side by side."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twins)
