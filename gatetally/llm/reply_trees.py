@@ -5,14 +5,12 @@ self-joins. Those move ids only; texts are fetched for the chosen paths at the e
 a tree, so one may have any number of branches. A chosen path must fit in a row.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.llm.columns import or_empty, record
 from gatetally.operators.dedup import latest_by
-from gatetally.operators.joins import join_many_to_one, not_matching
+from gatetally.operators.joins import join_many_to_one, not_matching, stack
 from gatetally.session import staged
 
 
@@ -43,40 +41,53 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     whose parent is null or absent is a root. Of rows with one id, the best scored counts. Messages
     that answer each other in a circle, and the replies to them, are on no path.
     """
-    unique = latest_by(
-        messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"),
-        ["tree_id", "message_id"],
-        *("score", "parent_id", "role", "text"),
-    )
-    nodes = staged(
-        unique.select(
-            _node("message_id").alias("node"),
-            F.when(F.isnotnull("parent_id"), _node("parent_id")).alias("parent"),
-            # Decimals add up alike in any order, so a tie stays a tie when a task is run again.
+    turn = record(role=or_empty("role"), text=or_empty("text"))
+    # The row numbers are written down before anything relies on them. Decimals add up alike in any
+    # order, so a tie stays a tie when a task is run again.
+    stored = staged(
+        messages.select(
+            *("tree_id", "message_id", "parent_id"),
+            F.monotonically_increasing_id().alias("node"),
             F.col("score").try_cast("decimal(28, 9)").alias("score"),
-            record(role=or_empty("role"), text=or_empty("text")).alias("turn"),
+            turn.alias("turn"),
+            F.xxhash64(turn).alias("wording"),
         )
     )
+    nodes = staged(_linked(stored.drop("turn")))
     steps = _path_steps(nodes)
-    scored = join_many_to_one(steps, nodes.select("node", "score"), ["node"], "inner")
-    paths = scored.groupBy("leaf").agg(F.avg("score").alias("score"), F.count("*").alias("length"))
-    paths = paths.withColumn("tree_id", F.col("leaf.tree"))
-    order = F.desc_nulls_last("score"), F.desc("length"), "leaf"
-    ranked = paths.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
-    )
-    chosen = ranked if per_tree is None else ranked.where(F.col("rank") <= per_tree)
+    chosen = _ranked(steps, nodes)
+    if per_tree is not None:
+        chosen = chosen.where(F.col("rank") <= per_tree)
 
     members = join_many_to_one(steps, chosen, ["leaf"], "inner")
-    spoken = join_many_to_one(members, nodes.select("node", "turn"), ["node"], "inner")
+    spoken = join_many_to_one(members, stored.select("node", "turn"), ["node"], "inner")
     turns = F.sort_array(F.collect_list(F.struct("height", "turn")), asc=False)["turn"]
-    return spoken.groupBy(
-        "tree_id", "rank", F.col("leaf.id").alias("leaf_id"), F.col("score").cast("double").alias("score")
-    ).agg(turns.alias("turns"))
+    return spoken.groupBy("tree_id", "rank", "leaf_id", "score").agg(turns.alias("turns"))
+
+
+def _linked(messages: DataFrame) -> DataFrame:
+    """One `node` per id, with the node of its `parent` if there is one. Structs match on nulls."""
 
+    def address(id_column: str) -> Column:
+        return record(tree=F.col("tree_id"), id=F.col(id_column))
 
-def _node(id_column: str) -> Column:
-    return record(tree=F.col("tree_id"), id=F.col(id_column))
+    nodes = latest_by(messages, ["tree_id", "message_id"], "score", "parent_id", "wording")
+    parents = nodes.select(address("message_id").alias("address"), F.col("node").alias("parent"))
+    replies = nodes.withColumn("address", F.when(F.isnotnull("parent_id"), address("parent_id")))
+    return join_many_to_one(replies, parents, ["address"]).drop("address", "wording")
+
+
+def _ranked(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The path of each `leaf` with its score and its rank in its tree."""
+    paths = join_many_to_one(steps, nodes, ["node"], "inner").groupBy("tree_id", "leaf")
+    scored = paths.agg(
+        F.min_by("message_id", "height").alias("leaf_id"),
+        F.avg("score").cast("double").alias("score"),
+        F.count("*").alias("length"),
+    )
+    order = F.desc_nulls_last("score"), F.desc("length"), "leaf_id"
+    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    return scored.withColumn("rank", rank)
 
 
 def _path_steps(nodes: DataFrame) -> DataFrame:
@@ -86,23 +97,17 @@ def _path_steps(nodes: DataFrame) -> DataFrame:
     each node that deep. Adding a jump to both doubles them. In a forest each pass leaves fewer
     jumps, so those that are left when their number stands still lead into a circle.
     """
-    links = nodes.select(F.col("node").alias("origin"), F.col("parent").alias("node"))
-    jumps = staged(join_many_to_one(links, nodes.select("node"), ["node"], "left_semi"))
+    jumps = nodes.where("parent IS NOT NULL").selectExpr("node AS origin", "parent AS node")
     leaves = not_matching(nodes.select("node"), jumps.select("node"))
-    steps = [staged(leaves.select(F.col("node").alias("origin"), "node", F.lit(0).alias("height")))]
+    steps = [staged(leaves.selectExpr("node AS origin", "node", "0 AS height"))]
     reach, before, left = 1, None, jumps.count()
     while left and left != before:
-        unmeasured = jumps.withColumn("height", F.lit(None).cast("int"))
-        ends = reduce(DataFrame.unionByName, steps, unmeasured)
-        onward = jumps.select(F.col("origin").alias("node"), F.col("node").alias("ancestor"))
-        moved = staged(
-            join_many_to_one(ends, onward, ["node"], "inner").select(
-                "origin", F.col("ancestor").alias("node"), (F.col("height") + reach).alias("height")
-            )
-        )
-        steps.append(moved.where(F.isnotnull("height")))
-        jumps = moved.where(F.isnull("height")).drop("height")
+        # Jumps have no height, which tells them from the steps after the join that they share.
+        onward = jumps.selectExpr("origin AS node", "node AS ancestor")
+        joined = join_many_to_one(stack(jumps, *steps), onward, ["node"], "inner")
+        moved = staged(joined.selectExpr("origin", "ancestor AS node", f"height + {reach} height"))
+        steps.append(moved.where("height IS NOT NULL"))
+        jumps = moved.where("height IS NULL").drop("height")
         reach, before, left = 2 * reach, left, jumps.count()
-    reached = reduce(DataFrame.unionByName, steps)
-    rooted = not_matching(reached, jumps.select("origin")) if left else reached
+    rooted = not_matching(stack(*steps), jumps.select("origin")) if left else stack(*steps)
     return rooted.withColumnRenamed("origin", "leaf")
