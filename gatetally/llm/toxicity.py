@@ -153,7 +153,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     texts = texts.withColumns(
         {"family": F.coalesce(least, order), "draw": F.xxhash64(order, "text")}
     )
-    distinct = earliest_by(texts, ["family", "toxic"], "draw").select("draw", "toxic", "text")
+    one_per_id = earliest_by(texts, ["doc_id"], "draw")
+    distinct = earliest_by(one_per_id, ["family", "toxic"], "draw").select("draw", "toxic", "text")
     return distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
 
