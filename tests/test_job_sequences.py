@@ -251,21 +251,21 @@ def test_an_unreadable_partner_list_changes_nothing(spark, warehouse, tmp_path,
 
 
 def test_resolution_reprices_the_listed_channels_once(spark, warehouse, small_dir):
-    def per_channel(**stand_ins: str) -> str:
-        sums = "sum(tickets_sold)::BIGINT sold, sum(gross_revenue) gross, sum(net_revenue) net"
-        mart = statement("daily_revenue_summary", **stand_ins)
-        return f"(SELECT sales_channel_id, {sums} FROM ({mart}) GROUP BY ALL)"
-
+    per_channel = f"""
+        SELECT sales_channel_id, sum(tickets_sold)::BIGINT AS sold,
+               sum(gross_revenue) AS gross, sum(net_revenue) AS net
+        FROM ({statement("daily_revenue_summary")}) GROUP BY ALL"""
+    # DuckDB misses matches when it joins on the parsed list directly, so that is stored first.
     expected = f"""
         CREATE TEMP TABLE listed AS {statement("partner_list")};
+        CREATE TEMP TABLE extended AS {statement("partners_after_resolution")};
         SELECT sales_channel_id, coalesce(is_active, false) AS resolved, partner_name, partner_type,
                coalesce(new.sold, 0) AS tickets_sold, coalesce(new.gross, 0) AS gross_revenue,
                coalesce(old.net, 0) AS net_revenue_before, coalesce(new.net, 0) AS net_revenue
         FROM ({statement("unconfigured_channels")})
         LEFT JOIN listed USING (sales_channel_id)
-        LEFT JOIN {per_channel()} old USING (sales_channel_id)
-        LEFT JOIN {per_channel(partners="partners_after_resolution")} new USING (sales_channel_id)
-    """
+        LEFT JOIN ({per_channel}) old USING (sales_channel_id)
+        LEFT JOIN (WITH partners AS (FROM extended) {per_channel}) new USING (sales_channel_id)"""
     first = jobs.unknown_channel_resolution(spark, small_dir, warehouse.path())
     assert_same_rows(first, run_sql(small_dir, expected), ignoring=["resolved_at"])
     assert not first.where("resolved_at IS NOT NULL AND net_revenue < net_revenue_before").isEmpty()
