@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gatetally.llm.batches import text_function
-from gatetally.llm.columns import packed, record
+from gatetally.llm.columns import packed
 from gatetally.operators.components import connected_components
 from gatetally.operators.dedup import top_by
 from gatetally.operators.joins import join_many_to_one
@@ -56,11 +56,13 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays.
     """
     members = _with_family(_fingerprinted(docs, shingle_words), max_distance, segments)
-    first = members.groupBy("family").agg(F.min("identity").alias("identity")).drop("family")
-    rows = packed(docs, identity=_identity())
-    kept = rows.join(first, "identity", "left_semi")
+    identity = list(_identity())
+    first = F.min(F.struct(F.isnull("doc_id"), *identity))
+    chosen = members.groupBy("family").agg(*(first[name].alias(name) for name in identity))
+    # Each task thins out repeated rows before their one shuffle, which serves the join as well.
     other_columns = F.to_json(F.col("row").dropFields("text"))
-    return top_by(kept, ["identity"], [other_columns], 1).select("row.*")
+    distinct = top_by(packed(docs, **_identity()), identity, [other_columns], 1)
+    return distinct.join(chosen, identity, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -124,9 +126,9 @@ def _rotated(bits: Column, turn: Column) -> Column:
     return lower.bitwiseOR(F.call_function("shiftleft", bits, BITS - turn))
 
 
-def _identity() -> Column:
-    """What tells rows apart even where ids repeat or are missing, in the order of preference."""
-    return record(unnamed=F.isnull("doc_id"), doc_id=F.col("doc_id"), text=F.xxhash64("text"))
+def _identity() -> dict[str, Column]:
+    """What tells rows apart even where ids repeat or are missing. Neither part is ever null."""
+    return {"id": F.zeroifnull("doc_id"), "content": F.xxhash64("doc_id", "text")}
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -135,9 +137,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
         return pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
 
     of_text = text_function(docs.sparkSession, compute, "long")
-    return staged(
-        docs.select("doc_id", _identity().alias("identity"), of_text("text").alias("fingerprint"))
-    )
+    columns = _identity() | {"fingerprint": of_text("text")}
+    return staged(docs.select("doc_id", "text").withColumns(columns).drop("text"))
 
 
 def _with_family(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
