@@ -191,8 +191,9 @@ class Table:
                 return self.create()
             if most_per_key > 1:
                 raise ValueError(f"the source for {self.spec.name} has several rows for one key")
-            found = in_use.enter_context(cached(self._find(source.select(*key), version.folders)))
+            found = self._find(source.select(*key), version.folders)
             if resolve:
+                found = in_use.enter_context(cached(found)) if version.folders else found
                 stored = matching(self._rows(version, _files_in(found)), source.select(*key))
                 source = in_use.enter_context(cached(resolve(stored, source, key)))
                 found = matching(found, source.select(*key))
