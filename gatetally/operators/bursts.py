@@ -3,31 +3,48 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bursts(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+def bursts(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, period_slots: int = 4096
+) -> DataFrame:
     """Per key, the runs of rows at most `gap` apart: `burst_start`, `burst_end` and `size`.
 
     Time is first cut into slots as long as the gap. The rows of one slot always share a run, so
-    they are counted before the shuffle, and only slots are put in order. However many rows a key
-    has, it cannot have more slots than the clock.
+    they are counted before the shuffle. Slots are put in order a period of `period_slots` at a
+    time, which spreads a hot key over many tasks. Only the runs that touch an end of their period,
+    two at most, then meet those of the key's other periods. A row without a time is in no run.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    micros = F.unix_micros(time)
-    slot = (micros - F.pmod(micros, F.lit(max(gap_micros, 1)))).alias("slot")
-    slots = rows.groupBy(*keys, slot).agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("size")
+    slot_micros = max(gap_micros, 1)
+    period_micros = slot_micros * period_slots
+    start, end = F.unix_micros("burst_start"), F.unix_micros("burst_end")
+
+    slots = rows.groupBy(*keys, _floor(F.unix_micros(time), slot_micros).alias("slot")).agg(
+        F.min(time).alias("burst_start"), F.max(time).alias("burst_end"), F.count("*").alias("size")
     )
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    slots = slots.withColumn("period", _floor(start, period_micros))
+    runs = _joined(slots, [*keys, "period"], gap_micros).drop("period")
+    inside = _floor(start - gap_micros, period_micros) == _floor(end + gap_micros, period_micros)
+    return runs.where(inside).unionByName(_joined(runs.where(~inside), keys, gap_micros))
+
+
+def _floor(micros: Column, length: int) -> Column:
+    return micros - F.pmod(micros, F.lit(length))
+
+
+def _joined(runs: DataFrame, keys: Sequence[str], gap_micros: int) -> DataFrame:
+    """Runs that do not overlap, with those made one that no longer pause separates."""
+    in_order = Window.partitionBy(*keys).orderBy("burst_start")
+    pause = F.unix_micros("burst_start") - F.unix_micros(F.lag("burst_end").over(in_order))
     return (
-        slots.withColumn("burst", F.count_if(pause > gap_micros).over(in_order))
+        runs.withColumn("burst", F.count_if(pause > gap_micros).over(in_order))
         .groupBy(*keys, "burst")
         .agg(
-            F.min("first").alias("burst_start"),
-            F.max("last").alias("burst_end"),
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
             F.sum("size").alias("size"),
         )
         .drop("burst")

@@ -4,7 +4,7 @@ The rule that everything here serves is that face value is not revenue. A privat
 its own net price, so gross comes from the retail price list, and net from the partner's terms.
 
 No side of any join is forced into a broadcast. Spark broadcasts the reference tables because it
-finds their files small, and would shuffle them if they were not.
+finds their files small, and would shuffle them and split the hot keys if they were not.
 """
 
 from collections.abc import Sequence
@@ -98,6 +98,10 @@ def with_visit(tickets: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
+def _with_lookup(tickets: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    return join_many_to_one(tickets, lookup_table(listed, key), [key])
+
+
 def with_pricing(
     tickets: DataFrame, ticket_types: DataFrame, partners: DataFrame, venue: Venue = DEFAULT_VENUE
 ) -> DataFrame:
@@ -113,8 +117,8 @@ def with_pricing(
         "net_multiplier_adult",
         "net_multiplier_other",
     )
-    joined = tickets.join(lookup_table(types, "ticket_type_id"), "ticket_type_id", "left")
-    joined = joined.join(lookup_table(terms, "sales_channel_id"), "sales_channel_id", "left")
+    joined = _with_lookup(tickets, types, "ticket_type_id")
+    joined = _with_lookup(joined, terms, "sales_channel_id")
 
     charged, retail = F.col("real_price"), F.col("base_price")
     gross = F.coalesce(retail, charged)
@@ -186,14 +190,11 @@ def with_dates(
     """
     names = shows.selectExpr("event_id AS root_event_id", "event_name")
     dates = event_dates.selectExpr("event_id", "event_date AS performance_date")
-    return (
-        visited.join(lookup_table(names, "root_event_id"), "root_event_id", "left")
-        .join(lookup_table(dates, "event_id"), "event_id", "left")
-        .withColumns(
-            {
-                "purchased_at": F.col("created_at"),
-                "purchase_date": local_date("created_at", venue.time_zone),
-                "event_date": F.coalesce("performance_date", "checkin_date"),
-            }
-        )
+    named = _with_lookup(visited, names, "root_event_id")
+    return _with_lookup(named, dates, "event_id").withColumns(
+        {
+            "purchased_at": F.col("created_at"),
+            "purchase_date": local_date("created_at", venue.time_zone),
+            "event_date": F.coalesce("performance_date", "checkin_date"),
+        }
     )

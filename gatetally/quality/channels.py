@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import RATIO_DECIMALS, total
 from gatetally.operators.dedup import top_by
+from gatetally.operators.joins import join_many_to_one
 from gatetally.sources.sheets import CHANNEL_ID_PREFIX
 
 NONE = "(none)"
@@ -60,17 +61,18 @@ def shop_matrix(tickets: DataFrame, examples: int = 5) -> DataFrame:
         .groupBy(*pair)
         .agg(F.slice(ascending, 1, examples).alias("sample_prices"))
     )
-    return (
-        counts.join(prices, pair)
-        .select(
-            *pair,
-            "tickets",
-            *(F.sum("tickets").over(Window.partitionBy(by)).alias(f"{by}_tickets") for by in pair),
-            F.col("channel").isin(NONE, "").alias("channel_missing"),
-            "sample_prices",
-        )
-        .orderBy(F.desc("channel_tickets"), F.desc("tickets"), *pair)
-    )
+    matrix = counts.join(prices, pair)
+    for by in pair:
+        totals = counts.groupBy(by).agg(F.sum("tickets").alias(f"{by}_tickets"))
+        matrix = join_many_to_one(matrix, totals, [by])
+    return matrix.select(
+        *pair,
+        "tickets",
+        "channel_tickets",
+        "shop_tickets",
+        F.col("channel").isin(NONE, "").alias("channel_missing"),
+        "sample_prices",
+    ).orderBy(F.desc("channel_tickets"), F.desc("tickets"), *pair)
 
 
 def low_price_shops(

@@ -7,7 +7,8 @@ from gatetally.functions.numbers import percent_of
 from gatetally.functions.rules import first_match
 from gatetally.operators.decoding import with_json
 from gatetally.operators.dedup import latest_by
-from gatetally.operators.joins import stack
+from gatetally.operators.joins import matching, stack
+from gatetally.session import staged
 
 _LINE_ITEMS_SCHEMA = (
     "array<struct<ticketTypeId: string, name: string, amount: bigint, price: double,"
@@ -86,11 +87,11 @@ def price_variance(tickets: DataFrame) -> DataFrame:
         _price_list("real_price").alias("real_prices"),
         _price_list("regular_price").alias("regular_prices"),
     )
-    of_type = Window.partitionBy("ticket_type_id")
-    lowest = F.min(F.array_min("real_prices")).over(of_type)
-    highest = F.max(F.array_max("real_prices")).over(of_type)
-    varies = (lowest < highest) & (F.count("*").over(of_type) > 1)
-    return offered.withColumn("varies", varies).where("varies").drop("varies")
+    # As a struct, the null type matches itself.
+    offered = staged(offered).withColumn("type", F.struct("ticket_type_id"))
+    several_prices = F.min(F.array_min("real_prices")) < F.max(F.array_max("real_prices"))
+    types = offered.groupBy("type").agg((several_prices & (F.count("*") > 1)).alias("varies"))
+    return matching(offered, types.where("varies").select("type")).drop("type")
 
 
 def shop_discounts(tickets: DataFrame, orders: DataFrame) -> DataFrame:

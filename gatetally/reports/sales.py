@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.dates import month_start
 from gatetally.functions.numbers import MONEY_DECIMALS, percent_of, total
 from gatetally.operators.days import Days, daily_totals
+from gatetally.operators.dedup import top_by
 from gatetally.plans.marts import is_paid
 from gatetally.plans.tickets import with_pricing
 from gatetally.venue import DEFAULT_VENUE, Venue
@@ -72,23 +73,31 @@ def partner_scorecard(fact: DataFrame) -> DataFrame:
 
 
 def top_shops(tickets: DataFrame, count: int = 10) -> DataFrame:
-    """The private shops with the most net revenue in each month, from the wide fact."""
-    shops = (
-        tickets.where(is_paid() & F.isnotnull("purchase_date") & (F.col("undershop_id") != ""))
-        .groupBy(month_start("purchase_date").alias("purchase_month"), "undershop_id")
+    """The private shops with the most net revenue in each month, from the wide fact.
+
+    A month's total travels as a row without a shop, ahead of the others. Each task can therefore
+    leave out all but its best shops before a month is brought together.
+    """
+    month, shop = "purchase_month", "undershop_id"
+    takings = (
+        tickets.where(is_paid() & F.isnotnull("purchase_date") & (F.col(shop) != ""))
+        .withColumn(month, month_start("purchase_date"))
+        .groupingSets([[month, shop], [month]], month, shop)
         .agg(F.count("*").alias("tickets_sold"), *_takings())
     )
-    month = Window.partitionBy("purchase_month")
-    ranked = shops.select(
-        "purchase_month",
-        "undershop_id",
-        F.row_number().over(month.orderBy(_by_net_revenue(), "undershop_id")).alias("net_rank"),
+    order = [F.isnotnull(shop), _by_net_revenue(), F.col(shop)]
+    in_month = Window.partitionBy(month).orderBy(*order)
+    month_total = F.first("net_revenue").over(in_month)
+    ranked = top_by(takings, [month], order, count + 1).select(
+        month,
+        shop,
+        (F.row_number().over(in_month) - 1).alias("net_rank"),
         "tickets_sold",
         "gross_revenue",
         "net_revenue",
-        percent_of(F.col("net_revenue"), F.sum("net_revenue").over(month)).alias("pct_of_month"),
+        percent_of(F.col("net_revenue"), month_total).alias("pct_of_month"),
     )
-    return ranked.where(F.col("net_rank") <= count)
+    return ranked.where(F.col("net_rank") > 0)
 
 
 def revenue_overview(sales: DataFrame, days: Days) -> DataFrame:

@@ -98,14 +98,15 @@ def runs_by_hand(times: list, gap: timedelta) -> list[tuple]:
 
 @pytest.mark.parametrize("start", ["2026-03-01 23:55", "1969-12-31 23:55"])
 @pytest.mark.parametrize("gap", [timedelta(0), timedelta(seconds=10)])
-def test_bursts_equal_a_walk_through_the_times(spark, start, gap):
+@pytest.mark.parametrize("period_slots", [1, 5, 4096])
+def test_bursts_equal_a_walk_through_the_times(spark, start, gap, period_slots):
     chance = random.Random(7)
     times = {
         key: [at(start) + timedelta(seconds=chance.randrange(600)) for _ in range(60)]
         for key in range(30)
     }
     keys, moments = zip(*((key, time) for key in times for time in times[key]), strict=True)
-    found = bursts(frame(spark, key=keys, time=moments), ["key"], "time", gap)
+    found = bursts(frame(spark, key=keys, time=moments), ["key"], "time", gap, period_slots)
     expected = [(key, *run) for key in times for run in runs_by_hand(times[key], gap)]
     assert sorted(tuples(found)) == expected
 

@@ -11,7 +11,8 @@ from gatetally.operators.dedup import known_unique, latest_by
 from gatetally.operators.joins import broadcast_if_few, join_many_to_one, within_range_of
 from gatetally.plans import queries as plans
 from gatetally.plans.model import open_model
-from gatetally.plans.tickets import ids_around
+from gatetally.plans.tickets import ids_around, with_pricing
+from gatetally.quality import queries as quality
 from gatetally.reports import queries as reports
 from gatetally.sources import queries as sources
 from gatetally.storage.spec import Partitioning, TableSpec, count, day
@@ -55,6 +56,35 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, settings, hot, partitions):
     assert max(sizes) < 30_000
 
 
+def test_a_hot_channel_is_spread_where_the_partners_are_not_broadcast(spark, settings, tiny_dir):
+    settings(NO_BROADCAST | SMALL_PARTITIONS)
+    tickets = with_hot_key(spark, 7).selectExpr(
+        "string(key) AS sales_channel_id",
+        "string(id) AS ticket_type_id",
+        "'Adult' AS ticket_name",
+        "'shop' AS undershop_id",
+        "1D AS real_price",
+    )
+    lists = (spark.read.parquet(f"{tiny_dir}/{n}.parquet") for n in ("ticket_types", "partners"))
+    priced = with_pricing(tickets, *lists).withColumn("task", F.spark_partition_id())
+    sizes = priced.toArrow()["task"].value_counts().field("counts").to_pylist()
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 30_000
+
+
+def test_no_task_gathers_all_shops_of_a_month_channel_or_type(spark, tiny_dir, capsys):
+    plan = plan_of(reports.top_shops(spark, tiny_dir), capsys)
+    assert "row_number(), 11, Partial" in plan
+    assert tables_read(plan).count("raw_tickets") == 1
+    assert "Window" not in plan_of(quality.price_variance_by_shop(spark, tiny_dir), capsys)
+
+    matrix = quality.channel_shop_matrix(spark, tiny_dir)
+    matrix.collect()
+    plan = plan_of(matrix, capsys)
+    assert "unboundedfollowing" not in plan
+    assert plan.partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, settings, tmp_path):
     settings(SMALL_PARTITIONS)
     spec = TableSpec("test", "rows", "", (count("id"), day("on")), partitioning=Partitioning("on"))
