@@ -105,7 +105,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format each conversation, and sum up the turns and learned text that can be read back."""
-    paths = reply_trees.best_paths(reply_trees.as_replies(conversations))
+    paths = reply_trees.flat_paths(conversations)
     formatted = F.col("formatted")
     read_back = chat_template.format_chats(paths).select(
         F.col("tree_id").alias("conv_id"),

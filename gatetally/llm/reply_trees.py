@@ -1,8 +1,9 @@
 """From trees of replies to conversations, with joins and built-in functions only.
 
 Paths are followed from all leaves at once by pointer doubling, so a depth of d takes log2(d)
-self-joins. Those move ids only; texts are fetched for the chosen paths at the end. No step gathers
-a tree, so one may have any number of branches. A chosen path must fit in a row.
+self-joins. Those move ids only. The texts are read again at the end, and never written: those of a
+small tree travel together, in one shuffle. Those of a large tree are fetched one by one, so it may
+have any number of branches. A path must fit in a row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,84 +11,135 @@ from pyspark.sql import functions as F
 
 from gatetally.llm.columns import or_empty, record
 from gatetally.operators.dedup import latest_by
-from gatetally.operators.joins import join_many_to_one, not_matching, stack
+from gatetally.operators.joins import join_many_to_one, matching, not_matching, stack
 from gatetally.session import staged
 
+# A tree is small up to this size. Each row counts extra, so that a small tree has at most 128.
+SMALL_TREE_BYTES = 1 << 18
+_EXTRA_BYTES = 1 << 11
 
-def as_replies(conversations: DataFrame) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as trees in which each answers the one before.
-
-    Every row is kept, repeated ones too. Rows of one turn are ordered by role and text, and those
-    without a turn come last. The rows without a `conv_id` are one conversation.
-    """
-    order = F.asc_nulls_last("turn"), or_empty("role"), or_empty("text")
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = conversations.select(
-        F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text"
-    )
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(None).cast("double")})
+_PATH = ("tree", "rank", "leaf_id", "score")
 
 
 def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The best root-to-leaf paths of each tree, or with `per_tree=None` all of them.
 
     `messages` has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns
-    are not read. The result has `tree_id`, `rank` from 1, `leaf_id`, `score` and `turns` (`role`,
-    `text`) from the root on. A path's score is the mean of those that its messages have, and ranks
-    last if there is none. Ties go to the longer path, then to the lesser leaf.
+    are not read. It must give the same rows each time it is read. The result has `tree_id`, `rank`
+    from 1, `leaf_id`, `score` and `turns` (`role`, `text`) from the root on. A path's score is the
+    mean of those that its messages have, and ranks last if there is none. Ties go to the longer
+    path, then to the lesser leaf.
 
     A null role or text is empty, and a null tree or message id is an id like any other. A message
     whose parent is null or absent is a root. Of rows with one id, the best scored counts. Messages
     that answer each other in a circle, and the replies to them, are on no path.
     """
-    turn = record(role=or_empty("role"), text=or_empty("text"))
-    # The row numbers are written down before anything relies on them. Decimals add up alike in any
-    # order, so a tie stays a tie when a task is run again.
-    stored = staged(
-        messages.select(
-            *("tree_id", "message_id", "parent_id"),
-            F.monotonically_increasing_id().alias("node"),
-            F.col("score").try_cast("decimal(28, 9)").alias("score"),
-            turn.alias("turn"),
-            F.xxhash64(turn).alias("wording"),
-        )
-    )
-    nodes = staged(_linked(stored.drop("turn")))
-    steps = _path_steps(nodes)
-    chosen = _ranked(steps, nodes)
+    # Decimals add up alike in any order, so a tie stays a tie when a task is run again.
+    score = F.col("score").try_cast("decimal(28, 9)").alias("score")
+    key = record(id=F.col("message_id"), wording=F.xxhash64(_turn()))
+    rows = messages.select(*_keyed_turn("tree_id", key), "message_id", "parent_id", score)
+    outline = _numbered(rows.withColumn("bytes", _bytes()).drop("turn"))
+    current = latest_by(outline, ["tree", "message_id"], "score", "parent_id", "key")
+    paths = _ranked_paths(current)
     if per_tree is not None:
-        chosen = chosen.where(F.col("rank") <= per_tree)
+        paths = paths.where(F.col("rank") <= per_tree)
+    return _with_turns(paths, rows.select("tree", "key", "turn"), outline, keep_repeats=False)
+
+
+def flat_paths(conversations: DataFrame) -> DataFrame:
+    """`best_paths` for rows of `conv_id`, `turn`, `role` and `text`: each turn answers the last.
+
+    Every row is kept, repeated ones too. Rows of one turn are ordered by role and text, and those
+    without a turn come last. The rows without a `conv_id` are one conversation.
+    """
+    key = record(missing=F.isnull("turn"), turn=F.col("turn"))
+    rows = conversations.select(*_keyed_turn("conv_id", key))
+    place = F.row_number().over(Window.partitionBy("tree").orderBy("key"))
+    turns = rows.groupBy("tree", "key").agg(F.sum(_bytes()).alias("bytes"))
+    replies = turns.withColumn("message_id", place).withColumns(
+        {
+            "parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)),
+            "score": F.lit(None).cast("double"),
+        }
+    )
+    outline = _numbered(replies)
+    return _with_turns(_ranked_paths(outline), rows, outline, keep_repeats=True)
+
+
+def _turn() -> Column:
+    return record(role=or_empty("role"), text=or_empty("text"))
+
+
+def _keyed_turn(tree_id: str, key: Column) -> list[Column]:
+    """A row's `turn`, and the `tree` and `key` by which it is found. Structs match on nulls."""
+    return [record(id=F.col(tree_id)).alias("tree"), key.alias("key"), _turn().alias("turn")]
+
+
+def _bytes() -> Column:
+    return F.octet_length("turn.text").cast("long") + F.octet_length("turn.role") + _EXTRA_BYTES
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """Adds `node`, a row number that is written down before anything relies on it."""
+    return staged(messages.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _with_turns(
+    paths: DataFrame, texts: DataFrame, outline: DataFrame, keep_repeats: bool
+) -> DataFrame:
+    """The paths with `turns` in place of their `keys`."""
+    sizes = outline.groupBy("tree").agg(F.sum("bytes").alias("bytes"))
+    large = staged(sizes.where(F.col("bytes") > SMALL_TREE_BYTES).select("tree"))
+    paths = staged(paths)
+    spoken = stack(
+        _from_whole_trees(paths, not_matching(texts, large), keep_repeats),
+        _from_single_messages(matching(paths, large), matching(texts, large), keep_repeats),
+    )
+    return spoken.select(F.col("tree.id").alias("tree_id"), "rank", "leaf_id", "score", "turns")
+
+
+def _from_whole_trees(paths: DataFrame, texts: DataFrame, keep_repeats: bool) -> DataFrame:
+    def turns_of(key: Column) -> Column:
+        found = F.filter("texts", lambda text: text["key"] == key)["turn"]
+        return F.sort_array(found) if keep_repeats else F.slice(found, 1, 1)
+
+    trees = texts.groupBy("tree").agg(F.collect_list(F.struct("key", "turn")).alias("texts"))
+    turns = F.flatten(F.transform("keys", turns_of))
+    return paths.join(trees.hint("merge"), "tree").select(*_PATH, turns.alias("turns"))
+
 
-    members = join_many_to_one(steps, chosen, ["leaf"], "inner")
-    spoken = join_many_to_one(members, stored.select("node", "turn"), ["node"], "inner")
-    turns = F.sort_array(F.collect_list(F.struct("height", "turn")), asc=False)["turn"]
-    return spoken.groupBy("tree_id", "rank", "leaf_id", "score").agg(turns.alias("turns"))
+def _from_single_messages(paths: DataFrame, texts: DataFrame, keep_repeats: bool) -> DataFrame:
+    if not keep_repeats:
+        texts = latest_by(texts, ["tree", "key"], "turn")
+    members = paths.select(*_PATH, F.posexplode("keys").alias("depth", "key"))
+    spoken = join_many_to_one(members, texts, ["tree", "key"], "inner")
+    turns = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
+    return spoken.groupBy(*_PATH).agg(turns.alias("turns"))
 
 
 def _linked(messages: DataFrame) -> DataFrame:
-    """One `node` per id, with the node of its `parent` if there is one. Structs match on nulls."""
+    """Adds the node of each message's `parent`, if there is one."""
 
     def address(id_column: str) -> Column:
-        return record(tree=F.col("tree_id"), id=F.col(id_column))
+        return record(tree=F.col("tree.id"), id=F.col(id_column))
 
-    nodes = latest_by(messages, ["tree_id", "message_id"], "score", "parent_id", "wording")
-    parents = nodes.select(address("message_id").alias("address"), F.col("node").alias("parent"))
-    replies = nodes.withColumn("address", F.when(F.isnotnull("parent_id"), address("parent_id")))
-    return join_many_to_one(replies, parents, ["address"]).drop("address", "wording")
+    parents = messages.select(address("message_id").alias("address"), F.col("node").alias("parent"))
+    replies = messages.withColumn("address", F.when(F.isnotnull("parent_id"), address("parent_id")))
+    return join_many_to_one(replies, parents, ["address"]).drop("address", "parent_id", "bytes")
 
 
-def _ranked(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The path of each `leaf` with its score and its rank in its tree."""
-    paths = join_many_to_one(steps, nodes, ["node"], "inner").groupBy("tree_id", "leaf")
+def _ranked_paths(messages: DataFrame) -> DataFrame:
+    """The path to each leaf: its score, its rank in its tree, and the `keys` of its messages."""
+    nodes = staged(_linked(messages))
+    paths = join_many_to_one(_path_steps(nodes), nodes, ["node"], "inner").groupBy("tree", "leaf")
     scored = paths.agg(
         F.min_by("message_id", "height").alias("leaf_id"),
         F.avg("score").cast("double").alias("score"),
-        F.count("*").alias("length"),
+        F.sort_array(F.collect_list(F.struct("height", "key")), asc=False)["key"].alias("keys"),
     )
-    order = F.desc_nulls_last("score"), F.desc("length"), "leaf_id"
-    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
-    return scored.withColumn("rank", rank)
+    order = F.desc_nulls_last("score"), F.size("keys").desc(), "leaf_id"
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy(*order))
+    return scored.withColumn("rank", rank).drop("leaf")
 
 
 def _path_steps(nodes: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatetally.llm import queries
 from gatetally.llm.chat_template import format_chats, learned_texts, read_turns
-from gatetally.llm.reply_trees import as_replies, best_paths
+from gatetally.llm.reply_trees import SMALL_TREE_BYTES, best_paths, flat_paths
 from gatetally.statements import statement
 from tests.builders import frame, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -71,17 +72,27 @@ def test_orphans_circles_repeats_and_nulls(spark):
     assert format_chats(best_paths(messages(spark, rows).limit(0))).isEmpty()
 
 
-def test_flat_conversations_keep_every_row_in_order(spark):
+@pytest.mark.parametrize("copies", [3, 3000])
+def test_a_repeated_message_is_spoken_once_in_a_tree_of_any_size(spark, copies):
+    rows = [(None, 1, None, 0.0), *[(None, 2, 1, 5.0)] * copies, (None, None, 1, 1.0)]
+    outscored = messages(spark, rows).withColumns({"score": F.lit(-1.0), "text": F.lit("draft")})
+    paths = best_paths(messages(spark, rows).union(outscored), per_tree=None)
+    assert tuples(paths, "rank", "turns.text") == [(1, ["1", "2"]), (2, ["1", ""])]
+
+
+@pytest.mark.parametrize("last", ["last", "x" * SMALL_TREE_BYTES], ids=["small", "large"])
+def test_flat_conversations_keep_every_row_in_order(spark, last):
     flat = frame(
         spark,
         conv_id=[1, 1, 1, 1, 1, None],
         turn=[None, 7, 7, 7, -2, 0],
         role=["user", "user", "user", "assistant", None, "user"],
-        text=["last", "again", "again", None, "first", "alone"],
+        text=[last, "again", "again", None, "first", last],
     )
-    paths = best_paths(as_replies(with_clashes(flat, "score", "message_id")))
-    expected = [(1, ["first", "", "again", "again", "last"]), (None, ["alone"])]
+    paths = flat_paths(with_clashes(flat, "score", "message_id", "key", "tree"))
+    expected = [(1, ["first", "", "again", "again", last]), (None, [last])]
     assert tuples(paths, "tree_id", "turns.text") == expected
+    assert flat_paths(flat.limit(0)).isEmpty()
 
 
 def test_the_template_and_its_mask(spark):
