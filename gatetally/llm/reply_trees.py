@@ -39,7 +39,8 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     key = record(id=F.col("message_id"), wording=F.xxhash64(_turn()))
     rows = messages.select(*_keyed_turn("tree_id", key), "message_id", "parent_id", score)
     outline = _numbered(rows.withColumn("bytes", _bytes()).drop("turn"))
-    current = latest_by(outline, ["tree", "message_id"], "score", "parent_id", "key")
+    # The node settles ties between copies, so that both sides of a self-join keep the same one.
+    current = latest_by(outline, ["tree", "message_id"], "score", "parent_id", "key", "node")
     paths = _ranked_paths(current)
     if per_tree is not None:
         paths = paths.where(F.col("rank") <= per_tree)

@@ -74,9 +74,9 @@ def test_orphans_circles_repeats_and_nulls(spark):
 
 @pytest.mark.parametrize("copies", [3, 3000])
 def test_a_repeated_message_is_spoken_once_in_a_tree_of_any_size(spark, copies):
-    rows = [(None, 1, None, 0.0), *[(None, 2, 1, 5.0)] * copies, (None, None, 1, 1.0)]
+    rows = [(None, 1, None, 0.0), (None, 2, 1, 5.0), (None, None, 1, 1.0)] * copies
     outscored = messages(spark, rows).withColumns({"score": F.lit(-1.0), "text": F.lit("draft")})
-    paths = best_paths(messages(spark, rows).union(outscored), per_tree=None)
+    paths = best_paths(messages(spark, rows).union(outscored).repartition(7), per_tree=None)
     assert tuples(paths, "rank", "turns.text") == [(1, ["1", "2"]), (2, ["1", ""])]
 
 
