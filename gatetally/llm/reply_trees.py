@@ -18,6 +18,9 @@ from gatetally.session import staged
 SMALL_TREE_BYTES = 1 << 18
 _EXTRA_BYTES = 1 << 11
 
+# Up to this rank, Spark thins out a tree's paths in every task before it brings them together.
+_THINNING_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 _PATH = ("tree", "rank", "leaf_id", "score")
 
 
@@ -41,9 +44,7 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     outline = _numbered(rows.withColumn("bytes", _bytes()).drop("turn"))
     # The node settles ties between copies, so that both sides of a self-join keep the same one.
     current = latest_by(outline, ["tree", "message_id"], "score", "parent_id", "key", "node")
-    paths = _ranked_paths(current)
-    if per_tree is not None:
-        paths = paths.where(F.col("rank") <= per_tree)
+    paths = _best(_scored_paths(current), per_tree)
     return _with_turns(paths, rows.select("tree", "key", "turn"), outline, keep_repeats=False)
 
 
@@ -64,7 +65,7 @@ def flat_paths(conversations: DataFrame) -> DataFrame:
         }
     )
     outline = _numbered(replies)
-    return _with_turns(_ranked_paths(outline), rows, outline, keep_repeats=True)
+    return _with_turns(_best(_scored_paths(outline), 1), rows, outline, keep_repeats=True)
 
 
 def _turn() -> Column:
@@ -129,18 +130,36 @@ def _linked(messages: DataFrame) -> DataFrame:
     return join_many_to_one(replies, parents, ["address"]).drop("address", "parent_id", "bytes")
 
 
-def _ranked_paths(messages: DataFrame) -> DataFrame:
-    """The path to each leaf: its score, its rank in its tree, and the `keys` of its messages."""
+def _scored_paths(messages: DataFrame) -> DataFrame:
+    """The path to each leaf, with its score and the `keys` of its messages."""
     nodes = staged(_linked(messages))
     paths = join_many_to_one(_path_steps(nodes), nodes, ["node"], "inner").groupBy("tree", "leaf")
-    scored = paths.agg(
+    return paths.agg(
         F.min_by("message_id", "height").alias("leaf_id"),
         F.avg("score").cast("double").alias("score"),
         F.sort_array(F.collect_list(F.struct("height", "key")), asc=False)["key"].alias("keys"),
-    )
-    order = F.desc_nulls_last("score"), F.size("keys").desc(), "leaf_id"
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy(*order))
-    return scored.withColumn("rank", rank).drop("leaf")
+    ).drop("leaf")
+
+
+def _best(paths: DataFrame, per_tree: int | None) -> DataFrame:
+    """The best paths of each tree with their `rank`. No task gets all those of a large tree."""
+    order = F.desc_nulls_last("score"), F.size("keys").desc(), F.asc("leaf_id")
+    if per_tree is not None and per_tree <= int(paths.sparkSession.conf.get(_THINNING_SETTING)):
+        rank = F.row_number().over(Window.partitionBy("tree").orderBy(*order))
+        ranked = paths.withColumn("rank", rank)
+    else:
+        ranked = _ranked_in_ranges(paths.orderBy("tree", *order))
+    return ranked if per_tree is None else ranked.where(F.col("rank") <= per_tree)
+
+
+def _ranked_in_ranges(ordered: DataFrame) -> DataFrame:
+    """Each task numbers its range of the sorted paths; a tree's earlier ranges are then added."""
+    positions = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = staged(ordered.withColumns(positions))
+    earlier = F.sum(F.count("*")).over(Window.partitionBy("tree").orderBy("range")) - F.count("*")
+    shifts = numbered.groupBy("tree", "range").agg((earlier + 1 - F.min("place")).alias("shift"))
+    shifted = join_many_to_one(numbered, shifts, ["tree", "range"], "inner")
+    return shifted.withColumn("rank", F.expr("int(place + shift)")).drop(*positions, "shift")
 
 
 def _path_steps(nodes: DataFrame) -> DataFrame:

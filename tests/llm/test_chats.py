@@ -23,7 +23,7 @@ def messages(spark, rows: list[tuple]):
     return table.withColumns({"role": F.lit("user"), "text": F.col("message_id").cast("string")})
 
 
-def ranked_by_hand(rows: list[tuple], per_tree: int) -> list[tuple]:
+def ranked_by_hand(rows: list[tuple], per_tree: int | None) -> list[tuple]:
     result = []
     for tree in {row[0] for row in rows}:
         parent, score = ({row[1]: row[n] for row in rows if row[0] == tree} for n in (2, 3))
@@ -48,6 +48,19 @@ def test_the_best_paths_are_those_of_walking_every_branch(spark):
     assert tuples(paths, "tree_id", "rank", "turns.text") == ranked_by_hand(rows, 3)
 
 
+@pytest.mark.parametrize("per_tree", [1500, None])
+def test_the_paths_of_a_large_tree_are_ranked_across_tasks(spark, settings, per_tree):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    dice = random.Random(2)
+    rows = [
+        (tree, n, 0 if n else None, float(dice.randrange(5)))
+        for tree, size in enumerate([3, 4000, 1, 700])
+        for n in range(size)
+    ]
+    paths = best_paths(messages(spark, rows), per_tree)
+    assert tuples(paths, "tree_id", "rank", "turns.text") == ranked_by_hand(rows, per_tree)
+
+
 def test_orphans_circles_repeats_and_nulls(spark):
     rows = [
         *[
