@@ -8,6 +8,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
@@ -39,6 +40,7 @@ _GZIP_START, _PLAIN_START = b"\x1f\x8b\x08", b"WARC/1."
 _RECORD_START = re.compile(re.escape(_GZIP_START) + b"|" + re.escape(_PLAIN_START))
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = zlib.MAX_WBITS | 16
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _PIECE_BYTES = 1 << 14
 _LONGEST_HEADER = 1 << 16
@@ -96,7 +98,8 @@ def read_warc(spark: SparkSession, folder: str, with_blocks: bool = True) -> Dat
 
     `file` is relative to the folder; `offset`, `length` and `sha256` are those of the bytes as they
     are stored. Bytes that are no record make one row that is not `readable`, up to the next record,
-    so every byte is in exactly one row. A task holds one batch of a few megabytes, or one record.
+    so every byte is in exactly one row. So does a record that fails its own check: the gzip sum, or
+    the block digest if it is not compressed. A task holds a few megabytes, or one record.
     """
     root = Folder(spark, folder).full_path
 
@@ -175,6 +178,8 @@ class _WarcFile:
             if end > self._size:
                 raise ValueError("the record is cut off")
             content = self._read(offset, end - offset)
+            if _contradicts(fields.get("warc-block-digest", ""), content[start : start + length]):
+                raise ValueError("the block is not the one that its header describes")
         if length < 0 or content[start + length :] != _BLANK_LINE:
             raise ValueError("the record does not end where its header says")
         return end, fields, content[start : start + length]
@@ -209,6 +214,16 @@ class _WarcFile:
         return self._buffer[offset - self._buffered_from : end - self._buffered_from]
 
 
+def _contradicts(block_digest: str, block: bytes) -> bool:
+    """Whether a digest is another block's. An unknown algorithm or spelling proves nothing."""
+    algorithm, _, stated = block_digest.lower().rstrip("=").partition(":")
+    if (algorithm := algorithm.replace("-", "")) not in _DIGEST_ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, block).digest()
+    spellings = digest.hex(), b32encode(digest).decode().lower().rstrip("=")
+    return any(len(spelled) == len(stated) and spelled != stated for spelled in spellings)
+
+
 def _header(content: bytes) -> tuple[int, int, dict[str, str]]:
     """Where a record's block starts, its length, and the header's fields by lower-case name."""
     if not _VERSION_LINE.match(content):

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import shutil
+from base64 import b32encode, b64encode
 from pathlib import Path
 
 import pytest
@@ -17,8 +18,9 @@ CAPTURED = at("2026-09-15 08:00")
 RANGES = (1 << 11, 1 << 14)
 
 
-def plain_record(block: bytes) -> bytes:
-    header = f"WARC/1.0\r\nwarc-type: response\r\nContent-Length: {len(block)}\r\n\r\n"
+def plain_record(block: bytes, digest: str | None = None) -> bytes:
+    stated = f"WARC-Block-Digest: {digest}\r\n" if digest else ""
+    header = f"WARC/1.0\r\nwarc-type: response\r\n{stated}Content-Length: {len(block)}\r\n\r\n"
     return header.encode() + block + b"\r\n\r\n"
 
 
@@ -106,6 +108,28 @@ def test_the_majority_decides_what_is_altered_missing_or_extra(spark, archive, t
     ]
 
 
+def test_of_two_uncompressed_replicas_the_block_digest_tells_which_is_damaged(spark, tmp_path):
+    block = prose(1).encode()
+    sha1 = hashlib.sha1(block).digest()
+    records = [
+        plain_record(block, f"sha1:{b32encode(sha1).decode()}"),
+        plain_record(block, f"sha1:{b64encode(sha1).decode()}"),
+        plain_record(block, f"SHA-256:{hashlib.sha256(block).hexdigest()}"),
+        plain_record(block, "unheard-of:1234"),
+    ]
+    third = len(records[0]) + len(records[1])
+    replicas = {name: tmp_path / name for name in ("east", "west")}
+    for folder, offset in zip(replicas.values(), (0, third)):
+        folder.mkdir()
+        (folder / "crawl.warc").write_bytes(b"".join(records))
+        flip(folder / "crawl.warc", offset + len(block))
+    damage = fixity.audit(spark, replicas, RANGES)
+    assert tuples(damage, "replica", "offset", "problem", "repair_from") == [
+        ("east", 0, "unreadable", "west"),
+        ("west", third, "unreadable", "east"),
+    ]
+
+
 def test_equal_replicas_have_no_damage_and_an_empty_one_lacks_everything(spark, archive, tmp_path):
     empty = tmp_path / "empty"
     assert write_warc(frame(spark, page_id=[1], url=[""], html=[""]).limit(0), empty, CAPTURED) == 0
