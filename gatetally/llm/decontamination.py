@@ -5,7 +5,8 @@ one is compared with the words around it by exact edit distance. So nothing is r
 unchanged copy is always found, and an edited one with the chance asked for.
 
 Words are runs of letters and digits, in either case. The items are broadcast in blocks of bounded
-size, and the texts are never shuffled.
+size, one block at a time. The first is searched as the texts go by. Each further one takes a pass of
+its own over them, which writes down only its hits, and those are then joined to the texts.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatetally.llm.batches import folded, ranges, text_function
 from gatetally.llm.cgk import Scheme, Sequences, allowed_edits, calibrated_scheme
+from gatetally.llm.columns import let, packed
+from gatetally.operators.joins import join_many_to_one, stack
+from gatetally.session import staged
 
 _LEAKS = "array<struct<item_id: long, edits: long>>"
 
@@ -51,17 +56,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """For each row, its `doc_id` and its `leaks`: each `item_id` in it, with the fewest `edits`.
 
     `benchmark` has `item_id` and `text`. A null or empty text holds nothing and is held by nothing.
-    Repeated items count once. Repeated documents are searched each, null ids are passed on, and
-    other columns are not read.
+    Items with the same id count once. Repeated documents are searched each, null ids are passed on,
+    and other columns are not read.
     """
-    return docs.select("doc_id", _leaks(benchmark, search).alias("leaks"))
+    searched = _with_leaks(docs.select("doc_id", "text"), benchmark, search)
+    return searched.select("row.doc_id", _fewest_edits_per_item(F.col("leaks")).alias("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows without leaks, with all their columns as they are."""
-    return docs.where(F.size(_leaks(benchmark, search)) == 0)
+    return _with_leaks(docs, benchmark, search).where(F.size("leaks") == 0).select("row.*")
 
 
 def word_hashes(texts: pa.Array) -> Sequences:
@@ -178,15 +184,42 @@ class Block:
         return pa.array([list(fewest.items()) for fewest in found], pa.list_(leak))
 
 
-def _leaks(benchmark: DataFrame, search: Search) -> Column:
-    spark = benchmark.sparkSession
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+    """Each document as one column, `row`, with the `leaks` that all blocks find in it."""
+    spark, digest = docs.sparkSession, F.unhex(F.sha2("text", 256))
 
-    def in_block(rows: list[Row]) -> Column:
-        block = spark.sparkContext.broadcast(Block(rows, search))
+    def broadcast(items: list[Row]) -> Broadcast:
+        return spark.sparkContext.broadcast(Block(items, search))
+
+    def leaks(block: Broadcast) -> Column:
         return text_function(spark, lambda texts: block.value.leaks(texts), _LEAKS)("text")
 
-    found = [in_block(rows) for rows in _item_blocks(benchmark, search.block_chars)]
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *found))
+    def written_hits(items: list[Row]) -> DataFrame:
+        block = broadcast(items)
+        hits = docs.select(digest.alias("digest"), F.explode(leaks(block)).alias("leak"))
+        hits = staged(hits.distinct())
+        block.destroy()
+        return hits
+
+    blocks = _item_blocks(benchmark, search.block_chars)
+    first = next(blocks, [])
+    further = [written_hits(items) for items in blocks]
+    rows = packed(docs, digest=digest, leaks=leaks(broadcast(first)))
+    if further:
+        by_text = stack(*further).groupBy("digest").agg(F.collect_list("leak").alias("further"))
+        rows = join_many_to_one(rows, staged(by_text), ["digest"])
+        rows = rows.withColumn("leaks", F.coalesce(F.concat("leaks", "further"), "leaks"))
+    return rows.select("row", "leaks")
+
+
+def _fewest_edits_per_item(leaks: Column) -> Column:
+    def firsts(ordered: Column) -> Column:
+        def is_first(leak: Column, i: Column) -> Column:
+            return (i == 0) | ~leak["item_id"].eqNullSafe(F.get(ordered, i - 1)["item_id"])
+
+        return F.filter(ordered, is_first)
+
+    return let(F.sort_array(leaks), firsts)
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:

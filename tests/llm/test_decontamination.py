@@ -78,6 +78,25 @@ def test_odd_rows_and_any_number_of_blocks_give_the_same_leaks(spark, block_char
     assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 4)
 
 
+@pytest.mark.parametrize("block_chars", [1, 1 << 20])
+def test_an_id_with_several_wordings_is_listed_once_with_its_fewest_edits(spark, block_chars):
+    item = prose(1, 30)
+    items = benchmark(spark, [(7, f"{item} a"), (7, f"{item}...!"), (7, f"{item} and more")])
+    docs = documents(spark, [(1, item), (1, item), (2, prose(2))])
+    found = find_leaks(docs, items, Search(block_chars=block_chars))
+    listed = found.selectExpr("doc_id", "leaks.item_id", "leaks.edits")
+    assert tuples(listed) == [(1, [7], [0]), (1, [7], [0]), (2, [], [])]
+
+
+def test_a_task_holds_one_block_however_many_there_are(spark, capsys):
+    items = benchmark(spark, [(n, prose(n, 20)) for n in range(3)])
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(4)])
+    kept = drop_contaminated(docs, items, Search(block_chars=1))
+    kept.explain()
+    assert capsys.readouterr().out.count("over_chunks(") == 1
+    assert tuples(kept, "doc_id") == [(3,)]
+
+
 def test_empty_tables(spark):
     some, none = [(1, prose(1))], []
     assert tuples(find_leaks(documents(spark, some), benchmark(spark, none))) == [(1, [])]
