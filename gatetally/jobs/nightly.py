@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import total
 from gatetally.jobs import catchup, digests, transforms, web
+from gatetally.jobs.fact_basis import FACT_SOURCES
 from gatetally.jobs.run_log import RunLog
 from gatetally.jobs.workspace import open_workspace
 from gatetally.operators.joins import stack
-from gatetally.plans.model import FACT_SOURCES, StoredModel
+from gatetally.plans.model import StoredModel
 from gatetally.session import run_together
 from gatetally.sources.landing import Landing
 from gatetally.sources.records import FEEDS

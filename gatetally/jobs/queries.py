@@ -252,10 +252,12 @@ def unknown_channel_resolution(
     return resolution.resolve_channels(warehouse, landing.read(landed.FILE_LINES), at)
 
 
-def ticket_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ticket_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_full: bool = False
+) -> DataFrame:
     """Merge one anonymised, priced row per ticket into the fact table, and return that table."""
     _, warehouse = open_workspace(spark, data_dir, output_dir)
-    transforms.refresh_fact(warehouse)
+    transforms.refresh_fact(warehouse, in_full=in_full)
     return warehouse.read(analytics.FACT)
 
 

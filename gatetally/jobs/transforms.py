@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gatetally.jobs.fact_basis import FACT_SOURCES, Basis
 from gatetally.operators.merge import changed_rows
 from gatetally.plans import campaigns, marts
-from gatetally.plans.model import FACT_SOURCES, Model, StoredModel
+from gatetally.plans.model import Model, StoredModel
 from gatetally.session import run_together
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.table import Step
@@ -16,22 +17,36 @@ from gatetally.tables import analytics, web
 from gatetally.venue import DEFAULT_VENUE, Venue
 
 
-def refresh_fact(warehouse: Warehouse, venue: Venue = DEFAULT_VENUE) -> None:
-    """Bring the fact up to date with the warehouse's tables, unless none of them has changed."""
-    step = _state_of(warehouse, *FACT_SOURCES)
-    if not warehouse.table(analytics.FACT).includes(step):
-        merge_fact(warehouse, Model(warehouse, venue).enriched, step)
+def refresh_fact(warehouse: Warehouse, venue: Venue = DEFAULT_VENUE, in_full: bool = False) -> None:
+    """Bring the fact up to date by deriving the tickets whose sources have changed.
 
-
-def merge_fact(warehouse: Warehouse, fact: DataFrame, step: Step | None = None) -> None:
+    All are derived where `Basis` cannot tell which those are, or if `in_full`.
+    """
+    last = None if in_full else Basis.of_fact(warehouse, venue)
+    if last and last.is_current():
+        return
+    now, step = Basis.current(warehouse, venue), _state_of(warehouse, *FACT_SOURCES)
+    ticket_ids = now.tickets_changed_since(last) if last else None
+    with now.recorded():
+        if ticket_ids is None or not ticket_ids.isEmpty():
+            merge_fact(warehouse, now.model(ticket_ids).enriched, ticket_ids, step)
+
+
+def merge_fact(
+    warehouse: Warehouse,
+    fact: DataFrame,
+    ticket_ids: DataFrame | None = None,
+    step: Step | None = None,
+) -> None:
     """Update known tickets and add new ones. A ticket whose raw rows were purged stays.
 
-    Only the files in which some ticket really changed are written again.
+    Only the files in which some ticket really changed are written again. Given the `ticket_ids` of
+    the rows, only their files are compared. `step` keeps a first build from being stored twice.
     """
     table = warehouse.table(analytics.FACT)
     if table.has_files:
-        stored, new = table.read_with_bookkeeping(), fact.to(table.spec.stored_schema)
-        table.merge(changed_rows(stored, new, table.spec.key), step=step)
+        stored, new = table.read_at(table.version, ticket_ids), fact.to(table.spec.stored_schema)
+        table.merge(changed_rows(stored, new, table.spec.key))
     else:
         table.append(fact, step)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators.joins import matching, not_matching
@@ -53,14 +53,26 @@ def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
 
     The target is shuffled as keys and 64-bit fingerprints, not as whole rows.
     """
-    values = [name for name in source.columns if name not in key]
-    # The hash skips nulls, so their positions are hashed too.
-    fingerprint = F.xxhash64(*values, *map(F.isnull, values)).alias("_fingerprint")
+    fingerprint = _fingerprint(source.drop(*key).columns)
     known = target.select(*key, fingerprint)
     unknown = source.select("*", fingerprint).join(known, known.columns, "left_anti")
     return unknown.select(source.columns)
 
 
+def differing_keys(one: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have other rows in one table than in the other, or the same ones more often."""
+    fingerprint = _fingerprint(one.drop(*key).columns)
+    signed = one.select(*key, fingerprint, F.lit(1).alias("_sign"))
+    signed = signed.union(other.select(*key, fingerprint, F.lit(-1)))
+    surplus = signed.groupBy(*key, "_fingerprint").agg(F.sum("_sign").alias("_surplus"))
+    return surplus.where("_surplus != 0").select(*key).distinct()
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """The hash skips nulls, so their positions are hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).alias("_fingerprint")
+
+
 def merge_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """What a merge does to each key of the source: `action` 'inserted' or 'updated'."""
     incoming = source.select(*key)

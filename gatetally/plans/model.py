@@ -26,11 +26,6 @@ from gatetally.storage.warehouse import Warehouse
 from gatetally.tables import analytics, landed, raw, reference, web
 from gatetally.venue import DEFAULT_VENUE, Venue
 
-FACT_SOURCES = (
-    *raw.FEED_TABLES,
-    reference.TICKET_TYPES, reference.PARTNERS, reference.SHOWS, reference.EVENT_DATES,
-)
-
 # What sales, attendance and the digests need of a ticket.
 _ROLLUP_COLUMNS = (
     "transaction_id", "purchase_date", "checkin_date", "event_date", "was_redeemed",

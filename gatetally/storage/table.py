@@ -15,7 +15,7 @@ new version. No write deletes anything; `superseded` lists what retention may re
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import ExitStack, suppress
 from dataclasses import dataclass, field
 from functools import wraps
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gatetally.operators.days import ALL_DAYS, Days, SomeDays
 from gatetally.operators.joins import matching, not_matching, within_range_of
-from gatetally.operators.merge import Resolver, replace_matching
+from gatetally.operators.merge import Resolver, differing_keys, replace_matching
 from gatetally.session import cached
 from gatetally.storage import live_views
 from gatetally.storage.files import Folder
@@ -54,6 +54,13 @@ class Step(NamedTuple):
     number: int = 0
 
 
+class Mark(NamedTuple):
+    """A version with its number of files, by which a later reader can tell that none is gone."""
+
+    version: int
+    files: int
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -117,13 +124,36 @@ class Table:
         return self.read_with_bookkeeping(days).select(self.spec.columns)
 
     def read_with_bookkeeping(self, days: SomeDays = ALL_DAYS) -> DataFrame:
-        version, whole = self._current(), self._whole
+        version = self._current()
         if days != ALL_DAYS:
             return self._rows(version, self._folders_of(version, days))
-        # Opening a version lists all its folders, so that is done once.
-        if whole is None or whole[0] is not version:
-            whole = self._whole = version, self._rows(version, version.folders)
-        return whole[1]
+        return self._opened(version)
+
+    def read_at(self, number: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a version; with `keys`, those that match, read from their files alone."""
+        version = self._numbered(number)
+        if keys is None:
+            return self._opened(version)
+        return matching(self._rows(version, _files_in(self._find(keys, version.folders))), keys)
+
+    def mark(self) -> Mark:
+        version = self._current()
+        return Mark(version.number, len(self._opened(version).inputFiles()))
+
+    def changed_between(self, earlier: Mark, later: Mark, column: str) -> DataFrame | None:
+        """The values of `column` whose rows differ in two versions. Shared files are not read.
+
+        None if retention has removed a file of the earlier one.
+        """
+        before, after = self._numbered(earlier.version), self._numbered(later.version)
+        dropped = set(before.folders) - set(after.folders)
+        if not all(self.folder.has(f"data/{name}") for name in dropped):
+            return None
+        old, new = self._files_of(dropped), self._files_of(set(after.folders) - set(before.folders))
+        if earlier.files - len(old) != later.files - len(new):
+            return None
+        lost, gained = self._rows(before, sorted(old - new)), self._rows(after, sorted(new - old))
+        return differing_keys(lost, gained, [column])
 
     def read_all_files(self) -> DataFrame:
         """The rows of every version, past ones too, each with the `path` of its file."""
@@ -238,9 +268,23 @@ class Table:
     def _without(self, parts: Sequence[str], others: Sequence[str]) -> list[str]:
         """Folders and files less some others. A folder that loses a file falls into its files."""
         opened = set(map(_folder_of, set(others) - set(parts)))
-        paths = self._scan(sorted(opened)).inputFiles() if opened else []
-        files = {path.rpartition("/data/")[2] for path in paths}
-        return sorted((set(parts) - opened | files) - set(others))
+        return sorted((set(parts) - opened | self._files_of(opened)) - set(others))
+
+    def _files_of(self, parts: Collection[str]) -> set[str]:
+        paths = self._scan(sorted(parts)).inputFiles() if parts else []
+        return {path.rpartition("/data/")[2] for path in paths}
+
+    def _opened(self, version: _Version) -> DataFrame:
+        """Opening a version lists all its folders, so that is done once."""
+        whole = self._whole
+        if whole is None or whole[0] is not version:
+            whole = self._whole = version, self._rows(version, version.folders)
+        return whole[1]
+
+    def _numbered(self, number: int) -> _Version:
+        if (current := self._current()).number == number:
+            return current
+        return self._load(_pointer(number)) if number else _Version()
 
     def _current(self) -> _Version:
         if self._known is None:
