@@ -2,10 +2,10 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Frequent words are clustered one by one. The others are too rare for that, so those with the same
-ending move between classes together, and an unknown word takes the class of its ending. Every word
-keeps its own count, however large the vocabulary: the counts stay in a table, of which only a
-bounded head is broadcast. The head takes the hot words out of the join that finds the rest.
+Every word that is frequent enough is clustered on its own. The others are too rare for that, so
+those with the same ending move between classes together, and an unknown word takes the class of its
+ending. Every word keeps its own count, however large the vocabulary: the counts stay in a table, of
+which only the head is broadcast. The head takes the hot words out of the join that finds the rest.
 
 Tokens are the words of a text with A to Z in lower case, and then one end.
 """
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.llm import exchange
+from gatetally.llm import exchange, neighbours
 from gatetally.llm.batches import chunks, map_batches, tally, text_function
 from gatetally.operators.joins import join_many_to_one
 from gatetally.session import staged
@@ -38,15 +38,14 @@ _PARTS = """struct<n_tokens: long, n_known: long, log_counts: double, log_classe
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model. These numbers bound all that is collected or broadcast.
+    """The size of a model.
 
-    A word or ending is clustered on its own from `least_count` tokens on. `backoff` is the weight
-    of a class's plain frequency in each transition. `head_words` changes speed, but no score.
+    Every word or ending is clustered on its own from `least_count` tokens on. `backoff` is the
+    weight of a class's plain frequency in each transition. The head holds all clustered words, and
+    rarer ones while it has under `head_words`, which changes speed, but no score.
     """
 
     classes: int = 48
-    clustered_words: int = 2048
-    endings: int = 1024
     least_count: int = 10
     sweeps: int = 6
     backoff: float = 0.1
@@ -124,13 +123,15 @@ def fit(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     texts = docs.select("text")
     counts = staged(_word_counts(texts))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ranked = counts.where(F.octet_length("word") <= _LONGEST_HEAD_WORD).orderBy(
-        F.col("word") != END, F.desc("n"), "word"
-    )
-    head = ranked.limit(max(shape.head_words, shape.clustered_words) + 1).toArrow()
-    units, words_in_unit = _units(counts, distinct, head, shape)
-    bigrams = staged(_bigram_counts(texts, units))
-    class_of, transitions = exchange.cluster(bigrams, len(units), shape.classes, shape.sweeps)
+    frequent = (F.col("n") >= shape.least_count) | (F.col("word") == END)
+    head = counts.where(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    rare = counts.where(~frequent)
+    units, words_in_unit = _units(head["word"].combine_chunks(), rare, distinct, shape.least_count)
+    if (room := shape.head_words - len(head)) > 0:
+        short = rare.where(F.octet_length("word") <= _LONGEST_HEAD_WORD)
+        head = pa.concat_tables([head, short.orderBy(F.desc("n"), "word").limit(room).toArrow()])
+    bigrams = _bigram_counts(texts, units, tokens)
+    class_of, transitions = exchange.cluster(bigrams, shape.classes, shape.sweeps)
     words_in_class = np.bincount(class_of, words_in_unit, shape.classes)
     log_steps = _log_steps(transitions, words_in_class, shape.backoff)
     scorer = Scorer(units, class_of, log_steps, head["word"].combine_chunks(), head["n"].to_numpy())
@@ -202,35 +203,31 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy(F.col("value").alias("word")).agg(F.sum("n").alias("n"))
 
 
-def _bigram_counts(texts: DataFrame, units: Units) -> DataFrame:
-    def pairs(chunk: pa.Array) -> pa.Array:
-        distinct, token, _ = _tokens(chunk)
-        sequence = units.of(distinct).astype(np.int64)[token]
-        return pa.array(np.roll(sequence, 1) * len(units) + sequence)
+def _bigram_counts(texts: DataFrame, units: Units, tokens: int) -> neighbours.Neighbours:
+    shared = texts.sparkSession.sparkContext.broadcast(units)
 
-    partial = map_batches(
-        texts, lambda batches: tally(map(pairs, _text_chunks(batches))), "value long, n long"
-    )
-    totals = partial.groupBy("value").agg(F.sum("n").alias("n"))
-    left, right = F.expr(f"value div {len(units)}"), F.col("value") % len(units)
-    return totals.select(left.cast("int").alias("left"), right.cast("int").alias("right"), "n")
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for chunk in _text_chunks(batches):
+            distinct, token, _ = _tokens(chunk)
+            yield shared.value.of(distinct)[token]
+
+    bigrams = neighbours.count(texts, sequences, len(units), tokens)
+    shared.destroy()
+    return bigrams
 
 
 def _units(
-    counts: DataFrame, distinct: int, head: pa.Table, shape: Shape
+    frequent: pa.Array, rare: DataFrame, distinct: int, least_count: int
 ) -> tuple[Units, np.ndarray]:
     """The units to cluster, and how many different words each stands for."""
-    frequent = head.slice(1, shape.clustered_words).filter(pc.field("n") >= shape.least_count)
-    words = pa.array([END, *frequent["word"].to_pylist()])
-    single = counts.sparkSession.createDataFrame(pa.table({"word": words}))
+    end = pa.array([END], frequent.type)
+    words = pa.concat_arrays([end, frequent.filter(pc.not_equal(frequent, END))])
     endings = (
-        counts.join(F.broadcast(single), "word", "left_anti")
-        .groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
+        rare.groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
         .agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-        .where(F.col("n") >= shape.least_count)
-        .orderBy(F.desc("n"), "ending")
-        .limit(shape.endings)
+        .where(F.col("n") >= least_count)
         .toArrow()
+        .sort_by([("n", "descending"), ("ending", "ascending")])
     )
     sizes = np.concatenate([np.ones(len(words)), endings["words"].to_numpy()])
     units = Units(words, endings["ending"].combine_chunks())

@@ -1,37 +1,48 @@
 """Exchange clustering: the word classes under which a class bigram model is likeliest.
 
-Each unit in turn is taken out of its class and put where the likelihood gains most (Kneser and Ney,
-1993). As in Uszkoreit and Brants (2008), the classes of its neighbours are held still for a sweep.
-Spark can then reduce all bigrams to one table of units by classes, whose size the corpus does not
-change, and a sweep needs nothing else.
+Each unit is taken out of its class and put where the likelihood gains most (Kneser and Ney, 1993).
+As in Uszkoreit and Brants (2008), the classes of its neighbours are held still for a sweep. Tasks
+can then move blocks of units side by side, each against its own copy of the class totals. The
+contexts never leave the executors; the totals and each unit's class do.
 
 Units are numbered from 0 by falling frequency. Unit 0, the edge of a text, keeps class 0 to itself.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import Broadcast
 
-from gatetally.llm.columns import record
+from gatetally.llm.batches import map_batches
+from gatetally.llm.neighbours import SIDES, Neighbours, listed, rows
 
 # Sweeps end once one gains less than this in log-likelihood per token.
 _LEAST_GAIN = 2e-3
 
+# Frequent units move singly. Rarer ones hardly shift the totals, so this share of those that have
+# had their turn may move together.
+_SHARE_AT_ONCE = 1 / 16
+_MOST_AT_ONCE = 64
+
 
-def cluster(
-    bigrams: DataFrame, units: int, classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit of `bigrams` (`left`, `right`, `n`), and the class bigram counts."""
-    class_of, best, best_likelihood = np.minimum(np.arange(units), classes - 1), None, -np.inf
+def cluster(bigrams: Neighbours, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the class bigram counts."""
+    context = bigrams.table.sparkSession.sparkContext
+    class_of = np.minimum(np.arange(bigrams.units), classes - 1).astype(np.min_scalar_type(classes))
+    best, best_likelihood = None, -np.inf
     for sweep in range(sweeps + 1):
-        contexts = _contexts(bigrams, class_of, classes)
-        transitions = _by_class(contexts, class_of, classes)[:, :classes]
-        likelihood = log_likelihood(transitions) / max(transitions.sum(), 1)
-        if likelihood > best_likelihood:
-            best = class_of, transitions
-        if sweep == sweeps or likelihood < best_likelihood + _LEAST_GAIN:
-            break
-        class_of, best_likelihood = _sweep(contexts, class_of, classes), likelihood
+        shared = context.broadcast(class_of)
+        try:
+            transitions = _transitions(bigrams, shared, classes)
+            likelihood = log_likelihood(transitions) / max(transitions.sum(), 1)
+            if likelihood > best_likelihood:
+                best = class_of, transitions
+            if sweep == sweeps or likelihood < best_likelihood + _LEAST_GAIN:
+                break
+            class_of, best_likelihood = _sweep(bigrams, shared, transitions), likelihood
+        finally:
+            shared.destroy()
     return best
 
 
@@ -40,38 +51,69 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum())
 
 
-def _contexts(bigrams: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """For each unit, how often each class follows it, and then how often each precedes it."""
-    lookup = F.split(F.lit(",".join(map(str, class_of))), ",").cast("array<int>")
-    left, right = F.col("left"), F.col("right")
-    sides = F.array(
-        record(unit=left, context=lookup[right]), record(unit=right, context=lookup[left] + classes)
-    )
-    sums = bigrams.select(F.inline(sides), "n").groupBy("unit", "context").sum("n").toArrow()
-    unit, context, count = (column.to_numpy() for column in sums.columns)
-    contexts = np.zeros((len(class_of), 2 * classes))
-    contexts[unit, context] = count
-    return contexts
-
-
-def _by_class(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
-    totals = np.zeros((classes, contexts.shape[1]))
-    np.add.at(totals, class_of, contexts)
-    return totals
-
-
-def _sweep(contexts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """Move every unit to its best class. A last column of totals counts against crowding."""
-    counts = np.column_stack([contexts, contexts.sum(axis=1) / 2])
-    signs = np.append(np.ones(2 * classes), -2)
-    totals, class_of = _by_class(counts, class_of, classes).T.copy(), class_of.copy()
-    for unit in np.flatnonzero(counts[1:, -1]) + 1:
-        seen = np.flatnonzero(counts[unit])
-        totals[:, class_of[unit]] -= counts[unit]
-        without = totals[seen, 1:]
-        gains = signs[seen] @ (_x_log_x(without + counts[unit, seen, None]) - _x_log_x(without))
-        class_of[unit] = 1 + gains.argmax()
-        totals[:, class_of[unit]] += counts[unit]
+def _transitions(bigrams: Neighbours, class_of: Broadcast, classes: int) -> np.ndarray:
+    blocks = bigrams.blocks
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(classes * classes)
+        for row in rows(batches):
+            own = class_of.value[row["block"] :: blocks].astype(np.int64)
+            place, neighbour, n = listed(row["after"])
+            cells += np.bincount(own[place] * classes + class_of.value[neighbour], n, len(cells))
+        yield pa.record_batch({"cell": np.flatnonzero(cells), "n": cells[cells > 0]})
+
+    partial = map_batches(bigrams.table.select("block", "after"), count, "cell long, n double")
+    cell, n = (column.to_numpy() for column in partial.groupBy("cell").sum("n").toArrow().columns)
+    return np.bincount(cell, n, classes * classes).reshape(classes, classes)
+
+
+def _sweep(bigrams: Neighbours, class_of: Broadcast, transitions: np.ndarray) -> np.ndarray:
+    blocks, classes = bigrams.blocks, len(transitions)
+    totals = _with_sizes(np.hstack([transitions, transitions.T]))
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows(batches):
+            block = row["block"]
+            own = class_of.value[block::blocks]
+            sides = [_contexts(row[side], len(own), class_of.value, classes) for side in SIDES]
+            moved = _moved(_with_sizes(np.hstack(sides)), own, totals)
+            yield pa.record_batch({"block": [block], "classes": [moved.tobytes()]})
+
+    result = class_of.value.copy()
+    for block, moved in map_batches(bigrams.table, move, "block long, classes binary").collect():
+        result[block::blocks] = np.frombuffer(moved, result.dtype)
+    return result
+
+
+def _contexts(side: bytes, units: int, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """For each unit of a block, how often each class stands on this side of it."""
+    place, neighbour, n = listed(side)
+    return np.bincount(place * classes + class_of[neighbour], n, units * classes).reshape(units, -1)
+
+
+def _with_sizes(contexts: np.ndarray) -> np.ndarray:
+    """A last column of token totals counts against crowding."""
+    return np.column_stack([contexts, contexts.sum(axis=1) / 2])
+
+
+def _moved(counts: np.ndarray, class_of: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The best class for every unit of a block."""
+    signs = np.append(np.ones(counts.shape[1] - 1), -2)
+    totals, class_of = totals.T.copy(), class_of.copy()
+    movable, done = np.flatnonzero((counts[:, -1] > 0) & (class_of > 0)), 0
+    while done < len(movable):
+        units = movable[done : done + min(int(done * _SHARE_AT_ONCE) + 1, _MOST_AT_ONCE)]
+        unit, seen = np.nonzero(counts[units])
+        n, old = counts[units[unit], seen], class_of[units[unit]]
+        present = _x_log_x(totals)
+        gains = _x_log_x(totals[seen] + n[:, None]) - present[seen]
+        gains[np.arange(len(n)), old] = present[seen, old] - _x_log_x(totals[seen, old] - n)
+        gains *= signs[seen, None]
+        by_unit = np.add.reduceat(gains, np.flatnonzero(np.diff(unit, prepend=-1)))
+        class_of[units] = 1 + by_unit[:, 1:].argmax(axis=1)
+        np.subtract.at(totals, (seen, old), n)
+        np.add.at(totals, (seen, class_of[units[unit]]), n)
+        done += len(units)
     return class_of
 
 

@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.llm.texts import documents, prose, with_clashes, with_odd_rows
 
 GRAMMAR = [["the", "a", "one"], ["cat", "dog", "fox", "owl"], ["sees", "bites", "fears"]]
-SMALL = class_model.Shape(classes=6, clustered_words=20, endings=10, least_count=2, sweeps=2)
+SMALL = class_model.Shape(classes=6, least_count=2, sweeps=2)
 
 
 def sentences(seed: int) -> str:
@@ -69,6 +69,28 @@ def test_exchange_finds_the_parts_of_speech_and_word_order_then_matters(spark):
     assert perplexity < 5 < 50 < worse
 
 
+def test_every_frequent_word_is_placed_by_its_own_contexts(spark):
+    """Nouns and verbs share one ending, and some of each are very long."""
+    nouns, verbs = ([f"{kind * (1 + n % 70)}{n}ing" for n in range(3000)] for kind in "nv")
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs)] * 10
+    docs = documents(spark, enumerate(texts))
+    model = class_model.fit(docs)
+    assert set(model.scorer.units.words.to_pylist()) == {"", "the", "will", *nouns, *verbs}
+    assert not set(model.classes_of(nouns)) & set(model.classes_of(verbs))
+    by_hand = scorer_by_hand(texts, model, class_model.Shape().classes)
+    found = class_model.score(docs.where("doc_id = 2999"), model).drop("doc_id", "perplexity")
+    assert np.allclose(tuples(found), [by_hand(texts[2999])], rtol=1e-9)
+    dealt_otherwise = class_model.fit(docs.repartition(5))
+    assert np.array_equal(dealt_otherwise.scorer.class_of, model.scorer.class_of)
+
+
+def test_every_frequent_ending_of_rare_words_is_a_unit(spark):
+    endings = [f"{n:03x}" for n in range(1500)]
+    docs = documents(spark, enumerate(f"x{ending} y{ending}" for ending in endings))
+    model = class_model.fit(docs, class_model.Shape(least_count=2, sweeps=0))
+    assert model.scorer.units.endings.to_pylist() == endings
+
+
 @pytest.mark.parametrize("head_words", [0, 1 << 17])
 def test_scores_equal_those_from_plain_counts_whatever_is_broadcast(spark, head_words):
     rows = with_odd_rows([*map(sentences, range(10)), *map(prose, range(30))])
