@@ -35,6 +35,7 @@ _OVERLAPPING_PIECE = "(?=(.{2,129})).{1,128}"
 def battery(token: Column) -> Column:
     """The token's `encoding`, and the `p_value` of its being random; both null if none fits.
 
+    `complete` says whether it uses all of that encoding's digits and cases, as most keys do.
     The least of the three p-values is tripled, which holds however the tests depend on each other.
     """
 
@@ -42,7 +43,11 @@ def battery(token: Column) -> Column:
         scores = (test(token, encoding) for test in (_uniformity, _runs, _serial_correlation))
         worst = F.least(F.greatest(*map(F.abs, scores)), F.lit(20.0))
         p_value = F.least(3 * let(worst, _both_normal_tails), F.lit(1.0))
-        return record(encoding=encoding["name"], p_value=F.when(encoding.isNotNull(), p_value))
+        return record(
+            encoding=encoding["name"],
+            complete=encoding["complete"],
+            p_value=F.when(encoding.isNotNull(), p_value),
+        )
 
     return let(_inferred_encoding(token), run)
 
@@ -50,10 +55,10 @@ def battery(token: Column) -> Column:
 def _inferred_encoding(token: Column) -> Column:
     """The narrowest alphabet that holds the token, and whose digits and cases it all makes use of.
 
-    Plain words and numbers therefore have none. `pair` and `triple` are the chances that so many
-    random characters are of one class.
+    Failing that, the narrowest that holds it at all. `pair` and `triple` are the chances that so
+    many random characters are of one class.
     """
-    choices = []
+    choices, fallbacks = [], []
     for name, alphabet in ENCODINGS.items():
         sizes = {shape: len(set(alphabet) & set(members)) for shape, members in _CLASSES.items()}
         needs = "".join(f"(?=.*?{shape})" for shape, size in sizes.items() if size)
@@ -64,8 +69,11 @@ def _inferred_encoding(token: Column) -> Column:
             pair=F.lit(sum(share**2 for share in shares)),
             triple=F.lit(sum(share**3 for share in shares)),
         )
-        choices.append(F.when(token.rlike(rf"^{needs}[\Q{alphabet}\E]++\z"), encoding))
-    return F.coalesce(*choices)
+        held = rf"[\Q{alphabet}\E]++\z"
+        complete, partial = (encoding.withField("complete", F.lit(flag)) for flag in (True, False))
+        choices.append(F.when(token.rlike(f"^{needs}{held}"), complete))
+        fallbacks.append(F.when(token.rlike(f"^{held}"), partial))
+    return F.coalesce(*choices, *fallbacks)
 
 
 def _uniformity(token: Column, encoding: Column) -> Column:

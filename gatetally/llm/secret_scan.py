@@ -1,11 +1,14 @@
 """Finding and removing credentials, with built-in functions only.
 
 Three patterns find what looks like a credential. Beyond them, every long token takes a battery of
-randomness tests, and one that cannot be told from a random key is reported as well.
+randomness tests, and one that cannot be told from a random key is reported as well. So do the long
+parts of a token, since a key may stand behind a prefix or inside a path.
 
 Where to draw that line is decided over the whole corpus, by the Benjamini-Hochberg procedure: of
 the tokens that are cleared as too regular, no more than `false_discovery_rate` are expected to be
 random keys. The tests gain power with length, so each encoding and doubling of length has its own.
+Parts, and tokens that lack a digit or a case, are mostly words. They are judged apart from the
+rest, lest their number get more keys cleared.
 
 The texts are read twice and never shuffled; only a histogram of p-values is.
 """
@@ -36,6 +39,9 @@ SHORTEST_ASSIGNED_VALUE = 12
 # A token that is long enough to be a key, whatever it is called.
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
+# Within a token, the long runs of the characters that a key of one encoding can have.
+_KEY_RUNS = [f"(?<![{run}])[{run}]{{20,}}" for run in ("A-Za-z0-9+/", "A-Za-z0-9_-", "A-Za-z0-9")]
+
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
@@ -47,8 +53,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """For each row, its `doc_id` and its `spans` (`kind`, `start`, `end`).
 
     Spans cover whole matches, count code points from 0, and are ordered by start and then by kind:
-    assign, access, hex, random. Those of different kinds may overlap. A null or empty text has
-    none. Repeated rows are scanned each, a null id is passed on, and other columns are not read.
+    assign, access, hex, random. They may overlap, but no random one lies within another. A null or
+    empty text has none. Repeated rows are scanned each, a null id is passed on, and other columns
+    are not read.
     """
     cutoffs = clearing_cutoffs(docs, false_discovery_rate)
     return docs.select("doc_id", _spans(or_empty("text"), cutoffs).alias("spans"))
@@ -80,10 +87,13 @@ def redact(
 def clearing_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     """The greatest p-value, in steps, at which a token is cleared, by encoding and length band.
 
-    There are at most 8 encodings times 27 bands. One in which nothing is cleared has no entry.
+    There are at most 8 encodings times 27 bands, each once more for `partial` tokens and parts.
+    One in which nothing is cleared has no entry.
     """
     tokens = docs.select(F.explode_outer(matches(F.col("text"), CANDIDATE)).alias("token"))
-    tests = tokens.where(F.col("token").isNotNull()).select(_tested(F.col("token")).alias("test"))
+    token = F.col("token")
+    parts = tokens.where(token.isNotNull()).select(F.inline_outer(_tested_parts(token)))
+    tests = parts.where(F.col("test").isNotNull())
     histogram = tests.groupBy("test").count().select("test.*", "count")
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy("step")) / F.sum("count").over(stratum)
@@ -92,17 +102,46 @@ def clearing_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str,
     return {stratum: step for stratum, step in cutoffs.collect() if step is not None}
 
 
-def _tested(token: Column) -> Column:
+def _tested_parts(token: Column) -> Column:
+    """Each stretch of a token that could be a key, the whole too, as `start`, `end` and `test`."""
+
+    def tested(at: Column) -> Column:
+        return record(start=at.start, end=at.end, test=_tested(at.match, at.match == token))
+
+    runs = F.concat(*(located_matches(token, pattern) for pattern in _KEY_RUNS))
+    return F.transform(_unless_repeated(F.sort_array(runs)), tested)
+
+
+def _unless_repeated(ordered: Column) -> Column:
+    """`array_distinct` would compare all pairs of structs."""
+    return let(
+        ordered, lambda items: F.filter(items, lambda one, i: ~one.eqNullSafe(F.get(items, i - 1)))
+    )
+
+
+def _tested(token: Column, is_whole: Column) -> Column:
     def placed(result: Column) -> Column:
         band = F.length(F.bin(F.length(token)))
+        family = F.when(is_whole & result["complete"], "").otherwise(" partial")
         return record(
-            stratum=F.concat(result["encoding"], F.lit(" "), band.cast("string")),
+            stratum=F.concat(result["encoding"], F.lit(" "), band.cast("string"), family),
             step=F.ceil(result["p_value"] * _STEPS),
         )
 
     return let(battery(token), placed)
 
 
+def _outermost(spans: Column) -> Column:
+    """The spans that lie within no other."""
+
+    def reaching_further(ordered: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), running(ordered["end"], F.greatest))
+        return let(reached, lambda ends: F.filter(ordered, lambda at, i: at.end > ends[i]))
+
+    keyed = F.transform(spans, lambda at: record(start=at.start, longest_first=-at.end, end=at.end))
+    return let(F.sort_array(keyed), reaching_further)
+
+
 def _spans(text: Column, cutoffs: dict[str, int]) -> Column:
     entries = (F.lit(part) for entry in cutoffs.items() for part in entry)
     cutoff_of = F.create_map(*entries).cast("map<string, long>")
@@ -113,6 +152,10 @@ def _spans(text: Column, cutoffs: dict[str, int]) -> Column:
     def not_cleared(test: Column) -> Column:
         return test["step"] > F.coalesce(F.try_element_at(cutoff_of, test["stratum"]), F.lit(0))
 
+    def random_parts(token: Column) -> Column:
+        kept = _outermost(F.filter(_tested_parts(token.match), lambda at: not_cleared(at.test)))
+        return F.transform(kept, lambda at: span(token.start + at.start, token.start + at.end))
+
     def ranked(rank: int, found: Column) -> Column:
         return F.transform(found, lambda at: record(start=at.start, rank=F.lit(rank), end=at.end))
 
@@ -120,7 +163,7 @@ def _spans(text: Column, cutoffs: dict[str, int]) -> Column:
         F.filter(located_matches(text, ASSIGNMENT), lambda at: has_long_value(at.match)),
         located_matches(text, ACCESS_KEY),
         located_matches(text, HEX_RUN),
-        F.filter(located_matches(text, CANDIDATE), lambda at: let(_tested(at.match), not_cleared)),
+        F.flatten(F.transform(located_matches(text, CANDIDATE), random_parts)),
     )
     ordered = F.sort_array(F.concat(*(ranked(*kind) for kind in enumerate(by_kind))))
     names = F.lit([*PATTERN_KINDS, RANDOM_KIND])
