@@ -2,13 +2,15 @@
 
 Item-sized windows of every text are hashed as `cgk` describes, and each item that shares a key with
 one is compared with the words around it by exact edit distance. So nothing is reported wrongly, an
-unchanged copy is always found, and an edited one with the chance asked for.
+unchanged copy is always found, and an edited one with the chance asked for. Items of too few words
+for that are looked for as they stand, as `phrases` describes.
 
 Words are runs of letters and digits, in either case. The items are broadcast in blocks of bounded
 size, one block at a time. The first is searched as the texts go by. Each further one takes a pass of
 its own over them, which writes down only its hits, and those are then joined to the texts.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,9 +24,12 @@ from pyspark.sql import functions as F
 from gatetally.llm.batches import folded, ranges, text_function
 from gatetally.llm.cgk import Scheme, Sequences, allowed_edits, calibrated_scheme
 from gatetally.llm.columns import let, packed
+from gatetally.llm.phrases import PhraseIndex, phrases_of, width
 from gatetally.operators.joins import join_many_to_one, stack
 from gatetally.session import staged
 
+log = logging.getLogger(__name__)
+
 _LEAKS = "array<struct<item_id: long, edits: long>>"
 
 # An odd multiplier for hashing words, and its inverse modulo 2 ** 64.
@@ -39,9 +44,12 @@ class Search:
     """What counts as a copy, and how hard to look.
 
     A copy has at most `edit_share` of the item's words put in, left out or replaced, and one with
-    that many is found with the chance `recall`. An item of under `least_words` words occurs in
-    innocent texts and is not looked for. More `samples` per key mean fewer needless comparisons but
-    more walks. A broadcast holds items of `block_chars` characters, and at most one item more.
+    that many is found with the chance `recall`. An item of under `least_words` words must occur
+    unchanged, apart from case and punctuation. If it also has under `least_chars` characters, wide
+    ones such as Chinese counting twice, it occurs in innocent texts: it is not looked for, and a
+    warning says how many such items there are. More `samples` per key mean fewer needless
+    comparisons but more walks. A broadcast holds items of `block_chars` characters, and at most one
+    item more.
     """
 
     edit_share: float = 0.15
@@ -50,6 +58,7 @@ class Search:
     samples: int = 4
     block_chars: int = 1 << 21
     seed: int = 0
+    least_chars: int = 16
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -156,13 +165,20 @@ class ItemIndex:
 
 
 class Block:
-    """Items that are broadcast together, with an index for each doubling of length."""
+    """Items that are broadcast together, with an index for each doubling of length.
+
+    Those of few words are in `phrases` instead, except `skipped` ones that are too short for it.
+    """
 
     def __init__(self, rows: list[Row], search: Search):
         self.item_ids = [row.item_id for row in rows]
         self.indexes: list[ItemIndex] = []
-        items = word_hashes(pa.array([row.text for row in rows], pa.string()))
+        texts = pa.array([row.text for row in rows], pa.string())
+        items = word_hashes(texts)
         left = items.lengths >= max(search.least_words, 1)
+        short = dict(zip(np.flatnonzero(~left).tolist(), phrases_of(texts.filter(~left))))
+        telling = {n: one for n, one in short.items() if width(one) >= max(search.least_chars, 1)}
+        self.phrases, self.skipped = PhraseIndex(telling), len(short) - len(telling)
         while left.any():
             shortest = int(items.lengths[left].min())
             numbers = np.flatnonzero(left & (items.lengths < 2 * shortest))
@@ -180,6 +196,8 @@ class Block:
             for text, item, edits in index.search(sequences):
                 item_id = self.item_ids[item]
                 found[text][item_id] = min(edits, found[text].get(item_id, edits))
+        for text, item in self.phrases.search(texts):
+            found[text][self.item_ids[item]] = 0
         leak = pa.struct({"item_id": pa.int64(), "edits": pa.int64()})
         return pa.array([list(fewest.items()) for fewest in found], pa.list_(leak))
 
@@ -187,9 +205,12 @@ class Block:
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """Each document as one column, `row`, with the `leaks` that all blocks find in it."""
     spark, digest = docs.sparkSession, F.unhex(F.sha2("text", 256))
+    skipped = []
 
     def broadcast(items: list[Row]) -> Broadcast:
-        return spark.sparkContext.broadcast(Block(items, search))
+        block = Block(items, search)
+        skipped.append(block.skipped)
+        return spark.sparkContext.broadcast(block)
 
     def leaks(block: Broadcast) -> Column:
         return text_function(spark, lambda texts: block.value.leaks(texts), _LEAKS)("text")
@@ -205,6 +226,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFr
     first = next(blocks, [])
     further = [written_hits(items) for items in blocks]
     rows = packed(docs, digest=digest, leaks=leaks(broadcast(first)))
+    if any(skipped):
+        log.warning("%d benchmark items are too short to be looked for", sum(skipped))
     if further:
         by_text = stack(*further).groupBy("digest").agg(F.collect_list("leak").alias("further"))
         rows = join_many_to_one(rows, staged(by_text), ["digest"])

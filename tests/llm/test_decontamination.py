@@ -88,6 +88,36 @@ def test_an_id_with_several_wordings_is_listed_once_with_its_fewest_edits(spark,
     assert tuples(listed) == [(1, [7], [0]), (1, [7], [0]), (2, [], [])]
 
 
+@pytest.mark.parametrize("block_chars", [30, 1 << 20])
+def test_items_of_few_words_are_found_unchanged_or_counted_as_skipped(spark, caplog, block_chars):
+    # The questions are made up for the test.
+    wordings = ["哪一颗行星离太阳最近？", "Define mitochondrial DNA.", "Define mitochondrial fission"]
+    items = benchmark(spark, enumerate([*wordings, "Yes", "of the", "?!"]))
+    expected = {
+        "老师问哪一颗行星离太阳最近的时候": [0],
+        "😀 DEFINE,\n mitochondrial  dna; define mitochondrial fission": [1, 2],
+        "Yes, of the two: define mitochondrial": [],
+        "DNA, or define mitochondrial RNA": [],
+        None: [],
+    }
+    docs, search = documents(spark, enumerate(expected)), Search(block_chars=block_chars)
+    found = find_leaks(docs, items, search).selectExpr("doc_id", "leaks.item_id")
+    assert tuples(found) == list(enumerate(expected.values()))
+    assert "3 benchmark items are too short" in caplog.text
+    assert tuples(drop_contaminated(docs, items, search), "doc_id") == [(2,), (3,), (4,)]
+
+
+def test_items_of_few_words_are_found_where_a_plain_search_finds_them():
+    texts = [prose(n, 30) for n in range(100)]
+    items = [" ".join(text.split()[n % 27 :][: 1 + n % 4]) for n, text in enumerate(texts)] * 2
+    rows = [Row(item_id=n, text=item) for n, item in enumerate(items)]
+    found = Block(rows, Search()).leaks(pa.array(texts)).to_pylist()
+    assert sum(map(len, found)) > 50
+    for text, leaks in zip(texts, found):
+        expected = {n for n, item in enumerate(items) if len(item) >= 16 and item in text}
+        assert {leak["item_id"] for leak in leaks} == expected
+
+
 def test_a_task_holds_one_block_however_many_there_are(spark, capsys):
     items = benchmark(spark, [(n, prose(n, 20)) for n in range(3)])
     docs = documents(spark, [(n, prose(n, 20)) for n in range(4)])
