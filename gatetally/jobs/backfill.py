@@ -33,9 +33,9 @@ def backfill_history(
 ) -> dict[str, int]:
     """Append the last months of tickets and orders, and all scans. Returns the rows per feed.
 
-    The rows go through JSON files, one folder per weekly batch, which stay as a record of the
-    load. A document is not appended if an earlier attempt has done so, or if the catch-up or the
-    change feed has stored the record as of that time or later.
+    The rows go through gzipped JSON files, one folder per weekly batch, which stay as a record of
+    the load. A document is not appended if an earlier attempt has done so, or if the catch-up or
+    the change feed has stored the record as of that time or later.
     """
     documents = pages.documents(pages.page_items(landed_pages))
     since = _months_before(until, months)
@@ -48,7 +48,7 @@ def backfill_history(
             return rows.count()
         folder = warehouse.export_folder(f"backfill_{feed.name}")
         batches = rows.withColumn("batch", F.col("ingestion_batch_id")).hint("rebalance", "batch")
-        write_ndjson(batches, folder, ["batch"])
+        write_ndjson(batches, folder, ["batch"], compression="gzip")
         written = read_ndjson(warehouse.spark, folder, feed.table.stored_schema)
         arrived = table.read_with_bookkeeping().where(F.isnotnull(ARRIVAL))
         newer = last_arrival_wins(arrived.where(~records.was_backfilled()), written, table.spec.key)

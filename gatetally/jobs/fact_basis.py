@@ -80,11 +80,11 @@ class Basis:
 
     def model(self, ticket_ids: DataFrame | None = None) -> Model:
         """The model of these tickets, read from the files that hold them; by default of all."""
-        keys = {}
+        rows, keys = {raw.TICKETS: self._read(raw.TICKETS, ticket_ids)}, {}
         if ticket_ids is not None:
-            orders = self._read(raw.TICKETS, ticket_ids).select("transaction_id").distinct()
-            keys = {raw.TICKETS: ticket_ids, raw.SCANS: ticket_ids, raw.ORDERS: staged(orders)}
-        rows = {spec: self._read(spec, keys.get(spec)) for spec in FACT_SOURCES}
+            orders = rows[raw.TICKETS].select("transaction_id").distinct()
+            keys = {raw.SCANS: ticket_ids, raw.ORDERS: staged(orders)}
+        rows |= {spec: self._read(spec, keys.get(spec)) for spec in FACT_SOURCES.keys() - rows}
         return _Excerpt(self.warehouse, self.venue, rows)
 
     @contextmanager

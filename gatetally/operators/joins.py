@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# A Bloom filter of at most this many 64-bit words is broadcast, however many keys there are.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 4
+
 
 def join_many_to_one(
     many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left"
@@ -36,6 +40,36 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_many_to_one(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
+def picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`matching` for a small share of many rows: the others are dropped before the shuffle.
+
+    The keys are read twice, so they should be cached or stored.
+    """
+    return matching(maybe_matching(rows, keys), keys)
+
+
+def maybe_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All `matching` rows and a few others, found without shuffling any row."""
+    return _through_bloom_filter(rows, keys, "left_semi")
+
+
+def surely_not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `maybe_matching` leaves out."""
+    return _through_bloom_filter(rows, keys, "left_anti")
+
+
+def _through_bloom_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Each key sets some bits of one word. Tens of millions fill the filter, and all rows pass."""
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+    single = (F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int")) for n in places)
+    bits = reduce(Column.bitwiseOR, single)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), passes, how)
+
+
 def broadcast_if_few(rows: DataFrame, most: int = 100_000) -> DataFrame:
     """Narrow rows, computed now and marked for broadcast if they are few; else as they are."""
     head = rows.limit(most + 1).toArrow()

@@ -28,6 +28,12 @@ _TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A task that rewrites files sorts all that it reads, which in memory is over ten times as large.
+REWRITE_TUNING = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 # One machine has few cores and little data, and should still use all cores: on a hot key of a few
 # megabytes, and on a small write that is bound by opening a file for each of hundreds of days.
 _SINGLE_MACHINE_TUNING = {
@@ -58,13 +64,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def tune(spark: SparkSession, further: dict | None = None) -> SparkSession:
     """Apply the performance settings that the jobs are written for, except those already set."""
     listing_tasks = str(max(spark.sparkContext.defaultParallelism, 8))
     wanted = _TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     if _on_single_machine(spark):
         wanted |= _SINGLE_MACHINE_TUNING
-    for setting, value in wanted.items():
+    for setting, value in (wanted | (further or {})).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     many = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_EXACTLY_MEASURED_PARTITIONS

@@ -26,8 +26,16 @@ from weakref import WeakValueDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatetally.operators.bulk import bulk_and_rest, large_pieces
 from gatetally.operators.days import ALL_DAYS, Days, SomeDays
-from gatetally.operators.joins import matching, not_matching, within_range_of
+from gatetally.operators.joins import (
+    matching,
+    maybe_matching,
+    not_matching,
+    picked,
+    surely_not_matching,
+    within_range_of,
+)
 from gatetally.operators.merge import Resolver, differing_keys, replace_matching
 from gatetally.session import cached
 from gatetally.storage import live_views
@@ -46,6 +54,9 @@ _finding_turn = Lock()
 # So many that most days have one to themselves. Splitting a slot then adds files to no other day.
 _SHUFFLE_SLOTS = 1024
 
+# Ids and hashes are hexadecimal text, which Snappy hardly shrinks.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Step(NamedTuple):
     """A numbered write that must not be applied twice, such as one batch of a stream."""
@@ -134,7 +145,7 @@ class Table:
         version = self._numbered(number)
         if keys is None:
             return self._opened(version)
-        return matching(self._rows(version, _files_in(self._find(keys, version.folders))), keys)
+        return picked(self._rows(version, _files_in(self._find(keys, version.folders))), keys)
 
     def mark(self) -> Mark:
         version = self._current()
@@ -166,8 +177,10 @@ class Table:
     def create(self) -> None:
         """Write the table, with its seed rows, unless it exists."""
         version = self._current()
-        if version.number == 0:
-            self._publish(version, self._seed)
+        if self._is_seed(version):
+            self._append(version, self._no_rows())
+        elif version.number == 0:
+            self._publish(version, None)
 
     @_in_turn
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -224,7 +237,7 @@ class Table:
             found = self._find(source.select(*key), version.folders)
             if resolve:
                 found = in_use.enter_context(cached(found)) if version.folders else found
-                stored = matching(self._rows(version, _files_in(found)), source.select(*key))
+                stored = picked(self._rows(version, _files_in(found)), source.select(*key))
                 source = in_use.enter_context(cached(resolve(stored, source, key)))
                 found = matching(found, source.select(*key))
             self._swap(version, _files_in(found), source.select(*key), source, step)
@@ -324,10 +337,24 @@ class Table:
 
     def _rows(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders of a version; before the first write, the whole seed."""
-        if version.number == 0 and self._seed is not None:
+        if self._is_seed(version):
             return self._seed.to(self.spec.stored_schema)
         return self._scan(folders).to(self.spec.stored_schema) if folders else self._no_rows()
 
+    def _is_seed(self, version: _Version) -> bool:
+        return version.number == 0 and self._seed is not None
+
+    def _bulk_and_rest(self, version: _Version, files: Sequence[str]) -> list[DataFrame]:
+        """`_rows` in two parts: those that already lie together by partition, and the others."""
+        if self.spec.partitioning is None:
+            return [self._no_rows(), self._rows(version, files)]
+        if self._is_seed(version):
+            parts = bulk_and_rest(self._seed, self.spec.partition_value())
+            return [rows.to(self.spec.stored_schema) for rows in parts]
+        pieces = large_pieces(self._scan(files), self.spec.partition_value()) if files else []
+        large = {path.rpartition("/data/")[2] for path, _ in pieces}
+        return [self._rows(version, sorted(part)) for part in (large, set(files) - large)]
+
     def _no_rows(self) -> DataFrame:
         return self.spark.range(1).limit(0).drop("id").to(self.spec.stored_schema)
 
@@ -337,11 +364,12 @@ class Table:
             return self._no_rows().select(*keys.columns, F.lit("").alias(_FILE))
         file = F.substring_index("_metadata.file_path", "/data/", -1).alias(_FILE)
         stored = self._scan(folders).select(*keys.columns, file)
-        return matching(within_range_of(stored, keys), keys)
+        return picked(within_range_of(stored, keys), keys)
 
     def _append(self, version: _Version, rows: DataFrame, step: Step | None = None) -> None:
-        unwritten_seed = self._rows(version, [])
-        self._publish(version, unwritten_seed.unionByName(self.spec.conform(rows)), step=step)
+        bulk_of_seed, rest_of_seed = self._bulk_and_rest(version, [])
+        moved = rest_of_seed.unionByName(self.spec.conform(rows))
+        self._publish(version, moved, step=step, in_place=bulk_of_seed)
 
     def _swap(
         self,
@@ -351,20 +379,31 @@ class Table:
         rows: DataFrame,
         step: Step | None = None,
     ) -> None:
-        rewritten = replace_matching(self._rows(version, touched), keys, self.spec.conform(rows))
-        self._publish(version, rewritten, dropping=touched, step=step)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write a new load. Rebalancing spreads a large day over tasks and packs small ones."""
+        """Only the stored rows that may have one of the keys are joined with them."""
+        stored, rows = self._rows(version, touched), self.spec.conform(rows)
+        if not (self.spec.partitioning and (touched or self._is_seed(version))):
+            return self._publish(version, replace_matching(stored, keys, rows), touched, step)
+        bulk, rest = (surely_not_matching(r, keys) for r in self._bulk_and_rest(version, touched))
+        joined = replace_matching(maybe_matching(stored, keys), keys, rows)
+        self._publish(version, rest.unionByName(joined), touched, step, in_place=bulk)
+
+    def _write(self, rows: DataFrame, in_place: DataFrame | None) -> list[str]:
+        """Write a new load. Rebalancing spreads a large day over tasks and packs small ones.
+
+        The further rows `in_place` are written by the tasks that read them.
+        """
         load = self.folder.new_folder(f"data/{_LOAD}=").removeprefix("data/")
         rows, by = self.spec.conform(rows), []
         if partition := self.spec.partition_column:
             by = [partition]
             rows = rows.withColumn(partition, self.spec.partition_value())
             rows = rows.hint("rebalance", _SHUFFLE_SLOTS, partition)
+            if in_place is not None:
+                staying = self.spec.conform(in_place)
+                rows = rows.union(staying.withColumn(partition, self.spec.partition_value()))
         if self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*by, *self.spec.cluster_by)
-        rows.write.partitionBy(*by).parquet(*self._paths([load]))
+        rows.write.options(**_COMPRESSION).partitionBy(*by).parquet(*self._paths([load]))
         return self._folders_in(load)
 
     def _publish(
@@ -373,8 +412,9 @@ class Table:
         rows: DataFrame | None,
         dropping: Sequence[str] = (),
         step: Step | None = None,
+        in_place: DataFrame | None = None,
     ) -> None:
-        added = [] if rows is None else self._write(rows)
+        added = [] if rows is None else self._write(rows, in_place)
         if base.number and not (added or dropping):
             return
         if not self.folder.has("schema.json"):

@@ -34,9 +34,12 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def write_ndjson(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_ndjson(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> None:
     """Write rows into a new folder as one JSON object per line, null fields included."""
-    rows.write.options(**_TIMES).partitionBy(*partition_by).json(folder, ignoreNullFields=False)
+    writer = rows.write.options(**_TIMES).partitionBy(*partition_by)
+    writer.json(folder, compression=compression, ignoreNullFields=False)
 
 
 def read_ndjson(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

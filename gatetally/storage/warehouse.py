@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.session import tune, unique_name
+from gatetally.session import REWRITE_TUNING, tune, unique_name
 from gatetally.storage.files import Folder
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.table import Table
@@ -20,7 +20,7 @@ class Warehouse:
         root: str,
         seed: Callable[[TableSpec], DataFrame | None] = lambda spec: None,
     ):
-        self.spark = tune(spark)
+        self.spark = tune(spark, REWRITE_TUNING)
         self.folder = Folder(spark, root)
         self._seed = seed
         self._tables: dict[TableSpec, Table] = {}
