@@ -1,15 +1,16 @@
 """Building the analytics layer: the fact is merged, the marts are replaced."""
 
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gatetally.jobs.fact_basis import FACT_SOURCES, Basis
-from gatetally.operators.merge import changed_rows
+from gatetally.operators.merge import changed_rows, maybe_changed
 from gatetally.plans import campaigns, marts
 from gatetally.plans.model import Model, StoredModel
-from gatetally.session import run_together
+from gatetally.session import cached, run_together
 from gatetally.storage.spec import TableSpec
 from gatetally.storage.table import Step
 from gatetally.storage.warehouse import Warehouse
@@ -44,11 +45,18 @@ def merge_fact(
     the rows, only their files are compared. `step` keeps a first build from being stored twice.
     """
     table = warehouse.table(analytics.FACT)
-    if table.has_files:
-        stored, new = table.read_at(table.version, ticket_ids), fact.to(table.spec.stored_schema)
-        table.merge(changed_rows(stored, new, table.spec.key))
-    else:
-        table.append(fact, step)
+    if not table.has_files:
+        return table.append(fact, step)
+    stored, new = table.read_at(table.version, ticket_ids), fact.to(table.spec.stored_schema)
+    key = table.spec.key
+    if ticket_ids is not None:
+        return table.merge(changed_rows(stored, new, key))
+    # Most rows of a whole fact are as stored. They are dropped before the join that proves it.
+    with ExitStack() as in_use:
+        with cached(new):
+            changed = changed_rows(stored, maybe_changed(stored, new, key), key)
+            in_use.enter_context(cached(changed))
+        table.merge(changed)
 
 
 def refresh_daily_marts(warehouse: Warehouse) -> None:

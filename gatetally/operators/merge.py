@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.joins import matching, not_matching
+from gatetally.operators.joins import matching, maybe_matching, not_matching
 
 # When and in which position a row reached us. Null for rows that were there from the start.
 ARRIVAL = "arrival"
@@ -59,6 +59,14 @@ def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
     return unknown.select(source.columns)
 
 
+def maybe_changed(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All `changed_rows` and a few others. The source is read twice, but no whole row shuffled."""
+    fingerprint = _fingerprint(source.drop(*key).columns)
+    known = target.select(*key, fingerprint)
+    unknown = source.select(*key, fingerprint).join(known, known.columns, "left_anti")
+    return maybe_matching(source.select("*", fingerprint), unknown).select(source.columns)
+
+
 def differing_keys(one: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that have other rows in one table than in the other, or the same ones more often."""
     fingerprint = _fingerprint(one.drop(*key).columns)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from gatetally.jobs import transforms
 from gatetally.jobs.fact_basis import FACT_SOURCES, Basis
 from gatetally.jobs.transforms import refresh_fact
 from gatetally.plans.model import Model
@@ -94,6 +95,23 @@ def test_other_settings_or_a_stop_have_every_ticket_derived_again(built):
     assert Basis.of_fact(built, tokyo) is Basis.of_fact(built, DEFAULT_VENUE) is None
 
 
+def test_the_unchanged_rows_of_a_whole_fact_are_not_joined(spark, warehouse, monkeypatch):
+    def fact(tickets: int, price: str):
+        return spark.range(tickets).selectExpr("string(id) AS ticket_id", f"{price} AS net_price")
+
+    compare, compared = transforms.changed_rows, []
+
+    def noted(stored, new, key):
+        compared.extend(tuples(new, "ticket_id"))
+        return compare(stored, new, key)
+
+    transforms.merge_fact(warehouse, fact(500, "1D"))
+    monkeypatch.setattr(transforms, "changed_rows", noted)
+    transforms.merge_fact(warehouse, later := fact(501, "if(id = 7, NULL, 1D)"))
+    assert compared == [("500",), ("7",)]
+    assert tuples(warehouse.read(analytics.FACT), *later.columns) == tuples(later)
+
+
 @pytest.mark.parametrize("files", [1, 2])
 def test_changes_are_not_guessed_once_retention_has_removed_a_file(spark, warehouse, files):
     shows = warehouse.table(reference.SHOWS)
