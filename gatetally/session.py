@@ -124,9 +124,10 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Scanned rows over at least as many tasks as there are cores. A large scan stays as it is."""
+    """Scanned rows over all cores. A scan that keeps more than half of them busy stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+    is_narrow = 2 * rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, rows.columns[0]) if is_narrow else rows
 
 
 def split_bytes(spark: SparkSession) -> int:

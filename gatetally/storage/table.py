@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from gatetally.operators.bulk import bulk_and_rest, large_pieces
 from gatetally.operators.days import ALL_DAYS, Days, SomeDays
 from gatetally.operators.joins import (
-    matching,
     maybe_matching,
     not_matching,
     picked,
@@ -145,7 +144,8 @@ class Table:
         version = self._numbered(number)
         if keys is None:
             return self._opened(version)
-        return picked(self._rows(version, _files_in(self._find(keys, version.folders))), keys)
+        files = _files_with(keys, self._near(keys, version, version.folders))
+        return picked(self._rows(version, files), keys)
 
     def mark(self) -> Mark:
         version = self._current()
@@ -234,21 +234,21 @@ class Table:
                 return self.create()
             if most_per_key > 1:
                 raise ValueError(f"the source for {self.spec.name} has several rows for one key")
-            found = self._find(source.select(*key), version.folders)
+            keys = source.select(*key)
+            near = self._near(keys, version, version.folders)
             if resolve:
-                found = in_use.enter_context(cached(found)) if version.folders else found
-                stored = picked(self._rows(version, _files_in(found)), source.select(*key))
-                source = in_use.enter_context(cached(resolve(stored, source, key)))
-                found = matching(found, source.select(*key))
-            self._swap(version, _files_in(found), source.select(*key), source, step)
+                stored = self._rows(version, []) if near is None else near.drop(_FILE)
+                source = in_use.enter_context(cached(resolve(picked(stored, keys), source, key)))
+                keys = source.select(*key)
+            self._swap(version, _files_with(keys, near), keys, source, step)
 
     @_in_turn
     def swap(self, keys: DataFrame, rows: DataFrame, days: SomeDays = ALL_DAYS) -> None:
         """Remove the rows that match `keys`, all within `days`, and add `rows`, in one step."""
         version = self._current()
         with cached(keys.distinct()) as removed:
-            found = self._find(removed, self._folders_of(version, days))
-            self._swap(version, _files_in(found), removed, rows)
+            near = self._near(removed, version, self._folders_of(version, days))
+            self._swap(version, _files_with(removed, near), removed, rows)
 
     def delete(self, keys: DataFrame) -> None:
         self.swap(keys, self._no_rows())
@@ -344,32 +344,35 @@ class Table:
     def _is_seed(self, version: _Version) -> bool:
         return version.number == 0 and self._seed is not None
 
-    def _bulk_and_rest(self, version: _Version, files: Sequence[str]) -> list[DataFrame]:
-        """`_rows` in two parts: those that already lie together by partition, and the others."""
-        if self.spec.partitioning is None:
-            return [self._no_rows(), self._rows(version, files)]
-        if self._is_seed(version):
-            parts = bulk_and_rest(self._seed, self.spec.partition_value())
-            return [rows.to(self.spec.stored_schema) for rows in parts]
-        pieces = large_pieces(self._scan(files), self.spec.partition_value()) if files else []
-        large = {path.rpartition("/data/")[2] for path, _ in pieces}
-        return [self._rows(version, sorted(part)) for part in (large, set(files) - large)]
+    def _bulk_and_rest(self, rows: DataFrame, files: Sequence[str] = ()) -> Sequence[DataFrame]:
+        """The seed or some files in two parts: what lies together by partition, and the rest."""
+        day = self.spec.partition_value()
+        if not files:
+            return bulk_and_rest(rows, day)
+        large = {path.rpartition("/data/")[2] for path, _ in large_pieces(rows, day)}
+        if not (small := set(files) - large):
+            return rows, self._no_rows()
+        if not large:
+            return self._no_rows(), rows
+        return [self._scan(sorted(part)).to(self.spec.stored_schema) for part in (large, small)]
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(1).limit(0).drop("id").to(self.spec.stored_schema)
 
-    def _find(self, keys: DataFrame, folders: Sequence[str]) -> DataFrame:
-        """The keys that the folders hold, each with its file. Only key columns are read."""
+    def _near(self, keys: DataFrame, version: _Version, folders: Sequence[str]) -> DataFrame | None:
+        """The folders' rows in the range of the keys, each with its file; None without folders."""
         if not folders:
-            return self._no_rows().select(*keys.columns, F.lit("").alias(_FILE))
-        file = F.substring_index("_metadata.file_path", "/data/", -1).alias(_FILE)
-        stored = self._scan(folders).select(*keys.columns, file)
-        return picked(within_range_of(stored, keys), keys)
+            return None
+        rows = self._opened(version) if folders == version.folders else self._rows(version, folders)
+        path = rows.metadataColumn("_metadata")["file_path"]
+        return within_range_of(rows.withColumn(_FILE, path), keys)
 
     def _append(self, version: _Version, rows: DataFrame, step: Step | None = None) -> None:
-        bulk_of_seed, rest_of_seed = self._bulk_and_rest(version, [])
-        moved = rest_of_seed.unionByName(self.spec.conform(rows))
-        self._publish(version, moved, step=step, in_place=bulk_of_seed)
+        bulk, unwritten_seed = None, self._rows(version, [])
+        if self.spec.partitioning and self._is_seed(version):
+            bulk, unwritten_seed = self._bulk_and_rest(unwritten_seed)
+        moved = unwritten_seed.unionByName(self.spec.conform(rows))
+        self._publish(version, moved, step=step, in_place=bulk)
 
     def _swap(
         self,
@@ -383,7 +386,7 @@ class Table:
         stored, rows = self._rows(version, touched), self.spec.conform(rows)
         if not (self.spec.partitioning and (touched or self._is_seed(version))):
             return self._publish(version, replace_matching(stored, keys, rows), touched, step)
-        bulk, rest = (surely_not_matching(r, keys) for r in self._bulk_and_rest(version, touched))
+        bulk, rest = (surely_not_matching(r, keys) for r in self._bulk_and_rest(stored, touched))
         joined = replace_matching(maybe_matching(stored, keys), keys, rows)
         self._publish(version, rest.unionByName(joined), touched, step, in_place=bulk)
 
@@ -431,9 +434,10 @@ class Table:
         live_views.table_changed(self.location)
 
 
-def _files_in(found: DataFrame) -> list[str]:
-    """Only the names of the files leave the executors."""
-    return [file for (file,) in found.select(_FILE).distinct().collect()]
+def _files_with(keys: DataFrame, near: DataFrame | None) -> list[str]:
+    """Only key columns are read, and only the names of the files leave the executors."""
+    found = [] if near is None else picked(near, keys).select(_FILE).distinct().collect()
+    return [path.rpartition("/data/")[2] for (path,) in found]
 
 
 def _pointer(number: int) -> str:

@@ -63,6 +63,17 @@ def test_an_overfull_filter_loses_and_doubles_no_row(spark, tmp_path, monkeypatc
         assert tuples(stored.read()) == sorted(expected, key=repr)
 
 
+def test_a_merge_searches_the_files_that_it_has_listed_already(spark, tmp_path, monkeypatch):
+    stored = seeded(spark, tmp_path, two_days(spark, 10))
+    stored.create()
+    before = tuples(stored.read())
+    scan, listed = stored._scan, []
+    monkeypatch.setattr(stored, "_scan", lambda parts: listed.extend(parts) or scan(parts))
+    stored.merge(frame(spark, id=["0"]), lambda known, _new, _key: known.drop("size"))
+    assert [part.split("/")[1] for part in listed] == [f"made_on={FIRST}"] * 2
+    assert tuples(stored.read()) == [("0", FIRST, None), *before[1:]]
+
+
 def test_few_rows_beyond_the_matching_ones_reach_the_join(spark):
     rows, keys = spark.range(200_000), spark.range(0, 200_000, 10)
     assert 20_000 <= joins.maybe_matching(rows, keys).count() < 20_100
