@@ -62,10 +62,11 @@ class Model:
         """The fact before it is anonymised: each ticket with its raw columns as well."""
         read, venue = self.read, self.venue
         rows = tickets.with_visit(self.tickets, self.checkins)
+        rows = tickets.with_order(rows, self.orders, venue)
         rows = tickets.with_pricing(
             rows, read(reference.TICKET_TYPES), read(reference.PARTNERS), venue
         )
-        rows = tickets.with_payment(rows, self.orders, venue)
+        rows = tickets.with_payment(rows, venue)
         return tickets.with_dates(rows, read(reference.SHOWS), read(reference.EVENT_DATES), venue)
 
     @cached_property

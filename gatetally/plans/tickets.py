@@ -152,8 +152,8 @@ def with_pricing(
     )
 
 
-def with_payment(priced: DataFrame, orders: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
-    """Add what a priced ticket has from its current order: buyer hash, fees, cash flow, refund."""
+def with_order(tickets: DataFrame, orders: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
+    """Add what a ticket has from its current order. This shuffles the tickets, so do it early."""
     if venue.blank_is_missing:
         orders = orders.replace("", None, ["customer_email", "payment_status"])
     payments = orders.selectExpr(
@@ -166,10 +166,14 @@ def with_payment(priced: DataFrame, orders: DataFrame, venue: Venue = DEFAULT_VE
         "try_divide(inner_charge, ticket_count) AS inner_charge_per_ticket",
         "try_divide(outer_charge, ticket_count) AS outer_charge_per_ticket",
     )
+    return join_many_to_one(tickets, known_unique(payments, "transaction_id"), ["transaction_id"])
+
+
+def with_payment(priced: DataFrame, venue: Venue = DEFAULT_VENUE) -> DataFrame:
+    """Add the buyer hash, the cash flow and the refund of a priced ticket that has its order."""
     status = cashflow_status(F.col("payment_status"), F.col("gross_price"))
     return (
-        join_many_to_one(priced, known_unique(payments, "transaction_id"), ["transaction_id"])
-        .withColumns(
+        priced.withColumns(
             {
                 "customer_email_hash": email_hash(F.coalesce("order_email", "customer_email")),
                 "cashflow_status": status,

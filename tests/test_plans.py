@@ -126,6 +126,16 @@ def test_the_fact_reads_each_table_once_and_forces_no_broadcast(spark, settings,
     assert plan.count("hashpartitioning(ticket_id") == 2
 
 
+def test_prices_and_partners_are_added_after_the_last_shuffle(spark, settings, tiny_dir, capsys):
+    settings(NO_BROADCAST)
+    model = open_model(spark, tiny_dir)
+    read = model.read
+    model.read = lambda spec: read(spec) if spec in raw.FEED_TABLES else F.broadcast(read(spec))
+    shuffled = re.findall(r"\) Exchange\nInput .*barcode.*", plan_of(model.fact, capsys))
+    assert len(shuffled) == 2
+    assert not re.search("partner_name|net_price|channel_group", "".join(shuffled))
+
+
 def test_the_range_of_sought_keys_reaches_the_scan(spark, tiny_dir, capsys):
     tickets = open_model(spark, tiny_dir).read(raw.TICKETS)
     plan = plan_of(within_range_of(tickets, frame(spark, ticket_id=["m", None, "c"])), capsys)
